@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import ALL_CODE_TYPES, DIAGNOSIS, is_real_code
+from claimloom.functions.codes import ALL_CODE_TYPES, CODE_KEY, DIAGNOSIS, is_real_code
 from claimloom.functions.identifiers import count_claims
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.population import Population
 
-CODE_KEY = ["code_type", "code"]
-
 
 def set_events(
     population: Population, role: str | None = None, patients: Lookup | None = None

@@ -11,6 +11,8 @@ DIAGNOSIS = "diag"
 PROCEDURE = "proc"
 DRUG = "drug"
 ALL_CODE_TYPES = (DIAGNOSIS, PROCEDURE, DRUG)
+# The same text can be a diagnosis and a procedure, so a code is identified together with its type.
+CODE_KEY = ["code_type", "code"]
 
 
 def without(text: Column | str, character: str) -> Column:

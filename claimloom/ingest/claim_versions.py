@@ -48,16 +48,19 @@ def upsert_delivery(claim_record: DataFrame, period: LoadPeriod, store: TableSto
 def current_versions(delivered: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """The winning row and ``version_count`` of each delivered claim, given what is ``saved``."""
     rest = [name for name in delivered.columns if name not in CLAIM_KEY + PRECEDENCE]
-    contenders = delivered.withColumn("version_count", F.lit(None).cast("long"))
+    claims = Lookup.of(
+        delivered.groupBy(*CLAIM_KEY).agg(F.count_distinct("received_at").alias("new_versions"))
+    )
+    contenders = delivered.withColumn("version_count", F.lit(0))
     if saved is not None:
-        keys = Lookup.of(delivered.select(*CLAIM_KEY).distinct())
-        contenders = contenders.unionByName(keys.join(saved, CLAIM_KEY, "left_semi"))
-    new_versions = F.count_distinct(F.when(F.isnull("version_count"), F.col("received_at")))
+        contenders = contenders.unionByName(saved.join(claims.hinted(), CLAIM_KEY, "left_semi"))
     winners = contenders.groupBy(*CLAIM_KEY).agg(
         F.max(F.struct(*PRECEDENCE, *rest)).alias("winner"),
-        (new_versions + F.coalesce(F.max("version_count"), F.lit(0))).alias("version_count"),
+        F.max("version_count").alias("earlier_versions"),
+    )
+    return winners.join(claims.hinted(), CLAIM_KEY).selectExpr(
+        *CLAIM_KEY, "winner.*", "earlier_versions + new_versions AS version_count"
     )
-    return winners.select(*CLAIM_KEY, "winner.*", "version_count")
 
 
 def _is_replay(period: LoadPeriod, applied: list[list[str]]) -> bool:

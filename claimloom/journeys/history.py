@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.cohorts.code_sets import CODE_KEY
 from claimloom.cohorts.index import indexed_cohort, with_group_share
+from claimloom.functions.codes import CODE_KEY
 from claimloom.operators.intervals import number_runs
 from claimloom.operators.ranking import top_per_group
 from claimloom.plans.population import Population

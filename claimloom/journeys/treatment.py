@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.cohorts.code_sets import CODE_KEY, set_events
+from claimloom.cohorts.code_sets import set_events
 from claimloom.cohorts.index import indexed_cohort, with_group_share
+from claimloom.functions.codes import CODE_KEY
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.population import Population
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,41 +16,36 @@ from claimloom.plans.population import Population
 from claimloom.session import concurrently, pin
 from claimloom.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 MODELS_TABLE = "detection_models"
 METRICS_TABLE = "detection_metrics"
 RISKS_TABLE = "detection_risks"
 
 ACTIVE_DAYS = 365
 HORIZON_MONTHS = 12
-# A feature "<days>:<code_type>:<code>" says that the code was billed that recently before cutoff.
-FEATURE_WINDOWS = (120, ACTIVE_DAYS)
-# The model's size: the commonest features, of those that enough patients have to learn from.
-MAX_FEATURES = 200_000
-MIN_FEATURE_PATIENTS = 5
+# A code enters a model if its G-test against the label, in the training folds, has p < 0.001.
+MIN_G_STATISTIC = 10.83
+MAX_MODEL_TERMS = 50_000
 # Before seeing data, a coefficient is expected to lie about this far from zero.
-PRIOR_SPREAD = 0.3
+PRIOR_SPREAD = 0.5
 RISK_BINS = 100_000
 
 
 def detection_examples(population: Population, cutoff: dt.date) -> DataFrame:
-    """patient_id, label and feature ``names`` of those active and undiagnosed at ``cutoff``."""
+    """patient_id, label and ``names`` of those active and undiagnosed at ``cutoff``.
+
+    A name "<code_type>:<code>" says that the code was billed in the year before the cutoff.
+    """
     codes = population.mark_listed(population.dated_codes())
-    age = F.datediff(F.lit(cutoff), "claim_date")
-    is_recent = age.between(1, ACTIVE_DAYS)
-    per_code = (
-        codes.where(is_recent | F.col("is_listed"))
-        .groupBy("patient_id", "code_type", "code")
-        .agg(
-            F.min(F.when(is_recent, age)).alias("age"),
-            F.min(F.when(F.col("is_listed"), F.col("claim_date"))).alias("diagnosed"),
-        )
+    is_recent = F.datediff(F.lit(cutoff), "claim_date").between(1, ACTIVE_DAYS)
+    facts = codes.where(is_recent | F.col("is_listed")).select(
+        "patient_id",
+        F.when(is_recent, F.concat_ws(":", "code_type", "code")).alias("name"),
+        F.when(F.col("is_listed"), F.col("claim_date")).alias("diagnosed"),
     )
-    names = [
-        F.when(F.col("age") <= days, F.concat_ws(":", F.lit(days), "code_type", "code"))
-        for days in FEATURE_WINDOWS
-    ]
-    patients = per_code.groupBy("patient_id").agg(
-        F.concat(*map(F.collect_list, names)).alias("names"),
+    patients = facts.distinct().groupBy("patient_id").agg(
+        F.collect_set("name").alias("names"),
         F.coalesce(F.min("diagnosed"), F.lit(dt.date.max)).alias("diagnosed"),
     )
     label = F.col("diagnosed") < F.add_months(F.lit(cutoff), HORIZON_MONTHS)
@@ -57,32 +53,45 @@ def detection_examples(population: Population, cutoff: dt.date) -> DataFrame:
     return eligible.select("patient_id", label.cast("int").alias("label"), "names")
 
 
+def fit_detector(training: DataFrame) -> Logistic:
+    """Pick the codes that go with the label beyond chance, and fit a ridge model to them."""
+    [(patients, base_rate)] = training.select(F.count("*"), F.avg("label")).collect()
+    counts = training.select("label", F.explode("names").alias("name")).groupBy("name").agg(
+        F.count("*").alias("holders"), F.avg("label").alias("rate")
+    )
+    rate, base = F.col("rate"), F.lit(base_rate)
+    divergence = sum(
+        F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
+        for seen, expected in ((rate, base), (1 - rate, 1 - base))
+    )
+    telling = (
+        counts.withColumn("g", 2 * F.col("holders") * divergence)
+        .where(F.col("g") > MIN_G_STATISTIC)
+        .orderBy(F.desc("g"), "name")
+        .limit(MAX_MODEL_TERMS)
+    )
+    names = [row["name"] for row in telling.collect()]
+    penalty = 1 / (2 * PRIOR_SPREAD**2 * max(patients, 1))
+    return Logistic.fit(indicator_features(training, "names", names), names, penalty, tol=1e-4)
+
+
 def cross_validate(examples: DataFrame, store: TableStore, folds: int = 5) -> DataFrame:
     """Score each patient with a model fitted to the other folds. Saves models, risks and metrics."""
     shuffled = pin(examples.withColumn("lot", F.xxhash64("patient_id")))
+    own_fold = (F.col("position") % folds).cast("int").alias("fold")
     dealt = number_within(shuffled, [], ["lot", "patient_id"])
-    names = _feature_names(shuffled)
-    rows, measured = pin_and_measure(
-        indicator_features(dealt, "names", names).select(
-            "patient_id", "label", (F.col("position") % folds).cast("int").alias("fold"), "features"
-        ),
-        patients=F.count("*"),
-    )
-    penalty = 1 / (2 * PRIOR_SPREAD**2 * max(measured["patients"], 1))
-
-    def fit_without(fold: int) -> Logistic:
-        return Logistic.fit(rows.where(F.col("fold") != fold), names, penalty, maxIter=25, tol=1e-4)
-
-    models = dict(enumerate(concurrently(store.spark, fit_without, range(folds))))
-    terms = union_all(
-        model.terms(store.spark).withColumn("fold", F.lit(fold)) for fold, model in models.items()
-    )
-    store.write(MODELS_TABLE, _with_definitions(terms).coalesce(1))
-    scored = union_all(
-        model.score(rows.where(F.col("fold") == fold), "risk") for fold, model in models.items()
-    )
-    risks = store.write(RISKS_TABLE, scored.drop("features"))
-    store.write(METRICS_TABLE, ranking_quality(risks))
+    rows = pin(dealt.select("patient_id", "label", own_fold, "names"))
+
+    def hold_out(fold: int) -> tuple[DataFrame, DataFrame]:
+        model = fit_detector(rows.where(F.col("fold") != fold))
+        unseen = indicator_features(rows.where(F.col("fold") == fold), "names", model.names)
+        return model.terms(store.spark).withColumn("fold", F.lit(fold)), model.score(unseen, "risk")
+
+    terms, scored = zip(*concurrently(store.spark, hold_out, range(folds)))
+    store.write(MODELS_TABLE, _with_definitions(union_all(terms)))
+    risks = store.write(RISKS_TABLE, union_all(scored).drop("names", "features"))
+    quality = store.write(METRICS_TABLE, ranking_quality(risks)).first()
+    log.info("Area under the ROC curve on held-out patients: %s", quality["roc_area"])
     return risks
 
 
@@ -102,16 +111,11 @@ def ranking_quality(risks: DataFrame) -> DataFrame:
     )
 
 
-def _feature_names(examples: DataFrame) -> list[str]:
-    counts = examples.select(F.explode("names").alias("name")).groupBy("name").count()
-    common = counts.where(F.col("count") >= MIN_FEATURE_PATIENTS).orderBy(F.desc("count"), "name")
-    return [row["name"] for row in common.limit(MAX_FEATURES).collect()]
-
-
 def _with_definitions(terms: DataFrame) -> DataFrame:
-    parts = F.when(F.col("feature") != INTERCEPT, F.split("feature", ":", 3))
+    is_code = F.col("feature") != INTERCEPT
+    parts = F.when(is_code, F.split("feature", ":", 2))
     return terms.withColumns(
-        {"within_days": parts[0].cast("int"), "code_type": parts[1], "code": parts[2]}
+        {"code_type": parts[0], "code": parts[1], "within_days": F.when(is_code, ACTIVE_DAYS)}
     )
 
 

@@ -1,123 +1,113 @@
-"""Vectors for codes, learnt from patients' code sequences, and codes that a list may lack."""
+"""Vectors for codes, learnt from patients' code sequences, and codes that a list may lack.
 
-from __future__ import annotations
+A code is described by how much more often than chance each common code is billed near it, and
+these descriptions are reduced to their principal components (Levy and Goldberg, 2014). Unlike
+skip-gram training, which loses quality when spread over many tasks, this needs only sums.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import DIAGNOSIS, clean_code
-from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.operators.ranking import top_per_group
+from claimloom.functions.codes import CODE_KEY, DIAGNOSIS
+from claimloom.operators.components import both_directions
+from claimloom.operators.lookup import Lookup
+from claimloom.operators.projection import principal_components
 from claimloom.plans.population import Population
-from claimloom.session import pin, shuffle_partitions
+from claimloom.session import concurrently, pin
 from claimloom.sources.store import TableStore
 
 VECTORS_TABLE = "code_vectors"
-SEQUENCE_LENGTH = 1000
-# Each task trains its own copy of the vectors and the copies are averaged, which works only when
-# every task sees plenty of codes.
-MIN_CODES_PER_TASK = 250_000
-# Small inputs are read several times, until about this many codes have been seen.
-MIN_TRAINING_CODES = 1_000_000
-MAX_EPOCHS = 8
+NEIGHBOURS = 5
+CONTEXT_CODES = 1024
+SEQUENCE_LENGTH = 10_000
 
 
-def code_sequences(events: DataFrame) -> DataFrame:
-    """Each patient's ``words`` of one year, in time order and mixed within a day.
+def learn_vectors(dated: DataFrame, dimensions: int = 48, min_count: int = 5) -> DataFrame:
+    """code_type, code, ``occurrences`` (patient days) and a ``vector`` of unit length per code.
 
-    An overlong year is dealt into several sequences, keeping the codes of a claim and day together.
+    Codes seen fewer than ``min_count`` times, or never near a common code, get none.
     """
-    year = ["patient_id", "year"]
-    events = events.withColumn("year", F.year("claim_date"))
-    pieces = events.groupBy(*year).agg(F.ceil(F.count("*") / SEQUENCE_LENGTH).alias("pieces"))
-    piece = F.pmod(F.xxhash64("claim_date", "claim_number"), "pieces")
-    entry = F.struct("claim_date", F.xxhash64("patient_id", "claim_date", "word"), "word")
-    return (
-        Lookup.of(pieces.where("pieces > 1"))
-        .join(events, year, "left")
-        .groupBy(*year, piece.alias("piece"))
-        .agg(F.sort_array(F.collect_set(entry))["word"].alias("words"))
+    events = pin(
+        dated.select(
+            F.xxhash64("patient_id", F.year("claim_date")).alias("sequence"), "claim_date", *CODE_KEY
+        ).distinct()
+    ).withColumn("word", F.xxhash64(*CODE_KEY))
+    counts = events.groupBy("word", *CODE_KEY).agg(F.count("*").alias("occurrences"))
+    lengths = events.groupBy("sequence").agg(F.ceil(F.count("*") / SEQUENCE_LENGTH).alias("pieces"))
+    vocabulary, overlong = concurrently(
+        dated.sparkSession,
+        Lookup.of,
+        [counts.where(F.col("occurrences") >= min_count), lengths.where("pieces > 1")],
     )
+    pairs = _count_neighbours(vocabulary.join(events, "word", "left_semi"), overlong)
+    vectors = principal_components(pin(_describe(pairs, vocabulary)), CONTEXT_CODES, dimensions)
+    return vocabulary.join(vectors, "word").select(*CODE_KEY, "occurrences", "vector")
 
 
-def learn_vectors(dated: DataFrame, dimensions: int = 32, min_count: int = 5) -> DataFrame:
-    """code_type, code, occurrences and a skip-gram ``vector`` of unit length for each code.
+def _count_neighbours(events: DataFrame, overlong: Lookup) -> DataFrame:
+    """How often two words (src < dst) stand close in a patient's year, each day's being mixed.
 
-    Codes seen fewer than ``min_count`` times give too little to learn from and get none.
+    An overlong year is dealt into several sequences, so that no task has to sort it alone.
     """
-    spark = dated.sparkSession
-    word = F.concat_ws(":", "code_type", "code").alias("word")
-    events = pin(dated.select("patient_id", "claim_date", "claim_number", word).distinct())
-    sequences, measured = pin_and_measure(code_sequences(events), codes=F.sum(F.size("words")))
-    counts = sequences.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = Lookup.of(counts.where(F.col("count") >= min_count))
-    if vocabulary.row_count:
-        tasks = min(max(measured["codes"] // MIN_CODES_PER_TASK, 1), shuffle_partitions(spark))
-        trainer = Word2Vec(
-            inputCol="words",
-            vectorSize=dimensions,
-            minCount=min_count,
-            numPartitions=tasks,
-            maxIter=min(math.ceil(MIN_TRAINING_CODES / measured["codes"]), MAX_EPOCHS),
-            stepSize=0.05,
-            maxSentenceLength=SEQUENCE_LENGTH,
-            seed=0,
-        )
-        learnt = vocabulary.join(trainer.fit(sequences).getVectors(), "word")
-        vectors = learnt.withColumn("vector", vector_to_array("vector"))
-    else:
-        vectors = vocabulary.table.withColumn("vector", F.array().cast("array<double>"))
-    parts = F.split("word", ":", 2)
-    return vectors.select(
-        parts[0].alias("code_type"),
-        parts[1].alias("code"),
-        F.col("count").alias("occurrences"),
-        _unit(F.col("vector")).alias("vector"),
+    lot = F.xxhash64("sequence", "claim_date", "word")
+    in_order = Window.partitionBy("sequence", F.pmod(lot, "pieces")).orderBy("claim_date", lot)
+    following = F.array(*(F.lead("word", step + 1).over(in_order) for step in range(NEIGHBOURS)))
+    return (
+        overlong.join(events, "sequence", "left")
+        .select("word", following.alias("following"))
+        .select("word", F.explode("following").alias("other"))
+        .where("word != other")
+        .groupBy(F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst"))
+        .count()
     )
 
 
-def suggest_codes(vectors: DataFrame, code_list: DataFrame, limit: int = 10) -> DataFrame:
-    """Compare every code with the list, and rank the closest unlisted diagnoses.
-
-    Old and new code systems are billed in different years, so their vectors lie apart and each
-    system gets its own centre of listed codes. Adds is_listed, the ``code_system`` with the nearest
-    centre, the cosine ``list_similarity`` to it, and for the ``limit`` closest unlisted diagnoses
-    of each system a ``suggestion_rank``.
-    """
-    listed = code_list.select(
-        F.lit(DIAGNOSIS).alias("code_type"),
-        clean_code("diag_code").alias("code"),
-        F.col("code_type").alias("code_system"),
-    ).distinct()
-    key = ["code_type", "code"]
-    entries = vectors.select(*key, "occurrences", F.posexplode("vector").alias("place", "value"))
-    sums = entries.join(listed, key).groupBy("code_system", "place").agg(
-        F.sum(F.col("value") * F.sqrt("occurrences")).alias("total")
-    )
-    length = F.expr("sqrt(sum(total * total) OVER (PARTITION BY code_system))")
-    centres = Lookup.of(sums.withColumn("centre", F.try_divide("total", length)))
-    cosines = centres.join(entries, "place").groupBy(*key, "code_system").agg(
-        F.sum(F.col("value") * F.col("centre")).alias("list_similarity")
+def _describe(pairs: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """Per word, the (place, value) entries of its positive pointwise mutual information."""
+    by_frequency = [F.desc("occurrences"), "word"]
+    contexts = (
+        vocabulary.table.orderBy(*by_frequency)
+        .limit(CONTEXT_CODES)
+        .select(
+            F.col("word").alias("dst"),
+            (F.row_number().over(Window.orderBy(*by_frequency)) - 1).alias("place"),
+            F.expr("occurrences / sum(occurrences) OVER ()").alias("usual_share"),
+        )
     )
-    closest_first = [F.desc("list_similarity"), "code_system", "code"]
-    nearest = pin(top_per_group(cosines, key, closest_first, 1).drop("rank"))
-    unlisted = nearest.where(F.col("code_type") == DIAGNOSIS).join(listed, key, "left_anti")
-    suggested = top_per_group(unlisted, ["code_system"], closest_first, limit)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("src"))
     return (
-        vectors.join(listed.select(*key, F.lit(True).alias("is_listed")).distinct(), key, "left")
-        .fillna(False, "is_listed")
-        .join(nearest, key, "left")
-        .join(suggested.selectExpr(*key, "rank AS suggestion_rank"), key, "left")
+        both_directions(pairs, "count")
+        .join(F.broadcast(contexts), "dst")
+        .withColumn("value", F.log(share / F.col("usual_share")))
+        .where("value > 0")
+        .groupBy(F.col("src").alias("word"))
+        .agg(F.collect_list(F.struct("place", "value")).alias("entries"))
     )
 
 
-def _unit(vector: Column) -> Column:
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
-    return F.zip_with(vector, F.array_repeat(length, F.size(vector)), lambda a, b: F.try_divide(a, b))
+def suggest_codes(vectors: DataFrame, limit: int = 20) -> DataFrame:
+    """Add each code's cosine to the centre of the listed codes, and rank the closest others.
+
+    ``vectors`` has an ``is_listed`` column. ``list_similarity`` is null if no listed code has a
+    vector, and ``suggestion_rank`` is set for the ``limit`` closest unlisted diagnoses.
+    """
+    listed = vectors.where("is_listed").selectExpr("occurrences", "posexplode(vector)")
+    sums = listed.groupBy("pos").agg(F.expr("sum(col * sqrt(occurrences))")).collect()
+    centre = np.array([total for _, total in sorted(sums)])
+    direction = F.lit((centre / (np.linalg.norm(centre) or 1)).tolist()).cast("array<double>")
+    products = F.zip_with("vector", direction, lambda a, b: a * b)
+    scored = vectors.withColumn("list_similarity", F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
+    closest_first = [F.desc("list_similarity"), "code"]
+    suggested = (
+        scored.where((F.col("code_type") == DIAGNOSIS) & F.expr("NOT is_listed AND list_similarity > 0"))
+        .orderBy(*closest_first)
+        .limit(limit)
+        .select(*CODE_KEY, F.row_number().over(Window.orderBy(*closest_first)).alias("suggestion_rank"))
+    )
+    return scored.join(suggested, CODE_KEY, "left")
 
 
 def code_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,4 +115,4 @@ def code_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None =
     population = Population.from_folder(spark, data_dir)
     vectors = learn_vectors(population.dated_codes())
     saved = TableStore(spark, output_dir).write(VECTORS_TABLE, vectors)
-    return suggest_codes(saved, population.warehouse["diag_code_list"])
+    return suggest_codes(population.mark_listed(saved))

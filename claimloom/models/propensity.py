@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.cohorts.code_sets import CODE_KEY
 from claimloom.cohorts.index import indexed_cohort
+from claimloom.functions.codes import CODE_KEY
 from claimloom.journeys.history import is_in_baseline
 from claimloom.models.logistic import Logistic, indicator_features
 from claimloom.operators.combine import union_all

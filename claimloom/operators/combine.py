@@ -31,7 +31,7 @@ def attach_children(parents: DataFrame, key: str, *children: DataFrame) -> DataF
 def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """For each ``key``, nulls being equal, the rows of the last layer that has any.
 
-    The first layer is the big one. It takes part in one anti join however many follow it.
+    The first layer is the big one. It takes part in one join, with the keys of all the others.
     """
     if len(layers) == 1:
         return layers[0]
@@ -42,8 +42,8 @@ def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
         .agg(F.max("_layer").alias("_newest"))
     )
     same_key = [F.col(name).eqNullSafe(F.col(f"_newest_{name}")) for name in key]
-    superseded = [*same_key, F.col("_layer") < F.col("_newest")]
-    return union_all(numbered).join(newest, superseded, "left_anti").drop("_layer")
+    joined = union_all(numbered).join(newest, same_key, "left")
+    return joined.where("_layer = coalesce(_newest, 0)").select(*layers[0].columns)
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: str, how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from claimloom.session import pin, shuffle_partitions
 
@@ -113,6 +113,8 @@ def _size(value: Column, data_type: DataType) -> Column:
     """The bytes that a value takes in a row."""
     if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        content = F.array_size(value) * FIELD_BYTES
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(
             value, F.lit(0), lambda total, item: total + _size(item, data_type.elementType)

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import ALL_CODE_TYPES, DIAGNOSIS, clean_code, is_real_code
+from claimloom.functions.codes import ALL_CODE_TYPES, CODE_KEY, DIAGNOSIS, clean_code, is_real_code
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.study import CODE_COLUMNS
 from claimloom.sources.feeds import ALL_SOURCES
@@ -57,7 +57,7 @@ class Population:
         def clean(coded: DataFrame) -> DataFrame:
             return refine(coded.withColumn("code", cleaned).where(is_real))
 
-        rows = stack_sources(self.warehouse, sources, patients, code_types, clean)
+        rows = stack_sources(self.warehouse, dict.fromkeys(sources, patients), code_types, clean)
         return rows.withColumn("npi", F.expr("nullif(npi, '')"))
 
     def dated_codes(self, code_types: Collection[str] = ALL_CODE_TYPES, **options) -> DataFrame:
@@ -86,7 +86,7 @@ class Population:
         listed = self.code_list().select(
             F.lit(DIAGNOSIS).alias("code_type"), "code", F.lit(True).alias("is_listed")
         )
-        marked = coded.join(listed.distinct(), ["code_type", "code"], "left")
+        marked = coded.join(listed.distinct(), CODE_KEY, "left")
         return marked.fillna(False, "is_listed")
 
     def save(self, store: TableStore) -> DataFrame:

@@ -5,19 +5,20 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import year_month
+from claimloom.ingest.code_lists import read_code_list
 from claimloom.operators.combine import compare_versions, union_all
 from claimloom.operators.flags import Flag, flag_patient_groups, flag_patients, monthly_new_patients
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.design import PatientList
 from claimloom.plans.study import Study
 from claimloom.session import concurrently
-from claimloom.sources.files import FileSystem
+from claimloom.sources.files import files_version
 from claimloom.sources.layouts import ClaimSource
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse
@@ -55,6 +56,7 @@ def run_study(study: Study, store: TableStore, *, resume: bool = False) -> Study
     ``resume``, finished tables with the same fingerprint are left untouched. All others,
     unfinished ones included, are replaced.
     """
+    study.open_tables()
     inputs = _fingerprint(study)
     design = study.design
     tables: dict[str, DataFrame] = {}
@@ -68,19 +70,18 @@ def run_study(study: Study, store: TableStore, *, resume: bool = False) -> Study
             tables[name] = store.write(name, build(), note=inputs)
         return tables[name]
 
-    def save_list(shared: PatientList) -> Lookup:
-        saved = save(shared.name, lambda: gather_patient_list(study, store, shared))
+    def pull(shared: PatientList) -> list[DataFrame]:
+        patients = Lookup.of(save(shared.name, lambda: gather_patient_list(study, store, shared)))
         drop_source_lists(store, shared)
-        return Lookup.of(saved)
 
-    def save_claims(source: ClaimSource, patients: Lookup) -> DataFrame:
-        return save(claims_table(source), lambda: source.claims(study.warehouse, patients))
+        def save_claims(source: ClaimSource) -> DataFrame:
+            return save(claims_table(source), lambda: source.claims(study.warehouse, patients))
 
-    lists = design.patient_lists
-    study.patients = dict(zip(lists, concurrently(store.spark, save_list, lists)))
-    pulls = [(source, study.patients[shared]) for shared in lists for source in shared.sources]
-    concurrently(store.spark, lambda pull: save_claims(*pull), pulls)
-    stacked = save(STACKED_TABLE, lambda: in_patient_order(study.stacked()))
+        return concurrently(store.spark, save_claims, shared.sources)
+
+    pulled = chain.from_iterable(concurrently(store.spark, pull, design.patient_lists))
+    claims = dict(zip(design.sources, pulled))
+    stacked = save(STACKED_TABLE, lambda: in_patient_order(study.stack_saved(claims)))
     flagged = save(FLAGGED_TABLE, lambda: flag_patients(stacked, design.flags))
     report = monthly_new_patients(flagged, design.reported_flag, design.lookback)
     return StudyRun(tables, frozenset(reused), report)
@@ -160,31 +161,39 @@ def in_patient_order(stacked: DataFrame) -> DataFrame:
 
 
 def _fingerprint(study: Study) -> str:
-    """A digest of the design, the code list's content and the claims files.
-
-    Writers give new files new names, except for tables kept as a single file. So the names, with
-    the size and time of one file, tell versions of a table apart.
-    """
+    """A digest of the design, the code list's content and the claims files."""
     pairs = study.code_list.select("diag_code", "aml_group").distinct()
-    content = pairs.select(F.count("*"), F.bit_xor(F.xxhash64("diag_code", "aml_group"))).first()
-    digest = hashlib.sha256(repr((study.design, study.warehouse.view, tuple(content))).encode())
-    for source in study.design.sources:
-        for table in source.tables:
-            files = sorted(study.warehouse[table].inputFiles())
-            last = [unquote(path) for path in files[-1:]]
-            versions = [FileSystem(study.warehouse.spark, path).version_of(path) for path in last]
-            digest.update(repr((table, files, versions)).encode())
-    return digest.hexdigest()
+    content = pairs.select(F.count("*"), F.bit_xor(F.xxhash64("diag_code", "aml_group"))).collect()
+    tables = [table for source in study.design.sources for table in source.tables]
+    files = [files_version(study.warehouse[table]) for table in tables]
+    inputs = (study.design, study.warehouse.view, tuple(content[0]), files)
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()
 
 
 def cohort_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    code_list_csv: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
-    """Run the whole study into ``output_dir`` and return the monthly count of new patients."""
-    study = Study.from_folder(spark, data_dir)
+    """Run the whole study into saved tables and return the monthly count of new patients.
+
+    The code list is the table in ``data_dir`` unless a CSV file is named.
+    """
+    code_list = read_code_list(spark, code_list_csv) if code_list_csv else None
+    study = Study(Warehouse.from_folder(spark, data_dir), code_list)
     return run_study(study, TableStore(spark, output_dir), resume=resume).report
 
 
+def cohort_study_revise(
+    spark: SparkSession, data_dir: str, output_dir: str, code_list_csv: str
+) -> DataFrame:
+    """Rerun a saved study in place with a revised code list, and report who left or changed."""
+    revised = Study(Warehouse.from_folder(spark, data_dir), read_code_list(spark, code_list_csv))
+    return rerun_study(revised, TableStore(spark, output_dir))
+
+
 def cohort_study_other_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, set_role: str = "condition"
 ) -> DataFrame:

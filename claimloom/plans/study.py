@@ -52,20 +52,27 @@ class Study:
     @cached_property
     def patients(self) -> Mapping[PatientList, Lookup]:
         """The patients of each list. Assign saved lists here to skip finding them again."""
+        self.open_tables()
         lists = self.design.patient_lists
         found = concurrently(
-            self.warehouse.spark, Lookup.of, [self.find_patients(shared) for shared in lists]
+            self.warehouse.spark, lambda shared: Lookup.of(self.find_patients(shared)), lists
         )
         return dict(zip(lists, found))
 
+    def open_tables(self) -> None:
+        """Open all claims tables, so that a wrong schema stops the study before it starts."""
+        self.warehouse.open(table for source in self.design.sources for table in source.tables)
+
+    def patients_by_source(self) -> dict[ClaimSource, Lookup]:
+        """The patients that each feed is pulled for."""
+        lists = self.patients.items()
+        return {source: patients for shared, patients in lists for source in shared.sources}
+
     def codes(
         self, code_types: Collection[str] = STUDY_CODE_TYPES, refine: Refine = unrefined
     ) -> DataFrame:
         """Every code on the listed patients' claims, untagged and with repeats."""
-        pulled = union_all(
-            stack_sources(self.warehouse, shared.sources, patients, code_types, refine)
-            for shared, patients in self.patients.items()
-        )
+        pulled = stack_sources(self.warehouse, self.patients_by_source(), code_types, refine)
         return pulled.select(*CODE_COLUMNS)
 
     def tag(self, codes: DataFrame) -> DataFrame:
@@ -77,6 +84,11 @@ class Study:
         """The distinct codes of the listed patients with their disease groups."""
         return self.tag(self.codes().distinct())
 
+    def stack_saved(self, claims: Mapping[ClaimSource, DataFrame]) -> DataFrame:
+        """``stacked`` from each feed's saved claims, without going back to the raw tables."""
+        codes = union_all(source.labelled(source.stack_claims(rows)) for source, rows in claims.items())
+        return self.tag(codes.select(*CODE_COLUMNS).distinct())
+
     def listed_codes(self, code_types: Collection[str] = STUDY_CODE_TYPES) -> DataFrame:
         """The stacked rows that have a group, with repeats. Other codes end at the scan."""
 

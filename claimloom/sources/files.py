@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -22,10 +25,9 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def version_of(self, path: str) -> str:
-        """Text that changes when the file is rewritten."""
+    def size_and_time(self, path: str) -> tuple[int, int]:
         status = self._hadoop.getFileStatus(self._path(path))
-        return f"{status.getLen()}@{status.getModificationTime()}"
+        return status.getLen(), status.getModificationTime()
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -47,3 +49,15 @@ class FileSystem:
 
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
+
+
+def files_version(table: DataFrame) -> str:
+    """A digest that changes when the files behind ``table`` do.
+
+    Writers give new files new names, unless a table is kept as a single file. So all names, with
+    the size and time of one file, tell its versions apart.
+    """
+    paths = sorted(table.inputFiles())
+    last = [unquote(path) for path in paths[-1:]]
+    stamps = [FileSystem(table.sparkSession, path).size_and_time(path) for path in last]
+    return hashlib.sha256(repr((paths, stamps)).encode()).hexdigest()

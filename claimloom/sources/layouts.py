@@ -11,7 +11,7 @@ along. With None they keep every row that has a patient id.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +24,14 @@ from claimloom.operators.combine import attach_children, union_all
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.matching import keep_listed
 from claimloom.operators.stacking import stack_codes
+from claimloom.session import concurrently
 from claimloom.sources.warehouse import Warehouse
 
 Slots = dict[str, tuple[str, ...]]
 Refine = Callable[[DataFrame], DataFrame]
 
+NO_NPI = ""
+
 
 def unrefined(coded: DataFrame) -> DataFrame:
     return coded
@@ -92,6 +95,13 @@ class ClaimSource(ABC):
         It runs before the tables are joined, so that rows it drops are never shuffled.
         """
 
+    @abstractmethod
+    def stack_claims(self, claims: DataFrame) -> DataFrame:
+        """The diagnosis and procedure ``codes`` of a table that ``claims`` has produced."""
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("source", F.lit(self.label))
+
     def patient_ids(self, warehouse: Warehouse) -> DataFrame:
         """The patient id of every row of ``table``."""
         return warehouse[self.table].select(self.patient.patient_id())
@@ -157,6 +167,9 @@ class WideSource(BilledSource):
         wide = self.standardise(warehouse[self.table], *_columns(slots))
         return refine(stack_codes(_of_patients(wide, patients), slots))
 
+    def stack_claims(self, claims):
+        return stack_codes(claims.drop(*self.other_columns), self.slots_by_table()[self.table])
+
 
 @dataclass(frozen=True, kw_only=True)
 class LinedSource(ClaimSource):
@@ -220,13 +233,12 @@ class HeaderLineSource(BilledSource, LinedSource):
 
     def standardise(self, joined: DataFrame, *carried: Column | str) -> DataFrame:
         """Headers joined to lines as patient_id, claim_number, claim_date, npi, procedure_n."""
-        procedures = enumerate(self.procedure_slots, start=1)
         return joined.select(
             self.patient.patient_id(),
             F.col(self.claim_id).cast("string").alias("claim_number"),
             F.coalesce(self.served_at, self.created_at).cast("date").alias("claim_date"),
             self.npi(),
-            *(F.col(slot).alias(f"procedure_{number}") for number, slot in procedures),
+            *(F.col(slot).alias(name) for name, slot in self._procedures().items()),
             *carried,
         )
 
@@ -238,6 +250,13 @@ class HeaderLineSource(BilledSource, LinedSource):
         joined = attach_children(_of_patients(headers, patients), self.claim_id, lines)
         return self.standardise(joined, *self.diagnosis_slots, *_list_columns(patients))
 
+    def stack_claims(self, claims):
+        slots = {DIAGNOSIS: self.diagnosis_slots, PROCEDURE: tuple(self._procedures())}
+        return stack_codes(claims, slots)
+
+    def _procedures(self) -> dict[str, str]:
+        return {f"procedure_{n}": slot for n, slot in enumerate(self.procedure_slots, start=1)}
+
     def _headers(self, warehouse: Warehouse, patients: Lookup | None, *carried: str) -> DataFrame:
         headers = warehouse[self.table].select(
             self.patient.patient_id(),
@@ -322,6 +341,11 @@ class NormalisedSource(LinedSource):
             *_list_columns(patients),
         )
 
+    def stack_claims(self, claims):
+        standard = {"claim_number": F.col("claim_number").cast("string"), "npi": F.lit(NO_NPI)}
+        slots = {DIAGNOSIS: ("diagnosis_code_0",), PROCEDURE: ("procedure_1",)}
+        return stack_codes(claims.withColumns(standard).drop("ndc"), slots)
+
     def _heads(self, warehouse, patients):
         rows = warehouse[self.table].select(
             self.patient.patient_id(), F.col(self.claim_id).alias("claim_key"), self.processed_on
@@ -330,7 +354,7 @@ class NormalisedSource(LinedSource):
         return (
             _of_patients(rows.where(complete), patients)
             .distinct()
-            .withColumns({"head_date": self.own_date(), "npi": F.lit("")})
+            .withColumns({"head_date": self.own_date(), "npi": F.lit(NO_NPI)})
             .drop(self.processed_on)
         )
 
@@ -361,19 +385,18 @@ class NormalisedSource(LinedSource):
 
 def stack_sources(
     warehouse: Warehouse,
-    sources: Collection[ClaimSource],
-    patients: Lookup | None,
+    patients: Mapping[ClaimSource, Lookup | None],
     code_types: Collection[str],
     refine: Refine = unrefined,
 ) -> DataFrame:
-    """The ``codes`` of several feeds in one table, each row labelled with its ``source``."""
-    return union_all(
-        source.codes(warehouse, patients, code_types, refine).withColumn(
-            "source", F.lit(source.label)
-        )
-        for source in sources
-        if source.code_types.intersection(code_types)
-    )
+    """The ``codes`` of several feeds, each for its own patients, labelled with their ``source``."""
+    sources = [source for source in patients if source.code_types.intersection(code_types)]
+    warehouse.open(table for source in sources for table in source.tables)
+
+    def pull(source: ClaimSource) -> DataFrame:
+        return source.labelled(source.codes(warehouse, patients[source], code_types, refine))
+
+    return union_all(concurrently(warehouse.spark, pull, sources))
 
 
 def _of_patients(rows: DataFrame, patients: Lookup | None) -> DataFrame:

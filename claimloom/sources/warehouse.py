@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.session import concurrently
 from claimloom.sources.schemas import SCHEMAS, check_schema
 
 
@@ -50,7 +50,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.view = view or uuid.uuid4().hex
-        self._open_table = cache(open_table)
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(
@@ -79,7 +80,13 @@ class Warehouse:
         return cls(spark, open_table, "all rows")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(name)
+        if name not in self._opened:
+            self._opened[name] = self._open_table(name)
+        return self._opened[name]
+
+    def open(self, names: Iterable[str]) -> None:
+        """Open and check several tables side by side, as listing their files takes a while."""
+        concurrently(self.spark, self.__getitem__, set(names) - set(self._opened))
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         """This warehouse with some tables swapped, for instance for streams or subsets."""

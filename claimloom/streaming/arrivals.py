@@ -24,7 +24,7 @@ class Arrivals:
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
-    poll_interval: str | None = None
+    poll_interval: str = ""
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -60,10 +60,10 @@ class Arrivals:
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _run(self, writer: DataStreamWriter, store: TableStore, name: str) -> None:
-        if self.poll_interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+        if self.poll_interval:
             writer = writer.trigger(processingTime=self.poll_interval)
+        else:
+            writer = writer.trigger(availableNow=True)
         query = writer.option("checkpointLocation", f"{store.root}/progress/{name}").start()
         try:
             query.awaitTermination()

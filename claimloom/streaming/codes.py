@@ -28,7 +28,7 @@ def append_stacked_codes(
     state grows with the cohort's codes; keep it in RocksDB, as the recommended settings do.
     """
     feeds = Warehouse(arrivals.spark, arrivals.__getitem__)
-    codes = stack_sources(feeds, [SOURCE_A], patients, STUDY_CODE_TYPES).select(*CODE_COLUMNS)
+    codes = stack_sources(feeds, {SOURCE_A: patients}, STUDY_CODE_TYPES).select(*CODE_COLUMNS)
     tagged = Study(feeds, code_list).tag(codes.dropDuplicates())
     return arrivals.append_into(store, ARRIVED_CODES_FOLDER, tagged)
 

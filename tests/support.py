@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.sources.schemas import SCHEMAS
+from claimloom.sources.store import TableStore
 
 RECEIVED = dt.datetime(2018, 1, 1)
 SPARK_TYPE_NAMES = {
@@ -28,6 +30,23 @@ day = dt.date.fromisoformat
 moment = dt.datetime.fromisoformat
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+class StoppingStore(TableStore):
+    """Works on another store's folder, and dies once a table's files are written but unfinished."""
+
+    def __init__(self, store: TableStore, table: str):
+        super().__init__(store.spark, store.root)
+        self._fatal_table = table
+
+    def _finish(self, name, *args, **kwargs):
+        if name == self._fatal_table:
+            raise Stopped
+        return super()._finish(name, *args, **kwargs)
+
+
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of literal rows."""
     struct = StructType.fromDDL(schema)
@@ -35,6 +54,49 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def record(token: str | None, date: str | None = None, diagnosis: str | None = None, **columns) -> dict:
+    """A source A claim whose patient id is the token alone."""
+    return {
+        "patient_suffix": token,
+        "member_adr_zip": "",
+        "claim_number": f"{token} {date}",
+        "statement_from": date and day(date),
+        "primary_diagnosis": diagnosis,
+        **columns,
+    }
+
+
+def header(entityid: int, token: str | None, diagnosis: str | None = None, **columns) -> dict:
+    """A source B header whose patient id is the token alone."""
+    row = {"patientsuffix": token, "patientzipcode": "", "diagnosiscode_1": diagnosis}
+    return {"entityid": entityid, **row, **columns}
+
+
+def filing(claimid: int | None, token: str | None, processdate: str | None, **columns) -> dict:
+    """A source C patient row whose patient id is the token alone."""
+    return {"claimid": claimid, "key1": token, "zip3": "", "processdate": processdate, **columns}
+
+
+def listed(code: str, group: str = "AML", system: str = "ICD10") -> dict:
+    return {"diag_code": code, "aml_group": group, "code_type": system}
+
+
 def write_rows(path: Path, table: str, rows: Sequence[Mapping]) -> None:
     """Write one file of an input table. Columns that a row leaves out are null."""
     records = [{"received_at": RECEIVED, **row} for row in rows]
