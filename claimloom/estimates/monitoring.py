@@ -51,7 +51,7 @@ def dominant_keys(rows: DataFrame, keys: Mapping[str, Column], one_in: int = 200
 
 
 def approx_claim_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long source A claims take to arrive, to judge when a month is complete enough."""
+    """How long source A claims take to arrive, to tell when a month is complete enough."""
     return lag_quantiles(Warehouse.from_folder(spark, data_dir)[SOURCE_A.table], SOURCE_A.own_date())
 
 

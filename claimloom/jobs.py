@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from claimloom.cohorts import code_sets, controls, index, pooled
-from claimloom.estimates import monitoring, sizing
+from claimloom.estimates import completion, monitoring, sizing
 from claimloom.exports import panel, timelines
 from claimloom.identity import keys, linkage
 from claimloom.ingest import claim_versions, code_lists, service_lines, validation
@@ -13,7 +13,7 @@ from claimloom.patterns import associations, itemsets
 from claimloom.plans import population, refresh, run, steps
 from claimloom.providers import attribution, networks
 from claimloom.quality import feeds, tagging
-from claimloom.reports import groups, incidence, prevalence, selection
+from claimloom.reports import designs, groups, incidence, prevalence, selection
 from claimloom.streaming import followers
 
 JOBS = {
@@ -47,6 +47,7 @@ JOBS = {
         incidence.lookback_sensitivity,
         incidence.monthly_count_restatement,
         incidence.incidence_by_area,
+        designs.study_design_sensitivity,
         prevalence.monthly_prevalence,
         prevalence.utilization_around_index,
         selection.cohort_attrition,
@@ -84,10 +85,12 @@ JOBS = {
         sizing.approx_code_set_overlap,
         monitoring.approx_claim_lag_quantiles,
         monitoring.approx_heavy_keys,
+        completion.claim_completion_forecast,
         lookalikes.similar_patients,
         early_detection.early_detection_model,
         segments.patient_segments,
         propensity.treatment_propensity,
+        propensity.propensity_balance,
         embeddings.code_embeddings,
         timelines.patient_timeline_export,
         panel.patient_panel_sample,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimloom.models.logistic import INTERCEPT, Logistic, indicator_features
 from claimloom.operators.combine import union_all
-from claimloom.operators.lookup import pin_and_measure
 from claimloom.operators.ranking import number_within
 from claimloom.plans.population import Population
 from claimloom.session import concurrently, pin

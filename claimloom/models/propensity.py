@@ -10,6 +10,7 @@ from claimloom.functions.codes import CODE_KEY
 from claimloom.journeys.history import is_in_baseline
 from claimloom.models.logistic import Logistic, indicator_features
 from claimloom.operators.combine import union_all
+from claimloom.operators.lookup import measure
 from claimloom.plans.population import Population
 from claimloom.session import pin
 from claimloom.sources.store import TableStore
@@ -35,10 +36,10 @@ def treatment_and_conditions(population: Population) -> DataFrame:
 
 def weigh_by_propensity(patients: DataFrame, store: TableStore, penalty: float = 0.005) -> DataFrame:
     """Fit ``treated`` to ``conditions``, save the model, and return inverse-probability weights."""
-    patients = pin(patients.withColumn("label", F.col("treated").cast("double")))
     conditions = patients.select(F.explode("conditions").alias("name"))
     names = sorted(conditions.select(F.collect_set("name")).first()[0])
-    rows = indicator_features(patients, "conditions", names)
+    labelled = patients.withColumn("label", F.col("treated").cast("double"))
+    rows = indicator_features(labelled, "conditions", names)
     model = Logistic.fit(rows, names, penalty, tol=1e-13, maxIter=500)
     store.write(COEFFICIENTS_TABLE, model.terms(store.spark))
     return model.score(rows, "propensity").selectExpr(
@@ -46,9 +47,44 @@ def weigh_by_propensity(patients: DataFrame, store: TableStore, penalty: float =
     )
 
 
+def covariate_balance(weighted: DataFrame) -> DataFrame:
+    """Per condition, its share among treated and untreated patients, as is and by ``weight``.
+
+    A difference is that of the shares in units of their pooled, unweighted standard deviation.
+    By convention groups are comparable below 0.1.
+    """
+    sums = {
+        "treated_share": F.expr("count_if(treated)"),
+        "untreated_share": F.expr("count_if(NOT treated)"),
+        "weighted_treated_share": F.expr("sum(if(treated, weight, 0))"),
+        "weighted_untreated_share": F.expr("sum(if(treated, 0, weight))"),
+    }
+    totals = measure(weighted, **sums)
+    shares = (
+        weighted.withColumn("condition", F.explode("conditions"))
+        .groupBy("condition")
+        .agg(*(F.try_divide(part, F.lit(totals[name])).alias(name) for name, part in sums.items()))
+    )
+    treated, untreated, weighted_treated, weighted_untreated = map(F.col, sums)
+    spread = F.sqrt((treated * (1 - treated) + untreated * (1 - untreated)) / 2)
+    return shares.withColumns(
+        {
+            "difference": F.try_divide(treated - untreated, spread),
+            "weighted_difference": F.try_divide(weighted_treated - weighted_untreated, spread),
+        }
+    )
+
+
 def treatment_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each cohort patient's chance of treatment given their baseline conditions, and its weight."""
-    patients = treatment_and_conditions(Population.from_folder(spark, data_dir))
+    patients = pin(treatment_and_conditions(Population.from_folder(spark, data_dir)))
     return weigh_by_propensity(patients, TableStore(spark, output_dir))
+
+
+def propensity_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether the propensity weights make treated and untreated patients alike in each condition."""
+    patients = pin(treatment_and_conditions(Population.from_folder(spark, data_dir)))
+    weights = weigh_by_propensity(patients, TableStore(spark, output_dir))
+    return covariate_balance(weights.join(patients.drop("treated"), "patient_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.components import both_directions, relabel
 from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.session import pin
+from claimloom.session import checkpoint, pin
 
 # When moves made at the same time cancel out, ever fewer nodes may move, down to one in this many.
 MAX_THINNING = 8
@@ -54,7 +54,7 @@ def _gather(graph: DataFrame, total: float, min_gain: float) -> Lookup | None:
         label = F.when(may_move, F.col("wish")).otherwise(F.col("label"))
         moved = wishes.select("node", "degree", label.alias("label"))
         volumes = moved.groupBy("label").agg(F.sum("degree").alias("volume"))
-        trial = Lookup.of(moved.join(volumes, "label"))
+        trial = start.bounding(checkpoint(start.bounding(volumes).join(moved, "label")))
         trial_wishes, trial_score = _wishes(graph, trial, total)
         gained = trial_score["modularity"] - score["modularity"]
         if gained > 0:
@@ -70,10 +70,11 @@ def _wishes(graph: DataFrame, state: Lookup, total: float) -> tuple[DataFrame, d
     Two lone nodes would only swap places, so of those only the lesser may wish for the other.
     """
     staying = state.table.selectExpr("node AS src", "node AS dst", "0 AS weight")
-    targets = state.narrow(
-        lambda nodes: nodes.selectExpr(
-            "node AS dst", "label AS target", "volume AS target_volume", "volume = degree AS is_lone"
-        )
+    targets = state.select(
+        F.col("node").alias("dst"),
+        F.col("label").alias("target"),
+        F.col("volume").alias("target_volume"),
+        F.expr("volume = degree").alias("is_lone"),
     )
     ties = (
         targets.join(graph.unionByName(staying), "dst")

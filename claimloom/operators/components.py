@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.session import pin
+from claimloom.session import checkpoint, pin
 
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
@@ -56,7 +56,6 @@ def _merge_neighbours(graph: DataFrame, step: int) -> Lookup:
     """For each node the first node within two links, so that a star merges in one step."""
     ranked = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in graph.columns]
     nearest = graph.groupBy("dst").agg(F.min(F.least(*ranked)).alias("first"))
-    reached = Lookup.of(nearest).join(graph, "dst")
-    return Lookup.of(
-        reached.groupBy(F.col("src").alias("node")).agg(F.min("first")["node"].alias("label"))
-    )
+    firsts = Lookup.of(nearest)
+    reached = firsts.join(graph, "dst").groupBy(F.col("src").alias("node"))
+    return firsts.bounding(checkpoint(reached.agg(F.min("first")["node"].alias("label"))))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from claimloom.session import pin, shuffle_partitions
+from claimloom.session import checkpoint, pin, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -35,17 +35,16 @@ class Lookup:
     def of(cls, frame: DataFrame) -> Lookup:
         """Compute ``frame`` into the shared folder and measure it."""
         sizes = [_size(F.col(field.name), field.dataType) for field in frame.schema]
-        table, measured = pin_and_measure(
-            frame, rows=F.count("*"), size=F.sum(sum(sizes, F.lit(ROW_OVERHEAD_BYTES)))
-        )
+        table = checkpoint(frame)
+        measured = measure(table, rows=F.count("*"), size=F.sum(sum(sizes, F.lit(ROW_OVERHEAD_BYTES))))
         return cls(table, measured["rows"], measured["size"] or 0)
 
-    def narrow(self, narrowing: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """A filtered, renamed or narrower view. The measurements stay, as upper bounds."""
-        return replace(self, table=narrowing(self.table))
+    def bounding(self, smaller: DataFrame) -> Lookup:
+        """A lookup for a table known to be no larger than this one, which needs no measuring."""
+        return replace(self, table=smaller)
 
     def select(self, *columns: Column | str) -> Lookup:
-        return self.narrow(lambda table: table.select(*columns))
+        return self.bounding(self.table.select(*columns))
 
     def fits_in_memory(self) -> bool:
         limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
@@ -66,15 +65,19 @@ class Lookup:
         return salted_join(rows, self.table, key, how)
 
 
-def pin_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Compute ``frame`` into the shared folder, and return it with named aggregates over it.
+def measure(frame: DataFrame, **metrics: Column) -> dict:
+    """Named aggregates over a whole table.
 
-    ``observe`` would save the second read, but in Spark 4.1 using it once makes fitted MLlib
-    models unserialisable for the rest of the session.
+    ``observe`` could save this read, but in Spark 4.1 using it once makes fitted MLlib models
+    unserialisable for the rest of the session.
     """
+    [measured] = frame.select(*(metric.alias(name) for name, metric in metrics.items())).collect()
+    return measured.asDict()
+
+
+def pin_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     pinned = pin(frame)
-    [measured] = pinned.select(*(metric.alias(name) for name, metric in metrics.items())).collect()
-    return pinned, measured.asDict()
+    return pinned, measure(pinned, **metrics)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
@@ -106,7 +109,7 @@ def heavy_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     counts = sample.groupBy("_key_hash").count()
     task_loads = F.col("count") * tasks / counts.select(F.sum("count")).scalar()
     heavy = counts.where(task_loads > 1)
-    return pin(heavy.select("_key_hash", F.ceil(2 * task_loads).cast("int").alias("_salts")))
+    return checkpoint(heavy.select("_key_hash", F.ceil(2 * task_loads).cast("int").alias("_salts")))
 
 
 def _size(value: Column, data_type: DataType) -> Column:

@@ -9,7 +9,6 @@ after every few passes the best mix of them is taken instead (restarted GMRES; S
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.session import pin
+from claimloom.session import checkpoint, pin
 
 PASSES_PER_CYCLE = 8
 WAVES = [f"wave_{number}" for number in range(PASSES_PER_CYCLE + 1)]
@@ -53,7 +52,7 @@ def _cycle(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
         sent = wave.select(F.col("node").alias("src"), previous).join(edges, "src")
         arrived = F.sum(F.col("flow") * F.col(previous)).alias(name)
         # No wave is larger than the first, which has a row for every node.
-        wave = replace(wave, table=pin(sent.groupBy(F.col("dst").alias("node")).agg(arrived)))
+        wave = wave.bounding(checkpoint(sent.groupBy(F.col("dst").alias("node")).agg(arrived)))
         collected = collected.unionByName(wave.table, allowMissingColumns=True)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("in_degree", "mass", *WAVES)]
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(WAVES, 2))

@@ -46,15 +46,13 @@ def cooccurring_codes(codes: DataFrame, min_claims: int = 5) -> DataFrame:
     claim = F.struct("source", "patient_id", "claim_number")
     numbered = codes.where("claim_number IS NOT NULL")
     members = pin(numbered.select(F.col("code").alias("item"), claim.alias("basket")).distinct())
-    all_claims = members.select(F.count_distinct("basket").cast("double")).scalar()
-    by_chance = F.col("size_a").cast("double") * F.col("size_b")
     return overlapping_pairs(members, min_claims).select(
         F.col("item_a").alias("code_a"),
         F.col("item_b").alias("code_b"),
         F.col("overlap").alias("pair_claims"),
         F.col("size_a").alias("claims_a"),
         F.col("size_b").alias("claims_b"),
-        (F.col("overlap") * all_claims / by_chance).alias("lift"),
+        F.expr("double(overlap) * all_baskets / (double(size_a) * size_b)").alias("lift"),
     )
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import DIAGNOSIS
 from claimloom.operators.lookup import Lookup, pin_and_measure
 from claimloom.plans.population import Population
-from claimloom.session import pin, shuffle_partitions
+from claimloom.session import shuffle_partitions
+
+# Histories that share a set are mined on in one task only if they hold at most this many codes.
+MAX_CODES_PER_TASK = 1_000_000
 
 
 def frequent_code_sets(
@@ -27,20 +30,25 @@ def frequent_code_sets(
     stop at a set size: ten equal histories of forty codes would otherwise yield 2^40 sets. Codes
     too rare to be in any frequent set are left out before histories are assembled.
     """
-    held = pin(codes.select("patient_id", "code").distinct())
-    patient_total = held.select(F.count_distinct("patient_id")).first()[0]
-    needed = max(min_patients, math.ceil(patient_total * min_share))
+    held, patients = pin_and_measure(
+        codes.select("patient_id", "code").distinct(), total=F.count_distinct("patient_id")
+    )
+    needed = max(min_patients, math.ceil(patients["total"] * min_share))
     common = Lookup.of(held.groupBy("code").count().where(F.col("count") >= needed))
+    tasks = shuffle_partitions(codes.sparkSession)
     histories, measured = pin_and_measure(
         common.join(held, "code", "left_semi")
-        .repartition(shuffle_partitions(codes.sparkSession), "patient_id")
+        .repartition(tasks, "patient_id")
         .groupBy("patient_id")
         .agg(F.array(F.collect_list("code")).alias("sequence")),
         rows=F.count("*"),
     )
-    # PrefixSpan takes a share and goes up to the next whole history.
-    support = (needed - 0.5) / max(measured["rows"], needed)
-    miner = PrefixSpan(minSupport=support, maxPatternLength=max_size)
+    miner = PrefixSpan(
+        # The share is taken up to the next whole history.
+        minSupport=(needed - 0.5) / max(measured["rows"], needed),
+        maxPatternLength=max_size,
+        maxLocalProjDBSize=MAX_CODES_PER_TASK,
+    )
     found = miner.findFrequentSequentialPatterns(histories)
     return found.selectExpr(
         "sort_array(sequence[0]) AS codes", "size(sequence[0]) AS set_size", "freq AS patient_count"

@@ -76,3 +76,5 @@ class StudyDesign:
 
 
 STANDARD_DESIGN = StudyDesign()
+# For new studies, which need not stay comparable: one list, one matching rule, diagnoses only.
+STRICT_DESIGN = StudyDesign(tag_procedures=False).pooled().with_matching(CodeMatch.CLEANED)

@@ -65,16 +65,16 @@ class Population:
         return self.codes(code_types, **options).where("claim_date IS NOT NULL")
 
     def code_list(self) -> DataFrame:
-        """The study's diagnosis list as cleaned ``code`` and ``aml_group``, with repeats."""
+        """The study's diagnosis list as distinct pairs of cleaned ``code`` and ``aml_group``."""
         listed = self.warehouse["diag_code_list"]
-        return listed.select(clean_code("diag_code").alias("code"), "aml_group")
+        return listed.select(clean_code("diag_code").alias("code"), "aml_group").distinct()
 
     def code_sets(self, role: str | None = None) -> DataFrame:
-        """set_name, code_type and cleaned code, with repeats, of the sets of one role or of all."""
+        """Distinct set_name, code_type and cleaned code of the sets of one role or of all."""
         sets = self.warehouse["code_sets"]
         if role is not None:
             sets = sets.where(F.col("set_role") == role)
-        return sets.select("set_name", "code_type", clean_code("code").alias("code"))
+        return sets.select("set_name", "code_type", clean_code("code").alias("code")).distinct()
 
     def listed_diagnoses(self) -> DataFrame:
         """The dated diagnoses on the study's list, with their ``aml_group`` and with repeats."""

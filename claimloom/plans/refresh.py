@@ -113,9 +113,8 @@ class _Merge:
         """All stacked rows of every affected claim, which replace the claim's saved rows."""
 
         def affected_rows(shared: PatientList) -> dict[str, DataFrame]:
-            entered_now = F.col("delivery") == self.number
-            entrants = listed[shared].narrow(lambda table: table.where(entered_now))
-            return self._affected_rows(shared, entrants)
+            entrants = listed[shared].table.where(F.col("delivery") == self.number)
+            return self._affected_rows(shared, listed[shared].bounding(entrants))
 
         parts = concurrently(self.store.spark, affected_rows, listed)
         affected = self._study_of({name: rows for part in parts for name, rows in part.items()})
@@ -129,9 +128,11 @@ class _Merge:
         """Add the saved rows of claims without lines, which a resend adds to but never undoes."""
         labels = [source.label for source in self.study.design.sources if not source.child_tables]
         unlined = F.col("source").isin(labels)
-        resent = codes.where(unlined).select(F.struct(*CLAIM_KEY).alias("claim")).distinct()
+        # As a struct the key also matches where the claim number is null.
+        claim = F.struct(*CLAIM_KEY).alias("claim")
+        resent = Lookup.of(codes.where(unlined).select(claim).distinct())
         saved = self.store.read(STACKED_TABLE).where(unlined)
-        earlier = saved.join(resent, F.struct(*CLAIM_KEY) == F.col("claim"), "left_semi")
+        earlier = resent.join(saved.select("*", claim), "claim", "left_semi")
         return codes.unionByName(earlier.select(*CODE_COLUMNS))
 
     def _changed_flags(self, stacked: DataFrame) -> DataFrame:

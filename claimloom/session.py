@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.sources.files import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -79,7 +81,24 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def pin(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
+
+    The table can be read by column and tells Spark its true size. It is removed when the
+    application ends.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    frame.write.parquet(folder, mode="errorifexists")
+    FileSystem(spark, folder).remove_on_exit(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``pin``, with less fixed cost, for narrow tables that are read whole.
+
+    A checkpoint inherits Spark's size estimate, whose digits double with every self-join until
+    planning stalls. So a loop that joins its state to itself must also ``pin`` it.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

@@ -50,6 +50,9 @@ class FileSystem:
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
+    def remove_on_exit(self, folder: str) -> None:
+        self._hadoop.deleteOnExit(self._path(folder))
+
 
 def files_version(table: DataFrame) -> str:
     """A digest that changes when the files behind ``table`` do.

@@ -322,7 +322,7 @@ class NormalisedSource(LinedSource):
         )
         listed = keep_listed(diagnoses, code_list, self.match).select(self.claim_id).distinct()
         rows = warehouse[self.table].select(self.claim_id, self.patient.patient_id())
-        return rows.join(listed, self.claim_id, "left_semi").select("patient_id").distinct()
+        return Lookup.of(listed).join(rows, self.claim_id, "left_semi").select("patient_id").distinct()
 
     def claims(self, warehouse, patients=None):
         joined = attach_children(

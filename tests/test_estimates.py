@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from claimloom.definitions import sql_definition
 from claimloom.estimates import sizing
+from claimloom.estimates.completion import claim_completion_forecast
 from claimloom.estimates.monitoring import approx_claim_lag_quantiles, dominant_keys
 from claimloom.patterns.itemsets import frequent_code_sets
-from tests.support import rows_of, sql_rows
+from tests.support import day, rows_of, sql_rows
 
 
 @pytest.fixture(params=["messy_dir", "medium_dir"])
@@ -23,9 +24,10 @@ def test_patients_per_code_and_unions_from_the_saved_sketches(spark, data_dir, s
     patients = defaultdict(set)
     for patient, _, date, _, _, *code in sql_rows(data_dir, sql_definition("population_claim_codes")):
         if date:
-            patients[*code, date.year].add(patient)
-            patients[*code, None].add(patient)
-    estimates = {row[:3]: row[3] for row in rows_of(sizing.approx_patients_per_code(spark, data_dir, store.root))}
+            patients[(*code, date.year)].add(patient)
+            patients[(*code, None)].add(patient)
+    result = sizing.approx_patients_per_code(spark, data_dir, store.root)
+    estimates = {row[:3]: row[3] for row in rows_of(result)}
     exact = {key: len(found) for key, found in patients.items()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2) and min(estimates.values()) >= 1
 
@@ -66,6 +68,16 @@ def test_lag_quantiles_are_lags_of_the_right_rank(spark, data_dir):
             assert lag in seen and np.mean(seen < lag) - 0.002 <= share <= np.mean(seen <= lag) + 0.002
 
 
+def test_the_forecast_foresees_claims_that_arrive_later(spark, large_dir):
+    forecast = claim_completion_forecast(spark, large_dir, day("2016-10-01")).where("month >= 201607")
+    received, projected = np.sum(rows_of(forecast, "received_rows", "projected_rows"), axis=0)
+    served = "coalesce(statement_from, admission_date, statement_to)"
+    [(final,)] = sql_rows(
+        large_dir, f"SELECT count_if({served} BETWEEN '2016-07-01' AND '2016-09-30') FROM claim_record"
+    )
+    assert received < 0.85 * final and projected == pytest.approx(final, rel=0.03)
+
+
 def test_a_key_right_at_the_threshold_is_found_among_many_rare_ones(spark):
     key = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 3 = 0 THEN NULL ELSE string(id) END"
     assert rows_of(dominant_keys(spark.range(100_000), {"k": F.expr(key)})) == [("k", "", 500)]

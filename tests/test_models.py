@@ -28,6 +28,7 @@ OPEN_ENDED_JOBS = [
     "early_detection_model",
     "patient_segments",
     "treatment_propensity",
+    "propensity_balance",
     "code_embeddings",
     "probabilistic_patient_linkage",
 ]
@@ -72,6 +73,21 @@ def test_propensities_when_there_is_nothing_to_learn(spark, store, treated, cond
     assert np.allclose(rows_of(weighed, "propensity", "weight"), expected)
 
 
+def test_balance_before_and_after_weighting(spark):
+    rows = [(True, ["a", "all"], 4 / 3)] * 3 + [(True, ["all"], 4.0)]
+    rows += [(False, ["a", "all"], 4.0)] + [(False, ["all"], 4 / 3)] * 3
+    weighted = frame(spark, "treated boolean, conditions array<string>, weight double", rows)
+    uneven, universal = rows_of(propensity.covariate_balance(weighted))
+    assert uneven[1:] == pytest.approx((0.75, 0.25, 0.5, 0.5, 0.5 / (3 / 16) ** 0.5, 0))
+    assert universal[-2:] == (None, None)
+
+
+def test_fitted_weights_improve_the_balance(spark, medium_dir):
+    balance = propensity.propensity_balance(spark, medium_dir)
+    before, after = np.abs(rows_of(balance, "difference", "weighted_difference")).mean(axis=0)
+    assert after < before / 2
+
+
 def test_detection_examples_see_nothing_from_the_cutoff_on(spark, tmp_path):
     claims = [
         record("soon", "2016-06-30", "K1"),
@@ -152,7 +168,11 @@ def test_similar_patients_are_the_best_outsiders(spark, messy_dir):
     assert [patient for patient, _, _ in matches] == sorted(cases)
     for patient, match, similarity in matches:
         own = profiles[patient]
-        outsiders = {p: len(own & other) / max(len(own | other), 1) for p, other in profiles.items() if p not in cases}
+        outsiders = {
+            name: len(own & other) / max(len(own | other), 1)
+            for name, other in profiles.items()
+            if name not in cases
+        }
         best = max(outsiders.values())
         assert (similarity, outsiders.get(match)) == ((best, best) if best >= 0.2 else (None, None))
 

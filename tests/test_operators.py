@@ -22,7 +22,8 @@ from tests.support import day, frame, in_order, physical_plan, rows_of, settings
 
 
 def test_stacking_gives_one_row_per_filled_slot(spark):
-    wide = frame(spark, "claim int, d1 string, d2 string, p string", [(1, "a", "a", ""), (2, None, "b", None)])
+    claims = [(1, "a", "a", ""), (2, None, "b", None)]
+    wide = frame(spark, "claim int, d1 string, d2 string, p string", claims)
     stacked = stack_codes(wide, {"diag": ["d1", "d2"], "proc": ["p"]})
     assert rows_of(stacked, "claim", "code_type", "code") == [
         (1, "diag", "a"),
@@ -97,9 +98,8 @@ def test_covering_spans_equal_a_range_join(spark):
     firsts = [start + dt.timedelta(rng.randrange(200)) for _ in range(20)]
     spans = [(rng.randrange(2), first, first + dt.timedelta(rng.randrange(90))) for first in firsts]
     days = [(n % 3, start + dt.timedelta(n)) for n in range(300)] + [(0, None), (None, start)]
-    joined = join_covering_spans(
-        frame(spark, "k int, d date", days), frame(spark, "k int, a date, b date", spans), ["k"], "d", "a", "b"
-    )
+    tables = frame(spark, "k int, d date", days), frame(spark, "k int, a date, b date", spans)
+    joined = join_covering_spans(*tables, ["k"], "d", "a", "b")
     expected = [(k, d, a, b) for k, d in days for key, a, b in spans if k == key and d and a <= d <= b]
     assert rows_of(joined, "k", "d", "a", "b") == in_order(expected)
 
@@ -112,7 +112,8 @@ def test_overlaps_are_exact_with_and_without_wide_baskets(spark, min_overlap, bl
     members = [(item, number) for number, basket in enumerate(baskets) for item in basket]
     sizes = Counter(item for item, _ in members)
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, sizes[a], sizes[b]) for (a, b), n in shared.items() if n >= min_overlap]
+    frequent = {pair: count for pair, count in shared.items() if count >= min_overlap}
+    expected = [(a, b, count, sizes[a], sizes[b], len(baskets)) for (a, b), count in frequent.items()]
     found = overlapping_pairs(frame(spark, "item int, basket int", members), min_overlap, block_size)
     assert rows_of(found) == in_order(expected)
 

@@ -11,7 +11,6 @@ from claimloom.plans.population import Population
 from claimloom.plans.refresh import CHANGE_LOG_TABLE, apply_delivery
 from claimloom.plans.run import FLAGGED_TABLE, STACKED_TABLE, rerun_study, run_study
 from claimloom.plans.study import Study
-from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import LoadPeriod
 from tests.support import (
     Stopped,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.design import PatientList, StudyDesign
 from claimloom.plans.study import Study
-from claimloom.session import pin, shared_folder
+from claimloom.session import checkpoint, pin, shared_folder
 from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.schemas import SchemaMismatch
 from claimloom.sources.store import MAX_PATCHES, TableStore
@@ -60,7 +60,8 @@ def test_a_new_feed_needs_only_a_declaration(spark, empty_dir):
         procedure_slots=("px",),
         other_columns=(),
     )
-    schema = "visit int, token string, zip string, seen date, doctor string, dx1 string, dx2 string, px string"
+    schema = "visit int, token string, zip string, seen date, doctor string, "
+    schema += "dx1 string, dx2 string, px string"
     visits = frame(spark, schema, [(7, "t", "1", day("2017-01-01"), "d", None, "u1", "P")])
     warehouse = Warehouse.from_folder(spark, empty_dir).replacing({"visits": visits})
     code_list = frame(spark, "diag_code string, aml_group string", [("U1", "AML")])
@@ -122,8 +123,9 @@ def test_table_names_cannot_leave_the_store(spark, store):
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(configured).glob("*/rdd-*"))
-    pinned = pin(spark.range(3))
-    assert set(Path(configured).glob("*/rdd-*")) - before and pinned.count() == 3
+    checkpointed = checkpoint(spark.range(3))
+    assert set(Path(configured).glob("*/rdd-*")) - before and checkpointed.count() == 3
+    assert all(configured in path for path in pin(spark.range(3)).inputFiles())
     assert TableStore(spark).root.startswith(configured)
 
 
