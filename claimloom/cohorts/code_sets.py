@@ -9,17 +9,16 @@ from claimloom.functions.codes import ALL_CODE_TYPES, CODE_KEY, DIAGNOSIS, is_re
 from claimloom.functions.identifiers import count_claims
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.population import Population
+from claimloom.scratch import measure
 
 
-def set_events(
-    population: Population, role: str | None = None, patients: Lookup | None = None
-) -> DataFrame:
-    """The codes that belong to a set of the given role, with ``set_name`` and with repeats.
+def set_events(population: Population, sets: DataFrame, patients: Lookup | None = None) -> DataFrame:
+    """The codes that belong to one of the cleaned code ``sets``, with ``set_name`` and with repeats.
 
-    Code types that no such set uses are not read at all.
+    Code types that none of the sets uses are not read at all.
     """
-    sets = population.code_sets(role).where(F.col("code_type").isin(*ALL_CODE_TYPES))
-    code_types = sets.select(F.collect_set("code_type")).first()[0] or [DIAGNOSIS]
+    used = measure(sets, types=F.collect_set("code_type"))["types"]
+    code_types = [kind for kind in ALL_CODE_TYPES if kind in used] or [DIAGNOSIS]
     return population.codes(
         code_types, patients=patients, refine=lambda coded: coded.join(sets, CODE_KEY)
     )
@@ -62,7 +61,8 @@ def family_cohort(population: Population) -> DataFrame:
 
 def code_set_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients of every diagnosis, procedure and drug code set, from one pass over claims."""
-    return set_cohorts(set_events(Population.from_folder(spark, data_dir)))
+    population = Population.from_folder(spark, data_dir)
+    return set_cohorts(set_events(population, population.code_sets()))
 
 
 def prefix_code_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.ranking import number_within
 from claimloom.plans.population import Population
-from claimloom.session import pin
+from claimloom.scratch import pin
 
 STRATUM = ("first_year", "last_year", "activity_band")
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import calendar_months, year_month
-from claimloom.session import checkpoint
+from claimloom.scratch import checkpoint
+from claimloom.sources.deliveries import LoadPeriod
 from claimloom.sources.feeds import SOURCE_A
-from claimloom.sources.warehouse import LoadPeriod, Warehouse
+from claimloom.sources.warehouse import Warehouse
 
 
 def project_months(rows: DataFrame, claim_date: Column, as_of: dt.date, months: int = 36) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from claimloom.cohorts.code_sets import set_events
 from claimloom.operators.ranking import number_within
 from claimloom.plans.population import Population
-from claimloom.session import pin
+from claimloom.scratch import pin
 from claimloom.sources.store import TableStore
 
 SKETCH_TABLE = "patient_sketches"
-# HyperLogLog with 2^13 registers: about 4 kB at most, with a standard error of 1.2%.
-SKETCH_BITS = 13
+# HyperLogLog with 2^14 registers: 16 kB at most, with a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def patient_sketch() -> Column:
@@ -69,4 +69,5 @@ def approx_patients_per_code(
 
 def approx_code_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated patients shared by every two code sets, to size studies that combine them."""
-    return set_overlaps(set_events(Population.from_folder(spark, data_dir)))
+    population = Population.from_folder(spark, data_dir)
+    return set_overlaps(set_events(population, population.code_sets()))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
-from claimloom.session import concurrently
+from claimloom.scratch import measure
+from claimloom.sources.deliveries import LoadPeriod, pending_periods
 from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.store import TableStore
-from claimloom.sources.warehouse import LoadPeriod, Warehouse
+from claimloom.sources.warehouse import Warehouse
 
 CURRENT_TABLE = "current_claims"
 QUARANTINE_TABLE = "unkeyed_claims"
@@ -26,23 +27,23 @@ def upsert_delivery(claim_record: DataFrame, period: LoadPeriod, store: TableSto
     Only the delivered claims are written. Deliveries may come in any order and be replayed, but
     their periods must not overlap, which is what lets version counts simply be added up.
     """
+    applied = applied_deliveries(store)
+    if _is_replay(period, applied):
+        return
     others = [name for name in claim_record.columns if name != SOURCE_A.claim_id]
     rows = SOURCE_A.standardise(period.select(claim_record), *others)
     has_key = F.isnotnull("patient_id") & F.isnotnull("claim_number")
 
-    def merge(table: str) -> None:
-        applied = store.note(table) or []
-        if _is_replay(period, applied):
-            return
-        if table == CURRENT_TABLE:
-            saved = store.read(table) if applied else None
-            changed, key = current_versions(rows.where(has_key), saved), CLAIM_KEY
-        else:
-            delivery = F.lit("/".join(period.bounds()))
-            changed, key = rows.where(~has_key).withColumn("delivery", delivery), ["delivery"]
-        store.upsert(table, changed, key, note=[*applied, period.bounds()])
+    # The quarantine goes first and by delivery, so that a restart replaces these rows.
+    unkeyed = rows.where(~has_key).withColumn("delivery_start", F.lit(period.bounds()[0]))
+    store.upsert(QUARANTINE_TABLE, unkeyed, ["delivery_start"])
+    winners = current_versions(rows.where(has_key), store.read(CURRENT_TABLE) if applied else None)
+    store.upsert(CURRENT_TABLE, winners, CLAIM_KEY, note={"deliveries": [*applied, period.bounds()]})
 
-    concurrently(store.spark, merge, [CURRENT_TABLE, QUARANTINE_TABLE])
+
+def applied_deliveries(store: TableStore) -> list[list[str]]:
+    """The bounds of the deliveries that the saved claims have taken in."""
+    return store.note(CURRENT_TABLE).get("deliveries", [])
 
 
 def current_versions(delivered: DataFrame, saved: DataFrame | None = None) -> DataFrame:
@@ -74,12 +75,12 @@ def _is_replay(period: LoadPeriod, applied: list[list[str]]) -> bool:
 def claim_version_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the table of current source A claims, one delivery per calendar year of arrival."""
+    """Bring the table of current source A claims up to date, one delivery per year of arrival."""
     claim_record = Warehouse.from_folder(spark, data_dir)[SOURCE_A.table]
     store = TableStore(spark, output_dir)
-    years = claim_record.select(F.collect_set(F.year("received_at"))).first()[0]
-    periods = [LoadPeriod(dt.date(year, 1, 1), dt.date(year + 1, 1, 1)) for year in sorted(years)]
-    for period in periods or [LoadPeriod(before=dt.date.min)]:
+    loads = measure(claim_record, years=F.collect_set(F.year("received_at")), last=F.max("received_at"))
+    new_years = [dt.date(year, 1, 1) for year in sorted(loads["years"])[1:]]
+    for period in pending_periods(applied_deliveries(store), new_years, loads["last"]):
         upsert_delivery(claim_record, period, store)
     return store.read(CURRENT_TABLE).select(
         *CLAIM_KEY, "claim_date", "npi", "primary_diagnosis", "received_at", "version_count"

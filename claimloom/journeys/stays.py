@@ -10,7 +10,7 @@ from claimloom.functions.identifiers import count_claims
 from claimloom.operators.intervals import join_covering_spans, number_runs
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.population import Population
-from claimloom.session import pin
+from claimloom.scratch import pin
 from claimloom.sources.feeds import SOURCE_A, SOURCE_B, SOURCE_C
 from claimloom.sources.warehouse import Warehouse
 

@@ -138,11 +138,11 @@ def untreated_share_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_of_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort patient's treatment history cut into lines of therapy with their regimens."""
     population = Population.from_folder(spark, data_dir)
-    return therapy_lines(set_events(population, "therapy", indexed_cohort(population)))
+    return therapy_lines(set_events(population, population.code_sets("therapy"), indexed_cohort(population)))
 
 
 def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients follow each sequence of regimens, per disease group."""
     population = Population.from_folder(spark, data_dir)
     cohort = indexed_cohort(population, "index_group")
-    return pathway_counts(cohort, set_events(population, "therapy", cohort))
+    return pathway_counts(cohort, set_events(population, population.code_sets("therapy"), cohort))

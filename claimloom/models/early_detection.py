@@ -12,7 +12,8 @@ from claimloom.models.logistic import INTERCEPT, Logistic, indicator_features
 from claimloom.operators.combine import union_all
 from claimloom.operators.ranking import number_within
 from claimloom.plans.population import Population
-from claimloom.session import concurrently, pin
+from claimloom.scratch import pin
+from claimloom.session import concurrently
 from claimloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)

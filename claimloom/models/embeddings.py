@@ -16,7 +16,8 @@ from claimloom.operators.components import both_directions
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.projection import principal_components
 from claimloom.plans.population import Population
-from claimloom.session import concurrently, pin
+from claimloom.scratch import pin
+from claimloom.session import concurrently
 from claimloom.sources.store import TableStore
 
 VECTORS_TABLE = "code_vectors"

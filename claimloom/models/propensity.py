@@ -10,9 +10,8 @@ from claimloom.functions.codes import CODE_KEY
 from claimloom.journeys.history import is_in_baseline
 from claimloom.models.logistic import Logistic, indicator_features
 from claimloom.operators.combine import union_all
-from claimloom.operators.lookup import measure
 from claimloom.plans.population import Population
-from claimloom.session import pin
+from claimloom.scratch import measure, pin
 from claimloom.sources.store import TableStore
 
 COEFFICIENTS_TABLE = "propensity_coefficients"

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.cohorts.code_sets import set_events
-from claimloom.operators.lookup import pin_and_measure
 from claimloom.plans.population import Population
-from claimloom.session import concurrently, pin
+from claimloom.scratch import pin, pin_and_measure
+from claimloom.session import concurrently
 from claimloom.sources.store import TableStore
 
 SEGMENTS_TABLE = "segment_means"
@@ -108,5 +108,8 @@ def patient_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """All patients in eight segments by how their days of care divide among other conditions."""
-    events = set_events(Population.from_folder(spark, data_dir), "condition")
+    population = Population.from_folder(spark, data_dir)
+    # A set counts whole, even if some of its rows give it another role.
+    conditions = population.code_sets().join(population.code_sets("condition"), "set_name", "left_semi")
+    events = set_events(population, conditions)
     return segment_patients(condition_mix(events), TableStore(spark, output_dir))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.components import both_directions, relabel
-from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.session import checkpoint, pin
+from claimloom.operators.lookup import Lookup
+from claimloom.scratch import checkpoint, pin, pin_and_measure
 
 # When moves made at the same time cancel out, ever fewer nodes may move, down to one in this many.
 MAX_THINNING = 8

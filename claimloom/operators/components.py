@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.session import checkpoint, pin
+from claimloom.operators.lookup import Lookup
+from claimloom.scratch import checkpoint, pin, pin_and_measure
 
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:

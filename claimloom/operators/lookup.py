@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from claimloom.session import checkpoint, pin, shuffle_partitions
+from claimloom.scratch import checkpoint, measure
+from claimloom.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.claimloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -65,21 +66,6 @@ class Lookup:
         return salted_join(rows, self.table, key, how)
 
 
-def measure(frame: DataFrame, **metrics: Column) -> dict:
-    """Named aggregates over a whole table.
-
-    ``observe`` could save this read, but in Spark 4.1 using it once makes fitted MLlib models
-    unserialisable for the rest of the session.
-    """
-    [measured] = frame.select(*(metric.alias(name) for name, metric in metrics.items())).collect()
-    return measured.asDict()
-
-
-def pin_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    pinned = pin(frame)
-    return pinned, measure(pinned, **metrics)
-
-
 def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each heavy key of ``rows`` over as many tasks as it needs.
 

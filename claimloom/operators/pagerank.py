@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.lookup import Lookup, pin_and_measure
-from claimloom.session import checkpoint, pin
+from claimloom.operators.lookup import Lookup
+from claimloom.scratch import checkpoint, pin, pin_and_measure
 
 PASSES_PER_CYCLE = 8
 WAVES = [f"wave_{number}" for number in range(PASSES_PER_CYCLE + 1)]

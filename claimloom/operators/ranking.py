@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
-from claimloom.session import pin
+from claimloom.scratch import pin
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

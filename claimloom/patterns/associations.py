@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import DIAGNOSIS
-from claimloom.operators.lookup import Lookup, pin_and_measure
+from claimloom.operators.lookup import Lookup
 from claimloom.operators.overlap import overlapping_pairs
 from claimloom.plans.population import Population
-from claimloom.session import pin
+from claimloom.scratch import pin, pin_and_measure
 
 
 def enrichment(population: Population) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import DIAGNOSIS
-from claimloom.operators.lookup import Lookup, pin_and_measure
+from claimloom.operators.lookup import Lookup
 from claimloom.plans.population import Population
+from claimloom.scratch import pin_and_measure
 from claimloom.session import shuffle_partitions
 
 # Histories that share a set are mined on in one task only if they hold at most this many codes.

@@ -57,6 +57,10 @@ class StudyDesign:
     def sources(self) -> tuple[ClaimSource, ...]:
         return tuple(source for shared in self.patient_lists for source in shared.sources)
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return tuple(table for source in self.sources for table in source.tables)
+
     def pooled(self) -> StudyDesign:
         """This design with one patient list for all feeds."""
         return replace(self, patient_lists=(PatientList("cohort_pooled", self.sources),))

@@ -4,27 +4,39 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.codes import DIAGNOSIS
 from claimloom.operators.combine import compare_versions, union_all
 from claimloom.operators.flags import flag_patients
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.design import PatientList
 from claimloom.plans.run import FLAGGED_TABLE, STACKED_TABLE, in_patient_order
-from claimloom.plans.study import CODE_COLUMNS, Study
-from claimloom.session import concurrently, pin
+from claimloom.plans.study import CODE_COLUMNS, STUDY_CODE_TYPES, Study
+from claimloom.scratch import measure, pin
+from claimloom.session import concurrently
+from claimloom.sources.deliveries import LoadPeriod, pending_periods
 from claimloom.sources.layouts import ClaimSource
 from claimloom.sources.store import TableStore
-from claimloom.sources.warehouse import LoadPeriod
+from claimloom.sources.warehouse import Warehouse
 
 CHANGE_LOG_TABLE = "flagged_patient_changes"
 CLAIM_KEY = ("patient_id", "source", "claim_number")
 DEFAULT_CUTOFFS = (dt.date(2017, 7, 1), dt.date(2017, 10, 1))
 
 
+def applied_deliveries(study: Study, store: TableStore) -> list[list[str]]:
+    """The bounds of the deliveries that the saved study has fully taken in."""
+    if not store.has(FLAGGED_TABLE):
+        return []
+    note = store.note(FLAGGED_TABLE)
+    if note.get("study") != study.fingerprint or "deliveries" not in note:
+        raise ValueError(f"{store.root} was not built from deliveries with this design and code list")
+    return note["deliveries"]
+
+
 def apply_delivery(study: Study, store: TableStore, period: LoadPeriod) -> None:
     """Merge the claims received in ``period`` into the saved lists, stacked codes and flags.
 
@@ -33,125 +45,126 @@ def apply_delivery(study: Study, store: TableStore, period: LoadPeriod) -> None:
     records the deliveries it has taken in, so a replay does nothing and a restart does only what
     is missing.
     """
-    applied = store.note(FLAGGED_TABLE) or []
-    if not isinstance(applied, list):
-        raise ValueError(f"the study in {store.root} was not built from deliveries")
+    applied = applied_deliveries(study, store)
     if period.bounds() in applied:
         return
     expected_start = applied[-1][1] if applied else LoadPeriod().bounds()[0]
     if period.bounds()[0] != expected_start:
         raise ValueError(f"the next delivery must start at {expected_start}, got {period}")
-    _Merge(study, store, period, [*applied, period.bounds()]).run()
+    kind = _LaterDelivery if applied else _FirstDelivery
+    kind(study, store, period, [*applied, period.bounds()]).apply()
 
 
-class _Merge:
-    """One delivery on its way into the saved tables."""
+class _FirstDelivery:
+    """Builds the tables from everything received by the end of the period."""
 
-    def __init__(self, study: Study, store: TableStore, period: LoadPeriod, applied: list):
-        self.study, self.store, self.applied = study, store, applied
-        self.number = len(applied)
+    def __init__(self, study: Study, store: TableStore, period: LoadPeriod, deliveries: list):
+        self.study, self.store = study, store
+        self.number = len(deliveries)
+        self.note = {"study": study.fingerprint, "deliveries": deliveries}
         self.delivered = study.warehouse.received(period)
         self.history = study.warehouse.received(LoadPeriod(before=period.before))
 
-    def run(self) -> None:
-        lists = self.study.design.patient_lists
-        listed = dict(zip(lists, concurrently(self.store.spark, self._extend_list, lists)))
-        stacked = self._upsert(STACKED_TABLE, CLAIM_KEY, lambda: self._restated_claims(listed))
-        log = self._upsert(
-            CHANGE_LOG_TABLE, ("delivery", "patient_id"), lambda: self._changed_flags(stacked)
-        )
+    def apply(self) -> None:
+        stacked = self._once(STACKED_TABLE, CLAIM_KEY, self._stacked_rows)
+        log = self._once(CHANGE_LOG_TABLE, ["delivery", "patient_id"], lambda: self._changes(stacked))
         changed = log.where(F.col("delivery") == self.number).drop("delivery", "change")
-        self._upsert(FLAGGED_TABLE, ("patient_id",), lambda: changed)
+        self._once(FLAGGED_TABLE, ["patient_id"], lambda: changed)
 
-    def _upsert(self, name: str, key: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-        if self.store.note(name) == self.applied:
+    def _once(self, name: str, key: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        if self.store.note(name) == self.note:
             return self.store.read(name)
-        if self.number == 1:
-            return self.store.write(name, build(), note=self.applied)
-        return self.store.upsert(name, build(), key, note=self.applied)
-
-    def _study_of(self, tables: dict[str, DataFrame]) -> Study:
-        return Study(self.history.replacing(tables), self.study.code_list, self.study.design)
-
-    def _extend_list(self, shared: PatientList) -> Lookup:
-        """Save the patients who now qualify, with the number of this delivery."""
-
-        def entrants() -> DataFrame:
-            found = self._study_of(self._affected_rows(shared, None)).find_patients(shared)
-            found = found.where("patient_id IS NOT NULL")
-            if self.number > 1:
-                found = found.join(self.store.read(shared.name), "patient_id", "left_anti")
-            return found.withColumn("delivery", F.lit(self.number))
-
-        return Lookup.of(self._upsert(shared.name, ("patient_id",), entrants))
-
-    def _affected_rows(self, shared: PatientList, entrants: Lookup | None) -> dict[str, DataFrame]:
-        """By table, the rows of claims that the delivery touches or that belong to entrants.
-
-        A claim with lines is taken whole, as a late line changes the dates of its earlier rows.
-        """
-        if self.number == 1:
-            return {}
-        tables = {}
-        for source in shared.sources:
-            rows = [self.delivered[table] for table in source.tables]
-            if entrants is not None:
-                rows.append(self._history_of(source, entrants))
-            if not source.child_tables:
-                tables[source.table] = union_all(rows)
-                continue
-            claims = Lookup.of(union_all(part.select(source.claim_id) for part in rows).distinct())
-            for table in source.tables:
-                tables[table] = claims.join(self.history[table], source.claim_id, "left_semi")
-        return tables
-
-    def _history_of(self, source: ClaimSource, patients: Lookup) -> DataFrame:
-        rows = self.history[source.table].select("*", source.patient.patient_id())
-        return patients.join(rows, "patient_id", "left_semi").drop("patient_id")
-
-    def _restated_claims(self, listed: dict[PatientList, Lookup]) -> DataFrame:
-        """All stacked rows of every affected claim, which replace the claim's saved rows."""
-
-        def affected_rows(shared: PatientList) -> dict[str, DataFrame]:
-            entrants = listed[shared].table.where(F.col("delivery") == self.number)
-            return self._affected_rows(shared, listed[shared].bounding(entrants))
-
-        parts = concurrently(self.store.spark, affected_rows, listed)
-        affected = self._study_of({name: rows for part in parts for name, rows in part.items()})
-        affected.patients = {shared: saved.select("patient_id") for shared, saved in listed.items()}
-        codes = affected.codes()
-        if self.number > 1:
-            codes = self._with_earlier_versions(pin(codes))
-        return in_patient_order(affected.tag(codes.distinct()))
-
-    def _with_earlier_versions(self, codes: DataFrame) -> DataFrame:
-        """Add the saved rows of claims without lines, which a resend adds to but never undoes."""
-        labels = [source.label for source in self.study.design.sources if not source.child_tables]
-        unlined = F.col("source").isin(labels)
-        # As a struct the key also matches where the claim number is null.
+        return self._save(name, build(), key)
+
+    def _stacked_rows(self) -> DataFrame:
+        """Extend the saved patient lists, then pull and tag the codes that are to be written."""
+
+        def pull(shared: PatientList) -> DataFrame:
+            listed = Lookup.of(self._once(shared.name, ["patient_id"], lambda: self._entrants(shared)))
+            return union_all(concurrently(spark, lambda source: self._codes(source, listed), shared.sources))
+
+        spark = self.store.spark
+        codes = union_all(concurrently(spark, pull, self.study.design.patient_lists))
+        return in_patient_order(self.study.tag(codes.distinct()))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(self.number).alias("delivery"), "*")
+
+    def _save(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return self.store.write(name, rows, note=self.note)
+
+    def _entrants(self, shared: PatientList) -> DataFrame:
+        found = (source.cohort(self._to_search(source), self.study.code_list) for source in shared.sources)
+        return self._numbered(union_all(found).dropna().distinct())
+
+    def _to_search(self, source: ClaimSource) -> Warehouse:
+        return self.delivered
+
+    def _codes(self, source: ClaimSource, listed: Lookup) -> DataFrame:
+        return _pull(source, self.history, listed)
+
+    def _changes(self, stacked: DataFrame) -> DataFrame:
+        flagged = flag_patients(stacked, self.study.design.flags)
+        return self._numbered(flagged.withColumn("change", F.lit("inserted")))
+
+
+class _LaterDelivery(_FirstDelivery):
+    """Rewrites only the claims that the delivery touches and those of patients who now qualify.
+
+    Earlier claims are scanned for these, but the rest of them is never shuffled or written.
+    """
+
+    def _save(self, name, rows, key):
+        return self.store.upsert(name, rows, key, note=self.note)
+
+    def _entrants(self, shared):
+        return super()._entrants(shared).join(self.store.read(shared.name), "patient_id", "left_anti")
+
+    def _to_search(self, source):
+        """A diagnosis and its patient can come in different deliveries if they are in different tables."""
+        if DIAGNOSIS in source.slots_by_table().get(source.table, {}):
+            return self.delivered
+        return self._whole_claims(source, [self.delivered[table] for table in source.tables])
+
+    def _codes(self, source, listed):
+        """All rows of every affected claim, as they replace the claim's saved rows."""
+        entrants = listed.bounding(listed.table.where(F.col("delivery") == self.number))
+        everyone = self.history[source.table].select("*", source.patient.patient_id())
+        affected = [self.delivered[table] for table in source.tables]
+        affected.append(entrants.join(everyone, "patient_id", "left_semi").drop("patient_id"))
+        if source.child_tables:
+            # A late line changes the dates of its claim's earlier rows, so claims are derived anew.
+            return _pull(source, self._whole_claims(source, affected), listed)
+
+        # Without lines a resend only adds codes, so the claim's saved rows stay. As a struct, the
+        # key also matches where the claim number is null.
+        added = pin(_pull(source, self.history.replacing({source.table: union_all(affected)}), listed))
         claim = F.struct(*CLAIM_KEY).alias("claim")
-        resent = Lookup.of(codes.where(unlined).select(claim).distinct())
-        saved = self.store.read(STACKED_TABLE).where(unlined)
-        earlier = resent.join(saved.select("*", claim), "claim", "left_semi")
-        return codes.unionByName(earlier.select(*CODE_COLUMNS))
-
-    def _changed_flags(self, stacked: DataFrame) -> DataFrame:
-        """The new or altered flagged rows; only patients with restated claims are flagged again."""
-        delivery = F.lit(self.number).alias("delivery")
-        if self.number == 1:
-            flagged = flag_patients(stacked, self.study.design.flags)
-            return flagged.select(delivery, F.lit("inserted").alias("change"), "*")
-        restated = self.store.read_last_written(STACKED_TABLE)
-        patients = Lookup.of(restated.select("patient_id").distinct())
-        flagged = flag_patients(
-            patients.join(stacked, "patient_id", "left_semi"), self.study.design.flags
+        saved = self.store.read(STACKED_TABLE).where(F.col("source") == source.label).select("*", claim)
+        kept = Lookup.of(added.select(claim).distinct()).join(saved, "claim", "left_semi")
+        return added.unionByName(kept.select(*CODE_COLUMNS))
+
+    def _whole_claims(self, source: ClaimSource, rows: Sequence[DataFrame]) -> Warehouse:
+        """The history of the claims that any of ``rows`` belongs to."""
+        key = source.claim_id
+        claims = Lookup.of(union_all(part.select(key) for part in rows).distinct())
+        return self.history.replacing(
+            {table: claims.join(self.history[table], key, "left_semi") for table in source.tables}
         )
+
+    def _changes(self, stacked):
+        """The new or altered flagged rows. Only patients with rewritten claims are flagged again."""
+        patients = Lookup.of(self.store.read_last_written(STACKED_TABLE).select("patient_id").distinct())
+        flagged = flag_patients(patients.join(stacked, "patient_id", "left_semi"), self.study.design.flags)
         change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
-        return (
-            compare_versions(self.store.read(FLAGGED_TABLE), flagged, "patient_id", "right")
-            .where("old IS DISTINCT FROM new")
-            .select(delivery, change.alias("change"), "new.*")
-        )
+        versions = compare_versions(self.store.read(FLAGGED_TABLE), flagged, "patient_id", "right")
+        altered = versions.where("old IS DISTINCT FROM new")
+        return self._numbered(altered.select("new.*", change.alias("change")))
+
+
+def _pull(source: ClaimSource, warehouse: Warehouse, listed: Lookup) -> DataFrame:
+    codes = source.codes(warehouse, listed.select("patient_id"), STUDY_CODE_TYPES)
+    return source.labelled(codes).select(*CODE_COLUMNS)
 
 
 def study_incremental_refresh(
@@ -160,10 +173,17 @@ def study_incremental_refresh(
     output_dir: str | None = None,
     cutoffs: Sequence[dt.date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Build the study delivery by delivery, split at ``cutoffs``, and return the change log."""
+    """Merge the claims received since the last run into the saved study, and return its change log.
+
+    They are applied as separate deliveries, split at ``cutoffs``. Run it between loads: a row that
+    is added later with an earlier ``received_at`` is not seen.
+    """
     study, store = Study.from_folder(spark, data_dir), TableStore(spark, output_dir)
-    for since, before in pairwise([None, *cutoffs, None]):
-        apply_delivery(study, store, LoadPeriod(since, before))
+    study.open_tables()
+    load_times = union_all(study.warehouse[table].select("received_at") for table in study.design.tables)
+    last_received = measure(load_times, last=F.max("received_at"))["last"]
+    for period in pending_periods(applied_deliveries(study, store), cutoffs, last_received):
+        apply_delivery(study, store, period)
     index_date = study.design.reported_flag.date_column
     return store.read(CHANGE_LOG_TABLE).select(
         "delivery", "patient_id", "change", "first_claim_date", "claim_count", index_date

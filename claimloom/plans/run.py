@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -57,8 +56,9 @@ def run_study(study: Study, store: TableStore, *, resume: bool = False) -> Study
     unfinished ones included, are replaced.
     """
     study.open_tables()
-    inputs = _fingerprint(study)
     design = study.design
+    files = {table: files_version(study.warehouse[table]) for table in design.tables}
+    inputs = {"study": study.fingerprint, "view": study.warehouse.view, "files": files}
     tables: dict[str, DataFrame] = {}
     reused = set()
 
@@ -160,16 +160,6 @@ def in_patient_order(stacked: DataFrame) -> DataFrame:
     return stacked.sortWithinPartitions("patient_id", "claim_date", "claim_number")
 
 
-def _fingerprint(study: Study) -> str:
-    """A digest of the design, the code list's content and the claims files."""
-    pairs = study.code_list.select("diag_code", "aml_group").distinct()
-    content = pairs.select(F.count("*"), F.bit_xor(F.xxhash64("diag_code", "aml_group"))).collect()
-    tables = [table for source in study.design.sources for table in source.tables]
-    files = [files_version(study.warehouse[table]) for table in tables]
-    inputs = (study.design, study.warehouse.view, tuple(content[0]), files)
-    return hashlib.sha256(repr(inputs).encode()).hexdigest()
-
-
 def cohort_study_run(
     spark: SparkSession,
     data_dir: str,

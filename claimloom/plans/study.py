@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
@@ -15,6 +16,7 @@ from claimloom.operators.flags import Flag, flag_patients, new_patients, patient
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.matching import keep_listed, tag_groups
 from claimloom.plans.design import STANDARD_DESIGN, PatientList, StudyDesign
+from claimloom.scratch import measure
 from claimloom.session import concurrently
 from claimloom.sources.layouts import Refine, stack_sources, unrefined
 from claimloom.sources.warehouse import Warehouse
@@ -44,6 +46,13 @@ class Study:
         """The standard study over the tables and the code list in ``data_dir``."""
         return cls(Warehouse.from_folder(spark, data_dir))
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A digest of the design and of the code list's content, kept with every saved table."""
+        pairs = self.code_list.select("diag_code", "aml_group").distinct()
+        content = measure(pairs, count=F.count("*"), hash=F.bit_xor(F.xxhash64(*pairs.columns)))
+        return hashlib.sha256(repr((self.design, content)).encode()).hexdigest()
+
     def find_patients(self, patient_list: PatientList) -> DataFrame:
         """The distinct ids, null included, with a listed diagnosis in one of the list's feeds."""
         found = (source.cohort(self.warehouse, self.code_list) for source in patient_list.sources)
@@ -51,7 +60,7 @@ class Study:
 
     @cached_property
     def patients(self) -> Mapping[PatientList, Lookup]:
-        """The patients of each list. Assign saved lists here to skip finding them again."""
+        """The patients of each list."""
         self.open_tables()
         lists = self.design.patient_lists
         found = concurrently(
@@ -61,19 +70,14 @@ class Study:
 
     def open_tables(self) -> None:
         """Open all claims tables, so that a wrong schema stops the study before it starts."""
-        self.warehouse.open(table for source in self.design.sources for table in source.tables)
-
-    def patients_by_source(self) -> dict[ClaimSource, Lookup]:
-        """The patients that each feed is pulled for."""
-        lists = self.patients.items()
-        return {source: patients for shared, patients in lists for source in shared.sources}
+        self.warehouse.open(self.design.tables)
 
     def codes(
         self, code_types: Collection[str] = STUDY_CODE_TYPES, refine: Refine = unrefined
     ) -> DataFrame:
         """Every code on the listed patients' claims, untagged and with repeats."""
-        pulled = stack_sources(self.warehouse, self.patients_by_source(), code_types, refine)
-        return pulled.select(*CODE_COLUMNS)
+        patients = {source: found for shared, found in self.patients.items() for source in shared.sources}
+        return stack_sources(self.warehouse, patients, code_types, refine).select(*CODE_COLUMNS)
 
     def tag(self, codes: DataFrame) -> DataFrame:
         """Add each code's disease group; a code in two groups gives two rows."""

@@ -9,10 +9,12 @@ from claimloom.functions.codes import DIAGNOSIS
 from claimloom.functions.identifiers import count_claims, is_usable_npi
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.ranking import rank_by_count
+from claimloom.plans.design import COMBINED_LIST, StudyDesign
 from claimloom.plans.population import Population
 from claimloom.plans.study import Study
-from claimloom.session import pin
+from claimloom.scratch import pin
 from claimloom.sources.feeds import SOURCES_WITH_PROVIDERS
+from claimloom.sources.warehouse import Warehouse
 
 
 def rank_providers(diagnoses: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def diagnosing_providers(population: Population) -> DataFrame:
 
 def provider_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by their patients with the disease and split into volume deciles."""
-    return rank_providers(Study.from_folder(spark, data_dir).listed_codes([DIAGNOSIS]))
+    # Only the feeds of the combined list name providers.
+    study = Study(Warehouse.from_folder(spark, data_dir), design=StudyDesign((COMBINED_LIST,)))
+    return rank_providers(study.listed_codes([DIAGNOSIS]))
 
 
 def index_provider(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from claimloom.operators.communities import find_communities
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.overlap import overlapping_pairs
 from claimloom.operators.pagerank import pagerank
-from claimloom.session import pin
+from claimloom.scratch import pin
 from claimloom.sources.feeds import SOURCES_WITH_PROVIDERS
 from claimloom.sources.layouts import BilledSource
 from claimloom.sources.warehouse import Warehouse

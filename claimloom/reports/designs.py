@@ -12,7 +12,8 @@ from claimloom.functions.codes import CodeMatch
 from claimloom.operators.combine import union_all
 from claimloom.plans.design import STANDARD_DESIGN, STRICT_DESIGN, StudyDesign
 from claimloom.plans.study import Study
-from claimloom.session import checkpoint, concurrently
+from claimloom.scratch import checkpoint
+from claimloom.session import concurrently
 
 ALTERNATIVE_DESIGNS = {
     "pooled_lists": STANDARD_DESIGN.pooled(),

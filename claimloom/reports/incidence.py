@@ -12,9 +12,9 @@ from claimloom.functions.dates import year_month
 from claimloom.operators.flags import Flag, Lookback
 from claimloom.plans.study import Study
 from claimloom.session import concurrently
+from claimloom.sources.deliveries import LoadPeriod
 from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.layouts import ClaimSource
-from claimloom.sources.warehouse import LoadPeriod
 
 MONTH_RULES = {"calendar": False, "whole": True}
 

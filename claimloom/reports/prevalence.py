@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import calendar_months, month_number
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.study import Study
-from claimloom.session import pin
+from claimloom.scratch import pin
 
 
 def prevalent_patients(diagnosed: DataFrame) -> DataFrame:

@@ -11,13 +11,12 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimloom.operators.combine import overlay
-from claimloom.session import scratch_folder
+from claimloom.scratch import scratch_folder
 from claimloom.sources.files import FileSystem
 
 FINISHED_FILE = "_FINISHED"
@@ -41,19 +40,19 @@ class TableStore:
         name: str,
         rows: DataFrame,
         *,
-        note: Any = None,
+        note: dict | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] | None = None,
     ) -> DataFrame:
         """Replace the table with ``rows`` and return it as read back.
 
-        ``note`` is a small JSON value that becomes visible together with the rows.
+        ``note`` is a small JSON object that becomes visible together with the rows.
         """
         version = self._save(name, rows, file_format, partition_by)
         return self._finish(name, rows.schema, [version], file_format, key=(), note=note)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], *, note: Any = None
+        self, name: str, rows: DataFrame, key: Sequence[str], *, note: dict | None = None
     ) -> DataFrame:
         """Let ``rows`` replace the saved rows with the same ``key``, nulls being equal.
 
@@ -79,10 +78,10 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self._record(name) is not None
 
-    def note(self, name: str) -> Any:
-        """The note saved with the table's current rows; None if there is no such table."""
+    def note(self, name: str) -> dict:
+        """The note saved with the table's current rows; empty if there is none."""
         record = self._record(name)
-        return record["note"] if record else None
+        return record["note"] if record else {}
 
     def folders(self, name: str) -> list[str]:
         """Where the table's current files are: one folder, followed by any patches."""
@@ -141,14 +140,14 @@ class TableStore:
         file_format: str,
         *,
         key: Sequence[str],
-        note: Any,
+        note: dict | None,
     ) -> DataFrame:
         record = {
             "schema": schema.jsonValue(),
             "format": file_format,
             "layers": layers,
             "key": list(key),
-            "note": note,
+            "note": note or {},
         }
         path = f"{self._folder(name, layers[-1])}/{FINISHED_FILE}"
         self._files.create_text(path, json.dumps(record))

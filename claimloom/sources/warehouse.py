@@ -2,42 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimloom.session import concurrently
+from claimloom.sources.deliveries import LoadPeriod
 from claimloom.sources.schemas import SCHEMAS, check_schema
 
 
-@dataclass(frozen=True)
-class LoadPeriod:
-    """The rows received from ``since`` until before ``before``; None leaves that end open."""
-
-    since: dt.date | None = None
-    before: dt.date | None = None
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        if self.since is not None:
-            rows = rows.where(F.col("received_at") >= _wall_clock(self.since))
-        if self.before is not None:
-            rows = rows.where(F.col("received_at") < _wall_clock(self.before))
-        return rows
-
-    def bounds(self) -> list[str]:
-        """Both ends as text that sorts in time order, for keeping in a table's note."""
-        return [(self.since or dt.date.min).isoformat(), (self.before or dt.date.max).isoformat()]
-
-
-def _wall_clock(moment: dt.date) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 class Warehouse:
     """The claims tables and code lists. A table is opened and checked when first asked for.
 

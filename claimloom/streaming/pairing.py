@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import as_utc_instant
+from claimloom.sources.deliveries import wall_clock
 from claimloom.sources.feeds import SOURCE_B
 from claimloom.sources.store import TableStore
 from claimloom.streaming.arrivals import Arrivals
@@ -46,8 +47,7 @@ def send_heartbeat(arrivals: Arrivals, complete_until: dt.datetime) -> None:
     Time in a stream advances only with its rows, so a quiet feed would hold back waiting headers
     for ever. A heartbeat is a row without a claim id that moves time on and is otherwise ignored.
     """
-    moment = F.lit(complete_until.isoformat()).cast("timestamp_ntz")
-    beat = arrivals.spark.range(1, numPartitions=1).select(moment.alias("received_at"))
+    beat = arrivals.spark.range(1, numPartitions=1).select(wall_clock(complete_until).alias("received_at"))
     for table in SOURCE_B.tables:
         beat.write.mode("append").parquet(arrivals.path(table))
 

@@ -14,7 +14,7 @@ from claimloom.operators.combine import union_all
 from claimloom.operators.flags import Flag, Lookback, claim_span
 from claimloom.operators.matching import tag_groups
 from claimloom.plans.design import AML_ANY
-from claimloom.sources.feeds import SOURCE_A, SOURCES_WITH_PROVIDERS
+from claimloom.sources.feeds import SOURCES_WITH_PROVIDERS, SOURCE_A
 from claimloom.sources.store import TableStore
 from claimloom.streaming.arrivals import Arrivals
 

@@ -44,6 +44,7 @@ SET_MEMBERS = {
     ("alphamab", "therapy", "proc"): ["N001", "n002"],
     ("alphamab", "therapy", "drug"): ["00011-122233"],
     ("betanib", "therapy", "proc"): ["N002", "N003"],
+    ("gammacin", "condition", "diag"): ["K006"],
     ("gammacin", "therapy", "drug"): ["00044455566"],
 }
 

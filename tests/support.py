@@ -1,4 +1,7 @@
-"""Helpers for building small inputs and for comparing results with SQL."""
+"""Helpers for building small inputs and for comparing results with SQL.
+
+All patients, providers and claims that the tests build with these are made up.
+"""
 
 from __future__ import annotations
 

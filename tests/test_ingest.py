@@ -6,7 +6,8 @@ from claimloom.ingest import claim_versions, service_lines
 from claimloom.ingest.code_lists import CODE_LIST_TABLE, load_code_list, read_code_list
 from claimloom.ingest.validation import validate_claims
 from claimloom.sources.csv_files import read_quoted_csv, write_quoted_csv
-from claimloom.sources.warehouse import LoadPeriod, Warehouse
+from claimloom.sources.deliveries import LoadPeriod
+from claimloom.sources.warehouse import Warehouse
 from tests.support import Stopped, StoppingStore, day, frame, moment, record, rows_of, write_tables
 
 

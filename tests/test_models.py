@@ -131,13 +131,15 @@ def test_saved_detectors_give_the_risks_and_no_fold_sees_its_own_labels(spark, s
     assert after == pytest.approx(before)
 
 
-def test_segments_are_tight_and_settled(spark, medium_dir, store):
+@pytest.mark.parametrize("tables", ["messy_dir", "medium_dir"])
+def test_segments_are_tight_and_settled(spark, request, store, tables):
+    data_dir = request.getfixturevalue(tables)
     conditions = "SELECT set_name FROM code_sets WHERE set_role = 'condition'"
     cohorts = f"FROM ({sql_definition('code_set_cohorts')}) WHERE set_name IN ({conditions})"
-    days = pd.DataFrame(sql_rows(medium_dir, cohorts)).pivot(index=1, columns=0, values=4).fillna(0)
+    days = pd.DataFrame(sql_rows(data_dir, cohorts)).pivot(index=1, columns=0, values=4).fillna(0)
     mixes = days.div(days.sum(axis=1), axis=0).dropna().sort_index()
 
-    ids, found, distances = zip(*rows_of(segments.patient_segments(spark, medium_dir, store.root)))
+    ids, found, distances = zip(*rows_of(segments.patient_segments(spark, data_dir, store.root)))
     assert list(ids) == list(mixes.index) and set(found) == set(range(8))
     means = mixes.groupby(np.array(found)).mean()
     to_means = np.linalg.norm(mixes.to_numpy()[:, None] - means.to_numpy(), axis=2)

@@ -17,7 +17,7 @@ from claimloom.operators.projection import principal_components
 from claimloom.operators.ranking import number_within, rank_by_count
 from claimloom.operators.similarity import nearest_sets
 from claimloom.operators.stacking import stack_codes
-from claimloom.session import pin
+from claimloom.scratch import pin
 from tests.support import day, frame, in_order, physical_plan, rows_of, settings
 
 

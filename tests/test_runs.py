@@ -1,4 +1,4 @@
-"""Saved study runs: their tables, and resuming, revising and refreshing them."""
+"""Saved study runs on made-up claims: their tables, and resuming, revising and refreshing them."""
 
 from pathlib import Path
 
@@ -8,10 +8,10 @@ import pytest
 from claimloom.cohorts.index import cohort_with_spans
 from claimloom.definitions import sql_definition
 from claimloom.plans.population import Population
-from claimloom.plans.refresh import CHANGE_LOG_TABLE, apply_delivery
+from claimloom.plans.refresh import CHANGE_LOG_TABLE, apply_delivery, study_incremental_refresh
 from claimloom.plans.run import FLAGGED_TABLE, STACKED_TABLE, rerun_study, run_study
 from claimloom.plans.study import Study
-from claimloom.sources.warehouse import LoadPeriod
+from claimloom.sources.deliveries import LoadPeriod
 from tests.support import (
     Stopped,
     StoppingStore,
@@ -122,6 +122,19 @@ def test_deliveries_fetch_history_supersede_dates_and_survive_stops_and_replays(
     ]
 
 
+def test_a_refresh_takes_in_what_arrived_since_and_refuses_another_code_list(spark, tmp_path, store):
+    def refresh(**changed):
+        folder = write_tables(tmp_path, **{**SMALL_STUDY, **changed})
+        log = study_incremental_refresh(spark, folder, store.root, cutoffs=())
+        return rows_of(log.where("delivery > 1"), "delivery", "patient_id")
+
+    assert refresh() == refresh() == []
+    newcomer = record("newcomer", "2018-01-01", "U1", received_at=moment("2018-01-01T00:00:00.000001"))
+    assert refresh(claim_record=[*SMALL_STUDY["claim_record"], newcomer]) == [(2, "newcomer")]
+    with pytest.raises(ValueError, match="code list"):
+        refresh(diag_code_list=[listed("U1")])
+
+
 def test_analyses_give_the_same_from_a_saved_population(spark, messy_dir, store):
     population = Population.from_folder(spark, messy_dir)
     reused = Population(population.warehouse, saved=population.save(store))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.design import PatientList, StudyDesign
 from claimloom.plans.study import Study
-from claimloom.session import checkpoint, pin, shared_folder
+from claimloom.scratch import checkpoint, pin, shared_folder
+from claimloom.sources.deliveries import LoadPeriod, pending_periods
 from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.schemas import SchemaMismatch
 from claimloom.sources.store import MAX_PATCHES, TableStore
-from claimloom.sources.warehouse import LoadPeriod, Warehouse
+from claimloom.sources.warehouse import Warehouse
 from tests.support import day, frame, listed, moment, record, rows_of, write_tables
 
 
@@ -44,6 +45,17 @@ def test_load_periods_include_their_start_and_exclude_their_end(spark, tmp_path)
     assert january["diag_code_list"].count() == 1
 
 
+def test_pending_periods_go_on_from_the_last_applied_one():
+    cutoffs = [day("2016-01-01"), day("2017-01-01"), day("2030-01-01")]
+    applied = [LoadPeriod(before=cutoffs[0]).bounds()]
+    pending = [period.bounds() for period in pending_periods(applied, cutoffs, moment("2017-05-01"))]
+    assert pending == [
+        ["2016-01-01T00:00:00", "2017-01-01T00:00:00"],
+        ["2017-01-01T00:00:00", "2017-05-01T00:00:00.000001"],
+    ]
+    assert pending_periods(applied + pending, cutoffs, moment("2017-05-01")) == []
+
+
 def test_a_new_feed_needs_only_a_declaration(spark, empty_dir):
     clinic = replace(
         SOURCE_A,
@@ -73,10 +85,10 @@ def test_a_new_feed_needs_only_a_declaration(spark, empty_dir):
 
 
 def test_a_table_can_be_replaced_by_a_query_over_itself(spark, store):
-    first = store.write("numbers", spark.range(3), note="first")
-    store.write("numbers", first.where("id > 1"), note="second")
+    first = store.write("numbers", spark.range(3), note={"run": 1})
+    store.write("numbers", first.where("id > 1"), note={"run": 2})
     reopened = TableStore(spark, store.root)
-    assert (rows_of(reopened.read("numbers")), reopened.note("numbers")) == ([(2,)], "second")
+    assert (rows_of(reopened.read("numbers")), reopened.note("numbers")) == ([(2,)], {"run": 2})
     assert first.count() == 3
     assert len(reopened.superseded_folders("numbers")) == 1
 

@@ -1,4 +1,4 @@
-"""Streaming jobs on hand-made deliveries, stopped and restarted between batches."""
+"""Streaming jobs on made-up deliveries, stopped and restarted between batches."""
 
 from itertools import count
 from pathlib import Path

@@ -1,4 +1,4 @@
-"""The rules of the standard study, and the design options that change them, on hand-made claims."""
+"""The rules of the standard study, and the design options that change them, on made-up claims."""
 
 from dataclasses import replace
 
