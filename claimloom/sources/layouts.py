@@ -182,30 +182,35 @@ class LinedSource(ClaimSource):
     line_table: str
 
     @abstractmethod
-    def _heads(self, warehouse: Warehouse, patients: Lookup | None) -> DataFrame:
-        """Distinct patient_id, claim_key, head_date and npi."""
+    def _claim_rows(self, warehouse: Warehouse, patients: Lookup | None) -> DataFrame:
+        """patient_id, claim_key, head_date, npi and any code columns of the main table."""
 
     @abstractmethod
-    def _diagnoses(self, warehouse: Warehouse, patients: Lookup | None, refine: Refine) -> DataFrame:
-        """``_heads`` with one row per distinct refined diagnosis."""
+    def _diagnoses(self, warehouse: Warehouse, claim_rows: DataFrame, refine: Refine) -> DataFrame:
+        """The claim rows with one row per distinct refined diagnosis."""
 
     @abstractmethod
     def _lines(self, warehouse: Warehouse, slots: Slots) -> DataFrame:
         """claim_key, line_is_dated, line_date and the given code columns."""
 
     def claim_days(self, warehouse, patients=None):
-        return _dated(self._on_line_dates(self._heads(warehouse, patients), warehouse))
+        heads = self._heads(self._claim_rows(warehouse, patients))
+        return _dated(self._on_line_dates(heads, warehouse))
 
     def codes(self, warehouse, patients, code_types, refine=unrefined):
+        claim_rows = self._claim_rows(warehouse, patients)
         parts = []
         if DIAGNOSIS in code_types:
-            diagnoses = self._diagnoses(warehouse, patients, refine)
-            parts.append(self._on_line_dates(diagnoses, warehouse))
+            parts.append(self._on_line_dates(self._diagnoses(warehouse, claim_rows, refine), warehouse))
         if slots := _only(self.slots_by_table()[self.line_table], code_types):
             services = refine(stack_codes(self._lines(warehouse, slots), slots))
-            parts.append(self._heads(warehouse, patients).join(services, "claim_key"))
+            parts.append(self._heads(claim_rows).join(services, "claim_key"))
         return _dated(union_all(parts))
 
+    def _heads(self, claim_rows: DataFrame) -> DataFrame:
+        """The claim rows without codes or repeats, so that resent rows do not multiply lines."""
+        return claim_rows.drop(*_columns(self.slots_by_table().get(self.table, {}))).distinct()
+
     def _on_line_dates(self, heads: DataFrame, warehouse: Warehouse) -> DataFrame:
         return heads.join(self._lines(warehouse, {}).distinct(), "claim_key", "left")
 
@@ -257,22 +262,18 @@ class HeaderLineSource(BilledSource, LinedSource):
     def _procedures(self) -> dict[str, str]:
         return {f"procedure_{n}": slot for n, slot in enumerate(self.procedure_slots, start=1)}
 
-    def _headers(self, warehouse: Warehouse, patients: Lookup | None, *carried: str) -> DataFrame:
+    def _claim_rows(self, warehouse, patients):
         headers = warehouse[self.table].select(
             self.patient.patient_id(),
             F.col(self.claim_id).alias("claim_key"),
             self.own_date().alias("head_date"),
             self.npi(),
-            *carried,
+            *self.diagnosis_slots,
         )
         return _of_patients(headers, patients)
 
-    def _heads(self, warehouse, patients):
-        return self._headers(warehouse, patients).distinct()
-
-    def _diagnoses(self, warehouse, patients, refine):
-        headers = self._headers(warehouse, patients, *self.diagnosis_slots)
-        return refine(stack_codes(headers, {DIAGNOSIS: self.diagnosis_slots})).distinct()
+    def _diagnoses(self, warehouse, claim_rows, refine):
+        return refine(stack_codes(claim_rows, {DIAGNOSIS: self.diagnosis_slots})).distinct()
 
     def _lines(self, warehouse, slots):
         served_at = F.col(self.served_at)
@@ -326,7 +327,7 @@ class NormalisedSource(LinedSource):
 
     def claims(self, warehouse, patients=None):
         joined = attach_children(
-            self._heads(warehouse, patients),
+            self._claim_rows(warehouse, patients),
             "claim_key",
             self._diagnosis_rows(warehouse),
             self._lines(warehouse, self.slots_by_table()[self.line_table]),
@@ -346,7 +347,7 @@ class NormalisedSource(LinedSource):
         slots = {DIAGNOSIS: ("diagnosis_code_0",), PROCEDURE: ("procedure_1",)}
         return stack_codes(claims.withColumns(standard).drop("ndc"), slots)
 
-    def _heads(self, warehouse, patients):
+    def _claim_rows(self, warehouse, patients):
         rows = warehouse[self.table].select(
             self.patient.patient_id(), F.col(self.claim_id).alias("claim_key"), self.processed_on
         )
@@ -365,9 +366,9 @@ class NormalisedSource(LinedSource):
             self._tidied(self.diagnosis_column).alias("code"),
         )
 
-    def _diagnoses(self, warehouse, patients, refine):
+    def _diagnoses(self, warehouse, claim_rows, refine):
         diagnoses = refine(self._diagnosis_rows(warehouse).where("code IS NOT NULL")).distinct()
-        return self._heads(warehouse, patients).join(diagnoses, "claim_key")
+        return claim_rows.join(diagnoses, "claim_key")
 
     def _lines(self, warehouse, slots):
         text = F.coalesce(*(_unless(F.col(name), self.missing_dates) for name in self.line_dates))
