@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
 KEY_SAMPLE_SHARE = 0.01
+# At this load a Bloom filter still stops two thirds of the rows that have no match.
+MAX_KEYS_PER_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,8 @@ class Lookup:
 
     Spark learns the size of a derived table only after it has begun to shuffle the other side of
     the join. Measuring first lets a list that fits in memory filter the claims as they are
-    scanned. A larger one is joined by a shuffle in which the heavy keys are salted.
+    scanned. A larger one thins them out with a Bloom filter, and is then joined by a shuffle
+    in which the heavy keys are salted.
     """
 
     table: DataFrame
@@ -48,8 +52,7 @@ class Lookup:
         return self.bounding(self.table.select(*columns))
 
     def fits_in_memory(self) -> bool:
-        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.size_bytes <= (DEFAULT_BROADCAST_LIMIT if limit is None else int(limit))
+        return self.size_bytes <= self._broadcast_limit()
 
     def hinted(self) -> DataFrame:
         """The table, marked for broadcast if it fits."""
@@ -63,8 +66,41 @@ class Lookup:
         key = [on] if isinstance(on, str) else list(on)
         if self.fits_in_memory() or rows.isStreaming:
             return rows.join(self.hinted(), key, how)
+        if how in ("inner", "left_semi"):
+            rows = self.prefilter(rows, key)
         return salted_join(rows, self.table, key, how)
 
+    def prefilter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``rows`` less as many of those without a match as can be told without a shuffle.
+
+        That is all of them if the table fits in memory, most if a Bloom filter of its keys does,
+        and otherwise none. Here the table may have any number of rows per key.
+        """
+        if self.fits_in_memory():
+            return rows.join(F.broadcast(self.table.select(*key)), list(key), "left_semi")
+        words = self._broadcast_limit() // (ROW_OVERHEAD_BYTES + 2 * FIELD_BYTES)
+        if not 0 < self.row_count <= words * MAX_KEYS_PER_WORD:
+            return rows
+        return bloom_filtered(rows, self.table, key, min(words, self.row_count))
+
+    def _broadcast_limit(self) -> int:
+        return int(self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def bloom_filtered(rows: DataFrame, table: DataFrame, key: Sequence[str], words: int) -> DataFrame:
+    """All rows whose key is in ``table``, and a few others. At most ``words`` rows are broadcast.
+
+    Each key sets three bits in one 64-bit word.
+    """
+    key_hash = F.xxhash64(*key)
+    word = F.pmod(key_hash, F.lit(words))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bitmap), may_match, "left_semi")
+
 
 def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each heavy key of ``rows`` over as many tasks as it needs.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import ALL_CODE_TYPES, CODE_KEY, DIAGNOSIS, clean_code, is_real_code
+from claimloom.functions.codes import ALL_CODE_TYPES, CODE_KEY, DIAGNOSIS, CodeMatch, clean_code, is_real_code
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.study import CODE_COLUMNS
+from claimloom.session import concurrently
 from claimloom.sources.feeds import ALL_SOURCES
 from claimloom.sources.layouts import ClaimSource, Refine, stack_sources, unrefined
 from claimloom.sources.store import TableStore
@@ -79,7 +81,19 @@ class Population:
     def listed_diagnoses(self) -> DataFrame:
         """The dated diagnoses on the study's list, with their ``aml_group`` and with repeats."""
         listed = self.code_list()
-        return self.dated_codes([DIAGNOSIS], refine=lambda coded: coded.join(listed, "code"))
+        narrowed = Population(self._around_listed_claims()) if self._saved is None else self
+        return narrowed.dated_codes([DIAGNOSIS], refine=lambda coded: coded.join(listed, "code"))
+
+    def _around_listed_claims(self) -> Warehouse:
+        """The warehouse with joined tables thinned at the scan to claims with a listed diagnosis."""
+        sources = [source for source in ALL_SOURCES if source.child_tables]
+        self.warehouse.open(table for source in ALL_SOURCES for table in source.tables)
+
+        def thin(source: ClaimSource) -> dict[str, DataFrame]:
+            claims = source.listed_claims(self.warehouse, self.warehouse["diag_code_list"], CodeMatch.CLEANED)
+            return {name: claims.prefilter(self.warehouse[name], [source.claim_id]) for name in source.tables}
+
+        return self.warehouse.replacing(ChainMap(*concurrently(self.warehouse.spark, thin, sources)))
 
     def mark_listed(self, coded: DataFrame) -> DataFrame:
         """Add ``is_listed``: whether the row's code_type and code are a diagnosis on the list."""

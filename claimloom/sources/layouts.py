@@ -99,6 +99,15 @@ class ClaimSource(ABC):
     def stack_claims(self, claims: DataFrame) -> DataFrame:
         """The diagnosis and procedure ``codes`` of a table that ``claims`` has produced."""
 
+    def listed_claims(self, warehouse: Warehouse, code_list: DataFrame, match: CodeMatch) -> Lookup:
+        """The distinct ids of the claims with a listed diagnosis."""
+        coded = union_all(
+            stack_codes(warehouse[table].select(self.claim_id, *slots[DIAGNOSIS]), _only(slots, [DIAGNOSIS]))
+            for table, slots in self.slots_by_table().items()
+            if DIAGNOSIS in slots
+        )
+        return Lookup.of(keep_listed(coded, code_list, match).select(self.claim_id).distinct())
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("source", F.lit(self.label))
 
@@ -185,6 +194,10 @@ class LinedSource(ClaimSource):
     def _claim_rows(self, warehouse: Warehouse, patients: Lookup | None) -> DataFrame:
         """patient_id, claim_key, head_date, npi and any code columns of the main table."""
 
+    @abstractmethod
+    def _heads(self, claim_rows: DataFrame) -> DataFrame:
+        """The claim rows without codes or repeats, so that resent rows do not multiply lines."""
+
     @abstractmethod
     def _diagnoses(self, warehouse: Warehouse, claim_rows: DataFrame, refine: Refine) -> DataFrame:
         """The claim rows with one row per distinct refined diagnosis."""
@@ -194,11 +207,11 @@ class LinedSource(ClaimSource):
         """claim_key, line_is_dated, line_date and the given code columns."""
 
     def claim_days(self, warehouse, patients=None):
-        heads = self._heads(self._claim_rows(warehouse, patients))
-        return _dated(self._on_line_dates(heads, warehouse))
+        claim_rows, warehouse = self._narrowed(warehouse, patients)
+        return _dated(self._on_line_dates(self._heads(claim_rows), warehouse))
 
     def codes(self, warehouse, patients, code_types, refine=unrefined):
-        claim_rows = self._claim_rows(warehouse, patients)
+        claim_rows, warehouse = self._narrowed(warehouse, patients)
         parts = []
         if DIAGNOSIS in code_types:
             parts.append(self._on_line_dates(self._diagnoses(warehouse, claim_rows, refine), warehouse))
@@ -207,9 +220,15 @@ class LinedSource(ClaimSource):
             parts.append(self._heads(claim_rows).join(services, "claim_key"))
         return _dated(union_all(parts))
 
-    def _heads(self, claim_rows: DataFrame) -> DataFrame:
-        """The claim rows without codes or repeats, so that resent rows do not multiply lines."""
-        return claim_rows.drop(*_columns(self.slots_by_table().get(self.table, {}))).distinct()
+    def _narrowed(self, warehouse: Warehouse, patients: Lookup | None) -> tuple[DataFrame, Warehouse]:
+        """The patients' claim rows, and child tables that shed other claims' rows at the scan."""
+        claim_rows = self._claim_rows(warehouse, patients)
+        if patients is None:
+            return claim_rows, warehouse
+        claims = Lookup.of(claim_rows)
+        keys = claims.select(F.col("claim_key").alias(self.claim_id))
+        children = {name: keys.prefilter(warehouse[name], [self.claim_id]) for name in self.child_tables}
+        return claims.table, warehouse.replacing(children)
 
     def _on_line_dates(self, heads: DataFrame, warehouse: Warehouse) -> DataFrame:
         return heads.join(self._lines(warehouse, {}).distinct(), "claim_key", "left")
@@ -236,31 +255,29 @@ class HeaderLineSource(BilledSource, LinedSource):
     def own_date(self):
         return F.col(self.created_at).cast("date")
 
-    def standardise(self, joined: DataFrame, *carried: Column | str) -> DataFrame:
-        """Headers joined to lines as patient_id, claim_number, claim_date, npi, procedure_n."""
-        return joined.select(
-            self.patient.patient_id(),
-            F.col(self.claim_id).cast("string").alias("claim_number"),
-            F.coalesce(self.served_at, self.created_at).cast("date").alias("claim_date"),
-            self.npi(),
-            *(F.col(slot).alias(name) for name, slot in self._procedures().items()),
-            *carried,
-        )
+    def procedures(self) -> list[Column]:
+        """A line's procedure slots under their standard names."""
+        return [F.col(slot).alias(name) for slot, name in zip(self.procedure_slots, self._procedure_names())]
 
     def claims(self, warehouse, patients=None):
-        headers = warehouse[self.table].select("*", self.patient.patient_id())
-        lines = warehouse[self.line_table].select(
-            self.claim_id, self.served_at, *self.procedure_slots
+        claim_rows, warehouse = self._narrowed(warehouse, patients)
+        lines = self._lines(warehouse, self.slots_by_table()[self.line_table])
+        return _dated(attach_children(claim_rows, "claim_key", lines)).select(
+            "patient_id",
+            "claim_number",
+            "claim_date",
+            "npi",
+            *self.procedures(),
+            *self.diagnosis_slots,
+            *_list_columns(patients),
         )
-        joined = attach_children(_of_patients(headers, patients), self.claim_id, lines)
-        return self.standardise(joined, *self.diagnosis_slots, *_list_columns(patients))
 
     def stack_claims(self, claims):
-        slots = {DIAGNOSIS: self.diagnosis_slots, PROCEDURE: tuple(self._procedures())}
+        slots = {DIAGNOSIS: self.diagnosis_slots, PROCEDURE: self._procedure_names()}
         return stack_codes(claims, slots)
 
-    def _procedures(self) -> dict[str, str]:
-        return {f"procedure_{n}": slot for n, slot in enumerate(self.procedure_slots, start=1)}
+    def _procedure_names(self) -> tuple[str, ...]:
+        return tuple(f"procedure_{number + 1}" for number in range(len(self.procedure_slots)))
 
     def _claim_rows(self, warehouse, patients):
         headers = warehouse[self.table].select(
@@ -272,6 +289,9 @@ class HeaderLineSource(BilledSource, LinedSource):
         )
         return _of_patients(headers, patients)
 
+    def _heads(self, claim_rows):
+        return claim_rows.drop(*self.diagnosis_slots).distinct()
+
     def _diagnoses(self, warehouse, claim_rows, refine):
         return refine(stack_codes(claim_rows, {DIAGNOSIS: self.diagnosis_slots})).distinct()
 
@@ -318,16 +338,14 @@ class NormalisedSource(LinedSource):
         return parse_date(F.col(self.processed_on), self.date_formats)
 
     def cohort(self, warehouse, code_list):
-        diagnoses = warehouse[self.diagnosis_table].select(
-            self.claim_id, F.col(self.diagnosis_column).alias("code")
-        )
-        listed = keep_listed(diagnoses, code_list, self.match).select(self.claim_id).distinct()
+        listed = self.listed_claims(warehouse, code_list, self.match)
         rows = warehouse[self.table].select(self.claim_id, self.patient.patient_id())
-        return Lookup.of(listed).join(rows, self.claim_id, "left_semi").select("patient_id").distinct()
+        return listed.join(rows, self.claim_id, "left_semi").select("patient_id").distinct()
 
     def claims(self, warehouse, patients=None):
+        claim_rows, warehouse = self._narrowed(warehouse, patients)
         joined = attach_children(
-            self._claim_rows(warehouse, patients),
+            claim_rows,
             "claim_key",
             self._diagnosis_rows(warehouse),
             self._lines(warehouse, self.slots_by_table()[self.line_table]),
@@ -359,6 +377,9 @@ class NormalisedSource(LinedSource):
             .drop(self.processed_on)
         )
 
+    def _heads(self, claim_rows):
+        return claim_rows
+
     def _diagnosis_rows(self, warehouse: Warehouse) -> DataFrame:
         return warehouse[self.diagnosis_table].select(
             F.col(self.claim_id).alias("claim_key"),

@@ -36,9 +36,14 @@ def pair_headers_and_lines(
     is_pair = (F.col("header_key") == F.col("line_key")) & F.col("line_time").between(
         F.col("header_time") - wait, F.col("header_time") + wait
     )
-    joined = headers.join(lines.drop(SOURCE_B.claim_id), is_pair, "left")
-    paired = SOURCE_B.standardise(joined, F.isnotnull("line_key").alias("has_line"))
-    return arrivals.append_into(store, PAIRED_LINES_FOLDER, paired.drop("npi"))
+    paired = headers.join(lines, is_pair, "left").select(
+        SOURCE_B.patient.patient_id(),
+        F.col("header_key").cast("string").alias("claim_number"),
+        F.coalesce(SOURCE_B.served_at, SOURCE_B.created_at).cast("date").alias("claim_date"),
+        *SOURCE_B.procedures(),
+        F.isnotnull("line_key").alias("has_line"),
+    )
+    return arrivals.append_into(store, PAIRED_LINES_FOLDER, paired)
 
 
 def send_heartbeat(arrivals: Arrivals, complete_until: dt.datetime) -> None:

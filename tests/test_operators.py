@@ -59,6 +59,15 @@ def test_salted_joins_equal_plain_ones(spark, without_broadcasts, how):
         assert rows_of(Lookup.of(table).join(rows, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "most_rows"), [(10**6, 2000), (16_000, 2500), (1000, 40_000)])
+def test_prefiltering_loses_no_match_and_sheds_what_memory_allows(spark, limit, most_rows):
+    rows = spark.range(40_000).selectExpr("string(id) AS key")
+    lookup = Lookup.of(rows.where("int(key) % 20 = 0"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        assert 0.8 * most_rows <= lookup.prefilter(rows, ["key"]).count() <= most_rows
+        assert rows_of(lookup.join(rows, "key")) == rows_of(lookup.table)
+
+
 def test_salting_spreads_a_third_of_the_rows_being_copies(spark, without_broadcasts):
     rows = spark.range(300_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key")
     fixed_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
