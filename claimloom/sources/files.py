@@ -29,6 +29,9 @@ class FileSystem:
         status = self._hadoop.getFileStatus(self._path(path))
         return status.getLen(), status.getModificationTime()
 
+    def total_size(self, folder: str) -> int:
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -38,13 +41,17 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        pending = self._path(f"{path}.pending")
-        stream = self._hadoop.create(pending, False)
+        pending = f"{path}.pending"
+        stream = self._hadoop.create(self._path(pending), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._hadoop.rename(pending, self._path(path)):
+        self.publish(pending, path)
+
+    def publish(self, finished: str, path: str) -> None:
+        """Give a completely written file its final name."""
+        if not self._hadoop.rename(self._path(finished), self._path(path)):
             raise OSError(f"could not create {path}")
 
     def remove_folder(self, folder: str) -> None:

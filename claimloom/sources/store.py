@@ -21,6 +21,7 @@ from claimloom.sources.files import FileSystem
 
 FINISHED_FILE = "_FINISHED"
 MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.25
 
 
 class TableStore:
@@ -56,16 +57,17 @@ class TableStore:
     ) -> DataFrame:
         """Let ``rows`` replace the saved rows with the same ``key``, nulls being equal.
 
-        Only ``rows`` are written, as a patch that readers lay over the table. After
-        ``MAX_PATCHES`` of them the next upsert folds everything into one folder again.
+        Only ``rows`` are written, as a patch that readers lay over the table. More than
+        ``MAX_PATCHES`` are folded into one, and into the table once they have grown beside it.
         """
         record = self._record(name)
-        layers = record["layers"] if record else []
-        patch = self._save(name, rows, "parquet", None)
-        if len(layers) > MAX_PATCHES:
-            merged = self._load(name, {**record, "layers": [*layers, patch], "key": key})
-            return self.write(name, merged, note=note)
-        return self._finish(name, rows.schema, [*layers, patch], "parquet", key=key, note=note)
+        layers = [*(record["layers"] if record else []), self._save(name, rows)]
+        if len(layers) - 1 > MAX_PATCHES:
+            base, *patches = (self._files.total_size(self._folder(name, layer)) for layer in layers)
+            kept = 1 if sum(patches) < MAX_PATCHED_SHARE * base else 0
+            folded = self._load(name, {**record, "layers": layers[kept:], "key": key})
+            layers = [*layers[:kept], self._save(name, folded)]
+        return self._finish(name, rows.schema, layers, "parquet", key=key, note=note)
 
     def read(self, name: str) -> DataFrame:
         return self._load(name, self._required_record(name))
@@ -120,7 +122,11 @@ class TableStore:
         return record
 
     def _save(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] | None
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] | None = None,
     ) -> str:
         if not re.fullmatch(r"\w+", name):
             raise ValueError(f"not a table name: {name!r}")

@@ -28,7 +28,7 @@ def pair_headers_and_lines(
 
     A header that finds no line is written with ``has_line`` false once both feeds have moved past
     its wait, and rows that can no longer pair are forgotten. Each feed's files must come in order
-    of ``received_at``, give or take ``max_disorder``.
+    of ``received_at``, give or take ``max_disorder``. The waiting rows of one claim share a task.
     """
     headers = _with_event_time(arrivals[SOURCE_B.table], "header", max_disorder)
     lines = _with_event_time(arrivals[SOURCE_B.line_table], "line", max_disorder)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.definitions import sql_definition
+from claimloom.identity.calibration import EVIDENCE_GRID, hidden_pair_odds, mixture_odds
 from claimloom.identity.linkage import LINKS_TABLE, probabilistic_patient_linkage
 from claimloom.jobs import JOBS
 from claimloom.models import early_detection, embeddings, propensity, segments
@@ -194,6 +195,13 @@ def test_codes_withheld_from_the_list_are_suggested(spark, large_dir, store):
     assert len(withheld) >= 5 and len(recovered) >= 0.8 * len(withheld)
 
 
+def test_calibration_recovers_the_odds_of_a_known_mixture():
+    true, false = (1000 * np.exp(-((EVIDENCE_GRID - mean) ** 2) / 32) for mean in (8, -8))
+    mixed = 0.2 * true + 0.8 * false
+    for odds in (mixture_odds(mixed), hidden_pair_odds(mixed, known=true)):
+        assert np.allclose(odds / (1 + odds), 0.2 * true / mixed, atol=0.02)
+
+
 def test_linkage_reunites_renamed_patients_and_keeps_strangers_apart(spark, tmp_path, store):
     tables, people = renamed_patients()
     linked = probabilistic_patient_linkage(spark, write_tables(tmp_path, **tables), store.root)

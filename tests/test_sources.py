@@ -16,7 +16,7 @@ from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.schemas import SchemaMismatch
 from claimloom.sources.store import MAX_PATCHES, TableStore
 from claimloom.sources.warehouse import Warehouse
-from tests.support import day, frame, listed, moment, record, rows_of, write_tables
+from tests.support import day, frame, listed, moment, physical_plan, record, rows_of, write_tables
 
 
 def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
@@ -114,6 +114,15 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, store):
     assert len(store.folders("values")) == 2
 
 
+def test_small_patches_are_folded_without_rewriting_a_large_table(spark, store):
+    store.write("values", spark.range(100_000).selectExpr("id AS key", "-1 AS step"))
+    [base] = store.folders("values")
+    for step in range(MAX_PATCHES + 1):
+        saved = store.upsert("values", frame(spark, "key long, step int", [(step % 2, step)]), ["key"])
+    assert store.folders("values")[:-1] == [base] and saved.count() == 100_000
+    assert rows_of(saved.where("key < 3")) == [(0, MAX_PATCHES), (1, MAX_PATCHES - 1), (2, -1)]
+
+
 def test_dropping_removes_only_what_this_store_made(spark, store):
     store.write("earlier", spark.range(1))
     later = TableStore(spark, store.root)
@@ -141,6 +150,13 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert TableStore(spark).root.startswith(configured)
 
 
+def test_pinning_keeps_size_estimates_from_growing_in_a_loop(spark):
+    state = spark.range(10)
+    for _ in range(5):
+        state = pin(state.join(state, "id").join(state, "id"))
+    assert "BroadcastHashJoin" in physical_plan(state.join(state, "id"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,6 +1,8 @@
 """The rules of the standard study, and the design options that change them, on made-up claims."""
 
+import re
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 
@@ -11,7 +13,18 @@ from claimloom.plans.population import Population
 from claimloom.plans.study import Study
 from claimloom.sources.feeds import SOURCE_A, SOURCE_C
 from claimloom.sources.warehouse import Warehouse
-from tests.support import day, filing, header, listed, moment, physical_plan, record, rows_of, write_tables
+from tests.support import (
+    day,
+    filing,
+    header,
+    listed,
+    moment,
+    physical_plan,
+    record,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +136,13 @@ def test_nine_slots_are_matched_in_one_narrow_scan_by_a_hash_join(warehouse):
     assert "NestedLoop" not in plan and "procedure" not in plan
 
 
+def test_the_lines_of_other_patients_are_dropped_before_any_shuffle(spark, warehouse):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(Study(warehouse).codes())
+    steps = re.findall("Exchange hash|BroadcastHashJoin|FileScan", plan)
+    assert {step for step, below in pairwise(steps) if below == "FileScan"} == {"BroadcastHashJoin"}
+
+
 def test_the_population_is_stacked_without_nested_loops_or_python(warehouse, without_broadcasts):
     plan = physical_plan(Population(warehouse).codes())
     assert plan.count("FileScan parquet [claim_number") == 1
