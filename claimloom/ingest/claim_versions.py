@@ -34,10 +34,14 @@ def upsert_delivery(claim_record: DataFrame, period: LoadPeriod, store: TableSto
     rows = SOURCE_A.standardise(period.select(claim_record), *others)
     has_key = F.isnotnull("patient_id") & F.isnotnull("claim_number")
 
-    # The quarantine goes first and by delivery, so that a restart replaces these rows.
     unkeyed = rows.where(~has_key).withColumn("delivery_start", F.lit(period.bounds()[0]))
-    store.upsert(QUARANTINE_TABLE, unkeyed, ["delivery_start"])
-    winners = current_versions(rows.where(has_key), store.read(CURRENT_TABLE) if applied else None)
+    saved = store.read(CURRENT_TABLE) if applied else None
+    # The quarantine is saved first and by delivery, so that a restart replaces these rows.
+    preparations = [
+        lambda: store.upsert(QUARANTINE_TABLE, unkeyed, ["delivery_start"]),
+        lambda: current_versions(rows.where(has_key), saved),
+    ]
+    _, winners = concurrently(store.spark, lambda prepare: prepare(), preparations)
     store.upsert(CURRENT_TABLE, winners, CLAIM_KEY, note={"deliveries": [*applied, period.bounds()]})
 
 
