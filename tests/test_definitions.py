@@ -17,17 +17,17 @@ def check(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def messy_checks(spark, messy_dir, request):
+def messy_outcomes(spark, messy_dir, request):
     """The finished checks of the selected jobs. Tiny jobs mostly wait, so they are run side by side."""
-    selected = [item for item in request.session.items if "messy_checks" in item.fixturenames]
+    selected = [item for item in request.session.items if "messy_outcomes" in item.fixturenames]
     names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(check, spark, name, messy_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_messy_claims(messy_checks, name):
-    messy_checks[name].result()
+def test_on_messy_claims(messy_outcomes, name):
+    messy_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", ["cohort_study_run", "flagged_patients", "clean_cohort_index"])
