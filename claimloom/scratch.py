@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from claimloom.session import changed_settings
 from claimloom.sources.files import FileSystem
 
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_pinned_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -31,17 +37,28 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def pin(frame: DataFrame) -> DataFrame:
+def pin(frame: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
 
-    The table can be read by column and tells Spark its true size. It is removed when the
-    application ends.
+    The table can be read by column and tells Spark its true size. It is removed by ``release``, or
+    else when the application ends. With ``free_shuffles`` Spark discards the shuffle files that led
+    to the table at once, instead of at some later garbage collection.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.parquet(folder, mode="errorifexists")
+    with changed_settings(spark, FREE_SHUFFLES if free_shuffles else {}):
+        frame.write.parquet(folder, mode="errorifexists")
     FileSystem(spark, folder).remove_on_exit(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    pinned = spark.read.schema(frame.schema).parquet(folder)
+    _pinned_folders[pinned] = folder
+    return pinned
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables that ``pin`` made for these frames. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _pinned_folders.pop(frame, None):
+            FileSystem(frame.sparkSession, folder).remove_folder(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -40,11 +40,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         pending = f"{path}.pending"
         stream = self._hadoop.create(self._path(pending), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(pending, path)
