@@ -19,8 +19,8 @@ FEATURES = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.02,
-    "sqrt(n_dup_lines / n_lines)": 0.08,
-    "sqrt(n_repeat_words / n_words)": 0.08,
+    "sqrt(n_dup_lines / n_lines)": 0.12,
+    "sqrt(n_repeat_words / n_words)": 0.12,
 }
 
 
