@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
+from claimloom.operators.ranking import top_per_group
 from claimloom.scratch import checkpoint, pin, release
 
-# Values are rounded to this many steps per unit. That bounds the memory of exact quartiles.
+# Values are rounded to this many steps per unit. That bounds the memory of exact medians.
 GRID = 512
 RINGS_PER_LOG_UNIT = 16
 REWEIGHTING_COVERAGE = 0.975
-NORMAL_IQR = 1.349
+# After this many steps only the start with the least determinant goes on.
+TRIAL_STEPS = 2
 
 
 @dataclass(frozen=True)
@@ -44,26 +46,29 @@ class RobustDistance:
     def fit(self, rows: DataFrame) -> Lookup:
         """Per group the centre ``m<i>``, the inverse covariance ``p<i>_<j>`` and the ``log_determinant``.
 
-        Equal rows count once, so that copies cannot pass for the norm. The steps start from the medians
-        and quartiles, and a last one takes back all rows that they show to be regular.
+        Equal rows count once, so that copies cannot pass for the norm. The steps start from the halves
+        below and above each median, of which some are free of any one cluster of outliers. A last step
+        takes back all rows that the best estimate shows to be regular.
         """
         rounded = (f"rint(x{i} * {GRID}) / {GRID} AS x{i}" for i in self._axes)
         points = pin(rows.selectExpr("group", *rounded).distinct())
-        model = Lookup.of(self._inverted(self._from_quartiles(points)))
-        nearer = "sum(n) OVER (PARTITION BY group ORDER BY ring) - n"
+        model = Lookup.of(self._estimate(self._halves(points), weight="int(ring = 0)", widening=1))
+        nearer = "sum(n) OVER (PARTITION BY group, start ORDER BY ring) - n"
         in_support = f"greatest(0, least(1, (ceil({self.support}D * size) - ({nearer})) / n))"
         regular = f"greatest({in_support}, int(ring <= {_ring(self.cutoff(REWEIGHTING_COVERAGE))}))"
-        for weight, coverage in [(in_support, self.support)] * self.steps + [(regular, REWEIGHTING_COVERAGE)]:
-            estimate = self._from_rings(self.distances(points, model), weight, coverage)
-            model = model.bounding(checkpoint(self._inverted(estimate)))
+        plan = [(in_support, self.support)] * max(self.steps, TRIAL_STEPS) + [(regular, REWEIGHTING_COVERAGE)]
+        for step, (weight, coverage) in enumerate(plan, start=1):
+            ringed = model.join(points, "group").withColumn("ring", F.expr(_ring(self._distance())))
+            estimate = self._estimate(ringed, weight, self._widening(coverage))
+            if step == TRIAL_STEPS:
+                estimate = top_per_group(estimate, ["group"], ["log_determinant", "start"], 1).drop("rank")
+            model = model.bounding(checkpoint(estimate))
         release(points)
         return model
 
     def distances(self, rows: DataFrame, model: Lookup) -> DataFrame:
         """``rows`` with their Mahalanobis ``distance``, which is null if their group has no estimate."""
-        terms = (f"{1 if i == j else 2} * p{i}_{j} * (x{i} - m{i}) * (x{j} - m{j})" for i, j in self._pairs)
-        distance = F.expr(f"sqrt(abs({' + '.join(terms)})) AS distance")
-        return model.join(rows, "group", "left").select(*rows.columns, distance)
+        return model.join(rows, "group", "left").selectExpr(*rows.columns, f"{self._distance()} AS distance")
 
     def cutoff(self, coverage: float) -> float:
         """The distance within which this share of normally distributed rows lies."""
@@ -77,36 +82,37 @@ class RobustDistance:
     def _pairs(self) -> list[tuple[int, int]]:
         return list(combinations_with_replacement(self._axes, 2))
 
-    def _from_quartiles(self, points: DataFrame) -> DataFrame:
-        quartiles = (F.expr(f"percentile(x{i}, array(0.25, 0.5, 0.75)) AS q{i}") for i in self._axes)
-        variances = {(i, i): f"pow((q{i}[2] - q{i}[0]) / {NORMAL_IQR}D, 2)" for i in self._axes}
-        return (
-            points.groupBy("group")
-            .agg(F.count("*").alias("size"), *quartiles)
-            .selectExpr(
-                "group",
-                "size",
-                *(f"q{i}[1] AS m{i}" for i in self._axes),
-                *(f"{variances.get((i, j), '0D')} AS p{i}_{j}" for i, j in self._pairs),
-            )
-        )
+    def _distance(self) -> str:
+        terms = (f"{1 if i == j else 2} * p{i}_{j} * (x{i} - m{i}) * (x{j} - m{j})" for i, j in self._pairs)
+        return f"sqrt(abs({' + '.join(terms)}))"
 
-    def _from_rings(self, points: DataFrame, weight: str, coverage: float) -> DataFrame:
-        """Weighted means and covariances, widened to make up for the share beyond ``coverage``."""
-        moments = {f"m{i}": f"x{i}" for i in self._axes}
-        moments |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
+    def _widening(self, coverage: float) -> float:
+        """What makes up for the variance of the normally distributed rows beyond ``coverage``."""
         freedom = len(self._axes) + 2
         edge = (self.cutoff(coverage) ** 2 / freedom) ** (1 / 3)
-        widening = coverage / _cube_root_of_chi_square(freedom).cdf(edge)
-        return (
-            points.groupBy("group", F.expr(f"{_ring('distance')} AS ring"))
+        return coverage / _cube_root_of_chi_square(freedom).cdf(edge)
+
+    def _halves(self, points: DataFrame) -> DataFrame:
+        """Each point once per ``start``, in ring 0 if it is in that half of its group and else in ring 1."""
+        medians = points.groupBy("group").agg(*(F.median(f"x{i}").alias(f"m{i}") for i in self._axes))
+        outside = ", ".join(f"int(x{i} {side} m{i})" for i in self._axes for side in "><")
+        starts = f"posexplode(array({outside})) AS (start, ring)"
+        return Lookup.of(medians).join(points, "group").selectExpr(*points.columns, starts)
+
+    def _estimate(self, ringed: DataFrame, weight: str, widening: float) -> DataFrame:
+        """The model of each group and start, from rings of ``n`` points that get this ``weight``."""
+        moments = {f"m{i}": f"x{i}" for i in self._axes}
+        moments |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
+        return self._inverted(
+            ringed.groupBy("group", "start", "ring")
             .agg(F.count("*").alias("n"), *(F.expr(f"sum({x}) AS {name}") for name, x in moments.items()))
-            .selectExpr("*", "sum(n) OVER (PARTITION BY group) AS size")
+            .selectExpr("*", "sum(n) OVER (PARTITION BY group, start) AS size")
             .selectExpr("*", f"{weight} AS weight")
-            .groupBy("group", "size")
+            .groupBy("group", "start", "size")
             .agg(*(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in moments))
             .selectExpr(
                 "group",
+                "start",
                 "size",
                 *(f"m{i}" for i in self._axes),
                 *(f"{widening}D * (p{i}_{j} - m{i} * m{j}) AS p{i}_{j}" for i, j in self._pairs),
@@ -119,7 +125,7 @@ class RobustDistance:
             f"p{i}_{i}": F.expr(f"p{i}_{i} + {resolution**2}D * (1 + {self.prior_rows} / size)")
             for i, resolution in enumerate(self.resolutions)
         }
-        kept = ["group", *(f"m{i}" for i in self._axes)]
+        kept = ["group", "start", *(f"m{i}" for i in self._axes)]
         estimate = estimate.withColumns({**ridges, "log_determinant": F.lit(0.0)})
         for k in self._axes:
             swept = (f"{_swept(i, j, k)} AS p{i}_{j}" for i, j in self._pairs)
