@@ -9,10 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
+from claimloom.llm.words import mix
+
 # Max pooling keeps each filter's two highest responses, to tell a stray word from a pattern of them.
 POOLED = 2
 # The row of the zero vector, which pads texts and stands for words that training never saw.
 BLANK = -1
+# What the soft rectifier gives for a response of zero.
+RESTING = np.log(2)
 
 
 @dataclass(frozen=True)
@@ -25,7 +29,12 @@ class Training:
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.03
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.3
+    initial_spread: float = 0.2
+    # The weight of a prior on small kernels and output weights, in texts. It matters to small samples.
+    prior_weight: float = 0.1
+    # A word in this many texts has half the freedom of a common one, so that rare words memorise little.
+    rare_below: int = 100
     seed: int = 0
 
 
@@ -37,31 +46,35 @@ class Sample:
     labels: np.ndarray
     counts: np.ndarray
 
-    def word_evidence(self, steps: int = 25) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets that several texts have, and the chance that each alone gives a text the label 1.
+    def word_evidence(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The buckets that several texts have, how many do, and how surely each means label 1.
 
-        This is a noisy-or model, fitted by expectation-maximisation. Words compete for the blame, so
-        one that merely keeps bad company ends near zero.
+        That is a high power of the share of such texts among those with the word. One such text is
+        not counted, as every rare word of a text would otherwise give its label away.
         """
         distinct = [pd.unique(text) for text in self.texts]
         owners = np.repeat(np.arange(len(distinct)), [len(own) for own in distinct])
         words, buckets = pd.factorize(np.concatenate([np.empty(0, np.int32), *distinct]))
+        weights = self._independent_weights()[owners]
+        positive = np.maximum(np.bincount(words, weights * self.labels[owners]) - 1, 0)
+        exposure = np.bincount(words, weights)
+        evidence = (positive / (exposure + 1)) ** 3
         is_recurrent = np.bincount(words) > 1
-        weights = self.counts[owners] / self.counts[self.labels == 1].max(initial=1)
-        exposure = np.bincount(words, weights) + 1
-        suspect = self.labels[owners] == 1
-        suspect &= np.bincount(words[suspect], minlength=len(buckets))[words] > 1
-        owners, words, weights = owners[suspect], words[suspect], weights[suspect]
-        evidence = np.full(len(buckets), 0.01)
-        for _ in range(steps):
-            explained = 1 - 0.99 * np.exp(np.bincount(owners, np.log1p(-evidence[words])))
-            evidence *= np.bincount(words, weights / explained[owners], len(buckets)) / exposure
-        return buckets[is_recurrent], evidence[is_recurrent]
+        return buckets[is_recurrent], exposure[is_recurrent], evidence[is_recurrent]
+
+    def _independent_weights(self) -> np.ndarray:
+        """A text with label 1 weighs one. Near copies, known by their least word pair, share a weight."""
+        least = np.arange(len(self.texts), dtype=np.uint64)
+        for number, text in enumerate(self.texts):
+            if len(text) > 1:
+                least[number] = mix(mix(text[:-1].astype(np.uint64)) + text[1:].astype(np.uint64)).min()
+        _, groups, sizes = np.unique(least, return_inverse=True, return_counts=True)
+        return self.counts / self.counts[self.labels == 1].max(initial=1) / sizes[groups]
 
 
 @dataclass
 class ConvNet:
-    """Embeddings, filters of several widths, max pooling, a rectifier and a logistic output.
+    """Embeddings, filters of several widths, max pooling, a soft rectifier and a logistic output.
 
     Only the ``buckets`` met in training store an embedding, so the hash space can be wide enough that
     harmless words seldom collide with telling ones. ``kernels`` is indexed by tap, dimension and filter,
@@ -79,12 +92,20 @@ class ConvNet:
     def fit(cls, sample: Sample, training: Training = Training()) -> ConvNet:
         """Minimise the log loss of the population that the sample stands for.
 
+        Max pooling passes gradients to a few words of each text, so it needs a hint where to look: the
+        first dimension starts as each word's evidence, and every filter starts by watching that.
         Unless both labels occur there is nothing to tell apart, and every text gets their smoothed rate.
         """
         random = np.random.default_rng(training.seed)
-        net = cls._initial(sample, training, random)
+        buckets, exposure, evidence = sample.word_evidence()
+        freedom = exposure / (exposure + training.rare_below)
+        noise = random.normal(0, training.initial_spread, (len(buckets) + 1, training.dimensions))
+        embeddings = (np.append(freedom, 0)[:, None] * noise).astype(np.float32)
+        embeddings[:BLANK, 0] = evidence
+        odds = (sample.counts @ sample.labels + 0.5) / (sample.counts @ (1 - sample.labels) + 1)
+        net = cls(pd.Index(buckets), embeddings, *_initial_filters(training, random), np.array(np.log(odds)))
         if 0 < sample.labels.sum() < len(sample.labels):
-            net._descend(sample, training, random)
+            net._descend(sample, freedom, training, random)
         else:
             net.weights[:] = 0
         return net
@@ -99,8 +120,8 @@ class ConvNet:
         """Of the weighted log loss: by each of ``dense()``, and for some embedding rows by their vectors."""
         probabilities, features, winners = self._forward(rows, bounds)
         by_logit = (probabilities - labels) * shares
-        by_weight = np.tensordot(by_logit, features, 1)
-        by_response = by_logit[:, None, None] * self.weights * (features > 0)
+        by_weight = np.tensordot(by_logit, features - RESTING, 1)
+        by_response = by_logit[:, None, None] * self.weights * -np.expm1(-features)
         by_kernel = np.einsum("nkf,nkftd->tdf", by_response, self.embeddings[winners]) * (self.kernels != 0)
         by_vector = np.einsum("nkf,tdf->nkftd", by_response, self.kernels)
         dense = [by_kernel, by_response.sum(axis=(0, 1)), by_weight, by_logit.sum()]
@@ -124,30 +145,13 @@ class ConvNet:
                 highest = responses.argmax(axis=1)
                 places[text, rank], pooled[text, rank] = start + highest, responses[filters, highest]
                 responses[filters, highest] = -np.inf
-        features = np.maximum(pooled + self.biases, 0)
-        logits = (features * self.weights).sum(axis=(1, 2)) + self.intercept
+        features = np.logaddexp(0, pooled + self.biases)
+        logits = ((features - RESTING) * self.weights).sum(axis=(1, 2)) + self.intercept
         return np.exp(-np.logaddexp(0, -logits)), features, padded[places[..., None] + np.arange(taps)]
 
-    @classmethod
-    def _initial(cls, sample: Sample, training: Training, random: np.random.Generator) -> ConvNet:
-        """Max pooling passes gradients to a few words of each text, so it needs a hint where to look.
-
-        The first dimension starts as each word's evidence, and every filter starts by watching that.
-        """
-        buckets, evidence = sample.word_evidence()
-        embeddings = random.normal(0, 0.01, (len(buckets) + 1, training.dimensions)).astype(np.float32)
-        embeddings[:BLANK, 0] = evidence
-        embeddings[BLANK] = 0
-        widths = np.repeat(training.widths, training.filters_per_width)
-        kernels = random.normal(0, 0.1, (widths.max(), training.dimensions, len(widths))).astype(np.float32)
-        kernels[:, 0] += 1 / widths
-        kernels *= np.arange(widths.max())[:, None, None] < widths
-        weights = np.tile(1 / widths, (POOLED, 1))
-        odds = (sample.counts @ sample.labels + 0.5) / (sample.counts @ (1 - sample.labels) + 1)
-        intercept = np.array(np.log(odds))
-        return cls(pd.Index(buckets), embeddings, kernels, np.zeros(len(widths)), weights, intercept)
-
-    def _descend(self, sample: Sample, training: Training, random: np.random.Generator) -> None:
+    def _descend(
+        self, sample: Sample, freedom: np.ndarray, training: Training, random: np.random.Generator
+    ) -> None:
         """Adam for the dense parameters and plain steps for the embeddings, on batches with both labels."""
         texts = [self.buckets.get_indexer(text) for text in sample.texts]
         chances = 0.5 / np.bincount(sample.labels)[sample.labels]
@@ -158,10 +162,22 @@ class ConvNet:
             rows = np.concatenate([texts[text] for text in batch])
             bounds = np.cumsum([0, *(len(texts[text]) for text in batch)])
             dense, touched, by_vector = self.gradients(rows, bounds, sample.labels[batch], shares[batch])
+            for gradient, parameter in ((dense[0], self.kernels), (dense[2], self.weights)):
+                gradient += training.prior_weight / len(texts) * parameter
             cooling = 1 - (step - 1) / training.steps
-            np.subtract.at(self.embeddings, touched, cooling * training.embedding_rate * by_vector)
+            rates = cooling * training.embedding_rate * freedom[touched]
+            np.subtract.at(self.embeddings, touched, rates[:, None] * by_vector)
             for parameter, gradient, mean, square in zip(self.dense(), dense, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
                 parameter -= cooling * training.learning_rate * direction
+
+
+def _initial_filters(training: Training, random: np.random.Generator) -> list[np.ndarray]:
+    """Kernels, biases and output weights."""
+    widths = np.repeat(training.widths, training.filters_per_width)
+    kernels = random.normal(0, 0.1, (widths.max(), training.dimensions, len(widths))).astype(np.float32)
+    kernels[:, 0] += 1 / widths
+    kernels *= np.arange(widths.max())[:, None, None] < widths
+    return [kernels, np.zeros(len(widths)), np.ones((POOLED, len(widths)))]
