@@ -59,12 +59,12 @@ def family_cohort(population: Population) -> DataFrame:
     )
 
 
-def code_set_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_set_cohorts(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """The patients of every diagnosis, procedure and drug code set, from one pass over claims."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     return set_cohorts(set_events(population, population.code_sets()))
 
 
-def prefix_code_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_code_cohort(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Read listed codes as families, to find patients billed with sub-codes the list omits."""
-    return family_cohort(Population.from_folder(spark, data_dir))
+    return family_cohort(Population.from_folder(spark, data_dir, saved_dir))

@@ -51,6 +51,6 @@ def match_controls(patients: DataFrame, stratum: Sequence[str], ratio: int = 3)
     return hands.select("patient_id", *stratum, "control_count", "control_ids")
 
 
-def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_controls(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Up to three controls per cohort patient, seen in the same years and about as often."""
-    return match_controls(activity_strata(Population.from_folder(spark, data_dir)), STRATUM)
+    return match_controls(activity_strata(Population.from_folder(spark, data_dir, saved_dir)), STRATUM)

@@ -61,11 +61,11 @@ def confirmed_patients(listed: DataFrame, min_days: int = 30, max_days: int = 36
     return candidates.where("confirm_date IS NOT NULL").groupBy("patient_id").agg(*firsts)
 
 
-def clean_cohort_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_cohort_index(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Everyone with a dated, listed diagnosis in any feed: index date, group and claim span."""
-    return cohort_with_spans(Population.from_folder(spark, data_dir))
+    return cohort_with_spans(Population.from_folder(spark, data_dir, saved_dir))
 
 
-def confirmed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmed_cohort(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Patients whose diagnosis recurs 30 to 365 days later, which screens out one-off codes."""
-    return confirmed_patients(Population.from_folder(spark, data_dir).listed_diagnoses())
+    return confirmed_patients(Population.from_folder(spark, data_dir, saved_dir).listed_diagnoses())

@@ -57,17 +57,17 @@ def set_overlaps(events: DataFrame) -> DataFrame:
 
 
 def approx_patients_per_code(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:
     """Estimated patients per code, by year and overall (null year). The sketches are saved."""
-    dated = Population.from_folder(spark, data_dir).dated_codes()
+    dated = Population.from_folder(spark, data_dir, saved_dir).dated_codes()
     saved = TableStore(spark, output_dir).write(SKETCH_TABLE, sketch_codes_by_year(dated))
     yearly = saved.withColumn("patient_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
     overall = estimate_patients(saved, "code_type", "code")
     return yearly.unionByName(overall, allowMissingColumns=True)
 
 
-def approx_code_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_code_set_overlap(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Estimated patients shared by every two code sets, to size studies that combine them."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     return set_overlaps(set_events(population, population.code_sets()))

@@ -47,8 +47,8 @@ def export_timelines(days: DataFrame, store: TableStore) -> DataFrame:
 
 
 def patient_timeline_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:
     """Export each cohort patient's day-by-day history as nested JSON records."""
-    study = Study.from_folder(spark, data_dir)
-    return export_timelines(patient_days(study.tag(study.codes())), TableStore(spark, output_dir))
+    study = Study.from_folder(spark, data_dir, saved_dir)
+    return export_timelines(patient_days(study.tagged()), TableStore(spark, output_dir))

@@ -10,83 +10,60 @@ from pyspark.sql import functions as F
 from claimloom.operators.lookup import Lookup
 from claimloom.scratch import measure
 from claimloom.session import concurrently
-from claimloom.sources.deliveries import LoadPeriod, pending_periods
+from claimloom.sources.deliveries import periods_between
 from claimloom.sources.feeds import SOURCE_A
+from claimloom.sources.files import TableFiles
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse
 
 CURRENT_TABLE = "current_claims"
+LOAD_TIMES_TABLE = "claim_load_times"
 QUARANTINE_TABLE = "unkeyed_claims"
 CLAIM_KEY = ["patient_id", "claim_number"]
 # The row that is greatest in these columns, nulls being lowest, is a claim's current version.
 PRECEDENCE = ["received_at", "claim_date", "npi", "primary_diagnosis"]
 
 
-def upsert_delivery(claim_record: DataFrame, period: LoadPeriod, store: TableStore) -> None:
-    """Merge the rows received in ``period`` into the saved claims; quarantine those without a key.
+def upsert_delivery(claim_record: DataFrame, store: TableStore, note: dict | None = None) -> None:
+    """Merge delivered rows into the saved claims, and quarantine those without a key.
 
-    Only the delivered claims are written. Deliveries may come in any order and be replayed, but
-    their periods must not overlap, which is what lets version counts simply be added up.
+    Only the delivered claims are written. Deliveries may come in any order, overlap and be replayed,
+    because versions are counted in a table of each claim's distinct load times.
     """
-    applied = applied_deliveries(store)
-    if _is_replay(period, applied):
-        return
     others = [name for name in claim_record.columns if name != SOURCE_A.claim_id]
-    rows = SOURCE_A.standardise(period.select(claim_record), *others)
+    rows = SOURCE_A.standardise(claim_record, *others)
     has_key = F.isnotnull("patient_id") & F.isnotnull("claim_number")
-
-    unkeyed = rows.where(~has_key).withColumn("delivery_start", F.lit(period.bounds()[0]))
-    saved = store.read(CURRENT_TABLE) if applied else None
-    # The quarantine is saved first and by delivery, so that a restart replaces these rows.
-    preparations = [
-        lambda: store.upsert(QUARANTINE_TABLE, unkeyed, ["delivery_start"]),
-        lambda: current_versions(rows.where(has_key), saved),
-    ]
-    _, winners = concurrently(store.spark, lambda prepare: prepare(), preparations)
-    store.upsert(CURRENT_TABLE, winners, CLAIM_KEY, note={"deliveries": [*applied, period.bounds()]})
-
-
-def applied_deliveries(store: TableStore) -> list[list[str]]:
-    """The bounds of the deliveries that the saved claims have taken in."""
-    return store.note(CURRENT_TABLE).get("deliveries", [])
-
-
-def current_versions(delivered: DataFrame, saved: DataFrame | None = None) -> DataFrame:
-    """The winning row and ``version_count`` of each delivered claim, given what is ``saved``."""
-    rest = [name for name in delivered.columns if name not in CLAIM_KEY + PRECEDENCE]
-    claims = Lookup.of(
-        delivered.groupBy(*CLAIM_KEY).agg(F.count_distinct("received_at").alias("new_versions"))
-    )
-    contenders = delivered.withColumn("version_count", F.lit(0))
-    if saved is not None:
-        contenders = contenders.unionByName(saved.join(claims.hinted(), CLAIM_KEY, "left_semi"))
-    winners = contenders.groupBy(*CLAIM_KEY).agg(
-        F.max(F.struct(*PRECEDENCE, *rest)).alias("winner"),
-        F.max("version_count").alias("earlier_versions"),
-    )
-    return winners.join(claims.hinted(), CLAIM_KEY).selectExpr(
-        *CLAIM_KEY, "winner.*", "earlier_versions + new_versions AS version_count"
-    )
-
-
-def _is_replay(period: LoadPeriod, applied: list[list[str]]) -> bool:
-    since, before = bounds = period.bounds()
-    for other in applied:
-        if other != bounds and since < other[1] and other[0] < before:
-            raise ValueError(f"delivery {bounds} overlaps the applied delivery {other}")
-    return bounds in applied
+    versions = Lookup.of(rows.where(has_key).select(*CLAIM_KEY, "received_at").distinct())
+    unkeyed = rows.where(~has_key).withColumn("row_digest", F.md5(F.to_json(F.struct("*"))))
+    patches = [(LOAD_TIMES_TABLE, versions.table, versions.table.columns), (QUARANTINE_TABLE, unkeyed, ["row_digest"])]
+    load_times, _ = concurrently(store.spark, lambda patch: store.upsert(*patch), patches)
+
+    claims = versions.bounding(versions.table.select(*CLAIM_KEY).distinct())
+    contenders = rows.where(has_key)
+    if store.has(CURRENT_TABLE):
+        saved = claims.join(store.read(CURRENT_TABLE), CLAIM_KEY, "left_semi")
+        contenders = contenders.unionByName(saved.drop("version_count"))
+    rest = [name for name in rows.columns if name not in CLAIM_KEY + PRECEDENCE]
+    winners = contenders.groupBy(*CLAIM_KEY).agg(F.max(F.struct(*PRECEDENCE, *rest)).alias("winner"))
+    counts = claims.join(load_times, CLAIM_KEY, "left_semi").groupBy(*CLAIM_KEY).count()
+    current = winners.join(counts, CLAIM_KEY).selectExpr(*CLAIM_KEY, "winner.*", "count AS version_count")
+    store.upsert(CURRENT_TABLE, current, CLAIM_KEY, note=note or store.note(CURRENT_TABLE))
 
 
 def claim_version_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_patches: bool = False
 ) -> DataFrame:
-    """Bring the table of current source A claims up to date, one delivery per year of arrival."""
-    claim_record = Warehouse.from_folder(spark, data_dir)[SOURCE_A.table]
+    """Bring the table of current source A claims up to date, one delivery per year of arrival.
+
+    Every file that is new or changed since the last run is taken in, whatever its load times.
+    ``keep_patches`` saves rewriting the table at the end, but then only ``TableStore`` sees the changes.
+    """
     store = TableStore(spark, output_dir)
-    loads = measure(claim_record, years=F.collect_set(F.year("received_at")), last=F.max("received_at"))
-    new_years = [dt.date(year, 1, 1) for year in sorted(loads["years"])[1:]]
-    for period in pending_periods(applied_deliveries(store), new_years, loads["last"]):
-        upsert_delivery(claim_record, period, store)
-    return store.read(CURRENT_TABLE).select(
-        *CLAIM_KEY, "claim_date", "npi", "primary_diagnosis", "received_at", "version_count"
-    )
+    files = TableFiles.of(Warehouse.from_folder(spark, data_dir)[SOURCE_A.table])
+    _, arrived = files.split(store.note(CURRENT_TABLE).get("files", []))
+    years = sorted(measure(arrived, years=F.collect_set(F.year("received_at")))["years"])
+    if years or not store.has(CURRENT_TABLE):
+        for period in periods_between(dt.date(year, 1, 1) for year in years[1:]):
+            upsert_delivery(period.select(arrived), store, None if period.before else {"files": files.stamps})
+    current = store.read(CURRENT_TABLE) if keep_patches else store.consolidate(CURRENT_TABLE)
+    return current.select(*CLAIM_KEY, "claim_date", "npi", "primary_diagnosis", "received_at", "version_count")

@@ -66,18 +66,18 @@ def commonest_codes(population: Population, days: int = 180, limit: int = 20) ->
     )
 
 
-def observation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_periods(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Periods of continuous observation, from claim activity, as feeds have no enrolment data."""
-    return periods_of_activity(Population.from_folder(spark, data_dir).dated_codes())
+    return periods_of_activity(Population.from_folder(spark, data_dir, saved_dir).dated_codes())
 
 
-def baseline_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_conditions(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Each cohort patient's other conditions and days of care in the year before diagnosis."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     history = population.codes(patients=indexed_cohort(population))
     return baselines(history, population.code_sets("condition"))
 
 
-def top_codes_after_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_codes_after_index(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """The twenty commonest codes of each type in the half year after diagnosis, per group."""
-    return commonest_codes(Population.from_folder(spark, data_dir))
+    return commonest_codes(Population.from_folder(spark, data_dir, saved_dir))

@@ -114,35 +114,36 @@ def therapy_lines(events: DataFrame, rules: LineRules = LineRules()) -> DataFram
     )
 
 
-def pathway_counts(cohort: Lookup, events: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """Patients per index group and sequence of regimens; the untreated have the empty sequence."""
-    pathway = F.array_join(F.transform("lines", _regimen), ">")
-    treated = lines_by_patient(events, rules).select("patient_id", pathway.alias("pathway"))
+def pathway_counts(cohort: Lookup, lines: DataFrame) -> DataFrame:
+    """Patients per index group and sequence of their ``therapy_lines``; the untreated have the empty one."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", "regimen")))
+    treated = lines.groupBy("patient_id").agg(F.array_join(in_order["regimen"], ">").alias("pathway"))
     everyone = cohort.table.join(treated, "patient_id", "left").fillna("", "pathway")
     counts = everyone.groupBy("index_group", "pathway").agg(F.count("*").alias("patient_count"))
     return with_group_share(counts, cohort)
 
 
-def time_to_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_treatment(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Each cohort patient's first therapy after diagnosis, or how long they went without one."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     history = population.codes(patients=indexed_cohort(population, "index_group"))
     return first_treatments(history, population.code_sets("therapy"))
 
 
-def untreated_share_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def untreated_share_curve(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Per disease group the share still untreated over time, allowing for patients who leave."""
-    return kaplan_meier(time_to_treatment(spark, data_dir))
+    return kaplan_meier(time_to_treatment(spark, data_dir, saved_dir))
 
 
-def lines_of_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_of_therapy(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Each cohort patient's treatment history cut into lines of therapy with their regimens."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     return therapy_lines(set_events(population, population.code_sets("therapy"), indexed_cohort(population)))
 
 
-def treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_pathways(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """How many patients follow each sequence of regimens, per disease group."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     cohort = indexed_cohort(population, "index_group")
-    return pathway_counts(cohort, set_events(population, population.code_sets("therapy"), cohort))
+    events = set_events(population, population.code_sets("therapy"), cohort)
+    return pathway_counts(cohort, therapy_lines(events))

@@ -75,15 +75,17 @@ def covariate_balance(weighted: DataFrame) -> DataFrame:
 
 
 def treatment_propensity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:
     """Each cohort patient's chance of treatment given their baseline conditions, and its weight."""
-    patients = pin(treatment_and_conditions(Population.from_folder(spark, data_dir)))
+    patients = pin(treatment_and_conditions(Population.from_folder(spark, data_dir, saved_dir)))
     return weigh_by_propensity(patients, TableStore(spark, output_dir))
 
 
-def propensity_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def propensity_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
+) -> DataFrame:
     """Whether the propensity weights make treated and untreated patients alike in each condition."""
-    patients = pin(treatment_and_conditions(Population.from_folder(spark, data_dir)))
+    patients = pin(treatment_and_conditions(Population.from_folder(spark, data_dir, saved_dir)))
     weights = weigh_by_propensity(patients, TableStore(spark, output_dir))
     return covariate_balance(weights.join(patients.drop("treated"), "patient_id"))

@@ -105,10 +105,10 @@ def _distance(centre: Sequence[float] | None) -> Column:
 
 
 def patient_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
 ) -> DataFrame:
     """All patients in eight segments by how their days of care divide among other conditions."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     # A set counts whole, even if some of its rows give it another role.
     conditions = population.code_sets().join(population.code_sets("condition"), "set_name", "left_semi")
     events = set_events(population, conditions)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.lookup import product_join
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -18,13 +20,14 @@ def attach_children(parents: DataFrame, key: str, *children: DataFrame) -> DataF
     """Left-join each child table to ``parents``, whose ``key`` is never null.
 
     Adaptive execution cannot split a key that is heavy on the right of a left join, but it can
-    split both sides of an inner join. So childless parents get a child of nulls instead.
+    split both sides of an inner join. So childless parents get a child of nulls instead. A key
+    with many rows on both sides is cut into blocks.
     """
     parent_keys = parents.select(key).distinct()
     joined = parents
     for child in children:
         childless = parent_keys.join(child.select(key).distinct(), key, "left_anti")
-        joined = joined.join(child.unionByName(childless, allowMissingColumns=True), key)
+        joined = product_join(joined, child.unionByName(childless, allowMissingColumns=True), key)
     return joined
 
 

@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
 KEY_SAMPLE_SHARE = 0.01
+STREAM_SALTS = 16
 # At this load a Bloom filter still stops two thirds of the rows that have no match.
 MAX_KEYS_PER_WORD = 24
 
@@ -39,8 +40,12 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
         """Compute ``frame`` into the shared folder and measure it."""
-        sizes = [_size(F.col(field.name), field.dataType) for field in frame.schema]
-        table = checkpoint(frame)
+        return cls.of_saved(checkpoint(frame))
+
+    @classmethod
+    def of_saved(cls, table: DataFrame) -> Lookup:
+        """Measure a table that is cheap to read again."""
+        sizes = [_size(F.col(field.name), field.dataType) for field in table.schema]
         measured = measure(table, rows=F.count("*"), size=F.sum(sum(sizes, F.lit(ROW_OVERHEAD_BYTES))))
         return cls(table, measured["rows"], measured["size"] or 0)
 
@@ -64,11 +69,12 @@ class Lookup:
         The key columns must have the same types on both sides.
         """
         key = [on] if isinstance(on, str) else list(on)
-        if self.fits_in_memory() or rows.isStreaming:
+        if self.fits_in_memory():
             return rows.join(self.hinted(), key, how)
         if how in ("inner", "left_semi"):
             rows = self.prefilter(rows, key)
-        return salted_join(rows, self.table, key, how)
+        join = evenly_salted_join if rows.isStreaming else salted_join
+        return join(rows, self.table, key, how)
 
     def prefilter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """``rows`` less as many of those without a match as can be told without a shuffle.
@@ -120,6 +126,33 @@ def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) ->
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def evenly_salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A shuffle join that spreads every key, for streams, whose heavy keys cannot be known beforehand."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def product_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = 128) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Such a key can be small in bytes and huge in output, which adaptive execution does not notice.
+    So its left rows are cut into blocks, and each block meets the right rows in a task of its own.
+    """
+    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_blocks")).where("_blocks > 1")
+    if blocks.isEmpty():
+        return left.join(right, key)
+    wide, count = Lookup.of(blocks), F.coalesce("_blocks", F.lit(1))
+    # Numbering the rows of a checkpoint is repeatable, and also parts rows that are exact copies.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    numbered = checkpoint(left).withColumn("_block", lot)
+    cut = wide.join(numbered, key, "left").withColumn("_block", F.pmod("_block", count))
+    copied = wide.join(right, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
+    tasks = shuffle_partitions(left.sparkSession)
+    cut, copied = (side.drop("_blocks").repartition(tasks, key, "_block") for side in (cut, copied))
+    return cut.join(copied, [key, "_block"]).drop("_block")
+
+
 def heavy_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """Hashes of the keys that exceed one task's share of ``rows``, and how many salts each needs.
 

@@ -56,11 +56,11 @@ def cooccurring_codes(codes: DataFrame, min_claims: int = 5) -> DataFrame:
     )
 
 
-def code_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_enrichment(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """How common each code is among cohort patients compared with all other patients."""
-    return enrichment(Population.from_folder(spark, data_dir))
+    return enrichment(Population.from_folder(spark, data_dir, saved_dir))
 
 
-def diagnosis_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_cooccurrence(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Pairs of diagnoses billed on one claim, and how much more often than by chance."""
-    return cooccurring_codes(Population.from_folder(spark, data_dir).codes([DIAGNOSIS]))
+    return cooccurring_codes(Population.from_folder(spark, data_dir, saved_dir).codes([DIAGNOSIS]))

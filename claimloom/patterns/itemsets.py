@@ -56,6 +56,6 @@ def frequent_code_sets(
     ).where("set_size >= 2")
 
 
-def frequent_diagnosis_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_diagnosis_sets(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Sets of two to four diagnoses found in at least ten, and 1% of all, patient histories."""
-    return frequent_code_sets(Population.from_folder(spark, data_dir).codes([DIAGNOSIS]))
+    return frequent_code_sets(Population.from_folder(spark, data_dir, saved_dir).codes([DIAGNOSIS]))

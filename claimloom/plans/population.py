@@ -32,8 +32,14 @@ class Population:
         self._saved = saved
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Population:
-        return cls(Warehouse.from_folder(spark, data_dir))
+    def from_folder(cls, spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> Population:
+        """The claims in ``data_dir``, or its code lists with the long table saved in ``saved_dir``."""
+        warehouse = Warehouse.from_folder(spark, data_dir)
+        return cls.saved_in(TableStore(spark, saved_dir), warehouse) if saved_dir else cls(warehouse)
+
+    @classmethod
+    def saved_in(cls, store: TableStore, warehouse: Warehouse) -> Population:
+        return cls(warehouse, store.read(POPULATION_TABLE))
 
     def codes(
         self,

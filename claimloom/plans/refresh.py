@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,11 @@ from claimloom.operators.combine import compare_versions, union_all
 from claimloom.operators.flags import flag_patients
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.design import PatientList
-from claimloom.plans.run import FLAGGED_TABLE, STACKED_TABLE, in_patient_order
-from claimloom.plans.study import CODE_COLUMNS, STUDY_CODE_TYPES, Study
+from claimloom.plans.run import claims_table, in_patient_order, save_claims
+from claimloom.plans.study import CODE_COLUMNS, FLAGGED_TABLE, STACKED_TABLE, STUDY_CODE_TYPES, Study
 from claimloom.scratch import measure, pin
 from claimloom.session import concurrently
-from claimloom.sources.deliveries import LoadPeriod, pending_periods
+from claimloom.sources.deliveries import LoadPeriod, periods_between
 from claimloom.sources.layouts import ClaimSource
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse
@@ -27,47 +29,76 @@ CLAIM_KEY = ("patient_id", "source", "claim_number")
 DEFAULT_CUTOFFS = (dt.date(2017, 7, 1), dt.date(2017, 10, 1))
 
 
-def applied_deliveries(study: Study, store: TableStore) -> list[list[str]]:
-    """The bounds of the deliveries that the saved study has fully taken in."""
-    if not store.has(FLAGGED_TABLE):
-        return []
-    note = store.note(FLAGGED_TABLE)
-    if note.get("study") != study.fingerprint or "deliveries" not in note:
-        raise ValueError(f"{store.root} was not built from deliveries with this design and code list")
-    return note["deliveries"]
+@dataclass(frozen=True)
+class Delivery:
+    """New ``rows``, the ``history`` of all rows delivered so far, and the note for tables that have them."""
+
+    rows: Warehouse
+    history: Warehouse
+    note: dict
 
 
-def apply_delivery(study: Study, store: TableStore, period: LoadPeriod) -> None:
-    """Merge the claims received in ``period`` into the saved lists, stacked codes and flags.
+def pending_deliveries(study: Study, store: TableStore, cutoffs: Sequence[dt.date]) -> list[Delivery]:
+    """The files that the saved study has not taken in, whatever their load times, as deliveries.
 
-    The tables then equal those of a full run over everything received so far, and the change log
-    holds each new or altered flagged row. Periods must follow each other without a gap. Each table
-    records the deliveries it has taken in, so a replay does nothing and a restart does only what
-    is missing.
+    They are split at those ``cutoffs`` that are later than all rows taken in before. A study that
+    ``run_study`` saved counts as the first delivery.
+    """
+    saved, inputs = store.note(FLAGGED_TABLE), study.provenance()
+    if store.has(FLAGGED_TABLE) and any(saved.get(part) != inputs[part] for part in ("study", "view")):
+        raise ValueError(f"{store.root} was not built with this design and code list")
+    taken = saved.get("taken", saved.get("files", []))
+    if saved and set(inputs["files"]) <= set(taken):
+        return []
+    parts = {table: files.split(taken) for table, files in study.files.items()}
+    load_days = union_all(new.select(F.col("received_at").cast("date")) for _, new in parts.values())
+    last_day = measure(load_days, last=F.max("received_at"))["last"] or dt.date.min
+    reached = dt.date.fromisoformat(saved.get("reached", str(dt.date.max))) if saved else dt.date.min
+    periods = periods_between(cutoff for cutoff in cutoffs if reached < cutoff <= last_day)
+
+    def delivery(number: int, period: LoadPeriod) -> Delivery:
+        so_far = LoadPeriod(before=period.before)
+        rows = {table: period.select(new) for table, (_, new) in parts.items()}
+        history = {table: old.union(so_far.select(new)) for table, (old, new) in parts.items()}
+        note = {**inputs, "delivery": number, "reached": str(period.before or max(reached, last_day))}
+        unfinished = {"taken": taken} if period.before else {}
+        return Delivery(study.warehouse.replacing(rows), study.warehouse.replacing(history), note | unfinished)
+
+    first_number = saved.get("delivery", 1) + 1 if saved else 1
+    return [delivery(number, period) for number, period in enumerate(periods, start=first_number)]
+
+
+def apply_delivery(study: Study, store: TableStore, delivery: Delivery) -> None:
+    """Merge a delivery into the saved lists, stacked codes and flags.
+
+    The tables then equal those of a full run over its history, and the change log holds each new or
+    altered flagged row. Each table records the delivery it has taken in, so a replay does nothing and a
+    restart does only what is missing.
     """
-    applied = applied_deliveries(study, store)
-    if period.bounds() in applied:
-        return
-    expected_start = applied[-1][1] if applied else LoadPeriod().bounds()[0]
-    if period.bounds()[0] != expected_start:
-        raise ValueError(f"the next delivery must start at {expected_start}, got {period}")
-    kind = _LaterDelivery if applied else _FirstDelivery
-    kind(study, store, period, [*applied, period.bounds()]).apply()
+    applied = store.note(FLAGGED_TABLE).get("delivery", int(store.has(FLAGGED_TABLE)))
+    if delivery.note["delivery"] > applied + 1:
+        raise ValueError(f"delivery {applied + 1} must come first")
+    if delivery.note["delivery"] > applied:
+        (_LaterMerge if applied else _FirstMerge)(study, store, delivery).apply()
 
 
-class _FirstDelivery:
-    """Builds the tables from everything received by the end of the period."""
+class _FirstMerge:
+    """Builds the tables from the first delivery."""
 
-    def __init__(self, study: Study, store: TableStore, period: LoadPeriod, deliveries: list):
+    def __init__(self, study: Study, store: TableStore, delivery: Delivery):
         self.study, self.store = study, store
-        self.number = len(deliveries)
-        self.note = {"study": study.fingerprint, "deliveries": deliveries}
-        self.delivered = study.warehouse.received(period)
-        self.history = study.warehouse.received(LoadPeriod(before=period.before))
+        self.delivered, self.history, self.note = delivery.rows, delivery.history, delivery.note
+        self.number = delivery.note["delivery"]
 
     def apply(self) -> None:
+        """The lists are extended late, so that a restart still knows whose earlier claims it must fetch."""
+
+        def extend(shared: PatientList) -> DataFrame:
+            return self._once(shared.name, ["patient_id"], lambda: self._entrants[shared].table)
+
         stacked = self._once(STACKED_TABLE, CLAIM_KEY, self._stacked_rows)
         log = self._once(CHANGE_LOG_TABLE, ["delivery", "patient_id"], lambda: self._changes(stacked))
+        concurrently(self.store.spark, extend, self.study.design.patient_lists)
         changed = log.where(F.col("delivery") == self.number).drop("delivery", "change")
         self._once(FLAGGED_TABLE, ["patient_id"], lambda: changed)
 
@@ -76,15 +107,21 @@ class _FirstDelivery:
             return self.store.read(name)
         return self._save(name, build(), key)
 
+    @cached_property
+    def _entrants(self) -> dict[PatientList, Lookup]:
+        lists = self.study.design.patient_lists
+        found = concurrently(self.store.spark, lambda shared: Lookup.of(self._newly_found(shared)), lists)
+        return dict(zip(lists, found))
+
     def _stacked_rows(self) -> DataFrame:
-        """Extend the saved patient lists, then pull and tag the codes that are to be written."""
+        """The tagged codes that are to be written."""
 
         def pull(shared: PatientList) -> DataFrame:
-            listed = Lookup.of(self._once(shared.name, ["patient_id"], lambda: self._entrants(shared)))
-            return union_all(concurrently(spark, lambda source: self._codes(source, listed), shared.sources))
+            patients = entrants[shared], self._listed(shared)
+            return union_all(concurrently(spark, lambda feed: self._codes(feed, *patients), shared.sources))
 
-        spark = self.store.spark
-        codes = union_all(concurrently(spark, pull, self.study.design.patient_lists))
+        spark, entrants = self.store.spark, self._entrants
+        codes = union_all(concurrently(spark, pull, entrants))
         return in_patient_order(self.study.tag(codes.distinct()))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
@@ -93,14 +130,17 @@ class _FirstDelivery:
     def _save(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self.store.write(name, rows, note=self.note)
 
-    def _entrants(self, shared: PatientList) -> DataFrame:
+    def _newly_found(self, shared: PatientList) -> DataFrame:
         found = (source.cohort(self._to_search(source), self.study.code_list) for source in shared.sources)
-        return self._numbered(union_all(found).dropna().distinct())
+        return union_all(found).distinct()
+
+    def _listed(self, shared: PatientList) -> Lookup:
+        return self._entrants[shared]
 
     def _to_search(self, source: ClaimSource) -> Warehouse:
         return self.delivered
 
-    def _codes(self, source: ClaimSource, listed: Lookup) -> DataFrame:
+    def _codes(self, source: ClaimSource, entrants: Lookup, listed: Lookup) -> DataFrame:
         return _pull(source, self.history, listed)
 
     def _changes(self, stacked: DataFrame) -> DataFrame:
@@ -108,7 +148,7 @@ class _FirstDelivery:
         return self._numbered(flagged.withColumn("change", F.lit("inserted")))
 
 
-class _LaterDelivery(_FirstDelivery):
+class _LaterMerge(_FirstMerge):
     """Rewrites only the claims that the delivery touches and those of patients who now qualify.
 
     Earlier claims are scanned for these, but the rest of them is never shuffled or written.
@@ -117,8 +157,11 @@ class _LaterDelivery(_FirstDelivery):
     def _save(self, name, rows, key):
         return self.store.upsert(name, rows, key, note=self.note)
 
-    def _entrants(self, shared):
-        return super()._entrants(shared).join(self.store.read(shared.name), "patient_id", "left_anti")
+    def _newly_found(self, shared):
+        return super()._newly_found(shared).subtract(self.store.read(shared.name))
+
+    def _listed(self, shared):
+        return Lookup.of_saved(self.store.read(shared.name).union(self._entrants[shared].table))
 
     def _to_search(self, source):
         """A diagnosis and its patient can come in different deliveries if they are in different tables."""
@@ -126,9 +169,8 @@ class _LaterDelivery(_FirstDelivery):
             return self.delivered
         return self._whole_claims(source, [self.delivered[table] for table in source.tables])
 
-    def _codes(self, source, listed):
+    def _codes(self, source, entrants, listed):
         """All rows of every affected claim, as they replace the claim's saved rows."""
-        entrants = listed.bounding(listed.table.where(F.col("delivery") == self.number))
         everyone = self.history[source.table].select("*", source.patient.patient_id())
         affected = [self.delivered[table] for table in source.tables]
         affected.append(entrants.join(everyone, "patient_id", "left_semi").drop("patient_id"))
@@ -167,23 +209,32 @@ def _pull(source: ClaimSource, warehouse: Warehouse, listed: Lookup) -> DataFram
     return source.labelled(codes).select(*CODE_COLUMNS)
 
 
+def _publish(study: Study, store: TableStore) -> None:
+    lists = study.design.patient_lists
+    patched = [STACKED_TABLE, FLAGGED_TABLE, CHANGE_LOG_TABLE, *(shared.name for shared in lists)]
+    concurrently(store.spark, store.consolidate, patched)
+    notes = [store.note(claims_table(source)) for source in study.design.sources]
+    if any(note and note != study.provenance() for note in notes):
+        save_claims(study, store, {shared: Lookup.of_saved(store.read(shared.name)) for shared in lists})
+
+
 def study_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[dt.date] = DEFAULT_CUTOFFS,
+    keep_patches: bool = False,
 ) -> DataFrame:
-    """Merge the claims received since the last run into the saved study, and return its change log.
+    """Merge the claims files that are new since the last run into the saved study; return its change log.
 
-    They are applied as separate deliveries, split at ``cutoffs``. Run it between loads: a row that
-    is added later with an earlier ``received_at`` is not seen.
+    They are applied as separate deliveries, split at ``cutoffs``. At the end the tables are rewritten for
+    other tools to read, along with any claims tables of a full run, unless ``keep_patches`` is set.
     """
     study, store = Study.from_folder(spark, data_dir), TableStore(spark, output_dir)
-    study.open_tables()
-    load_times = union_all(study.warehouse[table].select("received_at") for table in study.design.tables)
-    last_received = measure(load_times, last=F.max("received_at"))["last"]
-    for period in pending_periods(applied_deliveries(study, store), cutoffs, last_received):
-        apply_delivery(study, store, period)
+    for delivery in pending_deliveries(study, store, cutoffs):
+        apply_delivery(study, store, delivery)
+    if not keep_patches:
+        _publish(study, store)
     index_date = study.design.reported_flag.date_column
     return store.read(CHANGE_LOG_TABLE).select(
         "delivery", "patient_id", "change", "first_claim_date", "claim_count", index_date

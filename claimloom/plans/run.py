@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import chain
 
@@ -15,15 +15,14 @@ from claimloom.operators.combine import compare_versions, union_all
 from claimloom.operators.flags import Flag, flag_patient_groups, flag_patients, monthly_new_patients
 from claimloom.operators.lookup import Lookup
 from claimloom.plans.design import PatientList
-from claimloom.plans.study import Study
+from claimloom.plans.study import FLAGGED_TABLE, STACKED_TABLE, Study
+from claimloom.scratch import pin
 from claimloom.session import concurrently
-from claimloom.sources.files import files_version
+from claimloom.sources.catalog import CatalogStore
 from claimloom.sources.layouts import ClaimSource
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse
 
-STACKED_TABLE = "stacked_claim_codes"
-FLAGGED_TABLE = "flagged_patients"
 GROUP_FLAGS_TABLE = "patient_group_flags"
 
 
@@ -37,15 +36,18 @@ class StudyRun:
 
     def summary(self) -> DataFrame:
         """Rows and patients per saved table, and whether it was taken over from a stopped run."""
-        return union_all(
-            table.select(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("patient_id").alias("patient_count"),
-                F.lit(name in self.reused).alias("reused"),
-            )
-            for name, table in self.tables.items()
-        )
+        return table_sizes(self.tables).withColumn("reused", F.col("table_name").isin(sorted(self.reused)))
+
+
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """table_name, row_count and patient_count, which is null for a table without patients."""
+
+    def size(name: str, table: DataFrame) -> DataFrame:
+        patients = "count(DISTINCT patient_id)" if "patient_id" in table.columns else "bigint(NULL)"
+        counts = table.selectExpr("count(*) AS row_count", f"{patients} AS patient_count")
+        return counts.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(size(name, table) for name, table in tables.items())
 
 
 def run_study(study: Study, store: TableStore, *, resume: bool = False) -> StudyRun:
@@ -55,10 +57,7 @@ def run_study(study: Study, store: TableStore, *, resume: bool = False) -> Study
     ``resume``, finished tables with the same fingerprint are left untouched. All others,
     unfinished ones included, are replaced.
     """
-    study.open_tables()
-    design = study.design
-    files = {table: files_version(study.warehouse[table]) for table in design.tables}
-    inputs = {"study": study.fingerprint, "view": study.warehouse.view, "files": files}
+    design, inputs = study.design, study.provenance()
     tables: dict[str, DataFrame] = {}
     reused = set()
 
@@ -71,13 +70,13 @@ def run_study(study: Study, store: TableStore, *, resume: bool = False) -> Study
         return tables[name]
 
     def pull(shared: PatientList) -> list[DataFrame]:
-        patients = Lookup.of(save(shared.name, lambda: gather_patient_list(study, store, shared)))
+        patients = Lookup.of_saved(save(shared.name, lambda: gather_patient_list(study, store, shared)))
         drop_source_lists(store, shared)
 
-        def save_claims(source: ClaimSource) -> DataFrame:
+        def pull_claims(source: ClaimSource) -> DataFrame:
             return save(claims_table(source), lambda: source.claims(study.warehouse, patients))
 
-        return concurrently(store.spark, save_claims, shared.sources)
+        return concurrently(store.spark, pull_claims, shared.sources)
 
     pulled = chain.from_iterable(concurrently(store.spark, pull, design.patient_lists))
     claims = dict(zip(design.sources, pulled))
@@ -93,7 +92,7 @@ def rerun_study(revised: Study, store: TableStore) -> DataFrame:
     ``change`` is 'added', 'removed', 'changed' (any column differs) or 'same'. The index dates are
     the first dates of the reported flag.
     """
-    before = store.read(FLAGGED_TABLE)
+    before = pin(store.read(FLAGGED_TABLE))
     after = run_study(revised, store).tables[FLAGGED_TABLE]
     old, new = F.col("old"), F.col("new")
     index_date = revised.design.reported_flag.date_column
@@ -138,6 +137,17 @@ def save_source_list(study: Study, store: TableStore, source: ClaimSource) -> Da
     return store.write(source_list_table(source), source.cohort(study.warehouse, study.code_list))
 
 
+def save_claims(study: Study, store: TableStore, patients: Mapping[PatientList, Lookup]) -> None:
+    """Save each feed's claims for the patients of its list."""
+    listed = {source: patients[shared] for shared in patients for source in shared.sources}
+    note = study.provenance()
+
+    def save(source: ClaimSource) -> None:
+        store.write(claims_table(source), source.claims(study.warehouse, listed[source]), note=note)
+
+    concurrently(store.spark, save, listed)
+
+
 def gather_patient_list(study: Study, store: TableStore, shared: PatientList) -> DataFrame:
     """The patients of a list. Where feeds share it, each feed's own list is saved on the way."""
     if len(shared.sources) == 1:
@@ -176,6 +186,18 @@ def cohort_study_run(
     return run_study(study, TableStore(spark, output_dir), resume=resume).report
 
 
+def publish_study(spark: SparkSession, claims_database: str, study_database: str) -> DataFrame:
+    """Run the study from one catalog database into another, and size up all tables that this then lists.
+
+    The code list is the table ``diag_code_list`` of the study database. Tables of earlier runs are
+    replaced, and their A and B lists dropped.
+    """
+    code_list = Warehouse.from_catalog(spark, study_database)["diag_code_list"]
+    store = CatalogStore(spark, study_database)
+    run_study(Study(Warehouse.from_catalog(spark, claims_database), code_list), store)
+    return table_sizes(store.listed())
+
+
 def cohort_study_revise(
     spark: SparkSession, data_dir: str, output_dir: str, code_list_csv: str
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,13 @@ from claimloom.operators.matching import keep_listed, tag_groups
 from claimloom.plans.design import STANDARD_DESIGN, PatientList, StudyDesign
 from claimloom.scratch import measure
 from claimloom.session import concurrently
-from claimloom.sources.layouts import Refine, stack_sources, unrefined
+from claimloom.sources.files import TableFiles
+from claimloom.sources.layouts import ClaimSource, Refine, stack_sources, unrefined
+from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse
 
+STACKED_TABLE = "stacked_claim_codes"
+FLAGGED_TABLE = "flagged_patients"
 STUDY_CODE_TYPES = (DIAGNOSIS, PROCEDURE)
 CODE_COLUMNS = ("patient_id", "claim_number", "claim_date", "npi", "source", "code_type", "code")
 
@@ -41,10 +44,22 @@ class Study:
         self.code_list = warehouse["diag_code_list"] if code_list is None else code_list
         self.design = design
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Study:
-        """The standard study over the tables and the code list in ``data_dir``."""
-        return cls(Warehouse.from_folder(spark, data_dir))
+    @staticmethod
+    def from_folder(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> Study:
+        """The standard study over the tables in ``data_dir``, or as a run left it in ``saved_dir``."""
+        warehouse = Warehouse.from_folder(spark, data_dir)
+        return SavedStudy(warehouse, TableStore(spark, saved_dir)) if saved_dir else Study(warehouse)
+
+    @cached_property
+    def files(self) -> Mapping[str, TableFiles]:
+        """The files of each claims table."""
+        self.open_tables()
+        return {table: TableFiles.of(self.warehouse[table]) for table in self.design.tables}
+
+    def provenance(self) -> dict:
+        """What the study's tables are made from, as a note to save with them."""
+        stamps = sorted(stamp for files in self.files.values() for stamp in files.stamps)
+        return {"study": self.fingerprint, "view": self.warehouse.view, "files": stamps}
 
     @cached_property
     def fingerprint(self) -> str:
@@ -84,6 +99,10 @@ class Study:
         eligible = None if self.design.tag_procedures else F.col("code_type") == DIAGNOSIS
         return tag_groups(codes, self.code_list, self.design.tagging, eligible)
 
+    def tagged(self) -> DataFrame:
+        """The codes of the listed patients with their disease groups, possibly with repeats."""
+        return self.tag(self.codes())
+
     def stacked(self) -> DataFrame:
         """The distinct codes of the listed patients with their disease groups."""
         return self.tag(self.codes().distinct())
@@ -105,20 +124,39 @@ class Study:
         """Per patient the claim span, claim counts, and a flag and first date for each group."""
         return flag_patients(self.stacked(), self.design.flags)
 
-    def milestones(self, flags: Sequence[Flag] | None = None) -> DataFrame:
-        """``flagged`` without the counts, which saves two shuffles of the codes."""
-        return patient_milestones(self.tag(self.codes()), flags or self.design.flags)
-
-    def diagnosed_patients(self, tagged: DataFrame | None = None) -> DataFrame:
-        """Patients with the reported flag and a date for it, as ``init_date``, and their span.
+    def milestones(self, flags: Sequence[Flag] | None = None, tagged: DataFrame | None = None) -> DataFrame:
+        """``flagged`` without the counts, which saves two shuffles of the codes.
 
         Pass ``tagged`` if the tagged codes are already at hand.
         """
-        flag = replace(self.design.reported_flag, name="flag", date_column="init_date")
-        milestones = patient_milestones(self.tag(self.codes()) if tagged is None else tagged, [flag])
-        return milestones.where("flag = 1 AND init_date IS NOT NULL").drop("flag")
+        return patient_milestones(self.tagged() if tagged is None else tagged, flags or self.design.flags)
+
+    def diagnosed_patients(self, tagged: DataFrame | None = None) -> DataFrame:
+        """Patients with the reported flag and a date for it, as ``init_date``, and their span."""
+        flag = self.design.reported_flag
+        milestones = self.milestones([flag], tagged).withColumnRenamed(flag.date_column, "init_date")
+        return milestones.where(f"{flag.name} = 1 AND init_date IS NOT NULL").drop(flag.name)
 
     def new_patients(self) -> DataFrame:
         """The patients that the monthly report counts: patient_id, init_date, month."""
         flag = self.design.reported_flag
         return new_patients(self.milestones([flag]), flag, self.design.lookback)
+
+
+class SavedStudy(Study):
+    """A study whose tagged codes and flags are read from a run's tables, and never from the claims."""
+
+    def __init__(self, warehouse: Warehouse, store: TableStore, design: StudyDesign = STANDARD_DESIGN):
+        super().__init__(warehouse, design=design)
+        self.store = store
+
+    def tagged(self):
+        return self.store.read(STACKED_TABLE)
+
+    def listed_codes(self, code_types=STUDY_CODE_TYPES):
+        return self.tagged().where(F.col("code_type").isin(*code_types) & F.isnotnull("aml_group"))
+
+    def milestones(self, flags=None, tagged=None):
+        columns = [name for flag in flags or self.design.flags for name in (flag.name, flag.date_column)]
+        flagged = self.store.read(FLAGGED_TABLE)
+        return flagged.select("patient_id", "first_claim_date", "last_claim_date", *columns)

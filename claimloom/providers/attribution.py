@@ -64,6 +64,6 @@ def provider_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_providers(study.listed_codes([DIAGNOSIS]))
 
 
-def index_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_provider(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """For each cohort patient, who first diagnosed them and the last other provider before."""
-    return diagnosing_providers(Population.from_folder(spark, data_dir))
+    return diagnosing_providers(Population.from_folder(spark, data_dir, saved_dir))

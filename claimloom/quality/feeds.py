@@ -106,7 +106,9 @@ def claim_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_links(Warehouse.from_folder(spark, data_dir))
 
 
-def cross_source_duplicate_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_source_duplicate_services(
+    spark: SparkSession, data_dir: str, saved_dir: str | None = None
+) -> DataFrame:
     """Services that more than one feed reports, which would otherwise be counted twice."""
-    procedures = Population.from_folder(spark, data_dir).dated_codes([PROCEDURE])
+    procedures = Population.from_folder(spark, data_dir, saved_dir).dated_codes([PROCEDURE])
     return duplicate_services(procedures, [source.label for source in ALL_SOURCES])

@@ -66,12 +66,12 @@ def untagged_code_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_misses(Study.from_folder(spark, data_dir))
 
 
-def procedure_driven_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def procedure_driven_flags(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Patients whose group or first date comes from a procedure that only looks like a diagnosis."""
-    return procedure_effects(Study.from_folder(spark, data_dir).listed_codes())
+    return procedure_effects(Study.from_folder(spark, data_dir, saved_dir).listed_codes())
 
 
-def code_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_list_impact(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """For every listed code, how many patients the cohort would lose or date later without it."""
-    population = Population.from_folder(spark, data_dir)
+    population = Population.from_folder(spark, data_dir, saved_dir)
     return code_impact(population.listed_diagnoses(), population.code_list())

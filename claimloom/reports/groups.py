@@ -52,11 +52,11 @@ def transitions(listed: DataFrame) -> DataFrame:
     )
 
 
-def cohort_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_summary_cube(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Patients and claims by source, disease group and year, with every subtotal."""
-    return summary_cube(Study.from_folder(spark, data_dir).listed_codes())
+    return summary_cube(Study.from_folder(spark, data_dir, saved_dir).listed_codes())
 
 
-def group_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_transitions(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """How patients move from one disease group to the next, and how fast."""
-    return transitions(Study.from_folder(spark, data_dir).listed_codes([DIAGNOSIS]))
+    return transitions(Study.from_folder(spark, data_dir, saved_dir).listed_codes([DIAGNOSIS]))

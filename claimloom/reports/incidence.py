@@ -90,15 +90,17 @@ def area_rates(study: Study, source: ClaimSource = SOURCE_A) -> DataFrame:
     )
 
 
-def monthly_new_patients_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_new_patients_by_flag(
+    spark: SparkSession, data_dir: str, saved_dir: str | None = None
+) -> DataFrame:
     """New patients per month for every disease flag, with running totals."""
-    study = Study.from_folder(spark, data_dir)
+    study = Study.from_folder(spark, data_dir, saved_dir)
     return new_patients_by_flag(study.milestones(), study.design.flags, study.design.lookback)
 
 
-def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_sensitivity(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """How the monthly count depends on the look-back's length and on how months are measured."""
-    return counts_by_lookback(Study.from_folder(spark, data_dir).diagnosed_patients())
+    return counts_by_lookback(Study.from_folder(spark, data_dir, saved_dir).diagnosed_patients())
 
 
 def monthly_count_restatement(

@@ -30,7 +30,7 @@ def prevalent_patients(diagnosed: DataFrame) -> DataFrame:
 
 def claims_around_diagnosis(study: Study, months: int = 12) -> DataFrame:
     """Claims per observed patient in each calendar month within ``months`` of diagnosis."""
-    tagged = study.tag(study.codes())
+    tagged = study.tagged()
     claim_days = pin(
         tagged.select("patient_id", "source", "claim_number", "claim_date", "aml_group").distinct()
     )
@@ -57,11 +57,11 @@ def claims_around_diagnosis(study: Study, months: int = 12) -> DataFrame:
     )
 
 
-def monthly_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_prevalence(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Diagnosed patients under observation in every month, with entries and exits."""
-    return prevalent_patients(Study.from_folder(spark, data_dir).diagnosed_patients())
+    return prevalent_patients(Study.from_folder(spark, data_dir, saved_dir).diagnosed_patients())
 
 
-def utilization_around_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_around_index(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Claims per observed patient in each of the twelve months before and after diagnosis."""
-    return claims_around_diagnosis(Study.from_folder(spark, data_dir))
+    return claims_around_diagnosis(Study.from_folder(spark, data_dir, saved_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -36,19 +36,9 @@ def wall_clock(moment: dt.date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def pending_periods(
-    applied: Sequence[Sequence[str]], cutoffs: Iterable[dt.date], last_received: dt.datetime | None
-) -> list[LoadPeriod]:
-    """What came after the ``applied`` bounds, through ``last_received``, split at ``cutoffs``.
-
-    The last period ends right after the newest row, so the next call goes on from there. With
-    nothing applied and nothing received there is one empty period, which creates empty tables.
-    """
-    start = max((dt.datetime.fromisoformat(end) for _, end in applied), default=dt.datetime.min)
-    end = (last_received or dt.datetime.min) + dt.timedelta(microseconds=1)
-    inner = sorted({moment for moment in map(_moment, cutoffs) if start < moment < end})
-    ends = [start if applied else None, *inner, end] if start < end else []
-    return [LoadPeriod(since, before) for since, before in pairwise(ends)]
+def periods_between(cutoffs: Iterable[dt.date]) -> list[LoadPeriod]:
+    """All time, split at ``cutoffs``. The first and the last period are open, so no row is left out."""
+    return [LoadPeriod(since, before) for since, before in pairwise([None, *sorted(set(cutoffs)), None])]
 
 
 def _moment(value: dt.date) -> dt.datetime:

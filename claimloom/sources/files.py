@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +22,19 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def children(self, folder: str) -> list[str]:
-        """The sorted names in ``folder``; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._hadoop.listStatus(self._path(folder))
+    def children(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names in ``folder`` that match ``pattern``; none if it does not exist."""
+        literal = re.sub(r"([][{}*?\\])", r"\\\1", folder)
+        entries = self._hadoop.globStatus(self._path(f"{literal}/{pattern}")) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size_and_time(self, path: str) -> tuple[int, int]:
-        status = self._hadoop.getFileStatus(self._path(path))
-        return status.getLen(), status.getModificationTime()
+    def sizes_and_times(self, folder: str) -> dict[str, tuple[int, int]]:
+        """By name, the size and modification time of everything in ``folder``, from one listing."""
+        entries = self._hadoop.listStatus(self._path(folder))
+        return {entry.getPath().getName(): (entry.getLen(), entry.getModificationTime()) for entry in entries}
+
+    def set_time(self, path: str, milliseconds: int) -> None:
+        self._hadoop.setTimes(self._path(path), milliseconds, -1)
 
     def total_size(self, folder: str) -> int:
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
@@ -53,10 +60,14 @@ class FileSystem:
         self.publish(pending, path)
 
     def publish(self, finished: str, path: str) -> None:
-        """Give a completely written file its final name."""
+        """Give a completely written file or folder its final name."""
+        self._hadoop.mkdirs(self._path(path).getParent())
         if not self._hadoop.rename(self._path(finished), self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
@@ -64,13 +75,32 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
 
 
-def files_version(table: DataFrame) -> str:
-    """A digest that changes when the files behind ``table`` do.
+@dataclass(frozen=True)
+class TableFiles:
+    """A table and its files, each known by a stamp that changes with its path, size or time."""
+
+    table: DataFrame
+    paths: dict[str, str]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> TableFiles:
+        listing = cache(lambda folder: FileSystem(table.sparkSession, folder).sizes_and_times(folder))
+        paths = {}
+        for path in map(unquote, table.inputFiles()):
+            folder, _, name = path.rpartition("/")
+            paths[hashlib.sha256(repr((path, listing(folder)[name])).encode()).hexdigest()[:20]] = path
+        return cls(table, paths)
+
+    @property
+    def stamps(self) -> list[str]:
+        return sorted(self.paths)
+
+    def split(self, seen: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the Parquet files whose stamps are among ``seen``, and those of the others."""
+        return self._rows(self.paths.keys() & seen), self._rows(self.paths.keys() - seen)
 
-    Writers give new files new names, unless a table is kept as a single file. So all names, with
-    the size and time of one file, tell its versions apart.
-    """
-    paths = sorted(table.inputFiles())
-    last = [unquote(path) for path in paths[-1:]]
-    stamps = [FileSystem(table.sparkSession, path).size_and_time(path) for path in last]
-    return hashlib.sha256(repr((paths, stamps)).encode()).hexdigest()
+    def _rows(self, stamps: set[str]) -> DataFrame:
+        if not stamps or stamps == self.paths.keys():
+            return self.table if stamps else self.table.limit(0)
+        reader = self.table.sparkSession.read.schema(self.table.schema)
+        return reader.parquet(*(self.paths[stamp] for stamp in sorted(stamps)))

@@ -274,7 +274,7 @@ class HeaderLineSource(BilledSource, LinedSource):
 
     def stack_claims(self, claims):
         slots = {DIAGNOSIS: self.diagnosis_slots, PROCEDURE: self._procedure_names()}
-        return stack_codes(claims, slots)
+        return _stack_apart(claims, slots)
 
     def _procedure_names(self) -> tuple[str, ...]:
         return tuple(f"procedure_{number + 1}" for number in range(len(self.procedure_slots)))
@@ -363,7 +363,7 @@ class NormalisedSource(LinedSource):
     def stack_claims(self, claims):
         standard = {"claim_number": F.col("claim_number").cast("string"), "npi": F.lit(NO_NPI)}
         slots = {DIAGNOSIS: ("diagnosis_code_0",), PROCEDURE: ("procedure_1",)}
-        return stack_codes(claims.withColumns(standard).drop("ndc"), slots)
+        return _stack_apart(claims.withColumns(standard).drop("ndc"), slots)
 
     def _claim_rows(self, warehouse, patients):
         rows = warehouse[self.table].select(
@@ -421,6 +421,15 @@ def stack_sources(
     return union_all(concurrently(warehouse.spark, pull, sources))
 
 
+def _stack_apart(claims: DataFrame, slots: Slots) -> DataFrame:
+    """Stack claims in which diagnoses were multiplied by lines, undoing that before the slots unfold."""
+    carried = [name for name in claims.columns if name not in _columns(slots)]
+    return union_all(
+        stack_codes(claims.select(*carried, *columns).distinct(), {kind: columns})
+        for kind, columns in slots.items()
+    )
+
+
 def _of_patients(rows: DataFrame, patients: Lookup | None) -> DataFrame:
     if patients is None:
         return rows.where("patient_id IS NOT NULL")

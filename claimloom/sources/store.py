@@ -1,15 +1,15 @@
-"""Saved tables that are replaced atomically.
+"""Saved tables: plain folders that any Parquet or JSON reader can open.
 
-Each write goes to a new folder ``<root>/<table>/v<number>`` and counts once its ``_FINISHED`` file
-exists. Readers follow the newest finished folder, so a job that stops half way leaves the previous
-table in place, and a table can be replaced by a query over itself.
+A table is written beside its place and moved there once it is whole, so a job that stops half way
+leaves the previous table, and a table can be replaced by a query over itself. What it replaces is
+never deleted: it is kept below ``.superseded`` for the owner's retention rules.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from claimloom.scratch import scratch_folder
 from claimloom.sources.files import FileSystem
 
 FINISHED_FILE = "_FINISHED"
+SUPERSEDED_FOLDER = ".superseded"
 MAX_PATCHES = 8
 MAX_PATCHED_SHARE = 0.25
 
@@ -34,7 +35,12 @@ class TableStore:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._made: dict[str, list[str]] = defaultdict(list)
+        self._made: dict[str, str] = {}
+
+    def folder(self, name: str) -> str:
+        if not re.fullmatch(r"[^\W_][\w=]*", name):
+            raise ValueError(f"not a table name: {name!r}")
+        return f"{self.root}/{name}"
 
     def write(
         self,
@@ -45,37 +51,50 @@ class TableStore:
         file_format: str = "parquet",
         partition_by: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Replace the table with ``rows`` and return it as read back.
+        """Replace the table with ``rows`` and return it as read back. Frames read before become invalid.
 
         ``note`` is a small JSON object that becomes visible together with the rows.
         """
-        version = self._save(name, rows, file_format, partition_by)
-        return self._finish(name, rows.schema, [version], file_format, key=(), note=note)
+        folder, pending = self._home(name), self._pending(name)
+        self._set_aside(name, pending)
+        rows.write.save(pending, file_format, mode="errorifexists", partitionBy=partition_by)
+        record = {"schema": rows.schema.jsonValue(), "format": file_format, "patches": [], "key": []}
+        self._made[name] = uuid.uuid4().hex
+        self._finish(name, pending, {**record, "note": note or {}, "write": self._made[name]})
+        self._set_aside(name, folder)
+        self._home(name)
+        return self.read(name)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], *, note: dict | None = None
     ) -> DataFrame:
         """Let ``rows`` replace the saved rows with the same ``key``, nulls being equal.
 
-        Only ``rows`` are written, as a patch that readers lay over the table. More than
-        ``MAX_PATCHES`` are folded into one, and into the table once they have grown beside it.
+        Only ``rows`` are written, as a patch that ``read`` lays over the table. Other readers see it
+        after ``consolidate``. More than ``MAX_PATCHES`` are folded into one, or into a table not much larger.
         """
-        record = self._record(name)
-        layers = [*(record["layers"] if record else []), self._save(name, rows)]
-        if len(layers) - 1 > MAX_PATCHES:
-            base, *patches = (self._files.total_size(self._folder(name, layer)) for layer in layers)
-            kept = 1 if sum(patches) < MAX_PATCHED_SHARE * base else 0
-            folded = self._load(name, {**record, "layers": layers[kept:], "key": key})
-            layers = [*layers[:kept], self._save(name, folded)]
-        return self._finish(name, rows.schema, layers, "parquet", key=key, note=note)
+        if not self.has(name):
+            return self.write(name, rows, note=note)
+        record = self._add_patch(name, rows, {**self._record(name), "key": list(key), "note": note or {}})
+        if len(record["patches"]) > MAX_PATCHES:
+            patched = sum(self._files.total_size(f"{self.folder(name)}/{patch}") for patch in record["patches"])
+            if patched > MAX_PATCHED_SHARE * self._files.total_size(self.folder(name)):
+                return self.consolidate(name)
+            self._add_patch(name, overlay(self._layers(name)[1:], key), {**record, "patches": []})
+        return self.read(name)
+
+    def consolidate(self, name: str) -> DataFrame:
+        """Fold any patches into the table, so that every reader sees its current rows."""
+        if self._required_record(name)["patches"]:
+            return self.write(name, self.read(name), note=self.note(name))
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self._load(name, self._required_record(name))
+        return overlay(self._layers(name), self._required_record(name)["key"])
 
     def read_last_written(self, name: str) -> DataFrame:
-        """The rows in the table's newest folder, which include all that its last write changed."""
-        record = self._required_record(name)
-        return self._load(name, {**record, "layers": record["layers"][-1:]})
+        """The rows in the table's newest files, which include all that its last write changed."""
+        return self._layers(name)[-1]
 
     def has(self, name: str) -> bool:
         return self._record(name) is not None
@@ -85,35 +104,49 @@ class TableStore:
         record = self._record(name)
         return record["note"] if record else {}
 
-    def folders(self, name: str) -> list[str]:
-        """Where the table's current files are: one folder, followed by any patches."""
-        record = self._record(name)
-        return [self._folder(name, version) for version in record["layers"]] if record else []
-
-    def superseded_folders(self, name: str) -> list[str]:
-        """Older folders that the table no longer uses, for the owner's retention job."""
-        current = self.folders(name)
-        folders = [self._folder(name, version) for version in self._versions(name)]
-        return [path for path in folders if current and path < current[-1] and path not in current]
-
     def drop(self, name: str) -> None:
-        """Remove the folders that this object made for a table; those of earlier runs stay."""
-        for folder in self._made.pop(name, []):
-            self._files.remove_folder(folder)
-
-    def _folder(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/{version}"
+        """End the table for good. Its files are removed if this object wrote them, and else set aside."""
+        if name in self._made and self._made.pop(name) == (self._record(name) or {}).get("write"):
+            self._files.remove_folder(self.folder(name))
+        for folder in (self._pending(name), self.folder(name)):
+            self._set_aside(name, folder)
+
+    def _pending(self, name: str) -> str:
+        return f"{self.root}/.pending-{name}"
+
+    def _home(self, name: str) -> str:
+        """The table's folder. If a job stopped between its two moves, the second is made now."""
+        pending, folder = self._pending(name), self.folder(name)
+        if not self._files.exists(folder) and self._files.exists(f"{pending}/{FINISHED_FILE}"):
+            self._files.publish(pending, folder)
+        return folder
+
+    def _set_aside(self, name: str, folder: str) -> None:
+        if self._files.exists(folder):
+            self._files.publish(folder, f"{self.root}/{SUPERSEDED_FOLDER}/{name}-{uuid.uuid4().hex}")
+
+    def _patches(self, name: str) -> list[str]:
+        return self._files.children(self._home(name), "_patch-*")
+
+    def _add_patch(self, name: str, rows: DataFrame, record: dict) -> dict:
+        patch = f"_patch-{len(self._patches(name)):09d}/rows"
+        rows.write.parquet(f"{self.folder(name)}/{patch}", mode="errorifexists")
+        record = {**record, "patches": [*record["patches"], patch]}
+        self._finish(name, f"{self.folder(name)}/{patch}", record)
+        return record
 
-    def _versions(self, name: str) -> list[str]:
-        entries = self._files.children(f"{self.root}/{name}")
-        return [entry for entry in entries if re.fullmatch(r"v\d+", entry)]
+    def _finish(self, name: str, folder: str, record: dict) -> None:
+        """Make the files in ``folder`` count for the table ``name``."""
+        self._files.create_text(f"{folder}/{FINISHED_FILE}", json.dumps({"table": name, **record}))
 
     def _record(self, name: str) -> dict | None:
-        for version in reversed(self._versions(name)):
-            path = f"{self._folder(name, version)}/{FINISHED_FILE}"
-            if self._files.exists(path):
-                return json.loads(self._files.read_text(path))
-        return None
+        home = self._home(name)
+        for folder in reversed([home, *(f"{home}/{patch}/rows" for patch in self._patches(name))]):
+            if self._files.exists(f"{folder}/{FINISHED_FILE}"):
+                return json.loads(self._files.read_text(f"{folder}/{FINISHED_FILE}"))
+        # Only whole tables are moved into place, so one without a record was put there by another tool.
+        foreign = {"schema": None, "format": "parquet", "patches": [], "key": [], "note": {}}
+        return foreign if self._files.exists(home) else None
 
     def _required_record(self, name: str) -> dict:
         record = self._record(name)
@@ -121,46 +154,8 @@ class TableStore:
             raise FileNotFoundError(f"no finished table {name} in {self.root}")
         return record
 
-    def _save(
-        self,
-        name: str,
-        rows: DataFrame,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] | None = None,
-    ) -> str:
-        if not re.fullmatch(r"\w+", name):
-            raise ValueError(f"not a table name: {name!r}")
-        numbers = [int(version[1:]) for version in self._versions(name)]
-        version = f"v{max(numbers, default=0) + 1:09d}"
-        is_new = not numbers and not self._files.exists(f"{self.root}/{name}")
-        folder = self._folder(name, version)
-        rows.write.save(folder, file_format, mode="errorifexists", partitionBy=partition_by)
-        self._made[name].append(f"{self.root}/{name}" if is_new else folder)
-        return version
-
-    def _finish(
-        self,
-        name: str,
-        schema: StructType,
-        layers: list[str],
-        file_format: str,
-        *,
-        key: Sequence[str],
-        note: dict | None,
-    ) -> DataFrame:
-        record = {
-            "schema": schema.jsonValue(),
-            "format": file_format,
-            "layers": layers,
-            "key": list(key),
-            "note": note or {},
-        }
-        path = f"{self._folder(name, layers[-1])}/{FINISHED_FILE}"
-        self._files.create_text(path, json.dumps(record))
-        return self._load(name, record)
-
-    def _load(self, name: str, record: dict) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        reader = self.spark.read.format(record["format"]).schema(schema)
-        layers = [reader.load(self._folder(name, version)) for version in record["layers"]]
-        return overlay(layers, record["key"])
+    def _layers(self, name: str) -> list[DataFrame]:
+        home, record = self._home(name), self._required_record(name)
+        schema = record["schema"] and StructType.fromJson(record["schema"])
+        folders = [home, *(f"{home}/{patch}" for patch in record["patches"])]
+        return [self.spark.read.load(folder, record["format"], schema) for folder in folders]

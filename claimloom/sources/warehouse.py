@@ -12,6 +12,9 @@ from claimloom.session import concurrently
 from claimloom.sources.deliveries import LoadPeriod
 from claimloom.sources.schemas import SCHEMAS, check_schema
 
+ALL_ROWS = "all rows"
+CATALOG_PREFIX = "catalog:"
+
 
 class Warehouse:
     """The claims tables and code lists. A table is opened and checked when first asked for.
@@ -32,14 +35,19 @@ class Warehouse:
     def from_folder(
         cls, spark: SparkSession, data_dir: str, schemas: Mapping[str, StructType] = SCHEMAS
     ) -> Warehouse:
-        """Tables stored as ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+        """Tables stored as ``<data_dir>/<name>.parquet``, each a file or a folder of files.
+
+        In place of a folder, ``catalog:<database>`` names a database, so every job can read one.
+        """
+        if data_dir.startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, data_dir.removeprefix(CATALOG_PREFIX), schemas)
 
         def open_table(name: str) -> DataFrame:
             path = f"{data_dir}/{name}.parquet"
             check_schema(name, spark.read.parquet(path).schema, schemas[name])
             return spark.read.schema(schemas[name]).parquet(path)
 
-        return cls(spark, open_table, "all rows")
+        return cls(spark, open_table, ALL_ROWS)
 
     @classmethod
     def from_catalog(
@@ -52,7 +60,7 @@ class Warehouse:
             check_schema(name, table.schema, schemas[name])
             return table.to(schemas[name])
 
-        return cls(spark, open_table, "all rows")
+        return cls(spark, open_table, ALL_ROWS)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from claimloom.operators.lookup import BROADCAST_LIMIT_SETTING
-from claimloom.session import local_session
+from claimloom.session import changed_settings, local_session
 from claimloom.sources.store import TableStore
 from tests.messy_claims import messy_tables
-from tests.support import settings, write_tables
+from tests.support import NO_BROADCASTS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +60,5 @@ def store(spark, tmp_path) -> TableStore:
 @pytest.fixture
 def without_broadcasts(spark):
     """Plan every join as it would be planned for data that fits in no executor."""
-    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with changed_settings(spark, NO_BROADCASTS):
         yield

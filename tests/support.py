@@ -7,21 +7,24 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.store import TableStore
 
 RECEIVED = dt.datetime(2018, 1, 1)
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -57,20 +60,11 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do ``work`` for the ``name`` of each selected test of a fixture. Tiny jobs mostly wait, so at once."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(work, name) for name in (item.callspec.params["name"] for item in selected)}
 
 
 def record(token: str | None, date: str | None = None, diagnosis: str | None = None, **columns) -> dict:
@@ -147,13 +141,14 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """The result has the columns, types and rows of the statement; floats agree to 9 digits."""
     connection = connect(data_dir)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     columns = [(name, SPARK_TYPE_NAMES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == columns, f"columns {result.dtypes} instead of {columns}"
     actual, expected = rows_of(result), in_order(connection.execute(sql).fetchall())
+    assert expected or may_be_empty, "no rows to compare"
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

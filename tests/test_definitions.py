@@ -1,28 +1,23 @@
 """Every job that has a SQL definition returns exactly what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from claimloom.definitions import PACKAGE_FOLDER, sql_definition
 from claimloom.jobs import JOBS
-from tests.support import assert_matches_sql, settings
+from claimloom.session import changed_settings
+from tests.support import assert_matches_sql, side_by_side
 
 DEFINED = {path.stem for path in PACKAGE_FOLDER.rglob("*.sql")}
 EXACT_JOBS = [name for name in JOBS if name in DEFINED]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), data_dir)
+def check(spark, name, data_dir, may_be_empty=False):
+    assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), data_dir, may_be_empty)
 
 
 @pytest.fixture(scope="module")
 def messy_outcomes(spark, messy_dir, request):
-    """The finished checks of the selected jobs. Tiny jobs mostly wait, so they are run side by side."""
-    selected = [item for item in request.session.items if "messy_outcomes" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(check, spark, name, messy_dir) for name in names}
+    return side_by_side(request, lambda name: check(spark, name, messy_dir))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -44,12 +39,12 @@ def test_on_sample_tables(spark, medium_dir, name):
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    check(spark, name, empty_dir, may_be_empty=True)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_without_broadcasts_in_a_foreign_session(spark, messy_dir, without_broadcasts, name):
     foreign = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, foreign):
+    with changed_settings(spark, foreign):
         check(spark, name, messy_dir)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from claimloom.functions import dates
 from claimloom.functions.codes import CodeMatch, clean_code, reduce_code
 from claimloom.functions.identifiers import PatientKey, real_token
-from tests.support import day, frame, moment, settings
+from claimloom.session import changed_settings
+from tests.support import day, frame, moment
 
 
 def evaluate(spark, expression, schema, *rows):
@@ -66,7 +67,7 @@ def test_weeks_start_on_monday(spark):
 
 def test_instants_ignore_daylight_saving_in_the_session_zone(spark):
     skipped_hour = moment("2017-03-12T02:30:00.000001")
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         micros = F.unix_micros(dates.as_utc_instant("t"))
         assert evaluate(spark, micros, "t timestamp_ntz", skipped_hour) == [1489285800000001]
 

@@ -8,7 +8,7 @@ from claimloom.ingest.validation import validate_claims
 from claimloom.sources.csv_files import read_quoted_csv, write_quoted_csv
 from claimloom.sources.deliveries import LoadPeriod
 from claimloom.sources.warehouse import Warehouse
-from tests.support import Stopped, StoppingStore, day, frame, moment, record, rows_of, write_tables
+from tests.support import Stopped, StoppingStore, day, frame, moment, record, rows_of, write_rows, write_tables
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -94,13 +94,23 @@ def test_claim_versions_ignore_order_replays_and_stops(spark, tmp_path, store):
     def current():
         return rows_of(store.read(claim_versions.CURRENT_TABLE), "claim_type_code", "version_count")
 
-    claim_versions.upsert_delivery(rows, later, store)
+    claim_versions.upsert_delivery(later.select(rows), store)
     with pytest.raises(Stopped):
-        claim_versions.upsert_delivery(rows, earlier, StoppingStore(store, claim_versions.CURRENT_TABLE))
+        claim_versions.upsert_delivery(earlier.select(rows), StoppingStore(store, claim_versions.CURRENT_TABLE))
     assert current() == [("winner", 1)]
-    for period in (earlier, later, earlier):
-        claim_versions.upsert_delivery(rows, period, store)
+    for period in (earlier, later, LoadPeriod()):
+        claim_versions.upsert_delivery(period.select(rows), store)
     assert current() == [("winner", 2)]
     assert store.read(claim_versions.QUARANTINE_TABLE).count() == 1
-    with pytest.raises(ValueError, match="overlaps"):
-        claim_versions.upsert_delivery(rows, LoadPeriod(), store)
+
+
+def test_a_rerun_takes_in_rows_with_tied_and_earlier_load_times(spark, tmp_path, store):
+    def deliver(name, *claims):
+        write_rows(tmp_path / f"claim_record.parquet/{name}.parquet", "claim_record", claims)
+        claim_versions.claim_version_upsert(spark, str(tmp_path), store.root)
+        saved = spark.read.parquet(store.folder(claim_versions.CURRENT_TABLE))
+        return rows_of(saved, "patient_id", "version_count")
+
+    assert deliver("first", record("p")) == [("p", 1)]
+    backdated = [record(token, received_at=moment("2015-01-01")) for token in ("p", "earlier")]
+    assert deliver("second", record("p"), record("tied"), *backdated) == [("earlier", 1), ("p", 2), ("tied", 1)]

@@ -8,10 +8,14 @@ import pytest
 from claimloom.cohorts.index import cohort_with_spans
 from claimloom.definitions import sql_definition
 from claimloom.plans.population import Population
-from claimloom.plans.refresh import CHANGE_LOG_TABLE, apply_delivery, study_incremental_refresh
-from claimloom.plans.run import FLAGGED_TABLE, STACKED_TABLE, rerun_study, run_study
-from claimloom.plans.study import Study
-from claimloom.sources.deliveries import LoadPeriod
+from claimloom.plans.refresh import (
+    CHANGE_LOG_TABLE,
+    apply_delivery,
+    pending_deliveries,
+    study_incremental_refresh,
+)
+from claimloom.plans.run import cohort_study_run, rerun_study, run_study
+from claimloom.plans.study import FLAGGED_TABLE, STACKED_TABLE, Study
 from tests.support import (
     Stopped,
     StoppingStore,
@@ -24,6 +28,7 @@ from tests.support import (
     moment,
     record,
     rows_of,
+    write_rows,
     write_tables,
 )
 
@@ -43,22 +48,33 @@ SMALL_STUDY = {
 def test_a_stopped_run_resumes_to_the_tables_of_a_whole_run(spark, messy_dir, store):
     with pytest.raises(Stopped):
         run_study(Study.from_folder(spark, messy_dir), StoppingStore(store, STACKED_TABLE))
-    assert list(Path(store.root, STACKED_TABLE).rglob("*.parquet")) and not store.has(STACKED_TABLE)
-    finished = {name: store.folders(name) for name in PULLED_TABLES}
+    assert list(Path(store.root).glob(f"*{STACKED_TABLE}/*.parquet")) and not store.has(STACKED_TABLE)
+    finished = {name: set(store.read(name).inputFiles()) for name in PULLED_TABLES}
 
     resumed = run_study(Study.from_folder(spark, messy_dir), store, resume=True)
 
     assert resumed.reused == PULLED_TABLES
-    assert finished == {name: store.folders(name) for name in PULLED_TABLES}
-    assert {path.name for path in Path(store.root).iterdir()} == ALL_TABLES
+    assert finished == {name: set(store.read(name).inputFiles()) for name in PULLED_TABLES}
+    assert {path.name for path in Path(store.root).glob("[!.]*")} == ALL_TABLES
     for name in ALL_TABLES:
-        assert_matches_sql(store.read(name), sql_definition(name), messy_dir)
-    for path in Path(*store.folders(STACKED_TABLE)).glob("*.parquet"):
+        assert_matches_sql(spark.read.parquet(f"{store.root}/{name}"), sql_definition(name), messy_dir)
+    for path in Path(store.folder(STACKED_TABLE)).glob("*.parquet"):
         keys = pq.read_table(path, columns=["patient_id", "claim_date", "claim_number"]).to_pylist()
         rows = [tuple(key.values()) for key in keys]
         assert rows == in_order(rows)
 
 
+def test_stops_at_any_table_leave_nothing_behind_after_a_rerun(spark, tmp_path, store):
+    study = Study.from_folder(spark, write_tables(tmp_path / "old", **SMALL_STUDY))
+    for table in (FLAGGED_TABLE, "claims_source_b", "cohort_source_b", "cohort_combined"):
+        with pytest.raises(Stopped):
+            run_study(study, StoppingStore(store, table))
+    newer = {**SMALL_STUDY, "claim_record": [record("newcomer", "2016-01-01", "U1")]}
+    cohort_study_run(spark, write_tables(tmp_path / "new", **newer), store.root)
+    assert {path.name for path in Path(store.root).iterdir()} == {*ALL_TABLES, ".superseded"}
+    assert not store.has("cohort_source_a") and rows_of(store.read("cohort_combined")) == [("newcomer",)]
+
+
 def test_resuming_reuses_nothing_once_the_claims_or_the_code_list_changed(spark, tmp_path, store):
     folder = write_tables(tmp_path, **SMALL_STUDY)
     run_study(Study.from_folder(spark, folder), store)
@@ -101,15 +117,15 @@ def test_deliveries_fetch_history_supersede_dates_and_survive_stops_and_replays(
         vw_diagnosis=[{"claimid": 2, "diagnosiscode": "U1", **late}],
     )
     study = Study.from_folder(spark, folder)
-    first, second = LoadPeriod(before=day("2017-07-01")), LoadPeriod(since=day("2017-07-01"))
-    with pytest.raises(ValueError, match="must start at"):
+    first, second = pending_deliveries(study, store, [day("2017-07-01")])
+    with pytest.raises(ValueError, match="must come first"):
         apply_delivery(study, store, second)
     apply_delivery(study, store, first)
     for table in (STACKED_TABLE, FLAGGED_TABLE):
         with pytest.raises(Stopped):
             apply_delivery(study, StoppingStore(store, table), second)
-    for period in (second, second, first):
-        apply_delivery(study, store, period)
+    for delivery in (*pending_deliveries(study, store, [day("2017-07-01")]), second, first):
+        apply_delivery(study, store, delivery)
 
     for name in (STACKED_TABLE, FLAGGED_TABLE):
         assert_matches_sql(store.read(name), sql_definition(name), folder)
@@ -123,8 +139,11 @@ def test_deliveries_fetch_history_supersede_dates_and_survive_stops_and_replays(
 
 
 def test_a_refresh_takes_in_what_arrived_since_and_refuses_another_code_list(spark, tmp_path, store):
+    folder = write_tables(tmp_path, **SMALL_STUDY)
+
     def refresh(**changed):
-        folder = write_tables(tmp_path, **{**SMALL_STUDY, **changed})
+        if changed:
+            write_tables(tmp_path, **{**SMALL_STUDY, **changed})
         log = study_incremental_refresh(spark, folder, store.root, cutoffs=())
         return rows_of(log.where("delivery > 1"), "delivery", "patient_id")
 
@@ -135,6 +154,20 @@ def test_a_refresh_takes_in_what_arrived_since_and_refuses_another_code_list(spa
         refresh(diag_code_list=[listed("U1")])
 
 
+def test_a_full_run_is_refreshed_with_tied_and_earlier_load_times(spark, tmp_path, store):
+    folder = write_tables(tmp_path, diag_code_list=SMALL_STUDY["diag_code_list"])
+    Path(folder, "claim_record.parquet").unlink()
+    write_rows(Path(folder, "claim_record.parquet/1.parquet"), "claim_record", SMALL_STUDY["claim_record"])
+    cohort_study_run(spark, folder, store.root)
+    added = [record("tied", None, "U1"), record("old_code", "2014-01-01", "K1", received_at=moment("2014-02-01"))]
+    write_rows(Path(folder, "claim_record.parquet/0.parquet"), "claim_record", added)
+
+    log = study_incremental_refresh(spark, folder, store.root)
+    assert rows_of(log, "delivery", "patient_id", "change") == [(2, "old_code", "updated"), (2, "tied", "inserted")]
+    for name in ("cohort_combined", "claims_source_a", STACKED_TABLE, FLAGGED_TABLE):
+        assert_matches_sql(spark.read.parquet(store.folder(name)), sql_definition(name), folder)
+
+
 def test_analyses_give_the_same_from_a_saved_population(spark, messy_dir, store):
     population = Population.from_folder(spark, messy_dir)
     reused = Population(population.warehouse, saved=population.save(store))

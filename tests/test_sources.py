@@ -4,19 +4,32 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from claimloom.plans.design import PatientList, StudyDesign
 from claimloom.plans.study import Study
-from claimloom.scratch import checkpoint, pin, shared_folder
-from claimloom.sources.deliveries import LoadPeriod, pending_periods
+from claimloom.scratch import checkpoint, pin, release, shared_folder
+from claimloom.sources.deliveries import LoadPeriod, periods_between
 from claimloom.sources.feeds import SOURCE_A
+from claimloom.sources.files import FileSystem, TableFiles
 from claimloom.sources.schemas import SchemaMismatch
-from claimloom.sources.store import MAX_PATCHES, TableStore
+from claimloom.sources.store import MAX_PATCHES, SUPERSEDED_FOLDER, TableStore
 from claimloom.sources.warehouse import Warehouse
-from tests.support import day, frame, listed, moment, physical_plan, record, rows_of, write_tables
+from tests.support import (
+    Stopped,
+    day,
+    frame,
+    listed,
+    moment,
+    physical_plan,
+    record,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 
 def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
@@ -45,15 +58,22 @@ def test_load_periods_include_their_start_and_exclude_their_end(spark, tmp_path)
     assert january["diag_code_list"].count() == 1
 
 
-def test_pending_periods_go_on_from_the_last_applied_one():
-    cutoffs = [day("2016-01-01"), day("2017-01-01"), day("2030-01-01")]
-    applied = [LoadPeriod(before=cutoffs[0]).bounds()]
-    pending = [period.bounds() for period in pending_periods(applied, cutoffs, moment("2017-05-01"))]
-    assert pending == [
-        ["2016-01-01T00:00:00", "2017-01-01T00:00:00"],
-        ["2017-01-01T00:00:00", "2017-05-01T00:00:00.000001"],
-    ]
-    assert pending_periods(applied + pending, cutoffs, moment("2017-05-01")) == []
+def test_periods_between_cutoffs_cover_all_time():
+    first, second = day("2016-01-01"), day("2017-01-01")
+    expected = [LoadPeriod(None, first), LoadPeriod(first, second), LoadPeriod(second, None)]
+    assert periods_between([second, first, first]) == expected and periods_between([]) == [LoadPeriod()]
+
+
+def test_any_rewritten_file_counts_as_new(spark, tmp_path):
+    def files():
+        return TableFiles.of(Warehouse.from_folder(spark, str(tmp_path))["claim_record"])
+
+    for part in range(4):
+        write_rows(tmp_path / f"claim_record.parquet/part {part}.parquet", "claim_record", [record("old")])
+    seen = files().stamps
+    write_rows(tmp_path / "claim_record.parquet/part 0.parquet", "claim_record", [record("rewritten")])
+    old, new = (rows_of(rows, "patient_suffix") for rows in files().split(seen))
+    assert (old, new) == ([("old",)] * 3, [("rewritten",)])
 
 
 def test_a_new_feed_needs_only_a_declaration(spark, empty_dir):
@@ -89,8 +109,23 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, store):
     store.write("numbers", first.where("id > 1"), note={"run": 2})
     reopened = TableStore(spark, store.root)
     assert (rows_of(reopened.read("numbers")), reopened.note("numbers")) == ([(2,)], {"run": 2})
-    assert first.count() == 3
-    assert len(reopened.superseded_folders("numbers")) == 1
+    assert pq.read_table(store.folder("numbers")).to_pylist() == [{"id": 2}]
+    assert [len(pq.read_table(old)) for old in Path(store.root, SUPERSEDED_FOLDER).iterdir()] == [3]
+
+
+def test_a_stop_between_the_two_moves_of_a_replacement_loses_no_table(spark, store, monkeypatch):
+    publish = FileSystem.publish
+
+    def stopping(files, finished, path):
+        if path == store.folder("numbers"):
+            raise Stopped
+        publish(files, finished, path)
+
+    store.write("numbers", spark.range(3))
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(FileSystem, "publish", stopping)
+        store.write("numbers", spark.range(4))
+    assert store.write("numbers", store.read("numbers").where("id > 1")).count() == 2
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, store):
@@ -111,27 +146,37 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, store):
         if step in (2, MAX_PATCHES, MAX_PATCHES + 2):
             everything = [row for group in expected.values() for row in group]
             assert rows_of(saved) == rows_of(frame(spark, "key string, step int", everything))
-    assert len(store.folders("values")) == 2
+    store.consolidate("values")
+    assert len(pq.read_table(store.folder("values"))) == len(everything)
 
 
 def test_small_patches_are_folded_without_rewriting_a_large_table(spark, store):
-    store.write("values", spark.range(100_000).selectExpr("id AS key", "-1 AS step"))
-    [base] = store.folders("values")
+    base = store.write("values", spark.range(100_000).selectExpr("id AS key", "-1 AS step")).inputFiles()
     for step in range(MAX_PATCHES + 1):
         saved = store.upsert("values", frame(spark, "key long, step int", [(step % 2, step)]), ["key"])
-    assert store.folders("values")[:-1] == [base] and saved.count() == 100_000
+    patches = {Path(path).parent for path in set(saved.inputFiles()) ^ set(base)}
+    assert len(patches) == 1 and saved.count() == 100_000
     assert rows_of(saved.where("key < 3")) == [(0, MAX_PATCHES), (1, MAX_PATCHES - 1), (2, -1)]
 
 
-def test_dropping_removes_only_what_this_store_made(spark, store):
+def test_a_drop_holds_for_good_but_removes_only_what_this_store_made(spark, store):
     store.write("earlier", spark.range(1))
     later = TableStore(spark, store.root)
     later.write("earlier", spark.range(2))
     later.write("own", spark.range(2))
     later.drop("earlier")
     later.drop("own")
-    assert store.read("earlier").count() == 1
-    assert [path.name for path in Path(store.root).iterdir()] == ["earlier"]
+    store.write("untouched", spark.range(3))
+    later.drop("untouched")
+    assert [path.name for path in Path(store.root).iterdir()] == [SUPERSEDED_FOLDER]
+    assert sorted(len(pq.read_table(old)) for old in Path(store.root, SUPERSEDED_FOLDER).iterdir()) == [1, 3]
+
+
+def test_only_pinned_tables_can_be_released(spark, store):
+    frames = pin(spark.range(1, numPartitions=1)), store.write("numbers", spark.range(1, numPartitions=1))
+    paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in frames]
+    release(*frames)
+    assert [path.exists() for path in paths] == [False, True]
 
 
 def test_table_names_cannot_leave_the_store(spark, store):

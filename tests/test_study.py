@@ -11,6 +11,7 @@ from claimloom.operators.flags import Lookback
 from claimloom.plans.design import STANDARD_DESIGN
 from claimloom.plans.population import Population
 from claimloom.plans.study import Study
+from claimloom.session import changed_settings
 from claimloom.sources.feeds import SOURCE_A, SOURCE_C
 from claimloom.sources.warehouse import Warehouse
 from tests.support import (
@@ -22,7 +23,6 @@ from tests.support import (
     physical_plan,
     record,
     rows_of,
-    settings,
     write_tables,
 )
 
@@ -137,7 +137,7 @@ def test_nine_slots_are_matched_in_one_narrow_scan_by_a_hash_join(warehouse):
 
 
 def test_the_lines_of_other_patients_are_dropped_before_any_shuffle(spark, warehouse):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(Study(warehouse).codes())
     steps = re.findall("Exchange hash|BroadcastHashJoin|FileScan", plan)
     assert {step for step, below in pairwise(steps) if below == "FileScan"} == {"BroadcastHashJoin"}
