@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.store import TableStore
@@ -23,15 +24,18 @@ class Arrivals:
 
     spark: SparkSession
     folder: str
-    files_per_batch: int = 1000
+    files_per_batch: int | None = 1000
     poll_interval: str = ""
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path(table))
+        return self.read(self.path(table), SCHEMAS[table])
+
+    def read(self, folder: str, schema: StructType) -> DataFrame:
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self.spark.readStream.schema(schema).options(**limit).parquet(folder)
 
     def upsert_into(
         self, store: TableStore, name: str, aggregated: DataFrame, key: Sequence[str]
@@ -44,9 +48,9 @@ class Arrivals:
         def publish(changed: DataFrame, batch_id: int) -> None:
             store.upsert(name, changed, key, note={"batch": batch_id})
 
-        self._run(aggregated.writeStream.outputMode("update").foreachBatch(publish), store, name)
+        self.run(aggregated.writeStream.outputMode("update").foreachBatch(publish), store, name)
         if store.has(name):
-            return store.read(name)
+            return store.consolidate(name)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in aggregated.schema]
         return self.spark.range(0).select(*nulls)
 
@@ -56,10 +60,11 @@ class Arrivals:
         The folder's own log shows readers only whole batches, each exactly once.
         """
         folder = f"{store.root}/{name}"
-        self._run(rows.writeStream.format("parquet").option("path", folder), store, name)
+        self.run(rows.writeStream.format("parquet").option("path", folder), store, name)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _run(self, writer: DataStreamWriter, store: TableStore, name: str) -> None:
+    def run(self, writer: DataStreamWriter, store: TableStore, name: str) -> None:
+        """Run a stream, whose progress is kept under ``name``. Rows lost to a watermark are an error."""
         if self.poll_interval:
             writer = writer.trigger(processingTime=self.poll_interval)
         else:
@@ -69,3 +74,6 @@ class Arrivals:
             query.awaitTermination()
         finally:
             query.stop()
+        operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            raise RuntimeError(f"{name} lost {dropped} rows that came behind its watermark")

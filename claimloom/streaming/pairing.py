@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import as_utc_instant
+from claimloom.session import concurrently
 from claimloom.sources.deliveries import wall_clock
 from claimloom.sources.feeds import SOURCE_B
 from claimloom.sources.store import TableStore
 from claimloom.streaming.arrivals import Arrivals
+from claimloom.streaming.ordering import OrderedFeed
 
 PAIRED_LINES_FOLDER = "paired_claim_lines"
 MAX_WAIT = dt.timedelta(hours=720)
 MAX_DISORDER = dt.timedelta(days=1)
+# Under this salt a header meets only markers of its lines, to learn whether it has any.
+MARKER_SALT = -1
 
 
 def pair_headers_and_lines(
@@ -23,27 +29,45 @@ def pair_headers_and_lines(
     store: TableStore,
     max_wait: dt.timedelta = MAX_WAIT,
     max_disorder: dt.timedelta = MAX_DISORDER,
+    salts: int = 4,
 ) -> DataFrame:
     """Append a row per header and line of one claim received within ``max_wait`` of each other.
 
     A header that finds no line is written with ``has_line`` false once both feeds have moved past
-    its wait, and rows that can no longer pair are forgotten. Each feed's files must come in order
-    of ``received_at``, give or take ``max_disorder``. The waiting rows of one claim share a task.
+    its wait, and rows that can no longer pair are forgotten. Files may land in any order; see
+    ``OrderedFeed`` for rows that come too late. The lines of one claim are spread over ``salts``
+    tasks, each with a copy of the header. That number must stay the same for one output folder.
     """
-    headers = _with_event_time(arrivals[SOURCE_B.table], "header", max_disorder)
-    lines = _with_event_time(arrivals[SOURCE_B.line_table], "line", max_disorder)
-    wait = F.expr(f"INTERVAL {_interval(max_wait)}")
-    is_pair = (F.col("header_key") == F.col("line_key")) & F.col("line_time").between(
-        F.col("header_time") - wait, F.col("header_time") + wait
+    feeds = [
+        OrderedFeed(arrivals, store, SOURCE_B.table, max_disorder, _prepare_headers),
+        OrderedFeed(
+            arrivals, store, SOURCE_B.line_table, max_disorder, lambda rows: _prepare_lines(rows, salts, max_wait)
+        ),
+    ]
+    headers, lines = (
+        _with_event_time(feed.stream(), side, max_disorder) for feed, side in zip(feeds, ("header", "line"))
     )
-    paired = headers.join(lines, is_pair, "left").select(
-        SOURCE_B.patient.patient_id(),
-        F.col("header_key").cast("string").alias("claim_number"),
-        F.coalesce(SOURCE_B.served_at, SOURCE_B.created_at).cast("date").alias("claim_date"),
-        *SOURCE_B.procedures(),
-        F.isnotnull("line_key").alias("has_line"),
+    copies = headers.withColumn("header_salt", F.explode(F.sequence(F.lit(MARKER_SALT), F.lit(salts - 1))))
+    wait = f"INTERVAL {_interval(max_wait)}"
+    in_time = f"line_time >= header_time - {wait} AND line_time <= header_time + {wait}"
+    has_line = F.isnotnull("line_key")
+    paired = (
+        copies.join(lines, F.expr(f"header_key = line_key AND header_salt = nvl(salt, 0) AND {in_time}"), "left")
+        .where(has_line != (F.col("header_salt") == MARKER_SALT))
+        .select(
+            "patient_id",
+            F.col("header_key").cast("string").alias("claim_number"),
+            F.coalesce(SOURCE_B.served_at, SOURCE_B.created_at).cast("date").alias("claim_date"),
+            *SOURCE_B.procedures(),
+            has_line.alias("has_line"),
+        )
     )
-    return arrivals.append_into(store, PAIRED_LINES_FOLDER, paired)
+    while True:
+        concurrently(store.spark, OrderedFeed.catch_up, feeds)
+        saved = replace(arrivals, poll_interval="").append_into(store, PAIRED_LINES_FOLDER, paired)
+        if not arrivals.poll_interval:
+            return saved
+        time.sleep(store.spark.sql(f"SELECT INTERVAL {arrivals.poll_interval}").first()[0].total_seconds())
 
 
 def send_heartbeat(arrivals: Arrivals, complete_until: dt.datetime) -> None:
@@ -57,6 +81,25 @@ def send_heartbeat(arrivals: Arrivals, complete_until: dt.datetime) -> None:
         beat.write.mode("append").parquet(arrivals.path(table))
 
 
+def _prepare_headers(rows: DataFrame) -> DataFrame:
+    return rows.select(SOURCE_B.claim_id, SOURCE_B.patient.patient_id(), SOURCE_B.created_at, "received_at")
+
+
+def _prepare_lines(rows: DataFrame, salts: int, max_wait: dt.timedelta) -> DataFrame:
+    """The lines, each with a ``salt``, and as markers a claim's first and last in each span of ``max_wait``.
+
+    A header waits twice that long, so if it meets any line of a span, it meets one of those two.
+    """
+    span = F.floor(F.unix_seconds(as_utc_instant("received_at")) / max(max_wait.total_seconds(), 1))
+    markers = (
+        rows.groupBy(SOURCE_B.claim_id, span)
+        .agg(F.array_distinct(F.array(F.min("received_at"), F.max("received_at"))).alias("ends"))
+        .select(SOURCE_B.claim_id, F.explode("ends").alias("received_at"), F.lit(MARKER_SALT).alias("salt"))
+    )
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    return salted.unionByName(markers, allowMissingColumns=True)
+
+
 def _with_event_time(rows: DataFrame, side: str, max_disorder: dt.timedelta) -> DataFrame:
     """Add ``<side>_time`` with a watermark and ``<side>_key``, and drop the heartbeats.
 

@@ -5,15 +5,21 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from claimloom.operators.lookup import Lookup
+from claimloom.session import changed_settings
+from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming import followers
 from claimloom.streaming.arrivals import Arrivals
 from claimloom.streaming.codes import WEEKLY_COUNTS_TABLE, track_weekly_counts
-from claimloom.streaming.pairing import PAIRED_LINES_FOLDER, send_heartbeat
+from claimloom.streaming.ordering import late_rows_folder
+from claimloom.streaming.pairing import PAIRED_LINES_FOLDER, pair_headers_and_lines, send_heartbeat
 from tests.support import (
     StoppingStore,
     day,
+    frame,
     header,
     listed,
     moment,
@@ -23,6 +29,9 @@ from tests.support import (
     write_tables,
 )
 
+# Tiny shuffles would otherwise be merged into one task.
+FIXED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def arrivals(spark, tmp_path):
@@ -116,3 +125,35 @@ def test_lines_pair_within_thirty_days_and_a_heartbeat_releases_the_rest(spark,
     progress = f"{store.root}/progress/{PAIRED_LINES_FOLDER}"
     for side in ("left", "right"):
         assert spark.read.format("statestore").option("joinSide", side).load(progress).isEmpty()
+
+
+def test_interleaved_files_lose_nothing_a_hot_claim_is_spread_and_late_rows_are_kept(spark, arrivals, land, store):
+    def line(entityid, month, code):
+        received = moment(f"2017-{month:02d}-05")
+        return {"entityid": entityid, "received_at": received, "stdchglinehcpcsprocedurecode": str(code)}
+
+    for months in ((9, 1), (5, 11), (3, 7)):
+        land("claims_header", *(header(n, "p", received_at=moment(f"2017-{n:02d}-01")) for n in months))
+        land("claims_detail", *(line(12 - n, 12 - n, code) for n in months for code in range(200 if n == 1 else 1)))
+    with changed_settings(spark, FIXED_TASKS):
+        paired = pair_headers_and_lines(arrivals, store, salts=16)
+    counts = {str(month): 200 if month == 11 else 1 for month in range(1, 12, 2)}
+    assert dict(rows_of(paired.where("has_line").groupBy("claim_number").count())) == counts
+    assert paired.where("NOT has_line").isEmpty()
+    state = spark.read.format("statestore").option("joinSide", "right")
+    waiting = state.load(f"{store.root}/progress/{PAIRED_LINES_FOLDER}").groupBy("partition_id").count()
+    assert 0 < max(rows for _, rows in rows_of(waiting)) < 120
+
+    land("claims_detail", line(1, 1, "late"))
+    assert pair_headers_and_lines(arrivals, store, salts=16).count() == 205
+    assert rows_of(spark.read.parquet(late_rows_folder(store, "claims_detail")), "entityid") == [(1,)]
+
+
+def test_a_hot_patient_of_a_stream_is_spread_without_broadcasts(spark, arrivals, land, store, without_broadcasts):
+    land("claim_record", record("unlisted"), *(record("hot", claim_number=str(n)) for n in range(300)))
+    patients = Lookup.of(frame(spark, "patient_id string", [("hot",)]))
+    claims = SOURCE_A.claims(Warehouse(spark, arrivals.__getitem__), patients)
+    with changed_settings(spark, FIXED_TASKS):
+        joined = arrivals.append_into(store, "claims", claims.withColumn("task", F.spark_partition_id()))
+    loads = [rows for _, rows in rows_of(joined.groupBy("task").count())]
+    assert sum(loads) == 300 and max(loads) < 180
