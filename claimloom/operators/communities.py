@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.components import both_directions, relabel
 from claimloom.operators.lookup import Lookup
-from claimloom.scratch import checkpoint, pin, pin_and_measure
+from claimloom.scratch import checkpoint, pin, pin_and_measure, release
 
 # When moves made at the same time cancel out, ever fewer nodes may move, down to one in this many.
 MAX_THINNING = 8
@@ -31,10 +31,13 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     while measured["total"] and (labels := _gather(graph, float(measured["total"]), min_gain)):
         placed = relabel(placed, labels, "home", "away")
         merged = relabel(graph, labels, "src", "dst")
-        graph = pin(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        previous, graph = graph, pin(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        if previous is not links:
+            release(previous)
 
     inside_share = F.expr("sum(if(home = away, weight, 0)) / sum(weight)").alias("inside_share")
     nodes = pin(placed.groupBy(F.col("src").alias("node"), "home").agg(inside_share))
+    release(links, graph)
     names = nodes.groupBy("home").agg(
         F.min("node").alias("community"), F.count("*").alias("community_size")
     )
@@ -57,10 +60,12 @@ def _gather(graph: DataFrame, total: float, min_gain: float) -> Lookup | None:
         trial = start.bounding(checkpoint(start.bounding(volumes).join(moved, "label")))
         trial_wishes, trial_score = _wishes(graph, trial, total)
         gained = trial_score["modularity"] - score["modularity"]
+        release(wishes if gained > 0 else trial_wishes)
         if gained > 0:
             state, wishes, score = trial, trial_wishes, trial_score
         if gained < min_gain:
             thinning *= 2
+    release(wishes)
     return None if state is start else state.select("node", "label")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
-from claimloom.scratch import checkpoint, pin, pin_and_measure
+from claimloom.scratch import checkpoint, pin, pin_and_measure, release
 
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
@@ -31,21 +31,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the neighbour that a fresh hash puts first, which shrinks the graph by a constant factor
     whatever its shape. So a chain of n nodes takes about log n steps, on ever fewer rows.
     """
-    graph = pin(both_directions(edges).distinct())
-    members = graph.selectExpr("src AS node", "src AS root").distinct()
+    whole = graph = pin(both_directions(edges).distinct())
     merges = []
     links_left = True
     while links_left:
         merges.append(_merge_neighbours(graph, step=len(merges)))
         contracted = relabel(graph, merges[-1], "src", "dst").where("src != dst").distinct()
-        graph, measured = pin_and_measure(contracted, links=F.count("*"))
-        links_left = measured["links"] > 0
+        contracted, measured = pin_and_measure(contracted, links=F.count("*"))
+        if graph is not whole:
+            release(graph)
+        graph, links_left = contracted, measured["links"] > 0
 
+    members = saved = whole.selectExpr("src AS node", "src AS root").distinct()
     for labels in merges:
         members = relabel(members, labels, "root")
-        if not labels.fits_in_memory():
+        if labels is merges[-1] or not labels.fits_in_memory():
             members = pin(members)
-    members = pin(members)
+            release(saved)
+            saved = members
+    release(whole, graph)
     components = members.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
-from claimloom.scratch import checkpoint, pin, pin_and_measure
+from claimloom.scratch import checkpoint, pin, pin_and_measure, release
 
 PASSES_PER_CYCLE = 8
 WAVES = [f"wave_{number}" for number in range(PASSES_PER_CYCLE + 1)]
@@ -31,20 +31,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     ends = edges.selectExpr("posexplode(array(src, dst)) AS (is_target, node)")
     nodes = ends.groupBy("node").agg(F.sum("is_target").alias("in_degree"))
     state = nodes.withColumns({"mass": F.lit(0.0), "residual": F.lit(1.0)})
-    error_bound = np.inf
+    error_bound, behind_state = np.inf, state
     while error_bound > tolerance:
-        state, relative_residual = _cycle(edges, state)
-        error_bound = 2 * relative_residual / (1 - damping)
+        state, waves, relative_residual = _cycle(edges, state)
+        release(behind_state)
+        error_bound, behind_state = 2 * relative_residual / (1 - damping), waves
     masses = state.withColumn("mass", _estimate(F.col("mass"), F.col("residual")))
     score = F.col("mass") / masses.select(F.sum("mass")).scalar()
     return masses.select("node", score.alias("score"), "in_degree")
 
 
-def _cycle(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
+def _cycle(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """Push the residual along the edges several times and move the best mix into the mass.
 
     The plain sum of the waves competes with the fitted mix, so a cycle never does worse than
-    plain iteration. Returns the new state, and its absolute residual relative to its mass.
+    plain iteration. Returns the new state, the pinned table behind it, and its absolute residual
+    relative to its mass.
     """
     wave = Lookup.of(state.withColumnRenamed("residual", WAVES[0]))
     collected = wave.table
@@ -60,7 +62,7 @@ def _cycle(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
         collected.groupBy("node").agg(*sums), nodes=F.count("*"), gram=F.expr(f"array({products})")
     )
     if not measured["nodes"]:
-        return state, 0.0
+        return state, waves, 0.0
 
     options = [_moved(mix) for mix in (_best_mix(measured["gram"]), np.ones(PASSES_PER_CYCLE))]
     totals = waves.select(
@@ -69,7 +71,7 @@ def _cycle(edges: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
     best = min(range(len(options)), key=lambda option: totals[option][0])
     mass, residual = options[best]
     improved = waves.select("node", "in_degree", mass.alias("mass"), residual.alias("residual"))
-    return improved, totals[best][0] / totals[best][1]
+    return improved, waves, totals[best][0] / totals[best][1]
 
 
 def _best_mix(upper_products: list[float]) -> np.ndarray:
