@@ -2,14 +2,15 @@
 WITH known AS (
     SELECT
         CAST(strftime(claim_date, '%Y%m') AS INTEGER) AS month,
-        date_diff('month', claim_date, DATE '2017-06-01') AS age,
-        date_diff('month', claim_date, received_at) AS lag
+        date_diff('month', claim_date, max(received_at) OVER ()) AS age,
+        date_diff('month', claim_date, received_at) AS lag,
+        date_diff('month', min(received_at) OVER (), claim_date) >= 0 AS was_watched
     FROM source_a_rows
-    WHERE received_at < DATE '2017-07-01' AND claim_date BETWEEN '2014-07-01' AND '2017-06-30'
+    QUALIFY age >= 0
 ),
 steps AS (
     SELECT step, count(*) FILTER (lag <= step) / nullif(count(*) FILTER (lag < step), 0) AS growth
-    FROM (SELECT lag, unnest(generate_series(1, age)) AS step FROM known)
+    FROM (SELECT lag, unnest(generate_series(1, age)) AS step FROM known WHERE was_watched)
     GROUP BY step
 ),
 months AS (

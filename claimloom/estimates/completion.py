@@ -14,33 +14,32 @@ from claimloom.sources.feeds import SOURCE_A
 from claimloom.sources.warehouse import Warehouse
 
 
-def project_months(rows: DataFrame, claim_date: Column, as_of: dt.date, months: int = 36) -> DataFrame:
-    """For the ``months`` service months before that of ``as_of``: rows so far, and expected in all.
+def project_months(rows: DataFrame, claim_date: Column) -> DataFrame:
+    """For every service month up to that of the latest load: rows so far, and expected in all.
 
     A month's age is 0 while it runs. The growth from one age to the next is pooled over all months
     that have reached it, and a month is projected by the growth of the ages it has yet to reach.
-    After one count by age and lag, all work is on at most ``months`` squared rows.
+    Months before the first load were not seen filling up, so they are reported but teach nothing.
+    After one count by month and lag, the calendar bounds all work.
     """
-    age = calendar_months(claim_date, F.lit(as_of)) - 1
-    lag = F.greatest(calendar_months(claim_date, "received_at"), F.lit(0))
-    triangle = checkpoint(
-        LoadPeriod(before=as_of.replace(day=1))
-        .select(rows)
-        .where(age.between(0, months - 1))
-        .groupBy(year_month(claim_date).alias("month"), age.alias("age"), lag.alias("lag"))
-        .count()
-    )
+    loaded = F.trunc(F.col("received_at").cast("date"), "month").alias("loaded")
+    counts = checkpoint(rows.groupBy(F.trunc(claim_date, "month").alias("served"), loaded).count())
+    first, last = (F.lit(end).cast("date") for end in counts.select(F.min("loaded"), F.max("loaded")).first())
+    triangle = counts.withColumns(
+        {"age": calendar_months("served", last), "lag": F.greatest(calendar_months("served", "loaded"), F.lit(0))}
+    ).where("age >= 0")
     growth = (
-        triangle.withColumn("age", F.explode(F.sequence("lag", "age")))
+        triangle.where(F.col("served") >= first)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "age")))
         .groupBy("age")
-        .agg(F.expr("sum(count) / sum(count) FILTER (WHERE lag < age)").alias("growth"))
+        .agg(F.expr("sum(count) FILTER (WHERE lag <= age) / sum(count) FILTER (WHERE lag < age) AS growth"))
     )
     later_ages = Window.orderBy("age").rowsBetween(1, Window.unboundedFollowing)
-    to_come = F.coalesce(F.product("growth").over(later_ages), F.lit(1.0))
     return (
-        triangle.groupBy("month", "age")
+        triangle.groupBy(year_month("served").alias("month"), "age")
         .agg(F.sum("count").alias("received_rows"))
-        .join(growth.withColumn("to_come", to_come), "age")
+        .join(growth.withColumn("to_come", F.product("growth").over(later_ages)), "age", "left")
+        .fillna(1.0, "to_come")
         .selectExpr(
             "month",
             "received_rows",
@@ -50,9 +49,11 @@ def project_months(rows: DataFrame, claim_date: Column, as_of: dt.date, months:
     )
 
 
-def claim_completion_forecast(
-    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2017, 7, 1)
-) -> DataFrame:
-    """How complete each recent month of source A is, and how many claims it will have in the end."""
+def claim_completion_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date.max) -> DataFrame:
+    """How complete each month of source A is, and how many claims it will have in the end.
+
+    All loads count, and the month of the latest is taken as over. To look back, or to leave out a month
+    that has only begun, name in ``as_of`` the first day whose loads are to be ignored.
+    """
     claim_record = Warehouse.from_folder(spark, data_dir)[SOURCE_A.table]
-    return project_months(claim_record, SOURCE_A.own_date(), as_of)
+    return project_months(LoadPeriod(before=as_of).select(claim_record), SOURCE_A.own_date())

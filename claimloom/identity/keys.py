@@ -14,6 +14,9 @@ from claimloom.sources.feeds import ALL_SOURCES, SOURCE_C
 from claimloom.sources.layouts import ClaimSource
 from claimloom.sources.warehouse import Warehouse
 
+# Marks the nodes that are ids. It sorts before every token's name, so that an id names each component.
+ID_MARK = "#"
+
 
 def colliding_ids(warehouse: Warehouse, sources: Sequence[ClaimSource] = ALL_SOURCES) -> DataFrame:
     """Ids that several (token, zip) pairs run together into.
@@ -37,13 +40,36 @@ def colliding_ids(warehouse: Warehouse, sources: Sequence[ClaimSource] = ALL_SOU
     return ids.where("pair_count > 1")
 
 
-def token_clusters(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
-    """Each token with the cluster of all tokens that chains of shared rows connect it to."""
+def token_links(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+    """Edges (src, dst) between the tokens of each row, named ``<column>:<token>``."""
     named = [F.concat(F.lit(f"{name}:"), real_token(name)) for name in key_columns]
     tokens = rows.select(*key_columns).distinct().select(F.array(*named).alias("tokens"))
-    edges = tokens.selectExpr("array_min(tokens) AS src", "explode(tokens) AS dst").dropna()
+    return tokens.selectExpr("array_min(tokens) AS src", "explode(tokens) AS dst").dropna()
+
+
+def linked_people(warehouse: Warehouse) -> DataFrame:
+    """Every patient_id with its person_id: the smallest id that chains of tokens connect it to.
+
+    An id is linked to the tokens it is formed from. A feed's first token column holds source C's first key.
+    """
+    key_names = SOURCE_C.patient.token_columns
+
+    def formed_from(source: ClaimSource) -> DataFrame:
+        key = source.patient
+        names = (F.when(F.isnotnull(own), f"{name}:") for own, name in zip(key.token_columns, key_names))
+        node = F.concat(F.lit(ID_MARK), key.patient_id())
+        token = F.concat(F.coalesce(*names), real_token(key.token()))
+        return warehouse[source.table].select(node.alias("src"), F.coalesce(token, node).alias("dst")).dropna()
+
+    edges = union_all([token_links(warehouse[SOURCE_C.table], key_names), *map(formed_from, ALL_SOURCES)])
+    ids = connected_components(edges).where(F.col("node").startswith(ID_MARK))
+    return ids.selectExpr("substr(node, 2) AS patient_id", "substr(component, 2) AS person_id")
+
+
+def token_clusters(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+    """Each token with the cluster of all tokens that chains of shared rows connect it to."""
     parts = F.split("node", ":", 2)
-    return connected_components(edges).select(
+    return connected_components(token_links(rows, key_columns)).select(
         parts[0].alias("key_name"),
         parts[1].alias("token"),
         F.col("component").alias("cluster_id"),

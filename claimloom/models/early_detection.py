@@ -26,7 +26,6 @@ ACTIVE_DAYS = 365
 HORIZON_MONTHS = 12
 # A code enters a model if its G-test against the label, in the training folds, has p < 0.001.
 MIN_G_STATISTIC = 10.83
-MAX_MODEL_TERMS = 50_000
 # Before seeing data, a coefficient is expected to lie about this far from zero.
 PRIOR_SPREAD = 0.5
 RISK_BINS = 100_000
@@ -54,7 +53,10 @@ def detection_examples(population: Population, cutoff: dt.date) -> DataFrame:
 
 
 def fit_detector(training: DataFrame) -> Logistic:
-    """Pick the codes that go with the label beyond chance, and fit a ridge model to them."""
+    """Pick the codes that go with the label beyond chance, and fit a ridge model to them.
+
+    The model has at most one term per code, so the code systems bound its size.
+    """
     [(patients, base_rate)] = training.select(F.count("*"), F.avg("label")).collect()
     counts = training.select("label", F.explode("names").alias("name")).groupBy("name").agg(
         F.count("*").alias("holders"), F.avg("label").alias("rate")
@@ -64,13 +66,8 @@ def fit_detector(training: DataFrame) -> Logistic:
         F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
         for seen, expected in ((rate, base), (1 - rate, 1 - base))
     )
-    telling = (
-        counts.withColumn("g", 2 * F.col("holders") * divergence)
-        .where(F.col("g") > MIN_G_STATISTIC)
-        .orderBy(F.desc("g"), "name")
-        .limit(MAX_MODEL_TERMS)
-    )
-    names = [row["name"] for row in telling.collect()]
+    telling = counts.where(2 * F.col("holders") * divergence > MIN_G_STATISTIC)
+    names = sorted(row["name"] for row in telling.collect())
     penalty = 1 / (2 * PRIOR_SPREAD**2 * max(patients, 1))
     return Logistic.fit(indicator_features(training, "names", names), names, penalty, tol=1e-4)
 
@@ -124,7 +121,8 @@ def early_detection_model(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: dt.date = dt.date(2016, 7, 1),
+    saved_dir: str | None = None,
 ) -> DataFrame:
     """Held-out risk of a first listed diagnosis within a year, for each undiagnosed patient."""
-    examples = detection_examples(Population.from_folder(spark, data_dir), cutoff)
+    examples = detection_examples(Population.from_folder(spark, data_dir, saved_dir), cutoff)
     return cross_validate(examples, TableStore(spark, output_dir))

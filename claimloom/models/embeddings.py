@@ -1,14 +1,14 @@
 """Vectors for codes, learnt from patients' code sequences, and codes that a list may lack.
 
-A code is described by how much more often than chance each common code is billed near it, and
-these descriptions are reduced to their principal components (Levy and Goldberg, 2014). Unlike
-skip-gram training, which loses quality when spread over many tasks, this needs only sums.
+A code is described by how much more often than chance every other code is billed near it. These
+descriptions are hashed to a fixed width and reduced to their principal components (Levy and Goldberg,
+2014). Unlike skip-gram training, which loses quality when spread over many tasks, this needs only sums.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import CODE_KEY, DIAGNOSIS
@@ -16,92 +16,96 @@ from claimloom.operators.components import both_directions
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.projection import principal_components
 from claimloom.plans.population import Population
-from claimloom.scratch import pin
-from claimloom.session import concurrently
+from claimloom.scratch import measure, pin
 from claimloom.sources.store import TableStore
 
 VECTORS_TABLE = "code_vectors"
 NEIGHBOURS = 5
-CONTEXT_CODES = 1024
-SEQUENCE_LENGTH = 10_000
+HASHED_WIDTH = 1024
+# A code seen this often earns half the trust of a common one.
+HALF_TRUST_OCCURRENCES = 3
+
+
+def learn_vectors(codes: DataFrame, dimensions: int = 96) -> DataFrame:
+    """code_type, code, ``occurrences`` (patient days) and a ``vector`` of unit length for every code."""
+    events = pin(codes.select(F.xxhash64("patient_id").alias("patient"), "claim_date", *CODE_KEY).distinct())
+    events = events.withColumn("word", F.xxhash64(*CODE_KEY))
+    vocabulary = Lookup.of(events.groupBy("word", *CODE_KEY).agg(F.count("*").alias("occurrences")))
+    described = _describe(count_neighbours(events.where("claim_date IS NOT NULL")), vocabulary)
+    vectors = principal_components(pin(described), HASHED_WIDTH, dimensions)
+    return vocabulary.join(vectors, "word").select(*CODE_KEY, "occurrences", "vector")
 
 
-def learn_vectors(dated: DataFrame, dimensions: int = 48, min_count: int = 5) -> DataFrame:
-    """code_type, code, ``occurrences`` (patient days) and a ``vector`` of unit length per code.
+def count_neighbours(events: DataFrame) -> DataFrame:
+    """How often two words (src < dst) stand close in a patient's history, each day's being mixed.
 
-    Codes seen fewer than ``min_count`` times, or never near a common code, get none.
+    So that no task sorts a long history alone, each year of it is ordered by itself. The few events at
+    both ends of every year are then ordered again, to pair those that a new year parts.
     """
-    events = pin(
-        dated.select(
-            F.xxhash64("patient_id", F.year("claim_date")).alias("sequence"), "claim_date", *CODE_KEY
-        ).distinct()
-    ).withColumn("word", F.xxhash64(*CODE_KEY))
-    counts = events.groupBy("word", *CODE_KEY).agg(F.count("*").alias("occurrences"))
-    lengths = events.groupBy("sequence").agg(F.ceil(F.count("*") / SEQUENCE_LENGTH).alias("pieces"))
-    vocabulary, overlong = concurrently(
-        dated.sparkSession,
-        Lookup.of,
-        [counts.where(F.col("occurrences") >= min_count), lengths.where("pieces > 1")],
-    )
-    pairs = _count_neighbours(vocabulary.join(events, "word", "left_semi"), overlong)
-    vectors = principal_components(pin(_describe(pairs, vocabulary)), CONTEXT_CODES, dimensions)
-    return vocabulary.join(vectors, "word").select(*CODE_KEY, "occurrences", "vector")
+    order = ["claim_date", F.xxhash64("patient", "claim_date", "word")]
+    in_year, in_history = (Window.partitionBy(*key).orderBy(*order) for key in (["patient", "year"], ["patient"]))
 
+    def following(window: WindowSpec) -> Column:
+        return F.array(*(F.lead(F.struct("word", "year"), step + 1).over(window) for step in range(NEIGHBOURS)))
 
-def _count_neighbours(events: DataFrame, overlong: Lookup) -> DataFrame:
-    """How often two words (src < dst) stand close in a patient's year, each day's being mixed.
-
-    An overlong year is dealt into several sequences, so that no task has to sort it alone.
-    """
-    lot = F.xxhash64("sequence", "claim_date", "word")
-    in_order = Window.partitionBy("sequence", F.pmod(lot, "pieces")).orderBy("claim_date", lot)
-    following = F.array(*(F.lead("word", step + 1).over(in_order) for step in range(NEIGHBOURS)))
-    return (
-        overlong.join(events, "sequence", "left")
-        .select("word", following.alias("following"))
-        .select("word", F.explode("following").alias("other"))
-        .where("word != other")
-        .groupBy(F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst"))
-        .count()
+    is_first = F.row_number().over(in_year) <= NEIGHBOURS
+    ordered = events.select("patient", "claim_date", "word", F.year("claim_date").alias("year")).withColumns(
+        {"next": following(in_year), "is_first": is_first}
     )
+    ends = ordered.where(F.col("is_first") | F.get("next", NEIGHBOURS - 1).isNull())
+    within, across = (
+        rows.select("word", "year", F.explode("next").alias("other"))
+        for rows in (ordered, ends.withColumn("next", following(in_history)))
+    )
+    pairs = within.union(across.where("year != other.year")).where("word != other.word")
+    src, dst = F.least("word", "other.word"), F.greatest("word", "other.word")
+    return pairs.groupBy(src.alias("src"), dst.alias("dst")).count()
 
 
 def _describe(pairs: DataFrame, vocabulary: Lookup) -> DataFrame:
-    """Per word, the (place, value) entries of its positive pointwise mutual information."""
-    by_frequency = [F.desc("occurrences"), "word"]
-    contexts = (
-        vocabulary.table.orderBy(*by_frequency)
-        .limit(CONTEXT_CODES)
-        .select(
-            F.col("word").alias("dst"),
-            (F.row_number().over(Window.orderBy(*by_frequency)) - 1).alias("place"),
-            F.expr("occurrences / sum(occurrences) OVER ()").alias("usual_share"),
-        )
+    """Per word, its positive pointwise mutual information with all others as (place, value) entries.
+
+    Counts are lowered by their standard error. Each word also has a faint entry for itself, so that one
+    which never had a neighbour still gets a vector.
+    """
+    total = measure(vocabulary.table, all=F.sum("occurrences"))["all"] or 1
+    contexts = vocabulary.select(F.col("word").alias("dst"), (F.col("occurrences") / total).alias("usual"))
+    expected = F.sum("count").over(Window.partitionBy("src")) * F.col("usual")
+    surely_seen = F.col("count") - F.sqrt("count")
+    surprising = (
+        contexts.join(both_directions(pairs, "count"), "dst")
+        .select("src", "dst", F.log((surely_seen + 0.5) / (expected + 0.5)).alias("value"))
+        .where("value > 0")
     )
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("src"))
+    place, sign = F.pmod("dst", F.lit(HASHED_WIDTH)).cast("int"), F.signum("dst")
     return (
-        both_directions(pairs, "count")
-        .join(F.broadcast(contexts), "dst")
-        .withColumn("value", F.log(share / F.col("usual_share")))
-        .where("value > 0")
-        .groupBy(F.col("src").alias("word"))
+        surprising.union(vocabulary.table.select("word", "word", F.lit(0.01)))
+        .groupBy(F.col("src").alias("word"), place.alias("place"))
+        .agg(F.sum(sign * F.col("value")).alias("value"))
+        .groupBy("word")
         .agg(F.collect_list(F.struct("place", "value")).alias("entries"))
     )
 
 
 def suggest_codes(vectors: DataFrame, limit: int = 20) -> DataFrame:
-    """Add each code's cosine to the centre of the listed codes, and rank the closest others.
+    """Add each code's cosine to the direction from other diagnoses to the listed ones, and rank by it.
 
     ``vectors`` has an ``is_listed`` column. ``list_similarity`` is null if no listed code has a
-    vector, and ``suggestion_rank`` is set for the ``limit`` closest unlisted diagnoses.
+    vector, and ``suggestion_rank`` is set for the ``limit`` closest unlisted diagnoses. The vector of
+    a rare code is partly chance, so its closeness is discounted.
     """
-    listed = vectors.where("is_listed").selectExpr("occurrences", "posexplode(vector)")
-    sums = listed.groupBy("pos").agg(F.expr("sum(col * sqrt(occurrences))")).collect()
-    centre = np.array([total for _, total in sorted(sums)])
+    parts = vectors.where(F.col("code_type") == DIAGNOSIS).selectExpr("*", "posexplode(vector)")
+    listed, others = (
+        f"sum(col * {weight}) FILTER (WHERE {chosen}) / sum({weight}) FILTER (WHERE {chosen})"
+        for weight, chosen in (("sqrt(occurrences)", "is_listed"), ("occurrences", "NOT is_listed"))
+    )
+    contrast = parts.groupBy("pos").agg(F.expr(f"{listed} - coalesce({others}, 0) AS gap")).dropna()
+    centre = np.array([gap for _, gap in sorted(contrast.collect())])
     direction = F.lit((centre / (np.linalg.norm(centre) or 1)).tolist()).cast("array<double>")
     products = F.zip_with("vector", direction, lambda a, b: a * b)
     scored = vectors.withColumn("list_similarity", F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
-    closest_first = [F.desc("list_similarity"), "code"]
+    trust = F.col("occurrences") / (F.col("occurrences") + HALF_TRUST_OCCURRENCES)
+    closest_first = [(trust * F.col("list_similarity")).desc(), "code"]
     suggested = (
         scored.where((F.col("code_type") == DIAGNOSIS) & F.expr("NOT is_listed AND list_similarity > 0"))
         .orderBy(*closest_first)
@@ -111,9 +115,11 @@ def suggest_codes(vectors: DataFrame, limit: int = 20) -> DataFrame:
     return scored.join(suggested, CODE_KEY, "left")
 
 
-def code_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def code_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, saved_dir: str | None = None
+) -> DataFrame:
     """Learn and save a vector per code, and rank diagnoses that may be missing from the list."""
-    population = Population.from_folder(spark, data_dir)
-    vectors = learn_vectors(population.dated_codes())
+    population = Population.from_folder(spark, data_dir, saved_dir)
+    vectors = learn_vectors(population.codes())
     saved = TableStore(spark, output_dir).write(VECTORS_TABLE, vectors)
     return suggest_codes(population.mark_listed(saved))

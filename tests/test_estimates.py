@@ -12,7 +12,7 @@ from claimloom.estimates import sizing
 from claimloom.estimates.completion import claim_completion_forecast
 from claimloom.estimates.monitoring import approx_claim_lag_quantiles, dominant_keys
 from claimloom.patterns.itemsets import frequent_code_sets
-from tests.support import day, rows_of, sql_rows
+from tests.support import day, moment, record, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(params=["messy_dir", "medium_dir"])
@@ -78,6 +78,19 @@ def test_the_forecast_foresees_claims_that_arrive_later(spark, large_dir):
     assert received < 0.85 * final and projected == pytest.approx(final, rel=0.03)
 
 
+def test_the_forecast_reaches_the_latest_load_and_learns_nothing_from_unknown_dates(spark, tmp_path):
+    loads = {"1900-01": [1, 3, 3, 3], "2020-01": [1, 1, 2, 2, 3], "2020-02": [2, 3], "2020-03": [3, 3]}
+    claims = [
+        record("p", f"{month}-01", received_at=moment(f"2020-0{load}-20")) for month in loads for load in loads[month]
+    ]
+    assert rows_of(claim_completion_forecast(spark, write_tables(tmp_path, claim_record=claims))) == [
+        (190001, 4, 1.0, 4.0),
+        (202001, 5, 1.0, 5.0),
+        (202002, 2, 0.8, 2.5),
+        (202003, 2, 0.4, 5.0),
+    ]
+
+
 def test_a_key_right_at_the_threshold_is_found_among_many_rare_ones(spark):
     key = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 3 = 0 THEN NULL ELSE string(id) END"
     assert rows_of(dominant_keys(spark.range(100_000), {"k": F.expr(key)})) == [("k", "", 500)]

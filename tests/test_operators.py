@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.combine import attach_children
 from claimloom.operators.intervals import join_covering_spans, number_runs
-from claimloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from claimloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, product_join
 from claimloom.operators.overlap import overlapping_pairs
 from claimloom.operators.projection import principal_components
 from claimloom.operators.ranking import number_within, rank_by_count
 from claimloom.operators.similarity import nearest_sets
 from claimloom.operators.stacking import stack_codes
 from claimloom.scratch import pin
-from tests.support import day, frame, in_order, physical_plan, rows_of, settings
+from claimloom.session import changed_settings
+from tests.support import day, frame, in_order, physical_plan, rows_of
 
 
 def test_stacking_gives_one_row_per_filled_slot(spark):
@@ -45,7 +46,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, without_broadcasts):
     lookup = Lookup.of(spark.range(10).selectExpr("id", "array(struct(repeat('x', 1000))) AS load"))
     assert 10_000 < lookup.size_bytes < 12_000
     for limit, is_broadcast in ((12_000, True), (10_000, False)):
-        with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        with changed_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
             plan = physical_plan(lookup.join(spark.range(99), "id"))
             assert ("SortMergeJoin" not in plan) == is_broadcast
 
@@ -55,7 +56,7 @@ def test_salted_joins_equal_plain_ones(spark, without_broadcasts, how):
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id % 50 END AS key"
     rows = spark.range(6000, numPartitions=8).selectExpr(key, "id")
     table = spark.range(0, 50, 2).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert rows_of(Lookup.of(table).join(rows, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
@@ -63,7 +64,7 @@ def test_salted_joins_equal_plain_ones(spark, without_broadcasts, how):
 def test_prefiltering_loses_no_match_and_sheds_what_memory_allows(spark, limit, most_rows):
     rows = spark.range(40_000).selectExpr("string(id) AS key")
     lookup = Lookup.of(rows.where("int(key) % 20 = 0"))
-    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+    with changed_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         assert 0.8 * most_rows <= lookup.prefilter(rows, ["key"]).count() <= most_rows
         assert rows_of(lookup.join(rows, "key")) == rows_of(lookup.table)
 
@@ -71,7 +72,7 @@ def test_prefiltering_loses_no_match_and_sheds_what_memory_allows(spark, limit,
 def test_salting_spreads_a_third_of_the_rows_being_copies(spark, without_broadcasts):
     rows = spark.range(300_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key")
     fixed_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, fixed_tasks):
+    with changed_settings(spark, fixed_tasks):
         joined = Lookup.of(spark.range(5000).toDF("key")).join(rows, "key")
         loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 300_000 and max(loads) < 30_000
@@ -79,7 +80,7 @@ def test_salting_spreads_a_third_of_the_rows_being_copies(spark, without_broadca
 
 def test_numbering_continues_across_ranges(spark):
     values = [("big" if n % 5 else f"g{n % 3}", (n * 7919) % 1009) for n in range(1009)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_within(frame(spark, "name string, value int", values), ["name"], ["value"])
     seen = Counter()
     for name, _, position in rows_of(numbered, "name", "value", "position"):
@@ -134,8 +135,15 @@ def test_baskets_that_hold_every_item_are_never_paired_out(spark):
     assert rows_of(pairs.groupBy(F.expr("item_b - item_a"), "overlap").count()) == [(1, 3, 100_000)]
 
 
-@pytest.mark.parametrize("exact_queries", [0, 1000])
-def test_nearest_sets_against_brute_force(spark, exact_queries):
+def test_a_product_is_whole_and_spread_over_tasks(spark):
+    left, right = (spark.range(600).selectExpr("if(id < 500, 0, id) AS key", f"id AS {side}") for side in "lr")
+    joined = product_join(left, right, "key", rows_per_task=10).withColumn("task", F.spark_partition_id())
+    loads = [count for _, count in rows_of(joined.distinct().groupBy("task").count())]
+    assert sum(loads) == 500 * 500 + 100 == joined.count() and max(loads) < sum(loads) / 2
+
+
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_nearest_sets_against_brute_force(spark, exhaustive):
     rng = random.Random(3)
 
     def draw(prefix, count):
@@ -150,7 +158,7 @@ def test_nearest_sets_against_brute_force(spark, exact_queries):
         frame(spark, "id string, items array<long>", [(name, sorted(items)) for name, items in sets.items()])
         for sets in (queries, pool)
     )
-    matches = rows_of(nearest_sets(*tables, exact_queries=exact_queries))
+    matches = rows_of(nearest_sets(*tables, closeness=1, miss_rate=1e-6) if exhaustive else nearest_sets(*tables))
     assert [name for name, _, _ in matches] == sorted(queries)
     closeness = []
     for name, match, similarity in matches:
@@ -159,7 +167,7 @@ def test_nearest_sets_against_brute_force(spark, exact_queries):
         if 0.2 <= best < 1:
             closeness.append((similarity or 0) / best)
     assert len(closeness) > 50 and np.mean(np.array(closeness) >= 0.8) >= 0.9
-    assert not exact_queries or min(closeness) == 1
+    assert not exhaustive or min(closeness) == 1
 
 
 def test_principal_components_equal_a_dense_decomposition(spark):
