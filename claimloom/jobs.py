@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from claimloom.cohorts import code_sets, controls, index, pooled
+from claimloom.cohorts import code_sets, controls, index, linked, pooled
 from claimloom.estimates import completion, monitoring, sizing
-from claimloom.exports import panel, timelines
+from claimloom.exports import mart, panel, release, timelines
 from claimloom.identity import keys, linkage
 from claimloom.ingest import claim_versions, code_lists, service_lines, validation
 from claimloom.journeys import history, stays, treatment
-from claimloom.models import early_detection, embeddings, lookalikes, propensity, segments
-from claimloom.patterns import associations, itemsets
-from claimloom.plans import population, refresh, run, steps
+from claimloom.models import crosswalk, early_detection, embeddings, lookalikes, propensity, segments
+from claimloom.patterns import associations, itemsets, safety
+from claimloom.plans import chain, population, refresh, run, steps
 from claimloom.providers import attribution, networks
 from claimloom.quality import feeds, tagging
 from claimloom.reports import designs, groups, incidence, prevalence, selection
@@ -22,6 +22,7 @@ JOBS = {
         run.cohort_study_run,
         run.cohort_study_other_groups,
         run.cohort_study_revise,
+        run.publish_study,
         steps.cohort_source_a,
         steps.cohort_source_b,
         steps.cohort_source_c,
@@ -33,12 +34,15 @@ JOBS = {
         steps.flagged_patients,
         refresh.study_incremental_refresh,
         population.population_claim_codes,
+        chain.run_saved_step,
+        chain.saved_table_job_chain,
         code_lists.load_code_list,
         service_lines.load_service_lines,
         validation.claim_validation,
         claim_versions.claim_version_upsert,
         index.clean_cohort_index,
         index.confirmed_cohort,
+        linked.linked_cohort_index,
         code_sets.code_set_cohorts,
         code_sets.prefix_code_cohort,
         pooled.pooled_cohort_claim_counts,
@@ -72,6 +76,7 @@ JOBS = {
         associations.code_enrichment,
         associations.diagnosis_cooccurrence,
         itemsets.frequent_diagnosis_sets,
+        safety.treatment_safety_signals,
         attribution.provider_ranking,
         attribution.index_provider,
         networks.referral_edges,
@@ -92,8 +97,11 @@ JOBS = {
         propensity.treatment_propensity,
         propensity.propensity_balance,
         embeddings.code_embeddings,
+        crosswalk.code_system_crosswalk,
         timelines.patient_timeline_export,
         panel.patient_panel_sample,
+        release.cohort_masked_release,
+        mart.claims_data_mart,
         followers.follow_cohort_entries,
         followers.follow_patient_status,
         followers.follow_stacked_codes,

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 from claimloom.exports.panel import write_panel
+from claimloom.exports.release import RELEASE_TABLE, cohort_masked_release
 from claimloom.exports.timelines import TIMELINE_TABLE, patient_timeline_export
 from claimloom.sources.feeds import SOURCE_B
 from claimloom.sources.schemas import CLAIM_SCHEMAS
@@ -12,11 +13,12 @@ from claimloom.sources.warehouse import Warehouse
 from tests.support import listed, record, rows_of, write_tables
 
 
-def test_timelines_are_json_lines_in_a_folder_per_year(spark, tmp_path, store):
+def test_timelines_are_json_lines_by_year_and_replace_an_earlier_export(spark, tmp_path, store):
     claims = [record("p", "2016-05-01", "U1", principal_procedure='é"\n'), record("p", None, "K1")]
-    folder = write_tables(tmp_path, claim_record=claims, diag_code_list=[listed("U1")])
-    patient_timeline_export(spark, folder, store.root)
-    files = Path(*store.folders(TIMELINE_TABLE)).glob("*/*.json")
+    for exported in ([record("removed", "2014-01-01", "U1")], claims):
+        folder = write_tables(tmp_path, claim_record=exported, diag_code_list=[listed("U1")])
+        patient_timeline_export(spark, folder, store.root)
+    files = Path(store.root, TIMELINE_TABLE).rglob("*.json")
     records = {path.parent.name: json.loads(path.read_bytes()) for path in files}
     assert set(records) == {"claim_year=2016", "claim_year=undated"}
     assert records["claim_year=2016"] == {
@@ -29,6 +31,21 @@ def test_timelines_are_json_lines_in_a_folder_per_year(spark, tmp_path, store):
     }
 
 
+def test_a_release_shows_codes_and_families_of_eleven_patients_and_no_fewer(spark, tmp_path, store):
+    claims = [record(f"p{n}", "2016-05-01", "U1", diagnosis_code_2=f"K10{n}") for n in range(11)]
+    claims += [record(f"p{n}", "2016-04-29", "U1X", principal_procedure="U1") for n in (0, *range(10))]
+    folder = write_tables(tmp_path, claim_record=claims, diag_code_list=[listed("U1")])
+    cohort_masked_release(spark, folder, store.root, secret="made up")
+    rows = rows_of(spark.read.parquet(store.folder(RELEASE_TABLE)))
+    subject = hashlib.sha256(b"made up:p0").hexdigest()
+    assert len(rows) == 42 and [row[1:] for row in rows if row[0] == subject] == [
+        (-2, "diag", None, "hidden"),
+        (-2, "proc", None, "hidden"),
+        (0, "diag", "K10", "family"),
+        (0, "diag", "U1", "full"),
+    ]
+
+
 def test_the_panel_can_be_drawn_without_spark_and_keeps_its_schemas(spark, small_dir, store):
     def is_drawn(token, zip_code):
         if token is None or zip_code is None:

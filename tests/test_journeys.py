@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 from claimloom.cohorts.controls import match_controls, matched_controls
 from claimloom.cohorts.index import confirmed_patients
+from claimloom.cohorts.linked import linked_cohort_index
 from claimloom.definitions import sql_definition
 from claimloom.journeys.history import periods_of_activity
 from claimloom.journeys.stays import merge_stays
 from claimloom.journeys.treatment import kaplan_meier, therapy_lines
-from tests.support import frame, rows_of, sql_rows
+from claimloom.patterns.safety import sequence_ratios
+from tests.support import day, filing, frame, listed, record, rows_of, sql_rows, write_tables
 
 
 def on(number: int) -> dt.date:
@@ -88,3 +90,27 @@ def test_controls_come_from_their_cases_stratum_and_serve_once(spark, medium_dir
     assert len(used) == len(set(used) - cases)
     due = {stratum: min(sizes[stratum, False], 3 * sizes[stratum, True]) for stratum in strata.values()}
     assert Counter(strata[control] for control in used) == Counter(due)
+
+
+def test_a_safety_signal_counts_onsets_within_180_days_of_a_well_observed_start(spark):
+    def history(patient, onset, since=-180, until=180):
+        events = [(since, "proc", "first"), (0, "drug", "X"), (9, "drug", "X"), (until, "proc", "last")]
+        return [(patient, *event) for event in [*events, (onset, "diag", "K"), (until, "diag", "K")]]
+
+    rows = [row for n, onset in enumerate([1, 1, 90, 180, -180, 0]) for row in history(f"p{n}", onset)]
+    rows += history("late", 181, until=181) + history("new", 1, since=-179) + history("gone", 1, until=179)
+    events = frame(spark, "patient_id string, offset int, code_type string, code string", rows)
+    dated = events.selectExpr("*", "date_add(DATE '2016-07-01', offset) AS claim_date")
+    assert rows_of(sequence_ratios(dated)) == [("drug", "X", "K", 7, 4, 1, 3.0)]
+
+
+def test_a_changed_token_or_zip_makes_a_false_new_patient(spark, tmp_path):
+    claims = [record("old", "2015-03-01", "U1"), record("000", "2016-01-01", "U1", member_adr_zip="1")]
+    claims += [record("new", "2016-01-01", "K1"), record("new", "2016-02-01", "U1"), record("000")]
+    filings = [filing(1, "old", None, key2=" x", zip3="9"), filing(2, "new", None, key2="x", zip3=None)]
+    folder = write_tables(tmp_path, claim_record=claims, vw_patient=filings, diag_code_list=[listed("U1")])
+    columns = ("person_id", "patient_ids", "index_date", "diagnosis_days", "is_new", "new_ids", "false_new_ids")
+    assert rows_of(linked_cohort_index(spark, folder), *columns) == [
+        ("0001", ["0001"], day("2016-01-01"), 1, False, 0, 0),
+        ("new", ["new", "old", "old9"], day("2015-03-01"), 2, False, 1, 1),
+    ]

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.definitions import sql_definition
+from claimloom.functions.identifiers import real_token
 from claimloom.identity.calibration import EVIDENCE_GRID, hidden_pair_odds, mixture_odds
-from claimloom.identity.linkage import LINKS_TABLE, probabilistic_patient_linkage
+from claimloom.identity.keys import linked_people
+from claimloom.identity.linkage import LINKS_TABLE, link_patients, probabilistic_patient_linkage
 from claimloom.jobs import JOBS
-from claimloom.models import early_detection, embeddings, propensity, segments
+from claimloom.models import crosswalk, early_detection, embeddings, propensity, segments
 from claimloom.models.logistic import INTERCEPT
 from claimloom.models.lookalikes import similar_patients
 from claimloom.plans.population import Population
+from claimloom.sources.warehouse import Warehouse
 from tests.renamed_patients import renamed_patients
 from tests.support import day, frame, listed, record, rows_of, sql_rows, write_tables
 
@@ -31,6 +34,8 @@ OPEN_ENDED_JOBS = [
     "treatment_propensity",
     "propensity_balance",
     "code_embeddings",
+    "code_system_crosswalk",
+    "claims_data_mart",
     "probabilistic_patient_linkage",
 ]
 
@@ -126,10 +131,10 @@ def test_saved_detectors_give_the_risks_and_no_fold_sees_its_own_labels(spark, s
         score = model[fold, None] + model.get((fold, str(int(patient) % 6)), 0)
         assert risk == pytest.approx(sigmoid(score))
 
+    before = dict(rows_of(risks.where("fold = 0"), "patient_id", "risk"))
     flipped = risks.selectExpr("patient_id", "if(fold = 0, 1 - label, label) AS label")
     again = early_detection.cross_validate(flipped.join(examples.drop("label"), "patient_id"), store, 2)
-    before, after = (dict(rows_of(run.where("fold = 0"), "patient_id", "risk")) for run in (risks, again))
-    assert after == pytest.approx(before)
+    assert dict(rows_of(again.where("fold = 0"), "patient_id", "risk")) == pytest.approx(before)
 
 
 @pytest.mark.parametrize("tables", ["messy_dir", "medium_dir"])
@@ -160,24 +165,73 @@ def test_rare_mixes_get_segments_beside_a_dominant_one(spark, store, different):
     assert used == different and farthest < 1e-9
 
 
-def test_similar_patients_are_the_best_outsiders(spark, messy_dir):
-    cases = {row[0] for row in sql_rows(messy_dir, sql_definition("clean_cohort_index"))}
-    on_list = {code for code, _ in sql_rows(messy_dir, sql_definition("cleaned_code_list"))}
-    profiles = defaultdict(set)
-    for patient, *_, code_type, code in sql_rows(messy_dir, sql_definition("population_claim_codes")):
-        profiles[patient] |= {code} - on_list if code_type == "diag" else set()
-
-    matches = rows_of(similar_patients(spark, messy_dir))
+def test_similar_patients_are_near_the_best_and_comparisons_grow_with_the_data(
+    spark, medium_dir, large_dir, caplog
+):
+    def search(data_dir):
+        caplog.clear()
+        with caplog.at_level("INFO", "claimloom.operators.similarity"):
+            matches = rows_of(similar_patients(spark, data_dir))
+        return matches, sum(entry.args[0] for entry in caplog.records if entry.module == "similarity")
+
+    (_, fewer), (matches, more) = search(medium_dir), search(large_dir)
+    assert 0 < more <= 15 * fewer
+    cases = {row[0] for row in sql_rows(large_dir, sql_definition("clean_cohort_index"))}
+    unlisted = f"ANTI JOIN ({sql_definition('cleaned_code_list')}) USING (code) WHERE code_type = 'diag'"
+    held = f"SELECT DISTINCT patient_id, code FROM ({sql_definition('population_claim_codes')}) {unlisted}"
+    held = pd.DataFrame(sql_rows(large_dir, held), columns=["patient", "code"])
+    profiles, outsiders = held.groupby("patient").code.agg(list), held[~held.patient.isin(cases)]
+    numbers, names = pd.factorize(outsiders.patient)
+    holders = {code: numbers[rows] for code, rows in outsiders.groupby("code").indices.items()}
+    sizes, closeness = np.bincount(numbers), []
     assert [patient for patient, _, _ in matches] == sorted(cases)
     for patient, match, similarity in matches:
-        own = profiles[patient]
-        outsiders = {
-            name: len(own & other) / max(len(own | other), 1)
-            for name, other in profiles.items()
-            if name not in cases
-        }
-        best = max(outsiders.values())
-        assert (similarity, outsiders.get(match)) == ((best, best) if best >= 0.2 else (None, None))
+        own, shared = profiles.get(patient, []), np.zeros(len(names))
+        for code in own:
+            shared[holders.get(code, [])] += 1
+        true = shared / (len(own) + sizes - shared)
+        assert match is None or 0.2 <= similarity == true[names.get_loc(match)]
+        closeness += [(similarity or 0) / true.max()] if true.max() >= 0.2 else []
+    assert np.mean(np.array(closeness) >= 0.8) >= 0.95
+
+
+def test_neighbours_are_counted_across_years_as_in_one_sorted_history(spark):
+    days = np.cumsum(np.random.default_rng(0).choice([1, 1, 1, 1, 9, 9, 90, 400], 300)).tolist()
+    words = [offset % 23 for offset in days]
+    events = frame(spark, "offset int, word long", list(zip(days, words)))
+    dated = events.selectExpr("1 AS patient", "date_add(DATE '2000-01-01', offset) AS claim_date", "word")
+    pairs = Counter(tuple(sorted(pair)) for step in range(1, 6) for pair in zip(words, words[step:]))
+    expected = sorted((*pair, count) for pair, count in pairs.items() if pair[0] != pair[1])
+    assert rows_of(embeddings.count_neighbours(dated)) == expected
+
+
+def test_rare_codes_seen_only_with_each_other_or_alone_get_vectors(spark):
+    common = spark.range(30_000).selectExpr("string(id DIV 6)", "string(id % 1500)")
+    rare = frame(spark, "patient_id string, code string", [("p", "rare"), ("p", "rarer"), ("q", "lone")])
+    codes = rare.union(common).selectExpr("*", "'diag' AS code_type", "DATE '2016-01-01' AS claim_date")
+    vectors = dict(rows_of(embeddings.learn_vectors(codes), "code", "vector"))
+    assert len(vectors) == 1503 and np.allclose(np.linalg.norm(list(vectors.values()), axis=1), 1)
+
+
+def test_the_crosswalk_keeps_codes_in_sets_that_it_never_saw(spark, large_dir, store):
+    found = rows_of(crosswalk.code_system_crosswalk(spark, large_dir, store.root))
+    sets = defaultdict(set)
+    for name, _, code in rows_of(Population.from_folder(spark, large_dir).code_sets("condition")):
+        sets[code].add(name)
+    agreeing = [sets[old] == sets.get(new) for old, new, patients, *_ in found if patients >= 20 and old in sets]
+    assert len(agreeing) >= 50 and np.mean(agreeing) >= 0.8
+    assert all((new is None) == (patients == 0) == (shared == 0) for _, new, patients, shared, _ in found)
+    carried = {code for (code,) in rows_of(store.read(crosswalk.CARRIED_LIST_TABLE), "diag_code")}
+    assert carried == {new for _, new, *_, is_listed in found if is_listed and new} != set()
+
+
+def test_the_crosswalk_prefers_a_telling_code_to_a_common_one(spark):
+    before, after = day("2015-09-30"), day("2015-10-01")
+    rows = [(patient, date, code) for patient in "abcd" for date, code in ((before, "9"), (after, "Z"))]
+    rows += [(patient, date, code) for patient in "aab" for date, code in ((before, "1"), (after, "A"))]
+    rows += [("e", before, "2"), ("e", before, "B"), ("e", after, "3"), ("e", None, "C")]
+    found = rows_of(crosswalk.learn_crosswalk(frame(spark, "patient_id string, claim_date date, code string", rows)))
+    assert found == [("1", "A", 2, 2), ("2", None, 0, 0), ("9", "Z", 4, 4)]
 
 
 def test_codes_withheld_from_the_list_are_suggested(spark, large_dir, store):
@@ -214,6 +268,20 @@ def test_linkage_reunites_renamed_patients_and_keeps_strangers_apart(spark, tmp_
     assert store.read(LINKS_TABLE).where("probability <= 0.5 OR probability > 1").isEmpty()
 
 
+def test_linkage_finds_patients_by_history_when_one_feed_has_other_tokens(spark, medium_dir, store):
+    warehouse = Warehouse.from_folder(spark, medium_dir)
+    hidden = warehouse["claims_header"].withColumn("patientsuffix", F.concat(F.lit("~"), real_token("patientsuffix")))
+    person = dict(rows_of(linked_people(warehouse)))
+    linked = link_patients(Population(warehouse.replacing({"claims_header": hidden})), store)
+    ids = [patient for (patient,) in rows_of(linked, "patient_id")]
+    seen_elsewhere = {person[patient] for patient in ids if patient in person}
+    findable = {patient for patient in ids if patient[:1] == "~" and person.get(patient[1:]) in seen_elsewhere}
+    links = [sorted(pair) for pair in rows_of(store.read(LINKS_TABLE), "src", "dst")]
+    across = [(known, sought) for known, sought in links if known in person and sought[:1] == "~"]
+    right = [sought for known, sought in across if person[known] == person.get(sought[1:])]
+    assert len(right) >= 0.85 * len(across) and len(set(right)) >= 0.3 * len(findable) > 100
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", OPEN_ENDED_JOBS)
 def test_empty_tables_give_empty_results(spark, empty_dir, name):
