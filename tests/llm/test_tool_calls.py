@@ -91,11 +91,17 @@ def test_calls_are_linked_ordered_and_serialised(spark):
 
 def test_faults_and_odd_rows(spark):
     cases = [
-        ((1, 1, "assistant", call("a") + call("b", "c") + call(None)), ["b: no result", "b: unmet dependency c", "no id"]),
+        (
+            (1, 1, "assistant", call("a") + call("b", "c") + call(None)),
+            ["b: no result", "b: unmet dependency c", "no id"],
+        ),
         ((1, 2, "tool", result("a") + result("c") + result("d")), ["c: result before its call", "d: no call"]),
         ((1, 3, "assistant", call("a") + call("c", "a", name="x")), ["a: id used before", "c: unknown tool"]),
         ((2, 1, "assistant", call("a", "b") + call("b", "a")), ["a: circular dependency", "b: circular dependency"]),
-        ((2, 2, "assistant", call("c", name="trip") + "<tool_call>{oops</tool_call>"), ["c: $.city: missing", "not a JSON object"]),
+        (
+            (2, 2, "assistant", call("c", name="trip") + "<tool_call>{oops</tool_call>"),
+            ["c: $.city: missing", "not a JSON object"],
+        ),
         ((2, 3, "assistant", call("d", arguments="oops")), ["d: arguments are not an object"]),
         ((2, 4, "tool", "".join(map(result, "abcdd"))), ["d: id used before"]),
         ((None, None, "assistant", call("a") + "long " * 200_000), []),
