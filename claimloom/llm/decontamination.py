@@ -66,14 +66,14 @@ def benchmark_overlap(
             F.collect_set(F.when(F.col("occurs"), F.col("item_ids"))).alias("item_ids"),
         )
     )
-    hit_words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return found.withColumn("spans", _merged(F.sort_array("spans"))).select(
+    covered = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.end - 1)))
+    return found.withColumn("hit", F.sort_array(F.array_distinct(covered))).select(
         "doc_id",
         "n_words",
-        "spans",
-        hit_words.alias("n_hit"),
+        _runs("hit").alias("spans"),
+        F.size("hit").cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten("item_ids"))).alias("item_ids"),
-        (F.size("spans") > 0).alias("contaminated"),
+        (F.size("hit") > 0).alias("contaminated"),
     )
 
 
@@ -151,13 +151,8 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        earlier = F.slice(merged, 1, F.size(merged) - 1)
-        extended = F.concat(earlier, F.array(_span(last.start, F.greatest(last.end, span.end))))
-        return F.when(span.start <= last.end, extended).otherwise(F.concat(merged, F.array(span)))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start: long, end: long>>"), add)
+def _runs(positions: str) -> Column:
+    """The spans of consecutive numbers in a sorted array column."""
+    firsts = F.filter(positions, lambda position, at: ~F.get(positions, at - 1).eqNullSafe(position - 1))
+    lasts = F.filter(positions, lambda position, at: ~F.get(positions, at + 1).eqNullSafe(position + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: _span(first, last + 1))

@@ -81,6 +81,11 @@ def test_spans_are_merged(spark):
     assert [tuple(span) for span in row.spans] == [(1, 27), (28, 30)]
 
 
+def test_a_long_text_may_have_very_many_hits(spark):
+    [row] = benchmark_overlap(documents(spark, ["Éclair or " * 100_000]), benchmark(spark)).collect()
+    assert (row.n_words, row.n_hit, len(row.spans), row.item_ids) == (200_000, 100_000, 100_000, [4])
+
+
 def test_empty_tables(spark):
     assert benchmark_overlap(documents(spark, []), benchmark(spark)).collect() == []
     clean = benchmark_overlap(documents(spark, ["a b", None]), benchmark(spark, []))
