@@ -64,7 +64,7 @@ def _blocks(turns: DataFrame, pattern: Column) -> DataFrame:
 
     def fields(body: Column, parsed: Column) -> Column:
         is_call = F.col("role") == CALLER
-        unquoted = F.try_parse_json(F.coalesce(member(parsed, "arguments"), F.lit("{}")))
+        unquoted = _parsed(F.coalesce(member(parsed, "arguments"), F.lit("{}")))
         arguments = F.coalesce(unquoted, member(parsed, "arguments", "variant"))
         payload = F.when(is_call, arguments).otherwise(member(parsed, "content", "variant"))
         needs = all_of(F.when(is_call, member(parsed, "depends_on", "array<string>")))
@@ -77,7 +77,7 @@ def _blocks(turns: DataFrame, pattern: Column) -> DataFrame:
             F.when(~is_object, body).alias("raw"),
         )
 
-    parsed = F.zip_with("bodies", F.transform("bodies", lambda body: F.try_parse_json(body)), fields)
+    parsed = F.zip_with("bodies", F.transform("bodies", _parsed), fields)
     return (
         turns.select(
             *TURN_KEY,
@@ -100,6 +100,11 @@ def _blocks(turns: DataFrame, pattern: Column) -> DataFrame:
     )
 
 
+def _parsed(text: Column) -> Column:
+    """The JSON value as a variant, or null. It is read as a member, since Spark ignores trailing text."""
+    return member(F.try_parse_json(F.concat(F.lit('{"whole":'), text, F.lit("}"))), "whole", "variant")
+
+
 def _topologically_sorted(blocks: Column) -> Column:
     """Kahn's algorithm within a turn: (placed, pending), where what stays pending waits on a cycle.
 

@@ -99,7 +99,7 @@ def test_faults_and_odd_rows(spark):
         ((1, 3, "assistant", call("a") + call("c", "a", name="x")), ["a: id used before", "c: unknown tool"]),
         ((2, 1, "assistant", call("a", "b") + call("b", "a")), ["a: circular dependency", "b: circular dependency"]),
         (
-            (2, 2, "assistant", call("c", name="trip") + "<tool_call>{oops</tool_call>"),
+            (2, 2, "assistant", call("c", name="trip") + "<tool_call>{} oops</tool_call>"),
             ["c: $.city: missing", "not a JSON object"],
         ),
         ((2, 3, "assistant", call("d", arguments="oops")), ["d: arguments are not an object"]),
@@ -116,7 +116,7 @@ def test_faults_and_odd_rows(spark):
     assert {(row.conv_id, row.turn): row.errors for row in rows} == {turn[:2]: errors for turn, errors in cases}
     messages = {(row.conv_id, row.turn): json.loads(row.message) for row in rows}
     assert all(row.message == canonical(json.loads(row.message)) for row in rows)
-    assert messages[2, 2]["tool_calls"][1] == {"raw": "{oops"}
+    assert messages[2, 2]["tool_calls"][1] == {"raw": "{} oops"}
     assert len(messages[None, None]["content"]) == 999_999 and messages[3, 2]["content"] == ""
 
 
