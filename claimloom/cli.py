@@ -6,31 +6,33 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from claimloom.jobs import JOBS
 from claimloom.session import cluster_session, local_session
 
+DESCRIPTION = "Patient cohorts and studies from medical claims."
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIPTION
+) -> None:
+    arguments = vars(build_parser(jobs, description).parse_args(argv))
     name, cores, result_dir, rows = (arguments.pop(key) for key in ("job", "local", "result", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
     spark = local_session(cores) if cores else cluster_session(f"claimloom {name}")
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="claimloom", description="Patient cohorts and studies from medical claims."
-    )
+def build_parser(jobs: Mapping[str, Callable] = JOBS, about: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="claimloom", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
