@@ -109,3 +109,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their 4-word shingles are 85% alike."""
     documents = read_table(spark, data_dir, "documents")
     return similarity_components(documents, Similarity(shingle_words=4, threshold=0.85))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        document_shards,
+        language_model_scores,
+        document_languages,
+        repeated_passages,
+        benchmark_contamination,
+        piece_encoding,
+        quality_verdicts,
+        near_duplicate_groups,
+    )
+}
