@@ -23,8 +23,8 @@ from claimloom.scratch import pin, release
 
 SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>"
 MEMBERS = "canopy long, doc_id long, n_shingles long, largest_partner long, shingles array<long>"
-# A set weighs this many shingles more than it has, which also bounds the number of sets in a chunk.
-SET_OVERHEAD = 100
+# Every query of a chunk looks at all its sets, so their number bounds the time of a task.
+SETS_PER_CHUNK = 128
 
 
 def screened_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -97,8 +97,8 @@ def canopy_members(sets: DataFrame, similarity: Similarity, chunk_shingles: int)
 
 def chunks_needed(chunk_shingles: int) -> Column:
     """How many chunks a group of sets fills. However large the sets are, two go in a chunk."""
-    weight = F.least(F.col("n_shingles") + SET_OVERHEAD, F.lit(chunk_shingles / 2))
-    return F.ceil(F.sum(weight) / chunk_shingles)
+    by_size = F.sum(F.least("n_shingles", F.lit(chunk_shingles // 2))) / chunk_shingles
+    return F.ceil(F.greatest(by_size, F.count("*") / SETS_PER_CHUNK))
 
 
 def _holders(block: Block) -> tuple[Tally, np.ndarray]:
