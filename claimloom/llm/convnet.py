@@ -46,21 +46,22 @@ class Sample:
     labels: np.ndarray
     counts: np.ndarray
 
-    def word_evidence(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def word_evidence(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
         """The buckets that several texts have, how many do, and how surely each means label 1.
 
         That is a high power of the share of such texts among those with the word. One such text is
         not counted, as every rare word of a text would otherwise give its label away.
         """
-        distinct = [pd.unique(text) for text in self.texts]
-        owners = np.repeat(np.arange(len(distinct)), [len(own) for own in distinct])
-        words, buckets = pd.factorize(np.concatenate([np.empty(0, np.int32), *distinct]))
-        weights = self._independent_weights()[owners]
-        positive = np.maximum(np.bincount(words, weights * self.labels[owners]) - 1, 0)
-        exposure = np.bincount(words, weights)
-        evidence = (positive / (exposure + 1)) ** 3
-        is_recurrent = np.bincount(words) > 1
-        return buckets[is_recurrent], exposure[is_recurrent], evidence[is_recurrent]
+        occurring = np.concatenate([np.empty(0, np.int32), *map(pd.unique, self.texts)])
+        occurring, holders = np.unique(occurring, return_counts=True)
+        buckets = pd.Index(occurring[holders > 1])
+        exposure, positive = np.zeros((2, len(buckets) + 1))
+        for text, label, weight in zip(self.texts, self.labels, self._independent_weights()):
+            rows = buckets.get_indexer(text)
+            exposure[rows] += weight
+            positive[rows] += weight * label
+        evidence = (np.maximum(positive - 1, 0) / (exposure + 1)) ** 3
+        return buckets, exposure[:BLANK], evidence[:BLANK]
 
     def _independent_weights(self) -> np.ndarray:
         """A text with label 1 weighs one. Near copies, known by their least word pair, share a weight."""
@@ -103,7 +104,7 @@ class ConvNet:
         embeddings = (np.append(freedom, 0)[:, None] * noise).astype(np.float32)
         embeddings[:BLANK, 0] = evidence
         odds = (sample.counts @ sample.labels + 0.5) / (sample.counts @ (1 - sample.labels) + 1)
-        net = cls(pd.Index(buckets), embeddings, *_initial_filters(training, random), np.array(np.log(odds)))
+        net = cls(buckets, embeddings, *_initial_filters(training, random), np.array(np.log(odds)))
         if 0 < sample.labels.sum() < len(sample.labels):
             net._descend(sample, freedom, training, random)
         else:
@@ -153,13 +154,13 @@ class ConvNet:
         self, sample: Sample, freedom: np.ndarray, training: Training, random: np.random.Generator
     ) -> None:
         """Adam for the dense parameters and plain steps for the embeddings, on batches with both labels."""
-        texts = [self.buckets.get_indexer(text) for text in sample.texts]
+        texts = sample.texts
         chances = 0.5 / np.bincount(sample.labels)[sample.labels]
         shares = sample.counts / sample.counts.sum() / chances / training.batch_size
         means, squares = ([np.zeros(parameter.shape) for parameter in self.dense()] for _ in range(2))
         batches = random.choice(len(texts), (training.steps, training.batch_size), p=chances)
         for step, batch in enumerate(batches, start=1):
-            rows = np.concatenate([texts[text] for text in batch])
+            rows = self.buckets.get_indexer(np.concatenate([texts[text] for text in batch]))
             bounds = np.cumsum([0, *(len(texts[text]) for text in batch)])
             dense, touched, by_vector = self.gradients(rows, bounds, sample.labels[batch], shares[batch])
             for gradient, parameter in ((dense[0], self.kernels), (dense[2], self.weights)):
