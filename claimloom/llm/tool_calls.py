@@ -151,10 +151,12 @@ def _validated(mentions: DataFrame, tools: DataFrame, schema_depth: int) -> Data
         "unknown tool": is_call & F.col("parameters").isNull(),
         "arguments are not an object": is_call & ~F.col("payload").startswith("{"),
     }
+    is_checked = is_call & (F.col("mention") == 0) & F.col("payload").startswith("{")
+    arguments, schema = (F.when(is_checked, F.try_parse_json(text)) for text in ("payload", "parameters"))
     broken_rules = violations(F.col("arguments"), F.col("schema"), F.lit("$"), schema_depth)
     own_errors = all_of(
         F.array(*(F.when(holds, fault) for fault, holds in faults.items())),
-        F.when(is_call & F.col("payload").startswith("{"), broken_rules),
+        F.when(is_checked, broken_rules),
     )
     is_unmet = F.col("call").isNull() | (F.col("call.place.turn") > F.col("turn"))
     unmet = F.when(is_unmet, F.array(F.concat(F.lit("unmet dependency "), "named_id")))
@@ -166,7 +168,7 @@ def _validated(mentions: DataFrame, tools: DataFrame, schema_depth: int) -> Data
     return (
         Lookup.of(schemas)
         .join(mentions, "name", "left")
-        .withColumns({"arguments": F.try_parse_json("payload"), "schema": F.try_parse_json("parameters")})
+        .withColumns({"arguments": arguments, "schema": schema})
         .withColumn("errors", F.transform(errors, lambda error: F.concat_ws(": ", "id", error)))
         .withColumn("is_linked", is_first)
     )
