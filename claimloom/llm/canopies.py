@@ -25,6 +25,8 @@ SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>"
 MEMBERS = "canopy long, doc_id long, n_shingles long, largest_partner long, shingles array<long>"
 # Every query of a chunk looks at all its sets, so their number bounds the time of a task.
 SETS_PER_CHUNK = 128
+# A set weighs this many shingles more than it has. That leaves room for the uneven fill of hashed chunks.
+SET_OVERHEAD = 100
 
 
 def screened_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -97,7 +99,7 @@ def canopy_members(sets: DataFrame, similarity: Similarity, chunk_shingles: int)
 
 def chunks_needed(chunk_shingles: int) -> Column:
     """How many chunks a group of sets fills. However large the sets are, two go in a chunk."""
-    by_size = F.sum(F.least("n_shingles", F.lit(chunk_shingles // 2))) / chunk_shingles
+    by_size = F.sum(F.least(F.col("n_shingles") + SET_OVERHEAD, F.lit(chunk_shingles // 2))) / chunk_shingles
     return F.ceil(F.greatest(by_size, F.count("*") / SETS_PER_CHUNK))
 
 
