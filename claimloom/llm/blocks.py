@@ -1,18 +1,11 @@
-"""Running NumPy over a corpus in blocks of bounded size, which can ask for corpus-wide counts.
-
-A corpus has hundreds of words or shingles per document: too many to shuffle as one row each, and
-too skewed to join on. So a block counts its own keys first and sends each distinct key once, in
-arrays, to the bucket that owns its hash range. The buckets add up and reply. A key that is in every
-document thus costs its bucket one entry per block.
-"""
+"""Running NumPy over a corpus in blocks of bounded size, which can ask for corpus-wide counts."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimloom.llm.arrays import Columns
+from claimloom.llm.tallies import REQUESTS, Responder, Route, Tally, add_up
 from claimloom.scratch import measure
 from claimloom.session import shuffle_partitions
 from claimloom.shipping import ship_package
@@ -30,37 +25,6 @@ BLOCK_BYTES_SETTING = "spark.claimloom.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
-REQUESTS = "bucket int, block int, offset int, keys array<long>, counts array<int>, labels array<long>"
-ANSWERS = "block int, places array<int>, counts array<long>, labels array<long>"
-
-Columns = Mapping[str, Any]
-
-
-@dataclass(frozen=True)
-class Tally:
-    """Distinct, evenly spread 64-bit keys in ascending order, each with a count and maybe a label."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    labels: np.ndarray | None = None
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> Tally:
-        return cls(*np.unique(keys, return_counts=True))
-
-    def as_requests(self, buckets: int, block: int = 0) -> Columns:
-        """One row of ``REQUESTS`` for each bucket that owns some of the keys."""
-        owners = bucket_of(self.keys, buckets)
-        bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=buckets) != 0)
-        return {
-            "bucket": owners[bounds[:-1]],
-            "block": np.full(len(bounds) - 1, block),
-            "offset": bounds[:-1],
-            "keys": lists(self.keys.view(np.int64), bounds),
-            "counts": lists(self.counts.astype(np.int32), bounds),
-            "labels": lists(self.labels, bounds),
-        }
-
 
 @dataclass(frozen=True)
 class Block:
@@ -75,15 +39,7 @@ class Block:
 
     def answer(self, topic: str, asked: Tally) -> Tally:
         """The tally that this block sent, with the counts and smallest labels of the whole corpus."""
-        answers = self.answers.filter(pc.equal(self.answers["topic"], topic))
-        places = flat(answers["places"])
-        counts = asked.counts.astype(np.int64)
-        counts[places] = flat(answers["counts"])
-        if asked.labels is None:
-            return Tally(asked.keys, counts)
-        labels = asked.labels.copy()
-        labels[places] = flat(answers["labels"])
-        return Tally(asked.keys, counts, labels)
+        return asked.updated(self.answers.filter(pc.equal(self.answers["topic"], topic)))
 
     def totals(self, topic: str, keys: np.ndarray) -> np.ndarray:
         """How often each of ``keys`` is in the corpus, if this block sent ``Tally.of(keys)``."""
@@ -138,29 +94,31 @@ class Blocks:
             return grouped.applyInArrow(lambda rows: run(rows, None), struct)
         return grouped.cogroup(self.answers.groupBy("block")).applyInArrow(run, struct)
 
+    def gathered(self, tally_of: Callable[[Block], Tally], buckets: int) -> DataFrame:
+        """The blocks' tallies as they reach ``buckets``, which should be no fewer than the blocks."""
+        route = Route.between(self.rows.sparkSession, buckets, buckets)
+        requests = self.map(lambda block: route.requests(tally_of(block)), REQUESTS)
+        # A retried task may cut its rows into other blocks, so they all go by the task's number.
+        return route.deliver(requests.withColumn("block", F.spark_partition_id()))
+
     def counted(self, topic: str, tally_of: Callable[[Block], Tally]) -> Blocks:
         """Blocks that know, under ``topic``, the corpus-wide counts of the keys in their tallies."""
-        return self.asked(
-            topic, tally_of, lambda requests: requests.groupBy("bucket").applyInArrow(_add_up, ANSWERS)
-        )
+        return self.asked(topic, tally_of, add_up)
 
     def asked(
-        self,
-        topic: str,
-        tally_of: Callable[[Block], Tally],
-        respond: Callable[[DataFrame], DataFrame],
-        buckets: int | None = None,
+        self, topic: str, tally_of: Callable[[Block], Tally], respond: Responder, buckets: int | None = None
     ) -> Blocks:
         """Like ``counted``, where ``respond`` turns the ``REQUESTS`` into ``ANSWERS``."""
-        blocks = self._fixed()
-        buckets = buckets or blocks.count
+        blocks = self.fixed()
+        route = Route.between(self.rows.sparkSession, blocks.count, buckets or blocks.count)
         requests = blocks.map(
-            lambda block: tally_of(block).as_requests(buckets, block.rows["_block"][0].as_py()), REQUESTS
+            lambda block: route.requests(tally_of(block), block.rows["_block"][0].as_py()), REQUESTS
         )
-        answers = respond(requests).withColumn("topic", F.lit(topic))
+        answers = route.answers(requests, respond).withColumn("topic", F.lit(topic))
         return replace(blocks, answers=answers if self.answers is None else self.answers.union(answers))
 
-    def _fixed(self) -> Blocks:
+    def fixed(self) -> Blocks:
+        """These rows in a known ``count`` of blocks, which are the same whenever they are read."""
         if self.count is not None:
             return self
         count = max(self.needed(), shuffle_partitions(self.rows.sparkSession))
@@ -171,63 +129,6 @@ class Blocks:
         return int(self.rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Which of ``buckets`` equal ranges each unsigned 64-bit key is in."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-
-
-def flat(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """The items of a column of lists, end to end."""
-    return np.asarray(pc.list_flatten(column))
-
-
-def list_bounds(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Where each list starts among the ``flat`` items, followed by their number."""
-    return np.append(0, np.cumsum(np.asarray(pc.list_value_length(column).fill_null(0))))
-
-
-def lists(items: np.ndarray | pa.Array | None, bounds: np.ndarray) -> pa.ListArray:
-    """``items`` cut at ``bounds``. Without items, all the lists are empty."""
-    if items is None:
-        items, bounds = np.empty(0, np.int64), np.zeros_like(bounds)
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
-
-
-def smallest_by(groups: np.ndarray, values: np.ndarray, group_count: int) -> np.ndarray:
-    """The smallest of the integer ``values`` in each group."""
-    smallest = np.full(group_count, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, groups, values)
-    return smallest
-
-
-def reply(
-    requests: pa.Table, chosen: np.ndarray, counts: np.ndarray, labels: np.ndarray | None = None
-) -> pa.Table:
-    """``ANSWERS`` that give counts and labels to the ``chosen`` ones among the requests' flat keys."""
-    asked_bounds = list_bounds(requests["keys"])
-    bounds = np.searchsorted(chosen, asked_bounds)
-    places = chosen + np.repeat(requests["offset"].to_numpy() - asked_bounds[:-1], np.diff(bounds))
-    answers = {
-        "block": requests["block"],
-        "places": lists(places.astype(np.int32), bounds),
-        "counts": lists(counts.astype(np.int64), bounds),
-        "labels": lists(labels, bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer only for keys that other blocks have too. For the rest a block's own tally is right."""
-    own_counts, own_labels = flat(requests["counts"]), flat(requests["labels"])
-    distinct, places = np.unique(flat(requests["keys"]), return_inverse=True)
-    totals = np.bincount(places, own_counts)[places]
-    shared = np.flatnonzero(totals > own_counts)
-    if not len(own_labels):
-        return reply(requests, shared, totals[shared])
-    labels = smallest_by(places, own_labels, len(distinct))
-    return reply(requests, shared, totals[shared], labels[places[shared]])
-
-
 def _cut(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.Table]:
     numbers = np.cumsum(batch["_bytes"].to_numpy()) // block_bytes
     for start, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):

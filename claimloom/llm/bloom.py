@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from claimloom.llm.blocks import bucket_of
+from claimloom.llm.tallies import bucket_of
 from claimloom.llm.words import mix
 
 BITS_SET_PER_ENTRY = 5

@@ -15,8 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.blocks import Block, Blocks, Columns, Tally, flat, list_bounds, lists, smallest_by
+from claimloom.llm.arrays import Columns, flat, list_bounds, lists
+from claimloom.llm.blocks import Block, Blocks
 from claimloom.llm.shingles import Similarity
+from claimloom.llm.tallies import Tally, smallest_by
 from claimloom.llm.words import mix, sum_between
 from claimloom.operators.lookup import salted_join
 from claimloom.scratch import pin, release

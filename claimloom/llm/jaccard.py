@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from claimloom.llm.blocks import flat, list_bounds
+from claimloom.llm.arrays import flat, list_bounds
 from claimloom.llm.canopies import canopy_members, chunks_needed, screened_sets
 from claimloom.llm.divide_skip import InvertedIndex
 from claimloom.llm.shingles import Similarity

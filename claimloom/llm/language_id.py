@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.blocks import Block, Blocks, Columns
+from claimloom.llm.arrays import Columns
+from claimloom.llm.blocks import Block, Blocks
 from claimloom.llm.words import UNPUNCTUATED
 
 UNDETERMINED = "und"

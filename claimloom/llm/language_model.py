@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.blocks import ANSWERS, REQUESTS, Block, Blocks, Columns, Tally, flat, reply
+from claimloom.llm.arrays import Columns, flat
+from claimloom.llm.blocks import Block, Blocks
 from claimloom.llm.bloom import LogFrequencyFilter, expected_counts
+from claimloom.llm.tallies import ANSWERS, Tally, reply
 from claimloom.llm.words import LOWER_CASED, Words, mix, sum_between
 from claimloom.scratch import measure, pin
 
@@ -123,12 +125,12 @@ class LanguageModel:
         blocks = Blocks.of(documents.select("text"))
         segment_count = max(MIN_SEGMENTS, blocks.needed())
 
-        def count(block: Block) -> Columns:
+        def count(block: Block) -> Tally:
             tokens = Tokens.of(block)
             is_whole = tokens.places >= np.arange(order).clip(min=1)[:, None]
-            return Tally.of(tokens.ngrams(order)[is_whole]).as_requests(segment_count)
+            return Tally.of(tokens.ngrams(order)[is_whole])
 
-        counted = blocks.map(count, REQUESTS).groupBy("bucket")
+        counted = blocks.gathered(count, segment_count).groupBy("bucket")
         built = counted.applyInArrow(lambda counts: _build_segment(counts, bits_per_entry), SEGMENTS)
         segments = pin(built, free_shuffles=True)
         totals = measure(
@@ -175,15 +177,21 @@ class LanguageModel:
             shared = self.segments.sparkSession.sparkContext.broadcast(self._whole_filter())
             return blocks, lambda block, keys: shared.value.levels(keys)
 
+        blocks, order = blocks.fixed(), self.smoothing.order
+        # A corpus that is much larger than the one learned from is served by as many copies of each segment.
+        copies = max(1, round(blocks.count / self.segment_count))
+
         def respond(requests: DataFrame) -> DataFrame:
-            paired = requests.groupBy("bucket").cogroup(self.segments.groupBy("bucket"))
+            dealt = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+            copied = self.segments.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            paired = dealt.groupBy("bucket", "copy").cogroup(copied.groupBy("bucket", "copy"))
             return paired.applyInArrow(_probe_segment, ANSWERS)
 
-        order = self.smoothing.order
-        blocks = blocks.asked(
-            "levels", lambda block: Tally.of(Tokens.of(block).ngrams(order)), respond, self.segment_count
-        )
-        return blocks, lambda block, keys: block.answer("levels", Tally(keys, np.zeros(len(keys)))).counts
+        def ask(block: Block) -> Tally:
+            return _unseen(Tally.of(Tokens.of(block).ngrams(order)).keys)
+
+        blocks = blocks.asked("levels", ask, respond, self.segment_count)
+        return blocks, lambda block, keys: block.answer("levels", _unseen(keys)).counts
 
     def _whole_filter(self) -> LogFrequencyFilter:
         """The segments in one array, filled piece by piece so that the filter is never held twice."""
@@ -197,14 +205,17 @@ class LanguageModel:
         return LogFrequencyFilter(cells, bounds)
 
 
+def _unseen(keys: np.ndarray) -> Tally:
+    return Tally(keys, np.zeros(len(keys), np.int32))
+
+
 def _build_segment(requests: pa.Table, bits_per_entry: int) -> pa.Table:
-    keys, places = np.unique(flat(requests["keys"]).view(np.uint64), return_inverse=True)
-    counts = np.bincount(places, flat(requests["counts"]))
-    token_counts = counts[keys & np.uint64(1) == 0]
+    ngrams = Tally.of_requests(requests)[0]
+    token_counts = ngrams.counts[ngrams.keys & np.uint64(1) == 0]
     return pa.table(
         {
             "bucket": requests["bucket"][:1],
-            "cells": [LogFrequencyFilter.of_counts(keys, counts, bits_per_entry).cells.tobytes()],
+            "cells": [LogFrequencyFilter.of_counts(ngrams.keys, ngrams.counts, bits_per_entry).cells.tobytes()],
             "tokens": [int(token_counts.sum())],
             "vocabulary": [len(token_counts)],
         }

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.llm.blocks import Block, Blocks, Columns, Tally, lists
+from claimloom.llm.arrays import Columns, lists
+from claimloom.llm.blocks import Block, Blocks
+from claimloom.llm.tallies import Tally
 from claimloom.llm.words import Words, sum_between
 
 # The smallest difference covers, by period.

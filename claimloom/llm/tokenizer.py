@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from claimloom.llm.blocks import Block, Blocks, Columns, list_bounds, lists
+from claimloom.llm.arrays import Columns, list_bounds, lists
+from claimloom.llm.blocks import Block, Blocks
 from claimloom.llm.piece_model import UNKNOWN_SURFACE, PieceModel
 from claimloom.llm.viterbi import Segmenter
 

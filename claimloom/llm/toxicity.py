@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.blocks import Block, Blocks, Columns, flat, list_bounds, lists
+from claimloom.llm.arrays import Columns, flat, list_bounds, lists
+from claimloom.llm.blocks import Block, Blocks
 from claimloom.llm.convnet import ConvNet, Sample, Training
 from claimloom.llm.words import UNPUNCTUATED, Words
 from claimloom.operators.lookup import Lookup

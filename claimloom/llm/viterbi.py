@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.blocks import lists
+from claimloom.llm.arrays import lists
 from claimloom.llm.piece_model import BYTE, NORMAL, PieceModel
 
 NO_PIECE = -1

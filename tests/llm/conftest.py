@@ -1,6 +1,7 @@
 import pytest
 
 from claimloom.llm.blocks import BLOCK_BYTES_SETTING
+from claimloom.llm.tallies import FAN_OUT_SETTING
 from claimloom.session import changed_settings
 
 
@@ -9,3 +10,10 @@ def tiny_blocks(spark):
     """Spread even a few rows over many blocks."""
     with changed_settings(spark, {BLOCK_BYTES_SETTING: "8000"}):
         yield
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_route(request, spark):
+    """Send counts straight to their buckets, or by relays as for a very large corpus."""
+    with changed_settings(spark, {FAN_OUT_SETTING: "1"} if request.param == "relayed" else {}):
+        yield

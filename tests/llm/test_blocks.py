@@ -5,10 +5,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimloom.llm.blocks import Blocks, Tally, lists
+from claimloom.llm.arrays import lists
+from claimloom.llm.blocks import Blocks
+from claimloom.llm.tallies import REQUESTS, Route, Tally, add_up
 from claimloom.llm.words import AS_WRITTEN, LOWER_CASED, UNPUNCTUATED, Words
 from tests.llm.corpus import documents, prose, with_odd_rows
-from tests.support import in_order, rows_of
+from tests.support import frame, in_order, rows_of
 
 SPLITTERS = {
     AS_WRITTEN: bytes.split,
@@ -27,7 +29,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts, translation):
     assert len(set(zip(spelled, words.hashes))) == len(set(spelled)) == len(set(words.hashes))
 
 
-def test_blocks_learn_the_counts_of_the_whole_corpus(spark, tiny_blocks):
+def test_blocks_learn_the_counts_of_the_whole_corpus(spark, tiny_blocks, either_route):
     rows = with_odd_rows([prose(seed, 200, vocabulary=500) for seed in range(40)])
     split = [(row[0], (row[1] or "").encode().split()) for row in rows]
     counts = Counter(word for _, words in split for word in words)
@@ -44,6 +46,14 @@ def test_blocks_learn_the_counts_of_the_whole_corpus(spark, tiny_blocks):
     assert rows_of(counted.map(totals, "doc_id long, totals array<long>")) == in_order(expected)
 
 
+def test_relays_thin_out_a_key_that_every_block_has(spark):
+    most = 2**31 - 1
+    requests = frame(spark, REQUESTS, [(0, block, 0, [7], [most], [block + 5]) for block in range(400)])
+    route = Route(buckets=400, zones=20)
+    assert route.deliver(requests).count() == 20
+    assert rows_of(route.answers(requests, add_up)) == [(block, [0], [400 * most], [5]) for block in range(400)]
+
+
 def test_a_scan_is_cut_into_bounded_blocks(spark, tiny_blocks):
     blocks = Blocks.of(documents(spark, ["x" * 936] * 100).select("text").coalesce(1))
     sizes = np.ravel(rows_of(blocks.map(lambda block: {"size": [len(block.rows)]}, "size long")))

@@ -78,7 +78,7 @@ def test_links_and_their_counts_equal_brute_force(spark):
     assert rows_of(membership) == in_order((row[0], firsts[at], degrees[at]) for at, row in enumerate(rows))
 
 
-def test_a_common_passage_gathers_no_canopy_and_near_copies_are_cut_into_chunks(spark):
+def test_a_common_passage_gathers_no_canopy_and_near_copies_are_cut_into_chunks(spark, either_route):
     passage, base = prose(1, 70), prose(2, 200)
     pairs = [f"{passage} {prose(10 + number // 2, 30)} {number}" for number in range(200)]
     docs = documents(spark, [*pairs, *(edited(base, seed, 1) for seed in range(200))])

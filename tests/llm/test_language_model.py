@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from claimloom.llm import queries
+from claimloom.llm.blocks import Blocks
 from claimloom.llm.bloom import LogFrequencyFilter
 from claimloom.llm.language_model import LanguageModel
 from claimloom.llm.tables import in_fold
@@ -31,7 +32,7 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert (bloom.levels(strangers) > 0).mean() < 0.025
 
 
-def test_scores_equal_those_of_quantised_counts_in_a_dictionary(spark, tiny_blocks):
+def test_scores_equal_those_of_quantised_counts_in_a_dictionary(spark, tiny_blocks, either_route):
     learned = [row for row in ROWS if row[0] is None or zlib.crc32(str(row[0]).encode()) % 5 != 1]
     counts = Counter(
         tuple(tokens[start : end + 1])
@@ -65,10 +66,10 @@ def test_scores_equal_those_of_quantised_counts_in_a_dictionary(spark, tiny_bloc
         assert row.score == pytest.approx(sum(math.log10(probability(ngram)) for ngram in ngrams), 1e-5)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, tiny_blocks):
-    docs = documents(spark, ROWS)
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, tiny_blocks, either_route):
+    docs = documents(spark, [*ROWS, (99, prose(99, 120_000, vocabulary=60))])
     model = LanguageModel.learn(docs.where("doc_id < 4"))
-    assert model.segments.count() < model.segment_count
+    assert model.segments.count() < model.segment_count < Blocks.of(docs).needed() / 1.5
     assert rows_of(replace(model, max_broadcast_bytes=0).score(docs)) == rows_of(model.score(docs))
 
 
