@@ -9,7 +9,7 @@ where the arguments are an object, or a string with one. A turn with the role ``
     <tool_result>{"id": ..., "content": ...}</tool_result>
 
 Nothing is grouped by conversation, so one of any length spreads over all tasks. Turns without such
-blocks are formatted as they are scanned.
+blocks are formatted as they are scanned. Only ids are joined; arguments and results are shuffled once.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from claimloom.scratch import pin
 CALLER, TOOL = "assistant", "tool"
 BLOCKS = {CALLER: r"(?s)<tool_call>(.*?)</tool_call>", TOOL: r"(?s)<tool_result>(.*?)</tool_result>"}
 TURN_KEY = ("conv_id", "turn", "role")
+# Calls that wait on a cycle take their steps from here on, after all others.
+UNRANKED = 1 << 30
 
 
 def format_messages(turns: DataFrame, tools: DataFrame, schema_depth: int = 4) -> DataFrame:
@@ -56,11 +58,11 @@ def format_messages(turns: DataFrame, tools: DataFrame, schema_depth: int = 4) -
     )
     # Row numbers tell repeated rows apart. They are safe to group by once the rows are written.
     blocks = pin(_blocks(turns.where(has_blocks).withColumn("row", F.monotonically_increasing_id()), pattern))
-    return plain.unionByName(_messages(_validated(_linked(blocks), tools, schema_depth)))
+    return plain.unionByName(_messages(_validated(blocks, tools, schema_depth), _links(blocks)))
 
 
 def _blocks(turns: DataFrame, pattern: Column) -> DataFrame:
-    """One row per call or result, numbered by ``step`` within its turn. Step 0 carries the turn's prose."""
+    """One row per call or result, ordered by ``step`` within its turn. One carries the turn's prose."""
 
     def fields(body: Column, parsed: Column) -> Column:
         is_call = F.col("role") == CALLER
@@ -87,15 +89,16 @@ def _blocks(turns: DataFrame, pattern: Column) -> DataFrame:
             F.regexp_extract_all("text", pattern, 1).alias("bodies"),
         )
         .withColumn("blocks", parsed)
-        .withColumn("sorted", _topologically_sorted(F.col("blocks")))
-        .select("*", F.posexplode(F.concat("sorted.placed", "sorted.pending")).alias("step", "block"))
+        .withColumn("needs", _needs_within_turn("blocks"))
+        .withColumn("ranks", _topological_ranks("needs"))
+        .select(*TURN_KEY, "row", "text_hash", "content", F.posexplode(F.arrays_zip("blocks", "ranks")))
+        .withColumn("step", F.coalesce("col.ranks", F.col("pos") + UNRANKED))
         .select(
             *TURN_KEY,
             "row",
-            "block.*",
+            "col.blocks.*",
             F.struct("turn", "text_hash", "step").alias("place"),
-            F.when(F.col("step") == 0, F.col("content")).alias("content"),
-            (F.col("step") >= F.size("sorted.placed")).alias("is_circular"),
+            F.when(F.col("pos") == 0, F.col("content")).alias("content"),
         )
     )
 
@@ -105,91 +108,132 @@ def _parsed(text: Column) -> Column:
     return member(F.try_parse_json(F.concat(F.lit('{"whole":'), text, F.lit("}"))), "whole", "variant")
 
 
-def _topologically_sorted(blocks: Column) -> Column:
-    """Kahn's algorithm within a turn: (placed, pending), where what stays pending waits on a cycle.
+def _needs_within_turn(blocks: str) -> Column:
+    """For each block, the indices of those that it depends on.
 
     A dependency on another turn must point backwards, so the order of turns takes care of it.
     """
 
-    def place_ready(state: Column, _: Column) -> Column:
-        def waits(block: Column) -> Column:
-            overlap = F.arrays_overlap(block["depends_on"], state["pending"]["id"])
-            return (F.size(block["depends_on"]) > 0) & F.coalesce(overlap, F.lit(False))
+    def needs(block: Column) -> Column:
+        found = F.transform(block["depends_on"], lambda name: F.array_position(F.col(blocks)["id"], name) - 1)
+        return F.filter(found.cast("array<int>"), lambda index: index >= 0)
 
-        placed = F.concat(state["placed"], F.filter(state["pending"], lambda block: ~waits(block)))
-        return F.struct(placed.alias("placed"), F.filter(state["pending"], waits).alias("pending"))
+    return F.transform(blocks, needs)
 
-    start = F.struct(F.slice(blocks, 1, 0).alias("placed"), blocks.alias("pending"))
-    return F.aggregate(blocks, start, place_ready)
 
+def _topological_ranks(needs: str) -> Column:
+    """Kahn's algorithm, taking the first written of the blocks that are ready. What waits on a cycle has null."""
 
-def _linked(blocks: DataFrame) -> DataFrame:
-    """A row per block and per dependency of it, with the first ``call`` and ``result`` of the id it names."""
-    named = blocks.where("id IS NOT NULL").withColumn("key", F.struct("conv_id", "id"))
-    calls, results = (
-        named.where(F.col("role") == role).groupBy("key").agg(F.min(F.struct("place", "name")).alias(name))
-        for role, name in ((CALLER, "call"), (TOOL, "result"))
-    )
-    links = calls.join(results.hint("shuffle_hash"), "key", "full")
-    named_ids = F.posexplode(F.concat(F.array("id"), "depends_on")).alias("mention", "named_id")
-    key = F.struct("conv_id", F.col("named_id").alias("id"))
-    return salted_join(blocks.select("*", named_ids).withColumn("key", key), links, ["key"], "left")
+    def rank_next(ranks: Column, rank: Column) -> Column:
+        def is_ready(own: Column, needed: Column) -> Column:
+            return own.isNull() & F.forall(needed, lambda index: F.get(ranks, index).isNotNull())
+
+        def ranked(position: Column) -> Column:
+            return F.transform(ranks, lambda own, index: F.when(index + 1 == position, rank).otherwise(own))
+
+        # Passing through an array of one, the position is computed once and not once per block.
+        return F.transform(F.array(F.array_position(F.zip_with(ranks, needs, is_ready), True)), ranked)[0]
 
+    as_written = F.transform(needs, lambda _, index: index)
+    unranked = F.transform(needs, lambda _: F.lit(None).cast("int"))
+    looks_ahead = F.array_contains(F.transform(needs, lambda needed, index: F.array_max(needed) >= index), True)
+    return F.when(looks_ahead, F.aggregate(as_written, unranked, rank_next)).otherwise(as_written)
 
-def _validated(mentions: DataFrame, tools: DataFrame, schema_depth: int) -> DataFrame:
-    """Add ``is_linked`` and ``errors``."""
+
+def _validated(blocks: DataFrame, tools: DataFrame, schema_depth: int) -> DataFrame:
+    """Add the ``errors`` that each block shows by itself."""
     schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("parameters"))
-    is_call = F.col("role") == CALLER
-    is_first = F.col("place") == F.when(is_call, F.col("call.place")).otherwise(F.col("result.place"))
+    is_call, has_object = F.col("role") == CALLER, F.col("payload").startswith("{")
     faults = {
         "no id": F.col("id").isNull(),
-        "id used before": ~is_first,
-        "no result": is_call & is_first & F.col("result").isNull(),
-        "no call": ~is_call & is_first & F.col("call").isNull(),
-        "result before its call": ~is_call & (F.col("turn") < F.col("call.place.turn")),
-        "circular dependency": F.col("is_circular"),
+        "circular dependency": F.col("place.step") >= UNRANKED,
         "unknown tool": is_call & F.col("parameters").isNull(),
-        "arguments are not an object": is_call & ~F.col("payload").startswith("{"),
+        "arguments are not an object": is_call & ~has_object,
     }
-    is_checked = is_call & (F.col("mention") == 0) & F.col("payload").startswith("{")
-    arguments, schema = (F.when(is_checked, F.try_parse_json(text)) for text in ("payload", "parameters"))
+    arguments, schema = (F.when(is_call & has_object, F.try_parse_json(text)) for text in ("payload", "parameters"))
     broken_rules = violations(F.col("arguments"), F.col("schema"), F.lit("$"), schema_depth)
-    own_errors = all_of(
-        F.array(*(F.when(holds, fault) for fault, holds in faults.items())),
-        F.when(is_checked, broken_rules),
-    )
-    is_unmet = F.col("call").isNull() | (F.col("call.place.turn") > F.col("turn"))
-    unmet = F.when(is_unmet, F.array(F.concat(F.lit("unmet dependency "), "named_id")))
-    errors = (
-        F.when(F.col("mention") > 0, unmet)
-        .when(F.col("raw").isNotNull(), F.array(F.lit("not a JSON object")))
-        .otherwise(own_errors)
+    errors = F.when(F.col("raw").isNotNull(), F.array(F.lit("not a JSON object"))).otherwise(
+        all_of(_holding(faults), F.when(is_call & has_object, broken_rules))
     )
     return (
         Lookup.of(schemas)
-        .join(mentions, "name", "left")
+        .join(blocks, "name", "left")
         .withColumns({"arguments": arguments, "schema": schema})
-        .withColumn("errors", F.transform(errors, lambda error: F.concat_ws(": ", "id", error)))
-        .withColumn("is_linked", is_first)
+        .withColumn("errors", _under_id(errors))
+    )
+
+
+def _mentions(blocks: DataFrame) -> DataFrame:
+    """A row per block's own id (``mention`` 0) and dependency, with that id's first ``call`` and ``result``."""
+    named = blocks.where("id IS NOT NULL").withColumn("key", F.struct("conv_id", "id"))
+    calls, results = (named.where(F.col("role") == role).groupBy("key") for role in (CALLER, TOOL))
+    first_calls = calls.agg(F.min(F.struct("place", "name")).alias("call"))
+    firsts = first_calls.join(results.agg(F.min("place").alias("result")).hint("shuffle_hash"), "key", "full")
+    named_ids = F.posexplode(F.concat(F.array("id"), "depends_on")).alias("mention", "named_id")
+    key = F.struct("conv_id", F.col("named_id").alias("id")).alias("key")
+    mentions = blocks.select("*", named_ids).select(key, "row", "role", "id", "place", "mention")
+    return salted_join(mentions, firsts, ["key"], "left")
+
+
+def _links(blocks: DataFrame) -> DataFrame:
+    """row, ``link`` (for a block's own id: its step and its partner) and the ``errors`` in linking."""
+    is_call, is_own, turn = F.col("role") == CALLER, F.col("mention") == 0, F.col("place.turn")
+    is_first = F.col("place") == F.when(is_call, F.col("call.place")).otherwise(F.col("result"))
+    faults = {
+        "id used before": ~is_first,
+        "no result": is_call & is_first & F.col("result").isNull(),
+        "no call": ~is_call & is_first & F.col("call").isNull(),
+        "result before its call": ~is_call & (turn < F.col("call.place.turn")),
+    }
+    is_unmet = F.col("call").isNull() | (F.col("call.place.turn") > turn)
+    unmet = F.array(F.concat(F.lit("unmet dependency "), "key.id"))
+    link = F.struct(
+        "place.step",
+        F.when(is_first & ~is_call, F.col("call")).alias("call"),
+        F.when(is_first & is_call, F.col("result.turn")).alias("result_turn"),
     )
+    errors = _under_id(F.when(is_own, _holding(faults)).otherwise(unmet))
+    told = _mentions(blocks).where(is_own | is_unmet)
+    return told.select("row", F.when(is_own, link).alias("link"), errors.alias("errors"))
+
+
+def _holding(faults: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(holds, fault) for fault, holds in faults.items())))
+
 
+def _under_id(errors: Column) -> Column:
+    return F.transform(errors, lambda error: F.concat_ws(": ", "id", error))
 
-def _messages(mentions: DataFrame) -> DataFrame:
-    is_call, is_linked = F.col("role") == CALLER, F.col("is_linked")
-    call_place = F.when(~is_call & is_linked, F.col("call.place"))
-    block = F.struct(
-        F.struct(call_place.isNull(), call_place, "place.step").alias("order"),
-        "id",
-        F.when(is_call, F.col("name")).when(is_linked, F.col("call.name")).alias("name"),
-        "payload",
-        "depends_on",
-        "raw",
-        F.when(is_linked, F.col("result.place.turn")).alias("result_turn"),
+
+def _messages(blocks: DataFrame, links: DataFrame) -> DataFrame:
+    """Gather each turn's blocks and their links, which pair up once both are sorted by step."""
+    is_call = F.col("role") == CALLER
+    parts = blocks.select(
+        "row",
+        F.when(F.col("content").isNotNull(), F.struct(*TURN_KEY, "content")).alias("head"),
+        F.struct("place.step", "id", "name", "payload", "depends_on", "raw").alias("block"),
+        "errors",
     )
-    gathered = mentions.groupBy("row", *TURN_KEY).agg(
-        F.first("content", ignorenulls=True).alias("content"),
-        F.sort_array(F.collect_list(F.when(F.col("mention") == 0, block))).alias("blocks"),
-        F.sort_array(F.flatten(F.collect_list("errors"))).alias("errors"),
+
+    def paired(block: Column, link: Column) -> Column:
+        return F.struct(
+            F.struct(link["call"].isNull(), link["call"]["place"], block["step"]).alias("order"),
+            *(block[name].alias(name) for name in ("id", "payload", "depends_on", "raw")),
+            F.when(is_call, block["name"]).otherwise(link["call"]["name"]).alias("name"),
+            link["result_turn"].alias("result_turn"),
+        )
+
+    gathered = (
+        parts.unionByName(links, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(
+            F.first("head", ignorenulls=True).alias("head"),
+            F.sort_array(F.collect_list("block")).alias("blocks"),
+            F.sort_array(F.collect_list("link")).alias("links"),
+            F.sort_array(F.flatten(F.collect_list("errors"))).alias("errors"),
+        )
+        .select("head.*", "blocks", "links", "errors")
+        .withColumn("blocks", F.sort_array(F.zip_with("blocks", "links", paired)))
     )
 
     def as_call(call: Column) -> Column:

@@ -140,6 +140,15 @@ def test_random_dependencies_in_one_long_conversation_come_out_in_order(spark, w
     assert answered == called and sorted(called) == sorted(earlier)
 
 
+def test_calls_stay_as_written_where_they_may_and_a_long_chain_is_turned_round(spark):
+    chain = [f"c{number}" for number in range(1500)]
+    backwards = "".join(call(chain[at], *chain[at - 1 : at]) for at in reversed(range(len(chain))))
+    texts = [call("a") + call("b", "a") + call("c"), call("a", "b") + call("b") + call("c"), backwards]
+    messages = formatted(spark, [(conv_id, 0, "assistant", text) for conv_id, text in enumerate(texts)])
+    parsed = [json.loads(message)["tool_calls"] for _, message in rows_of(messages, "conv_id", "message")]
+    assert [[entry["id"] for entry in calls] for calls in parsed] == [["a", "b", "c"], ["b", "a", "c"], chain]
+
+
 def test_empty_tables(spark):
     assert formatted(spark, []).collect() == []
     without_tools = formatted(spark, [(1, 1, "assistant", call("a"))], tools=[])
