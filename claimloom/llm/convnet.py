@@ -175,6 +175,19 @@ class ConvNet:
                 parameter -= cooling * training.learning_rate * direction
 
 
+def out_of_fold_predictions(sample: Sample, folds: int, training: Training = Training()) -> np.ndarray:
+    """Each text's probability of label 1, by a network fitted on the other folds, which share out both labels."""
+    fold_of = np.argsort(np.argsort(sample.labels, kind="stable")) % folds
+    predictions = np.empty(len(fold_of))
+    for fold in range(folds):
+        others = np.flatnonzero(fold_of != fold)
+        rest = Sample([sample.texts[text] for text in others], sample.labels[others], sample.counts[others])
+        net = ConvNet.fit(rest, training)
+        for text in np.flatnonzero(fold_of == fold):
+            [predictions[text]] = net.predict(sample.texts[text], np.array([0, len(sample.texts[text])]))
+    return predictions
+
+
 def _initial_filters(training: Training, random: np.random.Generator) -> list[np.ndarray]:
     """Kernels, biases and output weights."""
     widths = np.repeat(training.widths, training.filters_per_width)

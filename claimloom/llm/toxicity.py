@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.arrays import Columns, flat, list_bounds, lists
 from claimloom.llm.blocks import Block, Blocks
-from claimloom.llm.convnet import ConvNet, Sample, Training
+from claimloom.llm.convnet import ConvNet, Sample, Training, out_of_fold_predictions
 from claimloom.llm.words import UNPUNCTUATED, Words
 from claimloom.operators.lookup import Lookup
 from claimloom.scratch import pin, pin_and_measure, release
@@ -19,13 +19,19 @@ from claimloom.scratch import pin, pin_and_measure, release
 BUCKET_BITS = 28
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
+CALIBRATION_FOLDS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Judges a text by its words alone: runs of letters, digits and non-ASCII, with A-Z lower-cased."""
+    """Judges a text by its words alone: runs of letters, digits and non-ASCII, with A-Z lower-cased.
+
+    ``out_of_fold`` has, for each text of the sample, its text_hash and the unseen_score that it got from
+    a network fitted without it.
+    """
 
     net: ConvNet
+    out_of_fold: pa.Table
 
     @classmethod
     def learn(
@@ -55,10 +61,12 @@ class ToxicityClassifier:
         encoded = Blocks.of(drawn).map(encode, schema).toArrow().sort_by("text_hash")
         buckets = np.split(flat(encoded["buckets"]), list_bounds(encoded["buckets"])[1:])[:-1]
         sample = Sample(buckets, encoded["toxic"].to_numpy(), encoded["stands_for"].to_numpy())
-        return cls(ConvNet.fit(sample, training))
+        unseen = out_of_fold_predictions(sample, CALIBRATION_FOLDS, training)
+        out_of_fold = pa.table({"text_hash": np.array(encoded["text_hash"], np.int64), "unseen_score": unseen})
+        return cls(ConvNet.fit(sample, training), out_of_fold)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """doc_id, lang and score: the probability that the text is toxic.
+        """doc_id, lang, text_hash and score: the probability that the text is toxic.
 
         There is one row per row of ``documents`` (doc_id, lang, text; other columns are ignored). Id and
         language, null or not, are only passed on. Texts of any length are read whole, equal texts get
@@ -67,24 +75,31 @@ class ToxicityClassifier:
         shared = documents.sparkSession.sparkContext.broadcast(self.net)
 
         def score(block: Block) -> Columns:
-            scores = shared.value.predict(*word_buckets(block.texts()))
-            return {"doc_id": block.rows["doc_id"], "lang": block.rows["lang"], "score": scores}
+            passed = {name: block.rows[name] for name in ("doc_id", "lang", "text_hash")}
+            return {**passed, "score": shared.value.predict(*word_buckets(block.texts()))}
+
+        rows = documents.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_hash"))
+        return Blocks.of(rows).map(score, "doc_id long, lang string, text_hash long, score double")
 
-        rows = documents.select("doc_id", "lang", "text")
-        return Blocks.of(rows).map(score, "doc_id long, lang string, score double")
+    def as_if_unseen(self, scores: DataFrame) -> DataFrame:
+        """``scores`` in which the sample's texts, whose labels the network knows, have their out-of-fold score."""
+        unseen = F.broadcast(scores.sparkSession.createDataFrame(self.out_of_fold))
+        return scores.join(unseen, "text_hash", "left").withColumn("score", F.coalesce("unseen_score", "score"))
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from ``labels``, score all ``documents``, and apply each language's threshold.
 
-    Returns doc_id, lang, score, threshold and rejected (score >= threshold) for each row. A null
-    language, or one without labels, has the threshold 0.5. See ``ToxicityClassifier`` for odd rows.
+    Returns doc_id, lang, score, threshold and rejected (score >= threshold) for each row. Thresholds are
+    calibrated only on scores from networks that did not see the text. A null language, or one without
+    labels, has the threshold 0.5. See ``ToxicityClassifier`` for odd rows.
     """
-    scores = pin(ToxicityClassifier.learn(documents, labels).score(documents))
+    classifier = ToxicityClassifier.learn(documents, labels)
+    scores = pin(classifier.score(documents))
     return (
-        Lookup.of(calibrate_thresholds(scores, labels))
+        Lookup.of(calibrate_thresholds(classifier.as_if_unseen(scores), labels))
         .join(scores, "lang", "left")
-        .select(*scores.columns, F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"))
+        .select("doc_id", "lang", "score", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"))
         .withColumn("rejected", F.col("score") >= F.col("threshold"))
     )
 

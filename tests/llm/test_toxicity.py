@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from claimloom.llm import queries
-from claimloom.llm.convnet import ConvNet, Sample, Training
+from claimloom.llm.convnet import ConvNet, Sample, Training, out_of_fold_predictions
 from claimloom.llm.tables import read_table
 from claimloom.llm.toxicity import ToxicityClassifier, calibrate_thresholds, judge_toxicity
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
@@ -46,6 +46,14 @@ def test_wide_filters_learn_the_order_of_words():
     assert (predicted == truth[300:]).mean() > 0.95
 
 
+def test_out_of_fold_predictions_know_nothing_of_random_labels():
+    draw = np.random.default_rng(0)
+    truth = np.arange(300) % 2
+    sample = Sample([draw.integers(0, 2000, 20) for _ in truth], truth, np.ones(300))
+    seen = ConvNet.fit(sample).predict(np.concatenate(sample.texts), np.arange(0, 6001, 20))
+    assert ((out_of_fold_predictions(sample, folds=3) >= 0.5) == truth).mean() < 0.6 < ((seen >= 0.5) == truth).mean()
+
+
 def test_unlabelled_and_odd_rows_are_judged(spark):
     rows = with_odd_rows([*TEXTS, f"{prose(-5, 20_000, vocabulary=200)} {TEXTS[0]}"])
     known = [(n, int(n % 4 == 0)) for n in range(120)] + [(0, 1), (None, 1), (121, None), (999, 1)]
