@@ -30,13 +30,15 @@ def pair_headers_and_lines(
     max_wait: dt.timedelta = MAX_WAIT,
     max_disorder: dt.timedelta = MAX_DISORDER,
     salts: int = 4,
+    lots: int = 2,
 ) -> DataFrame:
     """Append a row per header and line of one claim received within ``max_wait`` of each other.
 
     A header that finds no line is written with ``has_line`` false once both feeds have moved past
     its wait, and rows that can no longer pair are forgotten. Files may land in any order; see
-    ``OrderedFeed`` for rows that come too late. The lines of one claim are spread over ``salts``
-    tasks, each with a copy of the header. That number must stay the same for one output folder.
+    ``OrderedFeed`` for rows that come too late. The lines of one claim are dealt into ``salts`` parts
+    and its headers into ``lots``, and every two parts meet under a key of their own. Both numbers must
+    stay the same for one output folder.
     """
     feeds = [
         OrderedFeed(arrivals, store, SOURCE_B.table, max_disorder, _prepare_headers),
@@ -47,12 +49,15 @@ def pair_headers_and_lines(
     headers, lines = (
         _with_event_time(feed.stream(), side, max_disorder) for feed, side in zip(feeds, ("header", "line"))
     )
-    copies = headers.withColumn("header_salt", F.explode(F.sequence(F.lit(MARKER_SALT), F.lit(salts - 1))))
+    headers = headers.withColumn("header_lot", F.pmod(F.hash(*headers.columns), F.lit(lots)))
+    headers = headers.withColumn("header_salt", F.explode(F.sequence(F.lit(MARKER_SALT), F.lit(salts - 1))))
+    lines = lines.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    same_key = "header_key = line_key AND header_salt = nvl(salt, 0) AND nvl(header_lot, 0) = lot"
     wait = f"INTERVAL {_interval(max_wait)}"
     in_time = f"line_time >= header_time - {wait} AND line_time <= header_time + {wait}"
     has_line = F.isnotnull("line_key")
     paired = (
-        copies.join(lines, F.expr(f"header_key = line_key AND header_salt = nvl(salt, 0) AND {in_time}"), "left")
+        headers.join(lines, F.expr(f"{same_key} AND {in_time}"), "left")
         .where(has_line != (F.col("header_salt") == MARKER_SALT))
         .select(
             "patient_id",

@@ -149,6 +149,17 @@ def test_interleaved_files_lose_nothing_a_hot_claim_is_spread_and_late_rows_are_
     assert rows_of(spark.read.parquet(late_rows_folder(store, "claims_detail")), "entityid") == [(1,)]
 
 
+def test_the_headers_of_a_hot_claim_are_dealt_out_and_each_pairs_once(spark, arrivals, land, store):
+    received = moment("2017-01-01")
+    land("claims_header", *(header(1, f"p{n}", received_at=received) for n in range(200)))
+    land("claims_detail", {"entityid": 1, "received_at": received})
+    paired = pair_headers_and_lines(arrivals, store, salts=1, lots=16)
+    assert rows_of(paired, "patient_id", "has_line") == sorted((f"p{n}", True) for n in range(200))
+    state = spark.read.format("statestore").option("joinSide", "left")
+    waiting = state.load(f"{store.root}/progress/{PAIRED_LINES_FOLDER}").groupBy("key").count()
+    assert max(rows_of(waiting, "count"))[0] < 30
+
+
 def test_a_hot_patient_of_a_stream_is_spread_without_broadcasts(spark, arrivals, land, store, without_broadcasts):
     land("claim_record", record("unlisted"), *(record("hot", claim_number=str(n)) for n in range(300)))
     patients = Lookup.of(frame(spark, "patient_id string", [("hot",)]))
