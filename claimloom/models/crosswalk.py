@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import DIAGNOSIS
-from claimloom.operators.lookup import Lookup, product_join
+from claimloom.operators.lookup import Lookup
+from claimloom.operators.products import product_join
 from claimloom.plans.population import Population
 from claimloom.scratch import pin
 from claimloom.sources.store import TableStore

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.lookup import product_join
+from claimloom.operators.products import product_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

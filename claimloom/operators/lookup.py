@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -59,22 +59,26 @@ class Lookup:
     def fits_in_memory(self) -> bool:
         return self.size_bytes <= self._broadcast_limit()
 
-    def hinted(self) -> DataFrame:
-        """The table, marked for broadcast if it fits."""
-        return F.broadcast(self.table) if self.fits_in_memory() else self.table
-
-    def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        heavy: Callable[[], DataFrame] | None = None,
+    ) -> DataFrame:
         """``rows.join(table, on, how)`` for an inner, left, left_semi or left_anti join.
 
-        The key columns must have the same types on both sides.
+        The key columns must have the same types on both sides. ``heavy`` may supply the ``heavy_keys``
+        of ``rows``, which saves a pass over them. It is called only if the join needs a shuffle.
         """
         key = [on] if isinstance(on, str) else list(on)
         if self.fits_in_memory():
-            return rows.join(self.hinted(), key, how)
+            return rows.join(F.broadcast(self.table), key, how)
         if how in ("inner", "left_semi"):
             rows = self.prefilter(rows, key)
-        join = evenly_salted_join if rows.isStreaming else salted_join
-        return join(rows, self.table, key, how)
+        if rows.isStreaming:
+            return evenly_salted_join(rows, self.table, key, how)
+        return salted_join(rows, self.table, key, how, heavy() if heavy else None)
 
     def prefilter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """``rows`` less as many of those without a match as can be told without a shuffle.
@@ -108,13 +112,15 @@ def bloom_filtered(rows: DataFrame, table: DataFrame, key: Sequence[str], words:
     return rows.join(F.broadcast(bitmap), may_match, "left_semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, heavy: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each heavy key of ``rows`` over as many tasks as it needs.
 
     Only the heavy keys' rows of ``table`` are copied. A row's salt comes from the partition it is
     in, which is the same when a task is retried and also tells exact copies apart.
     """
-    heavy = F.broadcast(heavy_keys(rows, key))
+    heavy = F.broadcast(heavy_keys(rows, key) if heavy is None else heavy)
     is_heavy = F.xxhash64(*key) == F.col("_key_hash")
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(heavy, is_heavy, "left").select(
@@ -133,26 +139,6 @@ def evenly_salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: s
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def product_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = 128) -> DataFrame:
-    """An inner join for keys that may have many rows on both sides.
-
-    Such a key can be small in bytes and huge in output, which adaptive execution does not notice.
-    So its left rows are cut into blocks, and each block meets the right rows in a task of its own.
-    """
-    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_blocks")).where("_blocks > 1")
-    if blocks.isEmpty():
-        return left.join(right, key)
-    wide, count = Lookup.of(blocks), F.coalesce("_blocks", F.lit(1))
-    # Numbering the rows of a checkpoint is repeatable, and also parts rows that are exact copies.
-    lot = F.xxhash64(F.monotonically_increasing_id())
-    numbered = checkpoint(left).withColumn("_block", lot)
-    cut = wide.join(numbered, key, "left").withColumn("_block", F.pmod("_block", count))
-    copied = wide.join(right, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
-    tasks = shuffle_partitions(left.sparkSession)
-    cut, copied = (side.drop("_blocks").repartition(tasks, key, "_block") for side in (cut, copied))
-    return cut.join(copied, [key, "_block"]).drop("_block")
-
-
 def heavy_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """Hashes of the keys that exceed one task's share of ``rows``, and how many salts each needs.
 

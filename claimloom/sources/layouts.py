@@ -23,6 +23,7 @@ from claimloom.functions.identifiers import PatientKey
 from claimloom.operators.combine import attach_children, union_all
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.matching import keep_listed
+from claimloom.operators.products import WideKeys
 from claimloom.operators.stacking import stack_codes
 from claimloom.session import concurrently
 from claimloom.sources.warehouse import Warehouse
@@ -115,6 +116,12 @@ class ClaimSource(ABC):
         """The patient id of every row of ``table``."""
         return warehouse[self.table].select(self.patient.patient_id())
 
+    def _of_patients(self, rows: DataFrame, warehouse: Warehouse, patients: Lookup | None) -> DataFrame:
+        if patients is None:
+            return rows.where("patient_id IS NOT NULL")
+        how = "inner" if _list_columns(patients) else "left_semi"
+        return patients.join(rows, "patient_id", how, lambda: warehouse.heavy_patients(self.table, self.patient))
+
 
 @dataclass(frozen=True, kw_only=True)
 class BilledSource(ClaimSource):
@@ -166,15 +173,15 @@ class WideSource(BilledSource):
 
     def claims(self, warehouse, patients=None):
         carried = (*self.other_columns, *self.diagnosis_slots, *self.procedure_slots)
-        return _of_patients(self.standardise(warehouse[self.table], *carried), patients)
+        return self._of_patients(self.standardise(warehouse[self.table], *carried), warehouse, patients)
 
     def claim_days(self, warehouse, patients=None):
-        return _of_patients(self.standardise(warehouse[self.table]), patients)
+        return self._of_patients(self.standardise(warehouse[self.table]), warehouse, patients)
 
     def codes(self, warehouse, patients, code_types, refine=unrefined):
         slots = _only(self.slots_by_table()[self.table], code_types)
         wide = self.standardise(warehouse[self.table], *_columns(slots))
-        return refine(stack_codes(_of_patients(wide, patients), slots))
+        return refine(stack_codes(self._of_patients(wide, warehouse, patients), slots))
 
     def stack_claims(self, claims):
         return stack_codes(claims.drop(*self.other_columns), self.slots_by_table()[self.table])
@@ -185,7 +192,8 @@ class LinedSource(ClaimSource):
     """A feed whose claims have lines. A line's date, if it gives one, overrides the claim's.
 
     Every diagnosis of a claim holds on every date of its lines. ``codes`` therefore joins the
-    distinct diagnoses to the distinct dates, and never forms diagnoses times lines.
+    distinct diagnoses to the distinct dates, and never forms diagnoses times lines. A claim id
+    that very many patients share is spread over tasks.
     """
 
     line_table: str
@@ -199,7 +207,7 @@ class LinedSource(ClaimSource):
         """The claim rows without codes or repeats, so that resent rows do not multiply lines."""
 
     @abstractmethod
-    def _diagnoses(self, warehouse: Warehouse, claim_rows: DataFrame, refine: Refine) -> DataFrame:
+    def _diagnoses(self, warehouse: Warehouse, claim_rows: DataFrame, wide: WideKeys, refine: Refine) -> DataFrame:
         """The claim rows with one row per distinct refined diagnosis."""
 
     @abstractmethod
@@ -208,16 +216,19 @@ class LinedSource(ClaimSource):
 
     def claim_days(self, warehouse, patients=None):
         claim_rows, warehouse = self._narrowed(warehouse, patients)
-        return _dated(self._on_line_dates(self._heads(claim_rows), warehouse))
+        wide = WideKeys.of(claim_rows, "claim_key")
+        return _dated(self._on_line_dates(self._heads(claim_rows), warehouse, wide))
 
     def codes(self, warehouse, patients, code_types, refine=unrefined):
         claim_rows, warehouse = self._narrowed(warehouse, patients)
+        wide = WideKeys.of(claim_rows, "claim_key")
         parts = []
         if DIAGNOSIS in code_types:
-            parts.append(self._on_line_dates(self._diagnoses(warehouse, claim_rows, refine), warehouse))
+            diagnoses = self._diagnoses(warehouse, claim_rows, wide, refine)
+            parts.append(self._on_line_dates(diagnoses, warehouse, wide))
         if slots := _only(self.slots_by_table()[self.line_table], code_types):
             services = refine(stack_codes(self._lines(warehouse, slots), slots))
-            parts.append(self._heads(claim_rows).join(services, "claim_key"))
+            parts.append(wide.join(self._heads(claim_rows), services))
         return _dated(union_all(parts))
 
     def _narrowed(self, warehouse: Warehouse, patients: Lookup | None) -> tuple[DataFrame, Warehouse]:
@@ -230,8 +241,8 @@ class LinedSource(ClaimSource):
         children = {name: keys.prefilter(warehouse[name], [self.claim_id]) for name in self.child_tables}
         return claims.table, warehouse.replacing(children)
 
-    def _on_line_dates(self, heads: DataFrame, warehouse: Warehouse) -> DataFrame:
-        return heads.join(self._lines(warehouse, {}).distinct(), "claim_key", "left")
+    def _on_line_dates(self, heads: DataFrame, warehouse: Warehouse, wide: WideKeys) -> DataFrame:
+        return wide.join(heads, self._lines(warehouse, {}).distinct(), "left")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -287,12 +298,12 @@ class HeaderLineSource(BilledSource, LinedSource):
             self.npi(),
             *self.diagnosis_slots,
         )
-        return _of_patients(headers, patients)
+        return self._of_patients(headers, warehouse, patients)
 
     def _heads(self, claim_rows):
         return claim_rows.drop(*self.diagnosis_slots).distinct()
 
-    def _diagnoses(self, warehouse, claim_rows, refine):
+    def _diagnoses(self, warehouse, claim_rows, wide, refine):
         return refine(stack_codes(claim_rows, {DIAGNOSIS: self.diagnosis_slots})).distinct()
 
     def _lines(self, warehouse, slots):
@@ -371,7 +382,7 @@ class NormalisedSource(LinedSource):
         )
         complete = F.col("claim_key").isNotNull() & F.col(self.processed_on).isNotNull()
         return (
-            _of_patients(rows.where(complete), patients)
+            self._of_patients(rows.where(complete), warehouse, patients)
             .distinct()
             .withColumns({"head_date": self.own_date(), "npi": F.lit(NO_NPI)})
             .drop(self.processed_on)
@@ -387,9 +398,9 @@ class NormalisedSource(LinedSource):
             self._tidied(self.diagnosis_column).alias("code"),
         )
 
-    def _diagnoses(self, warehouse, claim_rows, refine):
+    def _diagnoses(self, warehouse, claim_rows, wide, refine):
         diagnoses = refine(self._diagnosis_rows(warehouse).where("code IS NOT NULL")).distinct()
-        return claim_rows.join(diagnoses, "claim_key")
+        return wide.join(claim_rows, diagnoses)
 
     def _lines(self, warehouse, slots):
         text = F.coalesce(*(_unless(F.col(name), self.missing_dates) for name in self.line_dates))
@@ -430,12 +441,6 @@ def _stack_apart(claims: DataFrame, slots: Slots) -> DataFrame:
     )
 
 
-def _of_patients(rows: DataFrame, patients: Lookup | None) -> DataFrame:
-    if patients is None:
-        return rows.where("patient_id IS NOT NULL")
-    return patients.join(rows, "patient_id", "inner" if _list_columns(patients) else "left_semi")
-
-
 def _list_columns(patients: Lookup | None) -> list[str]:
     columns = [] if patients is None else patients.table.columns
     return [name for name in columns if name != "patient_id"]

@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimloom.functions.identifiers import PatientKey
+from claimloom.operators.lookup import heavy_keys
 from claimloom.session import concurrently
 from claimloom.sources.deliveries import LoadPeriod
 from claimloom.sources.schemas import SCHEMAS, check_schema
@@ -30,6 +32,7 @@ class Warehouse:
         self.view = view or uuid.uuid4().hex
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._heavy: dict[tuple[str, PatientKey], DataFrame] = {}
 
     @classmethod
     def from_folder(
@@ -71,6 +74,12 @@ class Warehouse:
         """Open and check several tables side by side, as listing their files takes a while."""
         concurrently(self.spark, self.__getitem__, set(names) - set(self._opened))
 
+    def heavy_patients(self, name: str, patient: PatientKey) -> DataFrame:
+        """The ``heavy_keys`` among a table's patient ids, found once however many joins need them."""
+        if (name, patient) not in self._heavy:
+            self._heavy[name, patient] = heavy_keys(self[name].select(patient.patient_id()), ["patient_id"])
+        return self._heavy[name, patient]
+
     def replacing(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         """This warehouse with some tables swapped, for instance for streams or subsets."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.combine import attach_children
 from claimloom.operators.intervals import join_covering_spans, number_runs
-from claimloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, product_join
+from claimloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from claimloom.operators.overlap import overlapping_pairs
+from claimloom.operators.products import product_join
 from claimloom.operators.projection import principal_components
 from claimloom.operators.ranking import number_within, rank_by_count
 from claimloom.operators.similarity import nearest_sets
