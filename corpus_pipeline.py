@@ -8,7 +8,7 @@ without a doc_id cannot be named in a verdict, so the filters keep it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.decontamination import benchmark_overlap
@@ -29,12 +29,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80% similar 5-word shingles, keep the smallest id, and one row of that id."""
+    """Of each group linked by 80% similar 5-word shingles, keep the smallest id.
+
+    If several rows have that id, the one whose text sorts first stays.
+    """
     groups = similarity_components(docs, Similarity(shingle_words=5, threshold=0.8))
-    firsts = docs.join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = firsts.select(F.struct(*_quoted(docs)).alias("row"), turn.alias("turn"))
-    return numbered.where("turn = 1 OR row.doc_id IS NULL").select("row.*")
+    firsts = _without(docs, groups.where("doc_id != component_id"))
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return firsts
+    versions = Lookup.of(repeated.select("doc_id")).join(firsts, "doc_id", "left_semi").groupBy("doc_id")
+    first_text = F.min_by(F.struct(*_quoted(docs)), F.struct("text")).alias("row")
+    return _without(firsts, repeated).union(versions.agg(first_text).select("row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

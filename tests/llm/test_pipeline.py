@@ -50,6 +50,13 @@ def test_the_whole_run_ends_in_the_ids_of_what_was_kept(spark, corpus_dir):
     assert [texts[number] for number in range(60)] == CLEAN
 
 
+def test_one_row_stays_of_an_id_that_most_rows_have(spark, corpus_dir):
+    others = [(2, CLEAN[2]), (None, CLEAN[3]), (None, CLEAN[4])]
+    docs = documents(spark, [*[(1, CLEAN[0]), (1, CLEAN[1])] * 200, (3, None), (3, None), *others])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, corpus_dir)
+    assert rows_of(kept, "doc_id", "text") == in_order([(1, min(CLEAN[:2])), (3, None), *others])
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), corpus_dir).collect() == []
