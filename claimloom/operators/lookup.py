@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from claimloom.functions.columns import all_columns, unused_name
 from claimloom.scratch import checkpoint, measure
 from claimloom.session import shuffle_partitions
 
@@ -68,8 +69,9 @@ class Lookup:
     ) -> DataFrame:
         """``rows.join(table, on, how)`` for an inner, left, left_semi or left_anti join.
 
-        The key columns must have the same types on both sides. ``heavy`` may supply the ``heavy_keys``
-        of ``rows``, which saves a pass over them. It is called only if the join needs a shuffle.
+        The key columns must have the same types on both sides; the other columns of ``rows`` may have
+        any names. ``heavy`` may supply the ``heavy_keys`` of ``rows``, which saves a pass over them. It is
+        called only if the join needs a shuffle.
         """
         key = [on] if isinstance(on, str) else list(on)
         if self.fits_in_memory():
@@ -107,8 +109,9 @@ def bloom_filtered(rows: DataFrame, table: DataFrame, key: Sequence[str], words:
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    number, filled = (unused_name(name, rows) for name in ("_word", "_bits"))
+    bitmap = table.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(filled))
+    may_match = (word == F.col(number)) & (F.col(filled).bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(bitmap), may_match, "left_semi")
 
 
@@ -120,23 +123,25 @@ def salted_join(
     Only the heavy keys' rows of ``table`` are copied. A row's salt comes from the partition it is
     in, which is the same when a task is retried and also tells exact copies apart.
     """
-    heavy = F.broadcast(heavy_keys(rows, key) if heavy is None else heavy)
-    is_heavy = F.xxhash64(*key) == F.col("_key_hash")
-    salts = F.coalesce("_salts", F.lit(1))
+    key_hash, salt_count, salt = (unused_name(name, rows, table) for name in ("_key_hash", "_salts", "_salt"))
+    heavy = F.broadcast((heavy_keys(rows, key) if heavy is None else heavy).toDF(key_hash, salt_count))
+    is_heavy = F.xxhash64(*key) == F.col(key_hash)
+    salts = F.coalesce(salt_count, F.lit(1))
     salted = rows.join(heavy, is_heavy, "left").select(
-        *rows.columns, (F.spark_partition_id() % salts).alias("_salt")
+        *all_columns(rows), (F.spark_partition_id() % salts).alias(salt)
     )
     copied = table.join(heavy, is_heavy, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        *all_columns(table), F.explode(F.sequence(F.lit(0), salts - 1)).alias(salt)
     )
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*key, salt], how).drop(salt)
 
 
 def evenly_salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads every key, for streams, whose heavy keys cannot be known beforehand."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*all_columns(rows)), F.lit(STREAM_SALTS)))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(copied, [*key, salt], how).drop(salt)
 
 
 def heavy_keys(rows: DataFrame, key: list[str]) -> DataFrame:

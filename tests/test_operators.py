@@ -61,6 +61,17 @@ def test_salted_joins_equal_plain_ones(spark, without_broadcasts, how):
         assert rows_of(Lookup.of(table).join(rows, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_shuffled_lookups_carry_columns_of_any_name(spark, how):
+    names = ["_salt", "__salt", "_SALTS", "_key_hash", "_word", "_bits", "a.b", "c`d"]
+    rows = spark.range(3000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", *["id"] * len(names))
+    rows, table = rows.toDF("key", *names), spark.range(0, 3000, 10).toDF("key")
+    with changed_settings(spark, {BROADCAST_LIMIT_SETTING: "2000"}):
+        joined = Lookup.of(table).join(rows, "key", how)
+        assert joined.columns == rows.columns
+        assert sorted(joined.collect()) == sorted(rows.join(table, "key", how).collect()) != []
+
+
 @pytest.mark.parametrize(("limit", "most_rows"), [(10**6, 2000), (16_000, 2500), (1000, 40_000)])
 def test_prefiltering_loses_no_match_and_sheds_what_memory_allows(spark, limit, most_rows):
     rows = spark.range(40_000).selectExpr("string(id) AS key")
