@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import all_columns
 from claimloom.llm.decontamination import benchmark_overlap
 from claimloom.llm.jaccard import similarity_components
 from claimloom.llm.shingles import Similarity
@@ -39,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if repeated.isEmpty():
         return firsts
     versions = Lookup.of(repeated.select("doc_id")).join(firsts, "doc_id", "left_semi").groupBy("doc_id")
-    first_text = F.min_by(F.struct(*_quoted(docs)), F.struct("text")).alias("row")
+    first_text = F.min_by(F.struct(*all_columns(docs)), F.struct("text")).alias("row")
     return _without(firsts, repeated).union(versions.agg(first_text).select("row.*"))
 
 
@@ -83,8 +84,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return Lookup.of(rejected.select("doc_id")).join(docs, "doc_id", "left_anti").select(*_quoted(docs))
-
-
-def _quoted(docs: DataFrame) -> list[str]:
-    return [f"`{name}`" for name in docs.columns]
+    return Lookup.of(rejected.select("doc_id")).join(docs, "doc_id", "left_anti").select(*all_columns(docs))
