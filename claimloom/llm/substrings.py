@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.functions.columns import all_columns, quoted
 from claimloom.llm.arrays import Columns, lists
 from claimloom.llm.blocks import Block, Blocks
 from claimloom.llm.tallies import Tally
@@ -91,10 +92,9 @@ def without_repeated_passages(documents: DataFrame, window: int = 35) -> DataFra
 
     A document that loses all its words is dropped. One that had none is kept.
     """
-    others = [name for name in documents.columns if name != "text"]
-    rows = documents.select("doc_id", F.struct(*(f"`{name}`" for name in others)).alias("others"), "text")
+    rows = documents.select("doc_id", F.struct(*all_columns(documents.drop("text"))).alias("others"), "text")
     kept = _cut_passages(rows, window, keep_layout=True).where("n_removed < n_words OR n_words = 0")
-    return kept.select(*(name if name == "text" else f"others.`{name}`" for name in documents.columns))
+    return kept.select(*(name if name == "text" else f"others.{quoted(name)}" for name in documents.columns))
 
 
 def _cut_passages(rows: DataFrame, window: int, keep_layout: bool) -> DataFrame:

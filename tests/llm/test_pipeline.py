@@ -57,6 +57,15 @@ def test_one_row_stays_of_an_id_that_most_rows_have(spark, corpus_dir):
     assert rows_of(kept, "doc_id", "text") == in_order([(1, min(CLEAN[:2])), (3, None), *others])
 
 
+def test_columns_of_any_name_survive_when_nothing_is_broadcast(spark, corpus_dir, without_broadcasts):
+    names = ["_salt", "_salts", "_key_hash", "meta.url", "back`tick"]
+    docs = documents(spark, [CLEAN[0], LEAKING, PASSAGE, PASSAGE]).withColumns({name: F.lit(name) for name in names})
+    cut = pin(corpus_pipeline.cut_repeats(spark, docs, corpus_dir))
+    kept = corpus_pipeline.drop_contaminated(spark, cut, corpus_dir)
+    assert kept.columns == docs.columns
+    assert kept.collect() == docs.where("doc_id = 0").collect()
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), corpus_dir).collect() == []
