@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from claimloom.llm.arrays import Columns
 from claimloom.llm.tallies import REQUESTS, Responder, Route, Tally, add_up
-from claimloom.scratch import measure
+from claimloom.operators.lookup import Lookup
+from claimloom.scratch import measure, pin
 from claimloom.session import shuffle_partitions
 from claimloom.shipping import ship_package
 
@@ -54,6 +55,8 @@ class Blocks:
     Until something is asked, blocks are cut from the scan without a shuffle. From then on a hash of
     a row's id and content decides its block, so that a block which is read again, or recomputed after
     the loss of an executor, has the same keys. The rows are shuffled once, however often they are read.
+    No hash tells the repeats of a row apart, so where they would overfill a block they are dealt out
+    by number, and written with their blocks.
     """
 
     rows: DataFrame
@@ -72,7 +75,7 @@ class Blocks:
 
     def needed(self) -> int:
         """How many blocks the rows fill. This reads the table."""
-        return math.ceil((measure(self.rows, size=F.sum("_bytes"))["size"] or 0) / self._block_bytes())
+        return self._blocks_for(measure(self.rows, size=F.sum("_bytes"))["size"])
 
     def map(self, work: Callable[[Block], Columns], schema: str | StructType) -> DataFrame:
         """The rows that ``work`` returns, by column, for each block."""
@@ -121,14 +124,29 @@ class Blocks:
         """These rows in a known ``count`` of blocks, which are the same whenever they are read."""
         if self.count is not None:
             return self
-        count = max(self.needed(), shuffle_partitions(self.rows.sparkSession))
-        block = F.pmod(F.xxhash64("doc_id", self.content), F.lit(count)).cast("int")
-        return replace(self, rows=self.rows.withColumn("_block", block), count=count)
+        rows = self.rows.withColumn("_hash", F.xxhash64("doc_id", self.content))
+        overfills = F.sum("_bytes") - F.max("_bytes") > self._block_bytes()
+        repeats = rows.groupBy("_hash").agg(F.sum("_bytes").alias("size"), overfills.alias("overfills"))
+        measured = measure(repeats, size=F.sum("size"), overfilled=F.bool_or("overfills"))
+        if measured["overfilled"]:
+            rows = _dealt_out(rows, Lookup.of(repeats.where("overfills").select("_hash")))
+        count = max(self._blocks_for(measured["size"]), shuffle_partitions(rows.sparkSession))
+        block = F.pmod("_hash", F.lit(count)).cast("int")
+        return replace(self, rows=rows.withColumn("_block", block).drop("_hash"), count=count)
+
+    def _blocks_for(self, size: int | None) -> int:
+        return math.ceil((size or 0) / self._block_bytes())
 
     def _block_bytes(self) -> int:
         return int(self.rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
+def _dealt_out(rows: DataFrame, crowded: Lookup) -> DataFrame:
+    """``rows`` in which each one with a ``crowded`` hash has been given a hash of its own, for good."""
+    numbered = crowded.join(rows, "_hash", "left_semi").withColumn("_hash", F.xxhash64(F.monotonically_increasing_id()))
+    return crowded.join(rows, "_hash", "left_anti").unionByName(pin(numbered))
+
+
 def _cut(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.Table]:
     numbers = np.cumsum(batch["_bytes"].to_numpy()) // block_bytes
     for start, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):

@@ -58,3 +58,20 @@ def test_a_scan_is_cut_into_bounded_blocks(spark, tiny_blocks):
     blocks = Blocks.of(documents(spark, ["x" * 936] * 100).select("text").coalesce(1))
     sizes = np.ravel(rows_of(blocks.map(lambda block: {"size": [len(block.rows)]}, "size long")))
     assert sizes.sum() == 100 and sizes.max() == 8
+
+
+def test_a_row_that_is_repeated_very_often_is_dealt_over_the_blocks(spark, tiny_blocks):
+    rows = [*[(7, "again " * 20)] * 600, *[(None, "nameless " * 20)] * 600, *((n, "once " * 20) for n in range(600))]
+
+    def words(block):
+        return Words.of(block.texts()).hashes
+
+    def describe(block):
+        return {"rows": [len(block.rows)], "totals": [np.unique(block.totals("words", words(block)))]}
+
+    blocks = Blocks.of(documents(spark, rows).select("doc_id", "text"))
+    counted = blocks.counted("words", lambda block: Tally.of(words(block)))
+    described = counted.map(describe, "rows int, totals array<long>").collect()
+    assert sum(block.rows for block in described) == len(rows)
+    assert max(block.rows for block in described) < 80
+    assert all(block.totals == [600 * 20] for block in described)
