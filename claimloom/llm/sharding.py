@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
 from claimloom.scratch import pin, scratch_folder
+from claimloom.session import shuffle_partitions
 from claimloom.sources.files import FileSystem
 
 UNOWNED = -1
 # A shard is numbered in this many runs side by side, so that no task sorts a whole shard.
 RUNS_PER_SHARD = 1024
+# The repeats of a row are counted for the sorting, and unfolded again in stretches of this length.
+REPEATS_PER_STRETCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -123,21 +126,20 @@ def shard_manifest(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
     a hash of the id, so copies do not stand side by side. A null text counts as empty, a text of any
     length stays whole, and rows with a null or repeated id get a position each.
     """
-    records = pin(
-        documents.select(
-            "doc_id",
-            record_size().alias("size"),
-            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-            slot_map.slot().alias("virtual_slot"),
-            slot_map.shard().alias("shard"),
-        )
+    records = documents.select(
+        "doc_id",
+        record_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        slot_map.slot().alias("virtual_slot"),
+        slot_map.shard().alias("shard"),
     )
-    runs = records.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(RUNS_PER_SHARD)))
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
-    starts = runs.groupBy("shard", "run").count().select("shard", "run", earlier.alias("start"))
-    in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("doc_id", "text_crc32", "size"))
+    counted = pin(records.groupBy(*records.columns).count())
+    runs = counted.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(RUNS_PER_SHARD)))
+    lengths = runs.groupBy("shard", "run").agg(F.sum("count").alias("count"))
+    starts = lengths.select("shard", "run", _counted_before(["shard"], ["run"]).alias("start"))
+    in_run = _counted_before(["shard", "run"], ["doc_id", "text_crc32", "size", "virtual_slot"])
     numbered = Lookup.of(starts).join(runs.withColumn("in_run", in_run), ["shard", "run"])
-    return numbered.select(*records.columns, (F.col("start") + F.col("in_run") - 1).alias("position"))
+    return _unfolded(numbered, F.col("start") + F.col("in_run")).select(*records.columns, "position")
 
 
 def write_shards(documents: DataFrame, slot_map: SlotMap, folder: str) -> None:
@@ -149,6 +151,21 @@ def write_shards(documents: DataFrame, slot_map: SlotMap, folder: str) -> None:
     placed.hint("rebalance", "shard").write.parquet(folder, mode="errorifexists", partitionBy="shard")
 
 
+def _counted_before(group: list[str], order: list[str]) -> Column:
+    """The sum of ``count`` over the earlier rows of a group whose order has no ties."""
+    return F.sum("count").over(Window.partitionBy(*group).orderBy(*order)) - F.col("count")
+
+
+def _unfolded(counted: DataFrame, first: Column) -> DataFrame:
+    """Each row ``count`` times, with a ``position`` that goes up from ``first``."""
+    last, length = first + F.col("count") - 1, F.lit(REPEATS_PER_STRETCH).cast("long")
+    return (
+        counted.withColumn("stretch", F.explode(F.sequence(first, last, length)))
+        .repartition(shuffle_partitions(counted.sparkSession), "shard", "stretch")
+        .withColumn("position", F.explode(F.sequence("stretch", F.least(last, F.col("stretch") + length - 1))))
+    )
+
+
 def _fitted(slot_map: SlotMap, documents: DataFrame, shards: int, tolerance: float) -> SlotMap:
     """The rebalanced map. Heavy slots are spread only if moving them whole does markedly worse."""
     slot_bytes = _bytes_per_slot(documents, slot_map)

@@ -68,3 +68,11 @@ def test_without_records_the_slots_are_dealt_evenly(spark, maps):
 
 def test_the_query_balances_bytes(spark, small_dir):
     assert_sound(queries.document_shards(spark, small_dir), 8, 0.01, position="slot")
+
+
+def test_a_row_that_is_repeated_very_often_is_numbered_by_several_tasks(spark):
+    docs = spark.range(200_100).selectExpr("if(id < 100, id, NULL) AS doc_id", "'again' AS text")
+    manifest = shard_manifest(docs, SlotMapStore(spark).balance(docs, shards=2))
+    placed = manifest.selectExpr("shard", "position", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert len(placed) == 200_100 and placed.task.value_counts().max() < len(placed) / 2
+    assert all(sorted(own.position) == list(range(len(own))) for _, own in placed.groupby("shard"))
