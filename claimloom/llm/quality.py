@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from claimloom.llm.robust_distance import RobustDistance
 from claimloom.llm.words import BETWEEN_SPACES, split_words
 from claimloom.scratch import pin
 
+LABELS = ("doc_id", "lang", "source")
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
 # The statistics as they are compared, each with the smallest spread that matters. Sizes take a
@@ -24,8 +25,8 @@ FEATURES = {
 }
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id, lang and source of each row, with counts over its whole text, which are 0 for null.
+def text_statistics(documents: DataFrame, carried: Sequence[str] = LABELS) -> DataFrame:
+    """The ``carried`` columns of each row, with counts over its whole text, which are 0 for null.
 
     Words are what lies between ASCII white space. The counts are n_words, word_chars (their code
     points), n_symbols, n_lines (those with a word), n_dup_lines (those equal to an earlier one) and
@@ -33,9 +34,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     parts = documents.select(
-        "doc_id",
-        "lang",
-        "source",
+        *carried,
         split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(BETWEEN_SPACES)).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
@@ -49,7 +48,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_repeat_words": F.col("n_repeat_words"),
     }
     return _with_repeat_words(parts).select(
-        "doc_id", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items())
+        *carried, *(count.cast("long").alias(name) for name, count in counts.items())
     )
 
 
@@ -68,21 +67,25 @@ def judge_quality(
     hold ``coverage`` of normally distributed documents. A document exactly on a limit is kept.
 
     There is one row per row (doc_id, text, lang, source; other columns are ignored), whether or not its
-    id is null or repeated, and repeated rows count once in the estimates. Null is a language or source
-    of its own. Null and empty texts fail the base rules, and such documents have no distance.
+    id is null or repeated. Each different text counts once in the estimate of its language and source, so
+    that copies cannot pass for the norm. Null is a language or source of its own. Null and empty texts
+    fail the base rules, and such documents have no distance.
     """
     too_short = F.col("n_words") < max(1, min_words)
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    statistics = pin(text_statistics(documents)).withColumn("base_failed", too_short | too_repetitive)
+    hashed = text_statistics(documents.withColumn("text_hash", F.xxhash64("text")), (*LABELS, "text_hash"))
+    statistics = pin(hashed).withColumn("base_failed", too_short | too_repetitive)
     points = statistics.selectExpr(
         "*",
         "struct(lang, source) AS group",
         *(f"IF(base_failed, NULL, {feature}) AS x{axis}" for axis, feature in enumerate(FEATURES)),
     )
     method = RobustDistance(list(FEATURES.values()), support)
-    measured = method.distances(points, method.fit(points.where("NOT base_failed")))
+    values = (f"x{axis}" for axis in range(len(FEATURES)))
+    originals = points.where("NOT base_failed").select("group", "text_hash", *values).distinct()
+    measured = method.distances(points, method.fit(originals))
     kept = F.coalesce(F.col("distance") <= method.cutoff(coverage), F.lit(False))
-    return measured.select(*statistics.columns, "distance", kept.alias("kept"))
+    return measured.select(*statistics.columns, "distance", kept.alias("kept")).drop("text_hash")
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:

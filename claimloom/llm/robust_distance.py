@@ -46,12 +46,13 @@ class RobustDistance:
     def fit(self, rows: DataFrame) -> Lookup:
         """Per group the centre ``m<i>``, the inverse covariance ``p<i>_<j>`` and the ``log_determinant``.
 
-        Equal rows count once, so that copies cannot pass for the norm. The steps start from the halves
-        below and above each median, of which some are free of any one cluster of outliers. A last step
-        takes back all rows that the best estimate shows to be regular.
+        Every row counts: those in one cell of the grid become a point with their ``frequency``. The steps
+        start from the halves below and above each median, of which some are free of any one cluster of
+        outliers. A last step takes back all rows that the best estimate shows to be regular.
         """
         rounded = (f"rint(x{i} * {GRID}) / {GRID} AS x{i}" for i in self._axes)
-        points = pin(rows.selectExpr("group", *rounded).distinct())
+        cells = rows.selectExpr("group", *rounded)
+        points = pin(cells.groupBy(*cells.columns).agg(F.count("*").alias("frequency")))
         model = Lookup.of(self._estimate(self._halves(points), weight="int(ring = 0)", widening=1))
         nearer = "sum(n) OVER (PARTITION BY group, start ORDER BY ring) - n"
         in_support = f"greatest(0, least(1, (ceil({self.support}D * size) - ({nearer})) / n))"
@@ -94,18 +95,20 @@ class RobustDistance:
 
     def _halves(self, points: DataFrame) -> DataFrame:
         """Each point once per ``start``, in ring 0 if it is in that half of its group and else in ring 1."""
-        medians = points.groupBy("group").agg(*(F.median(f"x{i}").alias(f"m{i}") for i in self._axes))
+        middles = (F.percentile(f"x{i}", 0.5, F.col("frequency")).alias(f"m{i}") for i in self._axes)
+        medians = points.groupBy("group").agg(*middles)
         outside = ", ".join(f"int(x{i} {side} m{i})" for i in self._axes for side in "><")
         starts = f"posexplode(array({outside})) AS (start, ring)"
         return Lookup.of(medians).join(points, "group").selectExpr(*points.columns, starts)
 
     def _estimate(self, ringed: DataFrame, weight: str, widening: float) -> DataFrame:
-        """The model of each group and start, from rings of ``n`` points that get this ``weight``."""
+        """The model of each group and start, from rings of ``n`` rows that get this ``weight``."""
         moments = {f"m{i}": f"x{i}" for i in self._axes}
         moments |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
+        sums = (F.expr(f"sum(frequency * {x}) AS {name}") for name, x in moments.items())
         return self._inverted(
             ringed.groupBy("group", "start", "ring")
-            .agg(F.count("*").alias("n"), *(F.expr(f"sum({x}) AS {name}") for name, x in moments.items()))
+            .agg(F.sum("frequency").alias("n"), *sums)
             .selectExpr("*", "sum(n) OVER (PARTITION BY group, start) AS size")
             .selectExpr("*", f"{weight} AS weight")
             .groupBy("group", "start", "size")

@@ -75,6 +75,17 @@ def test_documents_are_judged_by_their_own_language_and_source(spark):
     assert_runs_no_python(judged)
 
 
+def test_different_texts_with_equal_statistics_all_count(spark):
+    def text(seed, length, symbols=0):
+        return " ".join(f"{'#' if at < symbols else 'w'}{seed:03d}{at:03d}" for at in range(length))
+
+    # Made-up texts: the clean ones have only four sets of statistics, and each piece of junk has its own.
+    clean = [(seed, text(seed, 100 + seed % 4)) for seed in range(400)]
+    junk = [(500 + extra, text(500 + extra, 100 + extra % 7, 50 + extra)) for extra in range(40)]
+    judged = judge_quality(documents(spark, clean + junk))
+    assert rows_of(judged, "doc_id", "kept") == [(row[0], row in clean) for row in clean + junk]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
