@@ -1,6 +1,8 @@
 """Models against direct solutions, held-out accuracy and their own saved parameters."""
 
+import datetime as dt
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.definitions import sql_definition
 from claimloom.functions.identifiers import real_token
 from claimloom.identity.calibration import EVIDENCE_GRID, hidden_pair_odds, mixture_odds
+from claimloom.identity.evidence import compared_pairs, identifiers
 from claimloom.identity.keys import linked_people
 from claimloom.identity.linkage import LINKS_TABLE, link_patients, probabilistic_patient_linkage
 from claimloom.jobs import JOBS
@@ -256,6 +259,34 @@ def test_calibration_recovers_the_odds_of_a_known_mixture():
         assert np.allclose(odds / (1 + odds), 0.2 * true / mixed, atol=0.02)
 
 
+def test_linkage_compares_all_ids_that_share_common_traits(spark, tmp_path):
+    # Made-up crowds, as token, zip, two diagnoses and provider.
+    one_doctor = [(f"d{n:03d}", "101", "C1", None, "9000000000") for n in range(140)]
+    two_diagnoses = [(f"n{n:03d}", "102", "C2", "C3", f"91{n:08d}") for n in range(140)]
+    one_diagnosis = [(f"s{n:03d}", "102", "C2", None, f"92{n:08d}") for n in range(20)]
+    one_token = [("same", f"{300 + n}", "C4", None, f"93{n:08d}") for n in range(20)]
+    everyone = [*one_doctor, *two_diagnoses, *one_diagnosis, *one_token]
+    dates = (str(day("2016-01-01") + dt.timedelta(n)) for n in range(len(everyone)))
+    claims = [
+        record(token, date, first, member_adr_zip=area, diagnosis_code_2=second, attending_pr_npi=npi)
+        for date, (token, area, first, second, npi) in zip(dates, everyone)
+    ]
+    population = Population.from_folder(spark, write_tables(tmp_path, claim_record=claims))
+    compared = compared_pairs(population, identifiers(population.warehouse).where("token IS NOT NULL"))
+    found = compared.selectExpr("least(src, dst)", "greatest(src, dst)", "by_history", "shared.main_token.times")
+    pairs = found.collect()
+
+    def all_pairs(crowd):
+        return set(combinations([token + area for token, area, *_ in crowd], 2))
+
+    by_history = {(src, dst) for src, dst, is_alike, _ in pairs if is_alike}
+    by_token = {(src, dst) for src, dst, _, tokens in pairs if tokens}
+    assert (len(by_history), len(by_token)) == (19_460, 190)
+    assert by_history == all_pairs(one_doctor) | all_pairs(two_diagnoses)
+    assert by_token == all_pairs(one_token)
+    assert len(pairs) == len({pair[:2] for pair in pairs})
+
+
 def test_linkage_reunites_renamed_patients_and_keeps_strangers_apart(spark, tmp_path, store):
     tables, people = renamed_patients()
     linked = probabilistic_patient_linkage(spark, write_tables(tmp_path, **tables), store.root)
