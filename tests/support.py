@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -53,6 +54,22 @@ class StoppingStore(TableStore):
         return super()._finish(name, *args, **kwargs)
 
 
+class RecordingStore(TableStore):
+    """Works on another store's folder, and keeps the plan of the last write and upsert of each table."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root)
+        self.written, self.upserted = {}, {}
+
+    def write(self, name, rows, **options):
+        self.written[name] = physical_plan(rows)
+        return super().write(name, rows, **options)
+
+    def upsert(self, name, rows, key, **options):
+        self.upserted[name] = physical_plan(rows)
+        return super().upsert(name, rows, key, **options)
+
+
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of literal rows."""
     struct = StructType.fromDDL(schema)
@@ -162,3 +179,8 @@ def _is_close(one, other) -> bool:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_keys(plan: str) -> list[set[str]]:
+    """The columns by which each shuffle of a physical plan is partitioned."""
+    return [set(re.findall(r"(\w+)#\d+", key)) for key in re.findall(r"Exchange hashpartitioning(.*)", plan)]
