@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.operators.lookup import Lookup
+from claimloom.functions.codes import CODE_KEY
+from claimloom.operators.lookup import Lookup, heavy_keys
 from claimloom.operators.ranking import number_within
 from claimloom.plans.population import Population
 from claimloom.plans.study import CODE_COLUMNS
 from claimloom.scratch import pin, release
 from claimloom.sources.feeds import ALL_SOURCES
+from claimloom.sources.layouts import CLAIM_DAY
 from claimloom.sources.store import TableStore
 
 MEMBER = ["dimension", "member"]
@@ -20,6 +22,7 @@ KEY_COLUMNS = {
     "provider_key": ("'provider'", "npi"),
     "code_key": ("code_type", "code"),
 }
+IS_CODE = "dimension NOT IN ('patient', 'provider')"
 
 
 class ClaimsMart:
@@ -33,21 +36,18 @@ class ClaimsMart:
         """Add the distinct rows of ``codes`` as load ``number``, counted from 1.
 
         Members are saved before facts and either only once, so a replay or restart does what is missing.
+        Each dimension is looked up by itself, so that many patients do not force codes and providers
+        into a shuffle, and the shuffle that drops repeats also finds the patients' keys.
         """
         if self._facts.has(f"load={number}"):
             return
         if number != 1 and not self._facts.has(f"load={number - 1}"):
             raise ValueError(f"load {number - 1} must come first")
-        rows = distinct = pin(codes.select(*CODE_COLUMNS).distinct())
+        rows = pin(codes.select(*CODE_COLUMNS))
         if not self._dimensions.has(f"first_load={number}"):
             self._dimensions.write(f"first_load={number}", self._new_members(rows, is_first=number == 1))
-        members = Lookup.of_saved(self.dimensions().drop("first_load"))
-        for key, (dimension, column) in KEY_COLUMNS.items():
-            keyed = members.select(*MEMBER, F.col("member_key").alias(key))
-            named = rows.withColumn("dimension", F.expr(dimension)).withColumnRenamed(column, "member")
-            rows = keyed.join(named, MEMBER, "left").drop(*MEMBER)
-        self._facts.write(f"load={number}", rows)
-        release(distinct)
+        self._facts.write(f"load={number}", self._with_keys(rows))
+        release(rows)
 
     def dimensions(self) -> DataFrame:
         """dimension, member, member_key and first_load."""
@@ -69,6 +69,20 @@ class ClaimsMart:
         dimensions = self.dimensions()
         return dimensions.join(counts, ["dimension", "member_key"]).select(*dimensions.columns, "fact_rows")
 
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        members = self.dimensions()
+        patients, providers, codes = (
+            Lookup.of_saved(members.where(chosen).selectExpr(*columns))
+            for chosen, *columns in (
+                ("dimension = 'patient'", "member AS patient_id", "member_key AS patient_key"),
+                ("dimension = 'provider'", "member AS npi", "member_key AS provider_key"),
+                (IS_CODE, "dimension AS code_type", "member AS code", "member_key AS code_key"),
+            )
+        )
+        coded = providers.join(codes.join(rows, CODE_KEY, "left"), "npi", "left").drop("code", "npi")
+        facts = patients.join_distinct(coded, "patient_id", CLAIM_DAY, "left", lambda: heavy_keys(rows, ["patient_id"]))
+        return facts.select(*CLAIM_DAY, "source", "code_type", *KEY_COLUMNS)
+
     def _new_members(self, rows: DataFrame, is_first: bool) -> DataFrame:
         named = ", ".join(f"{dimension}, {column}" for dimension, column in KEY_COLUMNS.values())
         members = rows.selectExpr(f"stack({len(KEY_COLUMNS)}, {named}) AS (dimension, member)").dropna()
