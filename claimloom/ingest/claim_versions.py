@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup
+from claimloom.operators.spreading import spread, tasks_for
 from claimloom.scratch import measure
 from claimloom.session import concurrently
 from claimloom.sources.deliveries import periods_between
@@ -33,23 +34,43 @@ def upsert_delivery(claim_record: DataFrame, store: TableStore, note: dict | Non
     others = [name for name in claim_record.columns if name != SOURCE_A.claim_id]
     rows = SOURCE_A.standardise(claim_record, *others)
     has_key = F.isnotnull("patient_id") & F.isnotnull("claim_number")
-    versions = Lookup.of(rows.where(has_key).select(*CLAIM_KEY, "received_at").distinct())
+    keyed = rows.where(has_key)
+    versions = spread(keyed.select(*CLAIM_KEY, "received_at"), *CLAIM_KEY, "received_at").distinct()
     unkeyed = rows.where(~has_key).withColumn("row_digest", F.md5(F.to_json(F.struct("*"))))
-    patches = [(LOAD_TIMES_TABLE, versions.table, versions.table.columns), (QUARANTINE_TABLE, unkeyed, ["row_digest"])]
-    load_times, _ = concurrently(store.spark, lambda patch: store.upsert(*patch), patches)
+    patches = [(LOAD_TIMES_TABLE, versions, versions.columns), (QUARANTINE_TABLE, unkeyed, ["row_digest"])]
+    concurrently(store.spark, lambda patch: store.upsert(*patch), patches)
 
-    claims = versions.bounding(versions.table.select(*CLAIM_KEY).distinct())
-    contenders = rows.where(has_key)
+    contenders = keyed.withColumn("is_whole", F.lit(True))
     if store.has(CURRENT_TABLE):
-        saved = claims.join(store.read(CURRENT_TABLE), CLAIM_KEY, "left_semi")
-        contenders = contenders.unionByName(saved.drop("version_count"))
+        contenders = contenders.unionByName(_saved_versions(keyed, store))
     rest = [name for name in rows.columns if name not in CLAIM_KEY + PRECEDENCE]
-    winners = contenders.groupBy(*CLAIM_KEY).agg(F.max(F.struct(*PRECEDENCE, *rest)).alias("winner"))
-    counts = claims.join(load_times, CLAIM_KEY, "left_semi").groupBy(*CLAIM_KEY).count()
-    current = winners.join(counts, CLAIM_KEY).selectExpr(*CLAIM_KEY, "winner.*", "count AS version_count")
+    current = (
+        contenders.repartition(tasks_for(keyed), *CLAIM_KEY)
+        .groupBy(*CLAIM_KEY)
+        .agg(
+            F.max(F.when(F.col("is_whole"), F.struct(*PRECEDENCE, *rest))).alias("winner"),
+            F.size(F.collect_set("received_at")).cast("long").alias("version_count"),
+        )
+        .select(*CLAIM_KEY, "winner.*", "version_count")
+    )
     store.upsert(CURRENT_TABLE, current, CLAIM_KEY, note=note or store.note(CURRENT_TABLE))
 
 
+def _saved_versions(delivered: DataFrame, store: TableStore) -> DataFrame:
+    """The saved rows (``is_whole``) and bare load times of the claims that are delivered again.
+
+    Those claims are found by hashes of their keys, so the saved tables are only scanned. Replaced rows
+    lose again, and a claim that is let in by chance comes with all it has, so it stays as it is.
+    """
+    key_hash = F.xxhash64(*CLAIM_KEY).alias("key_hash")
+    saved = store.read_with_replaced(CURRENT_TABLE).drop("version_count").withColumn("is_whole", F.lit(True))
+    tasks = tasks_for(saved)
+    old, new = (rows.select(key_hash).repartition(tasks, "key_hash") for rows in (saved, delivered))
+    resent = Lookup.of(old.join(new, "key_hash", "left_semi").distinct())
+    versions = saved.unionByName(store.read_with_replaced(LOAD_TIMES_TABLE), allowMissingColumns=True)
+    return resent.prefilter(versions.select("*", key_hash), ["key_hash"]).drop("key_hash")
+
+
 def claim_version_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_patches: bool = False
 ) -> DataFrame:
