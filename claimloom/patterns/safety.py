@@ -9,28 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import CODE_KEY, DIAGNOSIS
-from claimloom.operators.lookup import Lookup
+from claimloom.operators.lookup import Lookup, spread_whole
 from claimloom.operators.products import product_join
+from claimloom.operators.spreading import tasks_for
 from claimloom.plans.population import Population
 from claimloom.scratch import pin
 from claimloom.session import concurrently
 
 EXPOSURE = ("exposure_type", "exposure_code")
+EXPOSED_PER_TASK = 100_000
 
 
-def sequence_ratios(dated: DataFrame, window_days: int = 180, min_patients: int = 5) -> DataFrame:
+def sequence_ratios(
+    dated: DataFrame, window_days: int = 180, min_patients: int = 5, heavy: DataFrame | None = None
+) -> DataFrame:
     """Per treatment and diagnosis, the patients whose diagnosis began within the window after or before.
 
     A treatment's start counts if the patient's claims reach a whole window to both sides of it. Histories
     are first reduced to one onset per code, and codes too rare to reach ``min_patients`` are never paired.
+    Each start is sent to its treatment with the diagnoses around it, so a task counts only its share of
+    all pairs. ``heavy`` may supply the heavy patients.
     """
+    tasks = tasks_for(dated)
     onsets = pin(
-        dated.groupBy("patient_id", *CODE_KEY).agg(
-            F.min("claim_date").alias("onset"), F.max("claim_date").alias("last_date")
-        )
+        spread_whole(dated.select("patient_id", *CODE_KEY, "claim_date"), "patient_id", ["code"], heavy)
+        .groupBy("patient_id", "part", *CODE_KEY)
+        .agg(F.min("claim_date").alias("onset"), F.max("claim_date").alias("last_date"))
+        .drop("part")
+        .sortWithinPartitions("patient_id", "onset")
     )
     spans = onsets.groupBy("patient_id").agg(F.min("onset").alias("since"), F.max("last_date").alias("until"))
-    exposures = (
+    exposures = pin(
         Lookup.of(spans)
         .join(onsets.where(F.col("code_type") != DIAGNOSIS), "patient_id")
         .where(F.least(F.datediff("onset", "since"), F.datediff("until", "onset")) >= window_days)
@@ -45,16 +54,27 @@ def sequence_ratios(dated: DataFrame, window_days: int = 180, min_patients: int
         lambda grouped: Lookup.of(grouped.count().where(F.col("count") >= min_patients)),
         [exposures.groupBy(*EXPOSURE), diagnoses.groupBy("diagnosis_code")],
     )
-    pairs = product_join(
-        exposed.join(exposures, EXPOSURE, "left_semi"),
-        diagnosed.join(diagnoses, "diagnosis_code", "left_semi"),
-        "patient_id",
+    share = F.pmod(F.hash("patient_id"), F.ceil(F.col("count") / EXPOSED_PER_TASK))
+    histories = (
+        diagnosed.join(diagnoses, "diagnosis_code", "left_semi")
+        .repartition(tasks, "patient_id")
+        .groupBy("patient_id")
+        .agg(F.collect_list(F.struct("onset", "diagnosis_code")).alias("history"))
+    )
+    starts = product_join(exposed.join(exposures, EXPOSURE).withColumn("share", share), histories, "patient_id")
+    after, before = (
+        F.expr(f"filter(history, began -> datediff({gap}) BETWEEN 1 AND {window_days}).diagnosis_code")
+        for gap in ("began.onset, start", "start, began.onset")
     )
-    gap = F.datediff("onset", "start")
     counts = (
-        pairs.where(F.abs(gap).between(1, window_days))
+        starts.select(*EXPOSURE, "share", after.alias("after"), before.alias("before"))
+        .repartition(tasks, *EXPOSURE, "share")
+        .selectExpr(*EXPOSURE, "size(after) AS afters", "concat(after, before) AS around")
+        .selectExpr(*EXPOSURE, "afters", "posexplode_outer(around) AS (place, diagnosis_code)")
+        .withColumn("is_after", F.col("place") < F.col("afters"))
+        .where("place IS NOT NULL")
         .groupBy(*EXPOSURE, "diagnosis_code")
-        .agg(F.count_if(gap > 0).alias("after_patients"), F.count_if(gap < 0).alias("before_patients"))
+        .agg(F.count_if("is_after").alias("after_patients"), F.count_if(~F.col("is_after")).alias("before_patients"))
         .where(F.col("after_patients") + F.col("before_patients") >= min_patients)
     )
     return exposed.join(counts, EXPOSURE).selectExpr(
@@ -69,4 +89,5 @@ def sequence_ratios(dated: DataFrame, window_days: int = 180, min_patients: int
 
 def treatment_safety_signals(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Screen every drug and procedure for diagnoses that begin more often after it starts than before."""
-    return sequence_ratios(Population.from_folder(spark, data_dir, saved_dir).dated_codes())
+    population = Population.from_folder(spark, data_dir, saved_dir)
+    return sequence_ratios(population.dated_codes(), heavy=population.heavy_patients())
