@@ -14,13 +14,14 @@ from claimloom.functions.codes import DIAGNOSIS
 from claimloom.operators.combine import compare_versions, union_all
 from claimloom.operators.flags import flag_patients
 from claimloom.operators.lookup import Lookup
+from claimloom.operators.spreading import spread
 from claimloom.plans.design import PatientList
 from claimloom.plans.run import claims_table, in_patient_order, save_claims
 from claimloom.plans.study import CODE_COLUMNS, FLAGGED_TABLE, STACKED_TABLE, STUDY_CODE_TYPES, Study
 from claimloom.scratch import measure, pin
 from claimloom.session import concurrently
 from claimloom.sources.deliveries import LoadPeriod, periods_between
-from claimloom.sources.layouts import ClaimSource
+from claimloom.sources.layouts import CLAIM_DAY, ClaimSource
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse
 
@@ -96,8 +97,8 @@ class _FirstMerge:
         def extend(shared: PatientList) -> DataFrame:
             return self._once(shared.name, ["patient_id"], lambda: self._entrants[shared].table)
 
-        stacked = self._once(STACKED_TABLE, CLAIM_KEY, self._stacked_rows)
-        log = self._once(CHANGE_LOG_TABLE, ["delivery", "patient_id"], lambda: self._changes(stacked))
+        self._once(STACKED_TABLE, CLAIM_KEY, self._stacked_rows)
+        log = self._once(CHANGE_LOG_TABLE, ["delivery", "patient_id"], self._changes)
         concurrently(self.store.spark, extend, self.study.design.patient_lists)
         changed = log.where(F.col("delivery") == self.number).drop("delivery", "change")
         self._once(FLAGGED_TABLE, ["patient_id"], lambda: changed)
@@ -122,7 +123,7 @@ class _FirstMerge:
 
         spark, entrants = self.store.spark, self._entrants
         codes = union_all(concurrently(spark, pull, entrants))
-        return in_patient_order(self.study.tag(codes.distinct()))
+        return in_patient_order(self.study.tag(spread(codes, "patient_id", *CLAIM_DAY).distinct()))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(self.number).alias("delivery"), "*")
@@ -143,8 +144,8 @@ class _FirstMerge:
     def _codes(self, source: ClaimSource, entrants: Lookup, listed: Lookup) -> DataFrame:
         return _pull(source, self.history, listed)
 
-    def _changes(self, stacked: DataFrame) -> DataFrame:
-        flagged = flag_patients(stacked, self.study.design.flags)
+    def _changes(self) -> DataFrame:
+        flagged = flag_patients(self.store.read(STACKED_TABLE), self.study.design.flags)
         return self._numbered(flagged.withColumn("change", F.lit("inserted")))
 
 
@@ -178,11 +179,11 @@ class _LaterMerge(_FirstMerge):
             # A late line changes the dates of its claim's earlier rows, so claims are derived anew.
             return _pull(source, self._whole_claims(source, affected), listed)
 
-        # Without lines a resend only adds codes, so the claim's saved rows stay. As a struct, the
-        # key also matches where the claim number is null.
+        # Without lines a resend only adds codes, so all rows ever saved for the claim stay. As a
+        # struct, the key also matches where the claim number is null.
         added = pin(_pull(source, self.history.replacing({source.table: union_all(affected)}), listed))
         claim = F.struct(*CLAIM_KEY).alias("claim")
-        saved = self.store.read(STACKED_TABLE).where(F.col("source") == source.label).select("*", claim)
+        saved = self.store.read_with_replaced(STACKED_TABLE).where(F.col("source") == source.label).select("*", claim)
         kept = Lookup.of(added.select(claim).distinct()).join(saved, "claim", "left_semi")
         return added.unionByName(kept.select(*CODE_COLUMNS))
 
@@ -194,9 +195,10 @@ class _LaterMerge(_FirstMerge):
             {table: claims.join(self.history[table], key, "left_semi") for table in source.tables}
         )
 
-    def _changes(self, stacked):
+    def _changes(self):
         """The new or altered flagged rows. Only patients with rewritten claims are flagged again."""
         patients = Lookup.of(self.store.read_last_written(STACKED_TABLE).select("patient_id").distinct())
+        stacked = self.store.read_merged(STACKED_TABLE)
         flagged = flag_patients(patients.join(stacked, "patient_id", "left_semi"), self.study.design.flags)
         change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
         versions = compare_versions(self.store.read(FLAGGED_TABLE), flagged, "patient_id", "right")
