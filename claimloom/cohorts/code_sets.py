@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import ALL_CODE_TYPES, CODE_KEY, DIAGNOSIS, is_real_code
-from claimloom.functions.identifiers import count_claims
-from claimloom.operators.lookup import Lookup
+from claimloom.operators.lookup import Lookup, spread_whole
+from claimloom.operators.spreading import spread
 from claimloom.plans.population import Population
 from claimloom.scratch import measure
 
@@ -24,13 +24,26 @@ def set_events(population: Population, sets: DataFrame, patients: Lookup | None
     )
 
 
-def set_cohorts(events: DataFrame) -> DataFrame:
-    """Per set and patient: first and last date, distinct days and distinct claims."""
-    return events.groupBy("set_name", "patient_id").agg(
-        F.min("claim_date").alias("first_date"),
-        F.max("claim_date").alias("last_date"),
-        F.count_distinct("claim_date").alias("service_days"),
-        count_claims().alias("claim_count"),
+def set_cohorts(events: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
+    """Per set and patient: first and last date, distinct days and distinct claims.
+
+    Events are shuffled once, by patient. The ``heavy`` patients are parted by claim, so their parts'
+    counts add up, and the calendar bounds the sets of days that remain to be merged.
+    """
+    number = F.col("claim_number")
+    claim = F.when(number.isNotNull(), F.struct("source", number))
+    needed = events.select("patient_id", "source", "claim_number", "claim_date", "set_name")
+    parts = (
+        spread_whole(needed, "patient_id", [number, F.when(number.isNull(), F.col("claim_date"))], heavy)
+        .groupBy("patient_id", "part", "set_name")
+        .agg(F.collect_set("claim_date").alias("days"), F.size(F.collect_set(claim)).alias("claims"))
+    )
+    days = F.array_distinct(F.flatten(F.collect_list("days")))
+    return spread(parts, "patient_id").groupBy("set_name", "patient_id").agg(
+        F.array_min(days).alias("first_date"),
+        F.array_max(days).alias("last_date"),
+        F.size(days).cast("long").alias("service_days"),
+        F.sum("claims").alias("claim_count"),
     )
 
 
@@ -62,7 +75,7 @@ def family_cohort(population: Population) -> DataFrame:
 def code_set_cohorts(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """The patients of every diagnosis, procedure and drug code set, from one pass over claims."""
     population = Population.from_folder(spark, data_dir, saved_dir)
-    return set_cohorts(set_events(population, population.code_sets()))
+    return set_cohorts(set_events(population, population.code_sets()), population.heavy_patients())
 
 
 def prefix_code_cohort(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
