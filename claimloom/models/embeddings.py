@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.codes import CODE_KEY, DIAGNOSIS
 from claimloom.operators.components import both_directions
-from claimloom.operators.lookup import Lookup
+from claimloom.operators.lookup import Lookup, heavy_keys
 from claimloom.operators.projection import principal_components
+from claimloom.operators.spreading import spread
 from claimloom.plans.population import Population
 from claimloom.scratch import measure, pin
 from claimloom.sources.store import TableStore
@@ -28,7 +29,8 @@ HALF_TRUST_OCCURRENCES = 3
 
 def learn_vectors(codes: DataFrame, dimensions: int = 96) -> DataFrame:
     """code_type, code, ``occurrences`` (patient days) and a ``vector`` of unit length for every code."""
-    events = pin(codes.select(F.xxhash64("patient_id").alias("patient"), "claim_date", *CODE_KEY).distinct())
+    billed = codes.select(F.xxhash64("patient_id").alias("patient"), "claim_date", *CODE_KEY)
+    events = pin(spread(billed, "patient", "claim_date").distinct())
     events = events.withColumn("word", F.xxhash64(*CODE_KEY))
     vocabulary = Lookup.of(events.groupBy("word", *CODE_KEY).agg(F.count("*").alias("occurrences")))
     described = _describe(count_neighbours(events.where("claim_date IS NOT NULL")), vocabulary)
@@ -39,27 +41,34 @@ def learn_vectors(codes: DataFrame, dimensions: int = 96) -> DataFrame:
 def count_neighbours(events: DataFrame) -> DataFrame:
     """How often two words (src < dst) stand close in a patient's history, each day's being mixed.
 
-    So that no task sorts a long history alone, each year of it is ordered by itself. The few events at
-    both ends of every year are then ordered again, to pair those that a new year parts.
+    A history too long for one task is cut into years, each ordered by itself. The few events at both
+    ends of these parts are then ordered again, to pair those that a new year parts. Neighbours are
+    sent to their word before they are counted, so each task counts only its share of all pairs.
     """
     order = ["claim_date", F.xxhash64("patient", "claim_date", "word")]
-    in_year, in_history = (Window.partitionBy(*key).orderBy(*order) for key in (["patient", "year"], ["patient"]))
+    in_part, in_history = (Window.partitionBy(*key).orderBy(*order) for key in (["patient", "part"], ["patient"]))
 
-    def following(window: WindowSpec) -> Column:
-        return F.array(*(F.lead(F.struct("word", "year"), step + 1).over(window) for step in range(NEIGHBOURS)))
+    def following(value: Column | str, window: WindowSpec) -> Column:
+        return F.array(*(F.lead(value, step + 1).over(window) for step in range(NEIGHBOURS)))
 
-    is_first = F.row_number().over(in_year) <= NEIGHBOURS
-    ordered = events.select("patient", "claim_date", "word", F.year("claim_date").alias("year")).withColumns(
-        {"next": following(in_year), "is_first": is_first}
+    def ordered(rows: DataFrame) -> DataFrame:
+        return spread(rows, "patient", "part").withColumn("next", following("word", in_part))
+
+    heavy = F.broadcast(heavy_keys(events, ["patient"]).toDF("long_history", "salts"))
+    parted = events.join(heavy, F.xxhash64("patient") == F.col("long_history"), "left").select(
+        "patient", "claim_date", "word", F.when(F.isnotnull("salts"), F.year("claim_date")).alias("part")
     )
-    ends = ordered.where(F.col("is_first") | F.get("next", NEIGHBOURS - 1).isNull())
-    within, across = (
-        rows.select("word", "year", F.explode("next").alias("other"))
-        for rows in (ordered, ends.withColumn("next", following(in_history)))
+    years = ordered(parted.where("part IS NOT NULL")).withColumn("place", F.row_number().over(in_part))
+    ends = years.where((F.col("place") <= NEIGHBOURS) | F.get("next", NEIGHBOURS - 1).isNull())
+    across = (
+        ends.withColumn("next", following(F.struct("word", "part"), in_history))
+        .select("word", "part", F.explode("next").alias("other"))
+        .where("part != other.part")
+        .select("word", "other.word")
     )
-    pairs = within.union(across.where("year != other.year")).where("word != other.word")
-    src, dst = F.least("word", "other.word"), F.greatest("word", "other.word")
-    return pairs.groupBy(src.alias("src"), dst.alias("dst")).count()
+    within = spread(ordered(parted).select("word", "next"), "word").select("word", F.explode("next").alias("other"))
+    pairs = within.union(across).where("word != other")
+    return pairs.groupBy(F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst")).count()
 
 
 def _describe(pairs: DataFrame, vocabulary: Lookup) -> DataFrame:
