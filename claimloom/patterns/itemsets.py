@@ -5,18 +5,23 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import DIAGNOSIS
-from claimloom.operators.lookup import Lookup
+from claimloom.operators.combine import union_all
+from claimloom.operators.lookup import Lookup, spread_whole
+from claimloom.operators.products import product_join
 from claimloom.plans.population import Population
-from claimloom.scratch import pin_and_measure
+from claimloom.scratch import pin, pin_and_measure, release
 from claimloom.session import shuffle_partitions
 
-# Histories that share a set are mined on in one task only if they hold at most this many codes.
-MAX_CODES_PER_TASK = 1_000_000
+PATIENTS_PER_BLOCK = 50_000
+SETS_PER_TASK = 500_000
+WORDS_AT_ONCE = 1 << 16
 
 
 def frequent_code_sets(
@@ -24,38 +29,82 @@ def frequent_code_sets(
     max_size: int = 4,
     min_patients: int = 10,
     min_share: Fraction = Fraction(1, 100),
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Sets of two to ``max_size`` codes that enough patients have, in number and in share.
 
-    Each history is mined as a sequence of one step, because PrefixSpan, unlike FP-growth, can
-    stop at a set size: ten equal histories of forty codes would otherwise yield 2^40 sets. Codes
-    too rare to be in any frequent set are left out before histories are assembled.
+    Sets grow a code at a time: two frequent sets that differ only in their last code make a candidate
+    (Agrawal and Srikant, 1994). Candidates are counted in bitmaps of the patients who hold each code,
+    so no history is ever unfolded into its subsets, however long it is. ``heavy`` may supply the heavy patients.
     """
     held, patients = pin_and_measure(
-        codes.select("patient_id", "code").distinct(), total=F.count_distinct("patient_id")
+        spread_whole(codes.select("patient_id", "code"), "patient_id", ["code"], heavy).distinct().drop("part"),
+        total=F.count_distinct("patient_id"),
     )
-    needed = max(min_patients, math.ceil(patients["total"] * min_share))
+    needed = max(min_patients, math.ceil(patients["total"] * min_share), 1)
     common = Lookup.of(held.groupBy("code").count().where(F.col("count") >= needed))
-    tasks = shuffle_partitions(codes.sparkSession)
-    histories, measured = pin_and_measure(
-        common.join(held, "code", "left_semi")
-        .repartition(tasks, "patient_id")
-        .groupBy("patient_id")
-        .agg(F.array(F.collect_list("code")).alias("sequence")),
-        rows=F.count("*"),
-    )
-    miner = PrefixSpan(
-        # The share is taken up to the next whole history.
-        minSupport=(needed - 0.5) / max(measured["rows"], needed),
-        maxPatternLength=max_size,
-        maxLocalProjDBSize=MAX_CODES_PER_TASK,
+    blocks = patients["total"] // PATIENTS_PER_BLOCK + 1
+    holders = pin(_holder_bitmaps(common.join(held, "code", "left_semi"), blocks))
+    levels = [common.table.selectExpr("array(code) AS codes", "count AS patient_count")]
+    for size in range(1, max_size):
+        stems = levels[-1].select(F.slice("codes", 1, size - 1).alias("stem"), F.get("codes", size - 1).alias("one"))
+        joined = product_join(stems, stems.withColumnRenamed("one", "other"), "stem").where("one < other")
+        candidates = pin(joined.selectExpr("concat(stem, array(one, other)) AS codes"))
+        levels.append(pin(_count_holders(candidates, holders, blocks).where(F.col("patient_count") >= needed)))
+        release(candidates)
+    release(held, holders)
+    return union_all(levels).selectExpr("codes", "size(codes) AS set_size", "patient_count").where("set_size >= 2")
+
+
+def _holder_bitmaps(held: DataFrame, blocks: int) -> DataFrame:
+    """Per ``block`` of patients and ``code``, the ``bits`` of those who hold it."""
+
+    # The functions that run in tasks are nested, so that executors need no copy of this package.
+    def pack(rows: pa.Table) -> pa.Table:
+        patient, code = (rows[name].combine_chunks().dictionary_encode("encode") for name in ("patient_id", "code"))
+        word, bit = np.divmod(patient.indices.to_numpy(), 64)
+        bits = np.zeros((len(code.dictionary), word.max() + 1), np.uint64)
+        np.bitwise_or.at(bits, (code.indices.to_numpy(), word), np.uint64(1) << bit.astype(np.uint64))
+        return pa.table({"block": rows["block"][: len(bits)], "code": code.dictionary, "bits": [*map(bytes, bits)]})
+
+    dealt = held.withColumn("block", F.pmod(F.xxhash64("patient_id"), F.lit(blocks)).cast("int"))
+    return dealt.repartition(blocks, "block").groupBy("block").applyInArrow(pack, "block int, code string, bits binary")
+
+
+def _count_holders(candidates: DataFrame, holders: DataFrame, blocks: int) -> DataFrame:
+    """The ``patient_count`` of the candidates that anyone holds. A task takes one chunk of them and one block."""
+
+    def count(sets: pa.Table, bitmaps: pa.Table) -> pa.Table:
+        found = np.zeros(len(sets), np.int64)
+        if len(sets) and len(bitmaps):
+            bits = np.frombuffer(b"".join(bitmaps["bits"].to_pylist()), np.uint64).reshape(len(bitmaps), -1)
+            # The added row of zeros stands for the codes that nobody in this block holds.
+            bits = np.vstack([bits, np.zeros_like(bits[0])])
+            places = pc.index_in(pc.list_flatten(sets["codes"]), bitmaps["code"].combine_chunks())
+            places = places.fill_null(len(bitmaps)).to_numpy().reshape(len(sets), -1)
+            step = max(1, WORDS_AT_ONCE // bits.shape[1])
+            for start in range(0, len(sets), step):
+                shared = np.bitwise_and.reduce(bits[places[start : start + step].T])
+                found[start : start + step] = np.bitwise_count(shared).sum(axis=1)
+        return pa.table({"codes": sets["codes"], "patient_count": found}).filter(pa.array(found > 0))
+
+    def each_of(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    chunks = max(candidates.count() // SETS_PER_TASK + 1, shuffle_partitions(holders.sparkSession) // blocks)
+    chunk = F.pmod(F.hash("codes"), F.lit(chunks))
+    sets, bitmaps = (
+        side.repartition(blocks * chunks, "block", "chunk").groupBy("block", "chunk")
+        for side in (
+            candidates.withColumn("chunk", chunk).withColumn("block", each_of(blocks)),
+            holders.withColumn("chunk", each_of(chunks)),
+        )
     )
-    found = miner.findFrequentSequentialPatterns(histories)
-    return found.selectExpr(
-        "sort_array(sequence[0]) AS codes", "size(sequence[0]) AS set_size", "freq AS patient_count"
-    ).where("set_size >= 2")
+    counted = sets.cogroup(bitmaps).applyInArrow(count, "codes array<string>, patient_count bigint")
+    return counted.groupBy("codes").agg(F.sum("patient_count").alias("patient_count"))
 
 
 def frequent_diagnosis_sets(spark: SparkSession, data_dir: str, saved_dir: str | None = None) -> DataFrame:
     """Sets of two to four diagnoses found in at least ten, and 1% of all, patient histories."""
-    return frequent_code_sets(Population.from_folder(spark, data_dir, saved_dir).codes([DIAGNOSIS]))
+    population = Population.from_folder(spark, data_dir, saved_dir)
+    return frequent_code_sets(population.codes([DIAGNOSIS]), heavy=population.heavy_patients())
