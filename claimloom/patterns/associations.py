@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import DIAGNOSIS
 from claimloom.operators.lookup import Lookup
 from claimloom.operators.overlap import overlapping_pairs
+from claimloom.operators.spreading import spread
 from claimloom.plans.population import Population
 from claimloom.scratch import pin, pin_and_measure
 
@@ -42,10 +43,15 @@ def enrichment(population: Population) -> DataFrame:
 
 
 def cooccurring_codes(codes: DataFrame, min_claims: int = 5) -> DataFrame:
-    """Pairs of codes that at least ``min_claims`` numbered claims hold, and their lift."""
-    claim = F.struct("source", "patient_id", "claim_number")
-    numbered = codes.where("claim_number IS NOT NULL")
-    members = pin(numbered.select(F.col("code").alias("item"), claim.alias("basket")).distinct())
+    """Pairs of codes that at least ``min_claims`` numbered claims hold, and their lift.
+
+    Claims get a serial number at once, so that their long keys are shuffled only one time.
+    """
+    claim = ["patient_id", "claim_number", "source"]
+    numbered = spread(codes.where("claim_number IS NOT NULL").select(*claim, "code"), *claim)
+    baskets = numbered.groupBy(*claim).agg(F.collect_set("code").alias("items"))
+    serial = baskets.withColumn("basket", F.monotonically_increasing_id())
+    members = pin(serial.select(F.explode("items").alias("item"), "basket"))
     return overlapping_pairs(members, min_claims).select(
         F.col("item_a").alias("code_a"),
         F.col("item_b").alias("code_b"),
